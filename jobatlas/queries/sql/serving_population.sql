@@ -1,0 +1,2 @@
+SELECT * EXCLUDE (city, country, location, city_geopy, country_geopy), city_geopy AS city, country_geopy AS country
+FROM city_population
