@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobatlas.schemas import JOB_KEY
+from jobatlas.sources.folders import materialize
 
 EMPLOYMENT_TYPES = ("full time", "contract", "part time", "internship")
 TRAIN_BEFORE = date(2024, 7, 1)
@@ -61,7 +62,9 @@ def _label_probabilities(
     hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=FEATURES, binary=True)
     label = F.array_position(F.lit(seen), F.col(target)) - 1
     examples = hashing.transform(training.select(words.alias("words"), label.alias("label")))
-    model = LogisticRegression(maxIter=20, regParam=0.002, standardization=False).fit(examples)
+    # The L1 half of the penalty drops the many words that say nothing about the label.
+    learner = LogisticRegression(maxIter=12, regParam=0.02, elasticNetParam=0.5)
+    model = learner.fit(materialize(examples.drop("words")))
     scored = model.transform(hashing.transform(others.select(*JOB_KEY, target, words.alias("words"))))
     fitted = vector_to_array("probability")
     in_order = (fitted[seen.index(label)] if label in seen else F.lit(0.0) for label in labels)

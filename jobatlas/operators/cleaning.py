@@ -13,7 +13,7 @@ from jobatlas.functions.places import SKIPPED
 from jobatlas.functions.text import MISSING, lower_text
 from jobatlas.operators.geocoding import Gazetteer
 from jobatlas.operators.keyed import last_per_key
-from jobatlas.schemas import DELIVERY_ORDER, POSTING
+from jobatlas.schemas import DELIVERY_ORDER, JOB_KEY, POSTING
 
 # The API's field names that the clean table spells differently.
 CLEAN_NAMES = {"id": "job_id", "role": "job_title", "location": "job_location", "text": "job_description"}
@@ -29,6 +29,10 @@ def rejection_reason() -> Column:
     return F.when(F.col("id").isNull(), "null_id").when(has_bad_date(), "bad_date")
 
 
+def accepted_postings(postings: DataFrame) -> DataFrame:
+    return postings.where(rejection_reason().isNull())
+
+
 def rejected_postings(postings: DataFrame) -> DataFrame:
     """The postings that `clean_postings` leaves out, whole and with their `reason`."""
     return postings.withColumn("reason", rejection_reason()).where(F.col("reason").isNotNull())
@@ -44,14 +48,25 @@ def clean_postings(postings: DataFrame, gazetteer: Gazetteer, keep: Sequence[str
 
     A posting without a location gets a null pair, which tells it from one that was skipped.
     """
+    return _cleaned(accepted_postings(postings), gazetteer, keep)
+
+
+def latest_clean(postings: DataFrame, gazetteer: Gazetteer, order: Sequence[str] = DELIVERY_ORDER) -> DataFrame:
+    """The clean form of the latest arrival of each job and title, with its `order` columns.
+
+    The latest is chosen first, so repeated deliveries are never cleaned or geocoded.
+    """
+    keyed = accepted_postings(postings).select(*order, *POSTING.names, *clean_key())
+    return _cleaned(last_per_key(keyed, JOB_KEY, order), gazetteer, order)
+
 
-    def cleaned(name: str) -> Column:
+def _cleaned(postings: DataFrame, gazetteer: Gazetteer, keep: Sequence[str]) -> DataFrame:
+    def value(name: str) -> Column:
         if name == "date_posted":
             return parse_iso_time(F.col(name))
         return lower_text(keywords_to_text(F.col(name)) if name == "keywords" else F.col(name))
 
-    fields = (cleaned(name).alias(CLEAN_NAMES.get(name, name)) for name in POSTING.names)
-    jobs = postings.where(rejection_reason().isNull()).select(*keep, *fields)
+    jobs = postings.select(*keep, *(value(name).alias(CLEAN_NAMES.get(name, name)) for name in POSTING.names))
     location = F.col("job_location")
     return gazetteer.geocode(jobs, location, skipped=F.when(location != MISSING, SKIPPED))
 

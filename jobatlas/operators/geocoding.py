@@ -22,7 +22,8 @@ class Gazetteer:
         self.places = self.entries.select(
             "query", address_city(address).alias("city"), address_country(address).alias("country")
         )
-        self._lookup = Lookup(self.places.toDF("_query", "found_city", "found_country"), ["_query"])
+        found = self.places.toDF("_query", "found_city", "found_country")
+        self._lookup = Lookup(found, ["_query"], bounded_by=self.entries.select("query", address, address.alias("again")))
 
     def find(self, rows: DataFrame, location: Column) -> DataFrame:
         """Add `found_city` and `found_country` for a lower-cased location; null if skipped or not found."""

@@ -7,13 +7,13 @@ from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, BinaryType, StringType
+
+from jobatlas.operators.skew import hot_keys, shuffle_partitions
 
 BROADCAST_SETTING = "spark.jobatlas.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024**2
 
-# A key with this share of the rows is hot, so there are at most 1 / HOT_SHARE of them.
-HOT_SHARE = 0.001
-
 
 class Lookup:
     """A table to look keys up in. It is measured once, however often it is joined.
@@ -22,35 +22,42 @@ class Lookup:
     Beyond that both sides are shuffled, and the rows of hot keys are salted over all partitions.
     """
 
-    def __init__(self, entries: DataFrame, key: Sequence[str]):
+    def __init__(self, entries: DataFrame, key: Sequence[str], bounded_by: DataFrame | None = None):
+        """`bounded_by` is measured in place of the entries. It must be cheaper to compute and no smaller."""
         self.entries = entries
         self.key = list(key)
+        self._measured = entries if bounded_by is None else bounded_by
 
     @cached_property
     def is_small(self) -> bool:
         limit = int(self.entries.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-        size = self.entries.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
-        return (size or 0) <= limit
+        return _bytes_in(self._measured) <= limit
 
     def attach(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """`rows.join(entries, key, how)` for an inner, left, semi or anti join."""
         if self.is_small:
             return rows.join(F.broadcast(self.entries), self.key, how)
-        salts = self._salts_of_key(rows)
+        is_hot = None if rows.isStreaming else hot_keys(rows, self.key)
+        if is_hot is None:
+            return rows.join(self.entries, self.key, how)
+        salts = F.when(is_hot, shuffle_partitions(rows.sparkSession)).otherwise(1)
         # The salt comes from the row's content, so a repeated task sends each row the same way.
         salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
         copies = self.entries.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         return salted.join(copies, [*self.key, "_salt"], how).drop("_salt")
 
-    def _salts_of_key(self, rows: DataFrame) -> Column:
-        if rows.isStreaming:
-            return F.lit(1)
-        key_hash = F.xxhash64(*self.key)
-        hot = rows.select(key_hash.alias("key")).freqItems(["key"], HOT_SHARE).first()[0]
-        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        return F.when(key_hash.isin(hot), partitions).otherwise(1)
-
 
 def lookup_join(rows: DataFrame, entries: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
     """Join through a `Lookup` that is used once. Either side may be read twice, so both should be cheap."""
     return Lookup(entries, key).attach(rows, how)
+
+
+def _bytes_in(rows: DataFrame) -> int:
+    """The uncompressed size: eight bytes for each value, plus the length of texts and nested values."""
+    size = F.lit(8 * len(rows.columns))
+    for column in rows.schema:
+        if isinstance(column.dataType, StringType | BinaryType):
+            size += F.zeroifnull(F.octet_length(column.name))
+        elif not isinstance(column.dataType, AtomicType):
+            size += F.zeroifnull(F.octet_length(F.to_json(column.name)))
+    return rows.agg(F.sum(size)).collect()[0][0] or 0

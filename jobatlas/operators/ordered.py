@@ -1,9 +1,10 @@
 """Running values over ordered groups of any size.
 
 A Spark window sorts each group in one task, which fails when one employment type or one pinned
-posting holds a third of the table. `OrderedGroups` cuts the overall order into slices of about
-equal size. The window runs within each piece of a group, and a small table of per-piece summaries
-carries the running value from piece to piece. Results are exact wherever the cuts fall.
+posting holds a third of the table. `OrderedGroups` leaves ordinary groups to a plain window and
+cuts the hot ones into ranges of about equal size. The window then runs within each piece, and a
+small table of per-piece summaries carries the running value from one piece to the next. Results
+are exact wherever the cuts fall.
 """
 
 from __future__ import annotations
@@ -13,13 +14,11 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-SLICES_PER_PARTITION = 4
-MAX_SLICES = 32_768
-SAMPLES_PER_SLICE = 10
+from jobatlas.operators.skew import hot_keys
+from jobatlas.sources.folders import materialize
 
-_PIECE = "_piece"
+_SLICE = "_slice"
 
 
 @dataclass(frozen=True)
@@ -76,52 +75,66 @@ def _nearest(value: Column, outermost: Callable[[Column, Column], Column], backw
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """Rows cut into pieces. Chained scans share one shuffle."""
+    """Groups in ascending order, nulls first: the `ordinary` ones as they are, and the `hot` ones in slices."""
 
-    pieces: DataFrame
     group: Sequence[str]
     order: Sequence[Column]
+    ordinary: DataFrame
+    hot: DataFrame | None = None
+    is_shuffled: bool = False
 
     @classmethod
-    def of(cls, rows: DataFrame, group: Sequence[str], order: Sequence[str | Column]) -> OrderedGroups:
-        """Order each group ascending, nulls first. `order` must tell the rows of a group apart.
+    def of(
+        cls, rows: DataFrame, group: Sequence[str], order: Sequence[str | Column], *, distinct: bool = False
+    ) -> OrderedGroups:
+        """`order` must tell the rows of a group apart, once copies are gone if `distinct` is set.
 
-        The rows are read several times, so they should come straight from storage.
+        The group columns are read several times, so the rows should not come out of a shuffle.
         """
         columns = [F.col(each) if isinstance(each, str) else each for each in order]
-        place = F.struct(
-            F.struct(F.lit(0).alias("all"), *group).alias("group"),
-            *(column.alias(f"order_{at}") for at, column in enumerate(columns)),
-        )
-        return cls(_with_piece(rows, place), group, columns)
-
-    @property
-    def rows(self) -> DataFrame:
-        return self.pieces.drop(_PIECE)
+        is_hot = hot_keys(rows, group)
+        ordinary = rows if is_hot is None else rows.where(~is_hot)
+        if distinct:
+            # Shuffling by group lets the removal of copies and the window share one shuffle.
+            ordinary = ordinary.repartition(*group).distinct()
+        if is_hot is None:
+            return cls(group, columns, ordinary)
+        hot = rows.where(is_hot).distinct() if distinct else rows.where(is_hot)
+        # Spark picks the ranges anew each time it computes them, so they are fixed by writing the rows down.
+        sliced = materialize(hot.repartitionByRange(*group, *columns).withColumn(_SLICE, F.spark_partition_id()))
+        return cls(group, columns, ordinary, sliced)
 
     def scan(self, **scans: Scan) -> OrderedGroups:
-        """Add one column for each named scan."""
-        within = {
-            name: _accumulated(scan, scan.value, [*self.group, _PIECE], self.order) for name, scan in scans.items()
-        }
-        combined = {name: scan.combine(F.col(name), F.col(f"_carried.{name}")) for name, scan in scans.items()}
-        # There are at most two pieces per slice, so the broadcast has at most 2 * MAX_SLICES rows.
-        carried = self.pieces.withColumns(within).join(F.broadcast(self._carried(scans)), _PIECE, "left")
-        return replace(self, pieces=carried.withColumns(combined).drop("_carried"))
-
-    def _carried(self, scans: dict[str, Scan]) -> DataFrame:
-        """For each piece of a group that was cut, what its other pieces hand over to it."""
-        order = F.struct(*self.order)
-        summaries = (
-            self.pieces.where(F.col(_PIECE).isNotNull())
-            .groupBy(F.struct(F.col(_PIECE).isNotNull(), *self.group).alias("_group"), _PIECE)
-            .agg(*(scan.summarize(scan.value, order).alias(name) for name, scan in scans.items()))
+        """Add one column for each named scan. Chained scans share their shuffle."""
+        ordinary = self._scan_within(self.ordinary, self.group, scans)
+        return replace(self, ordinary=ordinary, hot=self._scan_hot(scans), is_shuffled=True)
+
+    def rows(self, finish: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """All rows with their scans. An aggregation within groups needs no new shuffle if it is given as `finish`."""
+        ordinary = finish(self.ordinary)
+        return ordinary if self.hot is None else ordinary.unionByName(finish(self.hot.drop(_SLICE)))
+
+    def _scan_within(self, rows: DataFrame, group: Sequence[str], scans: dict[str, Scan]) -> DataFrame:
+        return rows.withColumns({name: _accumulated(scan, scan.value, group, self.order) for name, scan in scans.items()})
+
+    def _scan_hot(self, scans: dict[str, Scan]) -> DataFrame | None:
+        if self.hot is None:
+            return None
+        piece = [_SLICE, *self.group]
+        summaries = self.hot.groupBy(*piece).agg(
+            *(scan.summarize(scan.value, F.struct(*self.order)).alias(name) for name, scan in scans.items())
         )
         handed_over = (
-            _accumulated(replace(scan, includes_row=False), F.col(name), ["_group"], [F.col(_PIECE)]).alias(name)
+            _accumulated(replace(scan, includes_row=False), F.col(name), self.group, [F.col(_SLICE)]).alias(name)
             for name, scan in scans.items()
         )
-        return summaries.select(_PIECE, F.struct(*handed_over).alias("_carried"))
+        # There is one row per piece: at most one per slice, plus one per hot group.
+        carried = F.broadcast(summaries.select(F.struct(*piece), F.struct(*handed_over)).toDF("_piece", "_carried"))
+
+        by_slice = self.hot if self.is_shuffled else self.hot.repartitionById(len(self.hot.inputFiles()), _SLICE)
+        joined = self._scan_within(by_slice, piece, scans).join(carried, F.struct(*piece) == F.col("_piece"), "left")
+        combined = {name: scan.combine(F.col(name), F.col(f"_carried.{name}")) for name, scan in scans.items()}
+        return joined.withColumns(combined).drop("_piece", "_carried")
 
 
 def _accumulated(scan: Scan, value: Column, group: Sequence[str], order: Sequence[Column]) -> Column:
@@ -130,32 +143,3 @@ def _accumulated(scan: Scan, value: Column, group: Sequence[str], order: Sequenc
     frame_end = Window.currentRow if scan.includes_row else -1
     frame = Window.partitionBy(*group).orderBy(*direction).rowsBetween(Window.unboundedPreceding, frame_end)
     return scan.accumulate(value).over(frame)
-
-
-def _with_piece(rows: DataFrame, place: Column) -> DataFrame:
-    """Number the pieces of the groups that a cut runs through. All other rows get null."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    cuts, count = _cuts(rows.select(place.alias("place")), min(partitions * SLICES_PER_PARTITION, MAX_SLICES))
-
-    def advance(passed: Column, step: Column) -> Column:
-        return F.when(F.get(cuts, passed + step - 1) <= F.col("_place"), passed + step).otherwise(passed)
-
-    halving_steps = F.lit([1 << bit for bit in range(count.bit_length(), -1, -1)])
-    located = rows.withColumn("_place", place).withColumn("_slice", F.aggregate(halving_steps, F.lit(0), advance))
-    at, group = F.col("_slice"), F.col("_place.group")
-    piece = F.when(F.get(cuts, at - 1)["group"] == group, 2 * at).when(F.get(cuts, at)["group"] == group, 2 * at + 1)
-    return located.select(*rows.columns, piece.alias(_PIECE))
-
-
-def _cuts(places: DataFrame, slices: int) -> tuple[Column, int]:
-    """Fewer than `slices` evenly spaced cuts as a sorted constant array, and their number.
-
-    A sample decides only where the cuts fall. As constants they put a row into the same piece
-    every time it is computed, also after an executor is lost.
-    """
-    fraction = min(1.0, slices * SAMPLES_PER_SLICE / max(places.count(), 1))
-    sampled = places.sample(fraction, seed=0).agg(F.sort_array(F.collect_list("place")).alias("sorted"))
-    spaced = F.slice(F.filter("sorted", lambda _, at: (at + 1) % SAMPLES_PER_SLICE == 0), 1, slices - 1)
-    text, count = sampled.select(F.to_json(spaced), F.size(spaced)).first()
-    kind = ArrayType(places.schema.toNullable()["place"].dataType)
-    return F.sort_array(F.from_json(F.lit(text), kind)), count

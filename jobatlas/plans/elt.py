@@ -14,16 +14,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobatlas import schemas
-from jobatlas.operators.geocoding import Gazetteer
+from jobatlas.operators.parallel import side_by_side
 from jobatlas.operators.search import matches_search, searchable
 from jobatlas.plans.ledger import Ledger
 from jobatlas.plans.marts import MARTS
 from jobatlas.plans.postings import quarantine_postings, unpack_pages, upsert_clean, upsert_raw
-from jobatlas.plans.replication import refresh_reporting
+from jobatlas.plans.replication import refresh_reporting, require_extract_type
 from jobatlas.plans.serving import rebuild_serving_tables
 from jobatlas.plans.sql_folder import build_sql_folder
 from jobatlas.settings import Settings
-from jobatlas.sources.csv_files import read_csv
+from jobatlas.sources.csv_files import read_csv_or_table
+from jobatlas.sources.datasets import read_gazetteer_at
 from jobatlas.sources.pages import read_responses
 from jobatlas.sources.store import Store
 
@@ -35,6 +36,7 @@ class Load:
     """One configured load with its three stores."""
 
     def __init__(self, spark: SparkSession, settings: Settings):
+        require_extract_type(settings.extract_type)
         self.spark = spark
         self.settings = settings
         self.warehouse = Store(spark, settings.warehouse_path)
@@ -75,27 +77,30 @@ class Load:
         log.info("Reading all pages" if first_load else "Reading first pages")
         postings, arrival_key = self._read_feed(first_load)
         order = ("fetched_at", *arrival_key)
-        quarantine_postings(postings, self.warehouse, arrival_key)
 
         log.info("Saving raw postings")
-        upsert_raw(postings, self.warehouse, order)
+        side_by_side(
+            self.spark,
+            lambda: quarantine_postings(postings, self.warehouse, arrival_key),
+            lambda: upsert_raw(postings, self.warehouse, order),
+        )
 
         log.info("Saving the city list")
-        self.warehouse.table("population").overwrite(read_csv(self.spark, self.settings.cities_path, schemas.CITY))
+        cities = read_csv_or_table(self.spark, self.settings.cities_path, schemas.CITY)
+        self.warehouse.table("population").overwrite(cities)
 
         log.info("Saving clean postings")
-        gazetteer = Gazetteer(self.spark.read.schema(schemas.GAZETTEER_ENTRY).parquet(self.settings.gazetteer_path))
-        upsert_clean(postings, gazetteer, self.warehouse, order)
+        upsert_clean(postings, read_gazetteer_at(self.spark, self.settings.gazetteer_path), self.warehouse, order)
 
     def _read_feed(self, all_pages: bool) -> tuple[DataFrame, Sequence[str]]:
         """The postings to load and the key of their arrivals. The API lists the newest first, on page 1."""
         settings = self.settings
         wanted_page = F.lit(all_pages) | (F.col("page") == 1)
-        if settings.feed_format == "deliveries":
+        if settings.page_format is None:
             deliveries = self.spark.read.schema(schemas.DELIVERY).parquet(settings.feed_path)
             postings, key = deliveries.where(wanted_page), schemas.DELIVERY_KEY
         else:
-            responses = read_responses(self.spark, settings.feed_path, settings.feed_format.removesuffix("_pages"))
+            responses = read_responses(self.spark, settings.feed_path, settings.page_format)
             postings, key = unpack_pages(responses.where(wanted_page), self.warehouse), schemas.PAGE_POSTING_KEY
         text, place = searchable("role", "text"), searchable("location")
         return postings.where(matches_search(text, place, settings.search_query, settings.search_location)), key

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobatlas.functions.dates import DEFAULT_YEARS, ReportingYears, month_number, year_number
+from jobatlas.operators.parallel import side_by_side
 from jobatlas.sources.store import Store
 
 MARTS = ("city_with_most_jobs", "common_employment_type", "job_location_type", "job_yearly_comparison")
@@ -74,10 +75,13 @@ def _name_matches(jobs: DataFrame, cities: DataFrame) -> DataFrame:
 def rebuild_marts(reporting: Store) -> None:
     """Replace the four marts from the replicas."""
     jobs, cities = reporting.read("replica_jobs"), reporting.read("replica_population")
-    reporting.replace("city_with_most_jobs", city_with_most_jobs(jobs, cities))
-    reporting.replace("common_employment_type", common_employment_type(jobs))
-    reporting.replace("job_location_type", job_location_type(jobs))
-    reporting.replace("job_yearly_comparison", job_yearly_comparison(jobs))
+    side_by_side(
+        reporting.spark,
+        lambda: reporting.replace("city_with_most_jobs", city_with_most_jobs(jobs, cities)),
+        lambda: reporting.replace("common_employment_type", common_employment_type(jobs)),
+        lambda: reporting.replace("job_location_type", job_location_type(jobs)),
+        lambda: reporting.replace("job_yearly_comparison", job_yearly_comparison(jobs)),
+    )
 
 
 def summarize_marts(reporting: Store) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobatlas.functions.places import geocoded_place
+from jobatlas.operators.parallel import side_by_side
 from jobatlas.schemas import PLACE
 from jobatlas.sources.store import Store
 
@@ -35,6 +36,9 @@ def with_population(counts: DataFrame, served_cities: DataFrame) -> DataFrame:
 
 def rebuild_serving_tables(warehouse: Store) -> None:
     """Replace the three serving tables from `jobs_clean` and `population`."""
-    jobs = warehouse.replace("serving_jobs", serving_jobs(warehouse.read("jobs_clean")))
-    cities = warehouse.replace("serving_population", serving_population(warehouse.read("population")))
+    jobs, cities = side_by_side(
+        warehouse.spark,
+        lambda: warehouse.replace("serving_jobs", serving_jobs(warehouse.read("jobs_clean"))),
+        lambda: warehouse.replace("serving_population", serving_population(warehouse.read("population"))),
+    )
     warehouse.replace("jobs_per_location", jobs_per_location(jobs, cities))

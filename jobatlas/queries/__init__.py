@@ -7,3 +7,22 @@ parameters, call the function that the query is built on.
 
 The folder `sql` states in plain SQL what most of them return; see `definitions`.
 """
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+from jobatlas.queries import feed, market, places, predictions, reporting, runs, streams, warehouse
+
+
+def catalog() -> dict[str, Callable[..., DataFrame]]:
+    """All queries by name, grouped by subject."""
+    return {
+        name: function
+        for module in (warehouse, reporting, feed, places, market, predictions, runs, streams)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

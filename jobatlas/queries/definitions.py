@@ -12,6 +12,11 @@ from importlib.resources import files
 _FOLDER = files(__package__) / "sql"
 
 
+def defined_names() -> list[str]:
+    """The queries that have a definition. Estimates and models have none."""
+    return sorted(file.name.removesuffix(".sql") for file in _FOLDER.iterdir() if file.name.endswith(".sql"))
+
+
 def definition(name: str) -> str:
     """The statement in `sql/<name>.sql`, ready to run."""
     return expand((_FOLDER / f"{name}.sql").read_text(encoding="utf-8"))

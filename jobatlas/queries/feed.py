@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobatlas.operators.cleaning import clean_postings
+from jobatlas.operators.keyed import drop_copies
+from jobatlas.operators.parallel import spread
 from jobatlas.plans import postings, validation
 from jobatlas.reports import crawls, estimates, feed, searches
 from jobatlas.schemas import DELIVERY_KEY
@@ -15,7 +17,7 @@ from jobatlas.sources.store import Store
 
 def scan_job_pages(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """One row per posting of every good page, with keywords joined by '|'. Bad pages are quarantined."""
-    responses = read_dataset(spark, data_dir, "feed_pages").dropDuplicates(["page_id"])
+    responses = drop_copies(read_dataset(spark, data_dir, "feed_pages"), ["page_id"])
     listed = postings.unpack_pages(responses, Store(spark, store_dir))
     return listed.withColumn("keywords", F.array_join("keywords", "|"))
 
@@ -27,7 +29,7 @@ def crawl_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which posting fields the API sends, omits, adds or changes in type, month by month."""
-    return crawls.page_schema_drift(read_dataset(spark, data_dir, "feed_pages"))
+    return crawls.page_schema_drift(spread(read_dataset(spark, data_dir, "feed_pages")))
 
 
 def validate_postings(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -39,7 +41,7 @@ def clean_jobs(spark: SparkSession, data_dir: str, store_dir: str | None = None)
     """Every delivery in its clean form. Those without an id or with an unreadable date are quarantined."""
     deliveries = read_dataset(spark, data_dir, "job_feed")
     postings.quarantine_postings(deliveries, Store(spark, store_dir))
-    return clean_postings(deliveries.dropDuplicates(list(DELIVERY_KEY)), read_gazetteer(spark, data_dir), DELIVERY_KEY)
+    return clean_postings(drop_copies(deliveries, DELIVERY_KEY), read_gazetteer(spark, data_dir), DELIVERY_KEY)
 
 
 def search_jobs(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from jobatlas.operators.parallel import spread
 from jobatlas.reports import cities, duplicates, estimates, roles, searches, totals, trends
 from jobatlas.sources.datasets import read_dataset
 
@@ -128,4 +129,5 @@ def same_job_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def saved_search_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each saved search finds among the stored postings."""
-    return searches.saved_search_matches(read_dataset(spark, data_dir, "saved_searches"), _jobs(spark, data_dir))
+    saved = read_dataset(spark, data_dir, "saved_searches")
+    return searches.saved_search_matches(saved, spread(_jobs(spark, data_dir)))

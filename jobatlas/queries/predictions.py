@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from jobatlas.models import classifiers, forecast, market_clusters, regressions, role_families
+from jobatlas.operators.parallel import spread
 from jobatlas.sources.datasets import read_dataset
 
 
@@ -21,12 +22,12 @@ def remote_growth_by_role(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_employment_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """The employment type that the text of a posting suggests."""
-    return classifiers.predict_employment_type(read_dataset(spark, data_dir, "stored_jobs"))
+    return classifiers.predict_employment_type(spread(read_dataset(spark, data_dir, "stored_jobs")))
 
 
 def predict_remote_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely a posting is to be remote, by its location and text."""
-    return classifiers.predict_remote_flag(read_dataset(spark, data_dir, "stored_jobs"))
+    return classifiers.predict_remote_flag(spread(read_dataset(spark, data_dir, "stored_jobs")))
 
 
 def cluster_city_markets(spark: SparkSession, data_dir: str) -> DataFrame:

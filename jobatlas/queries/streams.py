@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from jobatlas.operators.parallel import spread
 from jobatlas.schemas import JOB
 from jobatlas.sources.datasets import read_dataset, read_gazetteer, stream_dataset
 from jobatlas.sources.store import Store
@@ -38,7 +39,8 @@ def stream_new_postings(spark: SparkSession, data_dir: str, store_dir: str | Non
 
 def stream_search_alerts(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Alert each saved search once per matching posting, and return all alerts."""
-    store, deliveries = Store(spark, store_dir), stream_dataset(spark, data_dir, "job_feed")
+    store = Store(spark, store_dir)
+    deliveries = spread(stream_dataset(spark, data_dir, "job_feed"), read_dataset(spark, data_dir, "job_feed"))
     alerts.alert_saved_searches(deliveries, read_dataset(spark, data_dir, "saved_searches"), store).awaitTermination()
     return store.read("search_alerts")
 

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jobatlas.operators.cleaning import clean_key, clean_postings, rejection_reason
+from jobatlas.operators.cleaning import clean_postings
+from jobatlas.operators.keyed import merge_with_actions
+from jobatlas.operators.parallel import side_by_side
 from jobatlas.plans import postings, serving
 from jobatlas.plans.city_counts import CityCounts
 from jobatlas.plans.sql_folder import SERVING_SQL, build_sql_folder
-from jobatlas.schemas import DELIVERY_ORDER
+from jobatlas.schemas import DELIVERY_ORDER, JOB_KEY
 from jobatlas.sources.csv_files import export_csv
 from jobatlas.sources.datasets import read_dataset, read_gazetteer
 from jobatlas.sources.store import Store
@@ -26,10 +28,12 @@ def upsert_clean_jobs(spark: SparkSession, data_dir: str, store_dir: str | None
     """Merge the whole feed into the clean table, and return that table with what happened to each row."""
     warehouse, deliveries = Store(spark, store_dir), read_dataset(spark, data_dir, "job_feed")
     before = warehouse.adopt("jobs_clean", read_dataset(spark, data_dir, "stored_jobs")).read()
-    postings.quarantine_postings(deliveries, warehouse)
-    postings.upsert_clean(deliveries, read_gazetteer(spark, data_dir), warehouse)
-    offered = deliveries.where(rejection_reason().isNull()).select(*clean_key())
-    return postings.label_actions(warehouse.read("jobs_clean"), before, offered)
+    _, loaded = side_by_side(
+        spark,
+        lambda: postings.quarantine_postings(deliveries, warehouse),
+        lambda: postings.upsert_clean(deliveries, read_gazetteer(spark, data_dir), warehouse),
+    )
+    return merge_with_actions(before, loaded, JOB_KEY)
 
 
 def update_city_counts(
@@ -48,14 +52,10 @@ def serving_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     return serving.serving_jobs(read_dataset(spark, data_dir, "stored_jobs"))
 
 
-def serving_population(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The city list as analysts see it."""
-    return serving.serving_population(read_dataset(spark, data_dir, "city_population"))
-
-
 def jobs_per_location(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Store and return the number of postings in each city, beside its population."""
-    counted = serving.jobs_per_location(serving_jobs(spark, data_dir), serving_population(spark, data_dir))
+    cities = serving.serving_population(read_dataset(spark, data_dir, "city_population"))
+    counted = serving.jobs_per_location(serving_jobs(spark, data_dir), cities)
     return Store(spark, store_dir).replace("jobs_per_location", counted)
 
 

@@ -39,17 +39,20 @@ def repost_chains(jobs: DataFrame, max_gap: timedelta = timedelta(days=30)) -> D
     named = posted.isNotNull() & (F.col("company_name") != MISSING) & (F.col("job_title") != MISSING)
     postings = jobs.where(named).select(*VACANCY, "date_posted", "job_id")
     starts_chain = F.col("posted_before").isNull() | (posted - F.col("posted_before") > F.lit(max_gap))
-    chained = (
+
+    def summarize(chained: DataFrame) -> DataFrame:
+        return chained.groupBy(*VACANCY, "chain").agg(
+            F.min(posted).alias("first_posted"),
+            F.max(posted).alias("last_posted"),
+            F.min(F.when(starts_chain, F.col("job_id"))).alias("first_job_id"),
+            F.count("*").alias("postings"),
+        )
+
+    chains = (
         OrderedGroups.of(postings, VACANCY, ["date_posted", "job_id"])
         .scan(posted_before=previous(posted))
         .scan(chain=running_count(starts_chain))
-        .rows
-    )
-    chains = chained.groupBy(*VACANCY, "chain").agg(
-        F.min(posted).alias("first_posted"),
-        F.max(posted).alias("last_posted"),
-        F.min(F.when(starts_chain, F.col("job_id"))).alias("first_job_id"),
-        F.count("*").alias("postings"),
+        .rows(summarize)
     )
     return chains.where(F.col("postings") >= 2).drop("chain")
 

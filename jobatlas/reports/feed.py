@@ -20,12 +20,15 @@ def posting_versions(deliveries: DataFrame) -> DataFrame:
     """Every version of every posting with the time it was valid. A change to any field starts a version."""
     content = digest(*POSTING.names).alias("content")
     narrow = deliveries.where(F.col("id").isNotNull()).select("id", *DELIVERY_ORDER, *VERSION_FIELDS, content)
-    numbered = (
-        OrderedGroups.of(materialize(narrow.distinct()), ["id"], DELIVERY_ORDER)
-        .scan(content_before=previous(F.col("content")), next_fetched_at=following(F.col("fetched_at")))
+    return (
+        OrderedGroups.of(narrow, ["id"], DELIVERY_ORDER, distinct=True)
+        .scan(next_fetched_at=following(F.col("fetched_at")), content_before=previous(F.col("content")))
         .scan(version=running_count(~F.col("content").eqNullSafe(F.col("content_before"))))
-        .rows
+        .rows(_versions)
     )
+
+
+def _versions(numbered: DataFrame) -> DataFrame:
     is_superseded = F.count("next_fetched_at") == F.count("*")
     versions = numbered.groupBy("id", F.col("version").cast("int").alias("version"), *VERSION_FIELDS).agg(
         F.min("fetched_at").alias("valid_from"),

@@ -47,7 +47,7 @@ def run_outcomes(run_log: DataFrame) -> DataFrame:
         OrderedGroups.of(materialize(runs), ["etl_name"], ["run_id"])
         .scan(number=running_count())
         .scan(last_success=running_max(F.when(F.col("outcome") == "success", F.col("number")).otherwise(0)))
-        .rows
+        .rows()
     )
     return numbered.select(*runs.columns, (F.col("number") - F.col("last_success")).alias("bad_streak"))
 
@@ -56,8 +56,9 @@ def run_verdicts(run_log: DataFrame, deadline: timedelta = RUN_DEADLINE) -> Data
     """Every start with the first end within the deadline. `alert` is 'failed', 'overdue', or null for a success."""
     events = run_log.where(_is_start() | _is_end()).select(*RUN_KEY, "logged_at", "status")
     # At one instant a start comes first, so that it sees the ends there, and 'fail' comes before 'success'.
-    in_order = OrderedGroups.of(events, RUN_KEY, ["logged_at", _is_end(), "status"])
-    starts = in_order.scan(end=following(F.when(_is_end(), F.struct("logged_at", "status")))).rows.where(_is_start())
+    in_order = OrderedGroups.of(events, RUN_KEY, ["logged_at", _is_end(), "status"], distinct=True)
+    next_end = following(F.when(_is_end(), F.struct("logged_at", "status")))
+    starts = in_order.scan(end=next_end).rows().where(_is_start())
     in_time = F.col("end.logged_at") - F.col("logged_at") <= F.lit(deadline)
     return starts.select(
         *RUN_KEY,
@@ -98,7 +99,7 @@ def run_step_durations(run_log: DataFrame) -> DataFrame:
     logged = run_log.where(F.col("status") == "success").select(log_entries(F.col("logs")).alias("entries"))
     histogram = materialize(logged.select(F.inline(F.transform(entries, timed))).dropna().groupBy("step", "ms").count())
     totals = histogram.groupBy("step").agg(F.sum("count").alias("samples"))
-    cumulative = OrderedGroups.of(histogram, ["step"], ["ms"]).scan(at_or_below=running_sum(F.col("count"))).rows
+    cumulative = OrderedGroups.of(histogram, ["step"], ["ms"]).scan(at_or_below=running_sum(F.col("count"))).rows()
 
     def quantile(percent: int) -> Column:
         return F.min(F.when(F.col("at_or_below") * 100 >= F.col("samples") * percent, F.col("ms")))
@@ -121,8 +122,9 @@ def run_config_changes(run_log: DataFrame) -> DataFrame:
     outlined = F.map_values(F.from_json(outline(config), JSON_OBJECT))
     holds_only_text = F.forall(outlined, lambda value: value_kind(value).eqNullSafe("string"))
     starts = run_log.where(_is_start() & parse_whole(config, JSON_OBJECT).isNotNull() & holds_only_text)
-    runs = materialize(first_per_key(starts.select(*RUN_KEY, "logged_at", "config"), RUN_KEY, ["logged_at"]))
-    paired = OrderedGroups.of(runs, ["etl_name"], ["run_id"]).scan(before=previous(F.struct("run_id", "config"))).rows
+    runs = first_per_key(starts.select(*RUN_KEY, "logged_at", "config"), RUN_KEY, ["logged_at"])
+    in_order = OrderedGroups.of(materialize(runs), ["etl_name"], ["run_id"])
+    paired = in_order.scan(before=previous(F.struct("run_id", "config"))).rows()
 
     def settings(text: str) -> Column:
         return F.map_from_entries(last_entries(F.from_json(text, JSON_OBJECT)))

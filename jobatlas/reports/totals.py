@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobatlas.functions.dates import year_number
 from jobatlas.functions.text import MISSING
+from jobatlas.operators.skew import shuffle_partitions
 
 DIMENSIONS = ("job_post_year", "country", "employment_type", "remote")
-MEASURES = ("num_of_rows", "num_of_jobs", "employers")
+SUBTOTAL = ("totalled", *DIMENSIONS)
 
 
 def job_market_totals(jobs: DataFrame) -> DataFrame:
@@ -17,9 +18,9 @@ def job_market_totals(jobs: DataFrame) -> DataFrame:
 
     `totalled` adds 8, 4, 2 and 1 for the dimensions left out, which tells subtotals from nulls.
 
-    One cube with two distinct counts would shuffle every posting 48 times. But nearly every job
-    has a single row, and such jobs simply add up. So only the jobs with several rows are counted
-    distinctly, and employers are reduced to one row per cell before the cube.
+    A plain cube with two distinct counts would shuffle every posting 48 times. Here rows are
+    only multiplied after the last large shuffle. Nearly every job has a single row, so jobs are
+    counted as the rows less the surplus of those few that have several.
     """
     cells = jobs.select(
         year_number(F.col("date_posted")).alias("job_post_year"),
@@ -29,20 +30,33 @@ def job_market_totals(jobs: DataFrame) -> DataFrame:
         "job_id",
         "company_name",
     )
-    several_rows = cells.groupBy("job_id").count().where(F.col("count") > 1)
-    hiring = cells.where(F.col("company_name") != MISSING).select(*DIMENSIONS, "company_name").distinct()
-    parts = (
-        _cube(cells.groupBy(*DIMENSIONS).count(), num_of_rows=F.sum("count"), num_of_jobs=F.sum("count"))
-        .union(_cube(cells.join(several_rows, "job_id", "left_semi"), num_of_jobs=-_surplus_rows()))
-        .union(_cube(hiring, employers=F.count_distinct("company_name")))
+    rows = F.col("rows")
+    by_employer = _rows_per_subtotal(cells, "company_name").select(
+        *SUBTOTAL, rows, rows.alias("jobs"), (F.col("company_name") != MISSING).alias("is_employer")
+    )
+    retitled = cells.join(cells.groupBy("job_id").count().where(F.col("count") > 1), "job_id", "left_semi")
+    surplus = _rows_per_subtotal(retitled, "job_id").select(*SUBTOTAL, F.lit(0), 1 - rows, F.lit(False))
+    return (
+        by_employer.union(surplus)
+        .groupBy(*SUBTOTAL)
+        .agg(
+            F.sum(rows).alias("num_of_rows"),
+            F.sum("jobs").alias("num_of_jobs"),
+            F.count_if("is_employer").alias("employers"),
+        )
     )
-    return parts.groupBy("totalled", *DIMENSIONS).agg(*(F.sum(name).alias(name) for name in MEASURES))
-
 
-def _surplus_rows() -> Column:
-    return F.count("*") - F.count_distinct("job_id")
 
+def _rows_per_subtotal(cells: DataFrame, owner: str) -> DataFrame:
+    """How many `rows` each owner has in each subtotal.
 
-def _cube(rows: DataFrame, **measures: Column) -> DataFrame:
-    filled = (measures.get(name, F.lit(0)).alias(name) for name in MEASURES)
-    return rows.cube(*DIMENSIONS).agg(F.grouping_id().cast("int").alias("totalled"), *filled)
+    Even the largest owner has just one row per cell when it is gathered, and the second grouping
+    needs no shuffle because it includes the owner.
+    """
+    gathered = cells.groupBy(owner, *DIMENSIONS).count().repartition(shuffle_partitions(cells.sparkSession), owner)
+    every_subset = gathered.withColumn("totalled", F.explode(F.sequence(F.lit(0), F.lit(2 ** len(DIMENSIONS) - 1))))
+    kept = (
+        F.when(F.getbit("totalled", F.lit(bit)) == 0, F.col(name)).alias(name)
+        for bit, name in enumerate(reversed(DIMENSIONS))
+    )
+    return every_subset.groupBy(owner, "totalled", *kept).agg(F.sum("count").alias("rows"))

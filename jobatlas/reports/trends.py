@@ -54,13 +54,13 @@ def running_count_by_type(jobs: DataFrame) -> DataFrame:
     """Every posting with its number among those of its employment type, in date order."""
     postings = jobs.select(*JOB_KEY, "employment_type", "date_posted")
     by_type = OrderedGroups.of(postings, ["employment_type"], _date_order())
-    return by_type.scan(cumulative_of_employment_type=running_count()).rows
+    return by_type.scan(cumulative_of_employment_type=running_count()).rows()
 
 
 def employment_timeline(jobs: DataFrame) -> DataFrame:
     """All postings with year, month and employment type; `position` gives their date order."""
     postings = jobs.select(*JOB_KEY, "employment_type", "date_posted")
-    numbered = OrderedGroups.of(postings, [], _date_order()).scan(position=running_count()).rows
+    numbered = OrderedGroups.of(postings, [], _date_order()).scan(position=running_count()).rows()
     posted = F.col("date_posted")
     when = (year_number(posted).alias("job_post_year"), month_number(posted).alias("job_post_month"))
     return numbered.select("position", *when, "employment_type", *JOB_KEY)

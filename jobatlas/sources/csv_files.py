@@ -50,6 +50,12 @@ class CsvTable(Table):
         return read_csv(self.spark, paths, schema, exported=True)
 
 
+def read_csv_or_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The current export if `path` is a `CsvTable`, and otherwise the CSV files there."""
+    table = CsvTable(spark, path)
+    return table.read().to(schema) if table.exists() else read_csv(spark, path, schema)
+
+
 def export_csv(rows: DataFrame, path: str) -> DataFrame:
     """Export rows as CSV in place of an earlier export, and return what the new files hold."""
     export = CsvTable(rows.sparkSession, path)

@@ -33,7 +33,11 @@ def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_gazetteer(spark: SparkSession, data_dir: str) -> Gazetteer:
-    return Gazetteer(read_dataset(spark, data_dir, "gazetteer"))
+    return read_gazetteer_at(spark, dataset_path(data_dir, "gazetteer"))
+
+
+def read_gazetteer_at(spark: SparkSession, path: str) -> Gazetteer:
+    return Gazetteer(spark.read.schema(schemas.GAZETTEER_ENTRY).parquet(path))
 
 
 def stream_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

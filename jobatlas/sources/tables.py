@@ -150,22 +150,25 @@ class Table:
                 raise KeyClashError(self.path, clashes)
         self._publish(manifest, [*manifest.layers, self._write(manifest, rows, check_key=True)])
 
-    def upsert(
-        self, rows: DataFrame, *, batch: Batch | None = None, check_key: bool = True, rewrite: bool = False
-    ) -> None:
+    def upsert(self, rows: DataFrame, *, batch: Batch | None = None, check_key: bool = True) -> DataFrame:
         """Replace the rows with the same keys whole, nulls included, and add the others.
 
-        `rewrite` merges now and not at every read, which pays when the batch is about as large
-        as the table.
+        Returns the rows that this load stored.
         """
         manifest = self._keyed(self._manifest_for(rows))
         if manifest.includes(batch):
-            return
-        older = manifest.layers
-        if rewrite and older:
-            stored = self._rows(manifest, older)
-            rows, older = merge(stored, conform(rows, stored.schema), manifest.key), []
-        self._publish(manifest, [*older, self._write(manifest, rows, check_key, replaces_rows=True)], batch)
+            return self._scan(manifest, [])
+        layer = self._write(manifest, rows, check_key, replaces_rows=True)
+        self._publish(manifest, [*manifest.layers, layer], batch)
+        return self._scan(manifest, [layer])
+
+    def bulk_upsert(self, rows: DataFrame, *, check_key: bool = True) -> None:
+        """Upsert a batch that is about as large as the table, merging once now and not at every read."""
+        manifest = self._keyed(self._manifest_for(rows))
+        if manifest.layers:
+            stored = self._rows(manifest, manifest.layers)
+            rows = merge(stored, conform(rows, stored.schema), manifest.key)
+        self._publish(manifest, [self._write(manifest, rows, check_key)])
 
     def load(self, rows: DataFrame, method: str = "upsert") -> None:
         """Load rows by the name of a method: 'insert', 'upsert' or 'overwrite'."""

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from jobatlas.operators.cleaning import clean_postings
+from jobatlas.operators.cleaning import clean_postings, latest_clean
 from jobatlas.operators.geocoding import Gazetteer
 from jobatlas.operators.keyed import newer_than
 from jobatlas.plans.city_counts import CityCounts
-from jobatlas.plans.postings import latest_clean, quarantine_postings, unpack_pages
+from jobatlas.plans.postings import quarantine_postings, unpack_pages
 from jobatlas.plans.serving import serving_population, with_population
 from jobatlas.schemas import BIGINT, DELIVERY_ORDER, INT, JOB, JOB_KEY, PAGE_POSTING_KEY, PLACE, UTC_TIME
 from jobatlas.sources.store import Store
@@ -35,9 +35,9 @@ def ingest_pages(
 
     def upsert(pages: DataFrame, batch: Batch) -> None:
         postings = unpack_pages(pages, warehouse)
+        changes = newer_than(latest_clean(postings, gazetteer, _ARRIVAL.names), table.read(), JOB_KEY, _ARRIVAL.names)
         quarantine_postings(postings, warehouse, PAGE_POSTING_KEY)
-        latest = latest_clean(postings, gazetteer, _ARRIVAL.names)
-        table.upsert(newer_than(latest, table.read(), JOB_KEY, _ARRIVAL.names), batch=batch, check_key=False)
+        table.upsert(changes, batch=batch, check_key=False)
 
     return start(responses, upsert, warehouse, "ingest_pages", every)
 

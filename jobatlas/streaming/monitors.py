@@ -57,7 +57,7 @@ def monitor_runs(run_log: DataFrame, store: Store, every: str | None = None) ->
         new_events = materialize(arrivals)
         events.append(new_events, batch=batch)
         touched = lookup_join(events.read(), new_events.select(*RUN_KEY), RUN_KEY, "left_semi")
-        verdicts.upsert(run_verdicts(materialize(touched.distinct())), batch=batch, check_key=False)
+        verdicts.upsert(run_verdicts(materialize(touched)), batch=batch, check_key=False)
 
     return start(run_log.select(*RUN_EVENT_KEY), judge, store, "run_alerts", every)
 

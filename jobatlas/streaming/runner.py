@@ -12,8 +12,15 @@ from pyspark.sql.streaming import StreamingQuery
 from jobatlas.sources.store import Store
 from jobatlas.sources.tables import Batch
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State is kept for ever, so it lives in RocksDB, which can outgrow memory, and only its changes are
+# uploaded. Counting its rows would cost a read for every write.
+STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def start(
@@ -32,21 +39,21 @@ def start(
 
     writer = stream.writeStream.outputMode("update").foreachBatch(each_batch)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _state_on_disk(stream.sparkSession):
+    with _state_defaults(stream.sparkSession):
         return writer.option("checkpointLocation", store.path(f"_checkpoints/{name}")).start()
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Start queries with RocksDB state, which can outgrow memory, unless the session has made its own choice."""
-    if spark.conf.get(_STATE_STORE_SETTING, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Apply the defaults that the session has not set itself, just while a query starts and copies them."""
+    missing = [name for name in STATE_DEFAULTS if spark.conf.get(name, None) is None]
+    for name in missing:
+        spark.conf.set(name, STATE_DEFAULTS[name])
     try:
         yield
     finally:
-        spark.conf.unset(_STATE_STORE_SETTING)
+        for name in missing:
+            spark.conf.unset(name)
 
 
 def first_arrivals(stream: DataFrame, key: Sequence[str]) -> DataFrame:
