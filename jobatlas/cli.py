@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from jobatlas.functions.logs import LINE_FORMAT
+from jobatlas.operators.search import posting_matches
 from jobatlas.plans.cities import groom_city_list
 from jobatlas.plans.elt import Load
 from jobatlas.queries import catalog
@@ -79,7 +80,8 @@ def _follow(options: argparse.Namespace) -> None:
     spark = build_session()
     responses = stream_responses(spark, settings.feed_path, settings.page_format)
     gazetteer = read_gazetteer_at(spark, settings.gazetteer_path)
-    ingest_pages(responses, gazetteer, Store(spark, settings.warehouse_path), options.every).awaitTermination()
+    wanted = posting_matches(settings.search_query, settings.search_location)
+    ingest_pages(responses, gazetteer, Store(spark, settings.warehouse_path), options.every, wanted).awaitTermination()
 
 
 def _groom(options: argparse.Namespace) -> None:

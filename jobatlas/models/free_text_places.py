@@ -1,8 +1,8 @@
 """Geocoding the locations that an exact lookup misses: streets, lists, typing errors and mixed phrases.
 
 The gazetteer is turned into an index of bare place names. A location is cut into pieces, and each
-run of words in a piece is looked up there; a piece that is not a name itself is also matched by
-edit distance. Of all places that a location may mention, the best supported one wins.
+run of words in a piece is looked up there, by edit distance if the piece is not a name itself. Of
+all places that a location may mention, the best supported one wins.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ FILLER_WORDS = ("remote", "remotely", "fully", "possible", "hybrid", "on site",
 STREET_WORDS = ("street", "st", "road", "rd", "lane", "ln", "avenue", "ave", "boulevard", "blvd", "drive", "way")
 
 MAX_EDITS = 2
-# A name needs this many characters more than it has edits; shorter ones resemble too many others.
+# A name with fewer intact characters than this only counts as a whole piece, spelt exactly.
 MIN_INTACT = 4
 # How many matching characters it takes to make up for one edit.
 EDIT_PENALTY = 2
@@ -64,19 +64,24 @@ def _bare(text: Column) -> Column:
 def _name_index(gazetteer: Gazetteer) -> DataFrame:
     """(name, city, country, is_default, entries): every place that a bare name can mean.
 
-    Names come from the start of each query and from the places themselves. `is_default` marks
-    what the gazetteer answers to the name alone, and `entries` tells how well known a place is.
+    The query 'springfield (spi), illinois' teaches that 'springfield' and 'spi' can mean its city,
+    and that 'illinois' points to its country. `is_default` marks what a name means when it stands
+    alone, and `entries` tells how well known a place is.
     """
     query, city, country = F.col("query"), F.col("city"), F.col("country")
     head = F.split(query, PLACE_SEPARATORS)[0]
 
-    def meaning(text: Column, of_city: Column, is_default: Column) -> Column:
-        return F.struct(text.alias("text"), of_city.alias("city"), country, is_default.alias("is_default"))
+    def meaning(text: Column, of_city: Column, is_default: Column | bool = False) -> Column:
+        return F.struct(text.alias("text"), of_city.alias("city"), country, F.lit(is_default).alias("is_default"))
 
     meanings = F.array(
-        meaning(head, city, head == query), meaning(city, city, F.lit(False)), meaning(country, country, F.lit(False))
+        meaning(head, city, head == query),
+        meaning(F.regexp_extract(query, r"\((.*?)\)", 1), city),
+        meaning(F.regexp_extract(query, r",([^,(]*)", 1), country),
+        meaning(city, city),
+        meaning(country, country, is_default=True),
     )
-    spelt = gazetteer.places.where(~names_no_place(query)).select(F.inline(meanings))
+    spelt = gazetteer.places.where(~names_no_place(query)).select(F.inline(meanings)).where(F.col("text") != "")
     return (
         spelt.groupBy(*spelt.columns)
         .count()
@@ -94,35 +99,52 @@ def _pieces(locations: DataFrame) -> DataFrame:
 
 
 def _mentions(pieces: DataFrame, index: DataFrame) -> DataFrame:
-    """Every place that a piece may mean, with the matching name and its number of edits."""
+    """Every place that a `phrase`, the words `first` to `last` of a piece, may mean, and at how many `edits`."""
+    names = Lookup(index, ["name"])
     most_words = index.agg(F.max(F.size(F.split("name", " ")))).first()[0] or 1
-    words = F.col("words")
-    phrases = (
+    exact = names.attach(_phrases(pieces, most_words).withColumn("name", F.col("phrase")), "inner")
+
+    strange = names.attach(pieces.withColumn("name", F.col("piece")), "left_anti")
+    # Each edit can put one more blank into a name.
+    near = within_edits(_phrases(strange, most_words + MAX_EDITS), index, "phrase", "name", MAX_EDITS)
+    telling = near.where((F.col("distance") > 0) & (F.length("name") - F.col("distance") >= MIN_INTACT))
+    return exact.withColumn("edits", F.lit(0)).unionByName(telling.withColumnRenamed("distance", "edits"))
+
+
+def _phrases(pieces: DataFrame, most_words: int) -> DataFrame:
+    """Every run of words in each piece that is not too long to be a name."""
+    words, first, last = F.col("words"), F.col("first"), F.col("last")
+    phrase = F.array_join(F.slice(words, first, last - first + 1), " ")
+    return (
         pieces.withColumn("words", F.split("piece", " "))
-        .withColumn("start", F.explode(F.sequence(F.lit(1), F.size(words))))
-        .withColumn("length", F.explode(F.sequence(F.lit(1), F.lit(most_words))))
-        .where(F.col("start") + F.col("length") - 1 <= F.size(words))
-        .select("job_location", "at", F.array_join(F.slice(words, "start", "length"), " ").alias("name"))
+        .withColumn("first", F.explode(F.sequence(F.lit(1), F.size(words))))
+        .withColumn("last", F.explode(F.sequence(first, F.least(first + most_words - 1, F.size(words)))))
+        .select("job_location", "at", first, last, phrase.alias("phrase"), (phrase == F.col("piece")).alias("is_whole"))
     )
-    names = Lookup(index, ["name"])
-    strange = names.attach(pieces.withColumn("name", F.col("piece")), "left_anti").drop("name")
-    near = within_edits(strange, index, "piece", "name", MAX_EDITS).withColumnRenamed("distance", "edits")
-    exact = names.attach(phrases, "inner").withColumn("edits", F.lit(0))
-    return exact.unionByName(near.where(F.length("name") - F.col("edits") >= MIN_INTACT).drop("piece"))
 
 
 def _best_guesses(mentions: DataFrame) -> DataFrame:
-    """The winning mention of each location. All windows run over the mentions of one text."""
-    is_country, name = F.col("city") == F.col("country"), F.col("name")
-    of_location = Window.partitionBy("job_location")
-    fit = F.length(name) - EDIT_PENALTY * F.col("edits")
-    # A piece stands for a country if no other reading fits it better.
-    stands_for_country = is_country & (fit == F.max(fit).over(Window.partitionBy("job_location", "at")))
-    read = mentions.repartition("job_location").withColumn("named", stands_for_country)
-    named = F.collect_set(F.when(F.col("named"), F.struct("at", "country"))).over(of_location)
-    confirmed = F.exists(named, lambda other: (other["at"] != F.col("at")) & (other["country"] == F.col("country")))
-    # Best is a city in a country that the text names, then a named country, then a city on its own.
-    support = F.when(~is_country & confirmed, 0).when(F.col("named"), 1).otherwise(2)
-    preference = F.struct("support", "at", -fit, "edits", ~F.col("is_default"), -F.col("entries"), *PLACE, name)
-    best = F.min_by(F.struct(*PLACE, name, "edits"), preference).alias("best")
-    return read.withColumn("support", support).groupBy("job_location").agg(best).select("job_location", "best.*")
+    """The winning mention of each location.
+
+    Best is a city whose country other words point to, then a country that is named outright, then
+    any name on its own. A misspelt part of a piece is only believed in the first case.
+    """
+    is_city, is_exact, is_whole = F.col("city") != F.col("country"), F.col("edits") == 0, F.col("is_whole")
+
+    def confirms(other: Column) -> Column:
+        apart = (other["at"] != F.col("at")) | (other["first"] > F.col("last")) | (other["last"] < F.col("first"))
+        return apart & (other["country"] == F.col("country"))
+
+    # This window holds the mentions of one text.
+    pointer = F.when(~is_city, F.struct("at", "first", "last", "country"))
+    read = mentions.withColumn("countries", F.collect_set(pointer).over(Window.partitionBy("job_location")))
+    support = (
+        F.when(is_city & F.exists("countries", confirms), 0)
+        .when(~is_city & is_exact & is_whole & F.col("is_default"), 1)
+        .when(is_whole | (is_exact & (F.length("name") >= MIN_INTACT)), 2)
+    )
+    fit = F.length("phrase") - EDIT_PENALTY * F.col("edits")
+    preference = F.struct("support", "at", -fit, ~F.col("is_default"), ~is_city, -F.col("entries"), *PLACE, "name")
+    best = F.min_by(F.struct(*PLACE, "name", "edits"), preference).alias("best")
+    believed = read.withColumn("support", support).where(F.col("support").isNotNull())
+    return believed.groupBy("job_location").agg(best).select("job_location", "best.*")

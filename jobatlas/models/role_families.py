@@ -8,7 +8,7 @@ saying so.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobatlas.functions.keywords import keywords_from_text
@@ -31,33 +31,43 @@ def group_role_titles(
     `min_likeness`, and is otherwise a family of its own. A family is named after its commonest role.
     """
     titled = jobs.where(is_given(F.col("job_title")))
-    title, name = F.col("job_title"), F.col("role")
-    titles = materialize(
-        titled.groupBy("job_title")
-        .agg(F.count("*").alias("num_of_jobs"))
-        .withColumns({"seniority": seniority(title), "role": F.coalesce(F.nullif(role_name(title), F.lit("")), title)})
-        # Languages order their words differently, so a role is identified by its sorted words.
-        .withColumn("node", F.array_join(F.sort_array(F.split(name, " ")), " "))
-    )
-    roles = titles.groupBy("node").agg(F.sum("num_of_jobs").alias("role_jobs"))
+    titles = materialize(_titles(titled))
     total = titles.agg(F.sum("num_of_jobs")).first()[0] or 0
-    roles = roles.select("node", (F.col("role_jobs") >= established_share * total).alias("established"))
+    roles = materialize(
+        titles.groupBy("node")
+        .agg(_commonest("wording", "num_of_jobs").alias("role"), F.sum("num_of_jobs").alias("role_jobs"))
+        .withColumn("established", F.col("role_jobs") >= established_share * total)
+    )
 
     alike = materialize(_likeness(_profiles(titled, titles, roles)))
     merged = alike.where(F.col("established") & (F.col("skills") >= same_skills))
     likeness = (F.col("skills") + F.col("words")) / 2
-    joined = last_per_key(alike.where(~F.col("established") & (likeness >= min_likeness)), ["node"], [likeness, "other"])
-    families = connected_components(merged.unionByName(joined))
-
-    grouped = lookup_join(titles, families, ["node"]).withColumn("root", F.coalesce("root", "node"))
-    named = (
-        grouped.groupBy("root", "role")
-        .agg(F.sum("num_of_jobs").alias("jobs"))
-        .groupBy("root")
-        .agg(F.min_by(name, F.struct(-F.col("jobs"), name)).alias("role_family"), F.sum("jobs").alias("family_jobs"))
+    close_enough = alike.where(~F.col("established") & (likeness >= min_likeness))
+    links = merged.unionByName(last_per_key(close_enough, ["node"], [likeness, "other"]))
+
+    grouped = roles.join(connected_components(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
+    families = grouped.groupBy("root").agg(
+        _commonest("role", "role_jobs").alias("role_family"), F.sum("role_jobs").alias("family_jobs")
     )
+    placed_roles = materialize(grouped.join(families, "root"))
     columns = ("job_title", "seniority", "role", "role_family", "num_of_jobs", "family_jobs")
-    return lookup_join(grouped, materialize(named), ["root"], "inner").select(*columns)
+    return lookup_join(titles, placed_roles, ["node"], "inner").select(*columns)
+
+
+def _commonest(name: str, count: str) -> Column:
+    return F.min_by(name, F.struct(-F.col(count), name))
+
+
+def _titles(jobs: DataFrame) -> DataFrame:
+    """Each distinct title taken apart. Languages order words differently, so its role, the `node`, has them sorted."""
+    title = F.col("job_title")
+    wording = F.coalesce(F.nullif(role_name(title), F.lit("")), title)
+    return (
+        jobs.groupBy(title)
+        .agg(F.count("*").alias("num_of_jobs"))
+        .withColumns({"seniority": seniority(title), "wording": wording})
+        .withColumn("node", F.array_join(F.sort_array(F.split("wording", " ")), " "))
+    )
 
 
 def _profiles(jobs: DataFrame, titles: DataFrame, roles: DataFrame) -> DataFrame:
@@ -73,7 +83,8 @@ def _profiles(jobs: DataFrame, titles: DataFrame, roles: DataFrame) -> DataFrame
         .agg(F.sum("count").alias("count"))
     )
     lengths = counts.groupBy("node", "is_skill").agg(F.sqrt(F.sum(F.pow("count", 2))).alias("length"))
-    scaled = lookup_join(counts, lengths.join(roles, "node"), ["node", "is_skill"], "inner")
+    vectors = lengths.join(roles.select("node", "established"), "node")
+    scaled = lookup_join(counts, vectors, ["node", "is_skill"], "inner")
     return materialize(scaled.withColumn("weight", F.col("count") / F.col("length")).drop("count", "length"))
 
 

@@ -14,6 +14,9 @@ from jobatlas.operators.skew import hot_keys, shuffle_partitions
 BROADCAST_SETTING = "spark.jobatlas.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024**2
 
+# Salts are hashed to partitions, so it takes several for each to even out.
+SALTS_PER_PARTITION = 8
+
 
 class Lookup:
     """A table to look keys up in. It is measured once, however often it is joined.
@@ -40,7 +43,7 @@ class Lookup:
         is_hot = None if rows.isStreaming else hot_keys(rows, self.key)
         if is_hot is None:
             return rows.join(self.entries, self.key, how)
-        salts = F.when(is_hot, shuffle_partitions(rows.sparkSession)).otherwise(1)
+        salts = F.when(is_hot, SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)).otherwise(1)
         # The salt comes from the row's content, so a repeated task sends each row the same way.
         salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
         copies = self.entries.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
@@ -52,6 +55,16 @@ def lookup_join(rows: DataFrame, entries: DataFrame, key: Sequence[str], how: st
     return Lookup(entries, key).attach(rows, how)
 
 
+def narrowed_to(table: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+    """At least those rows of a large table that can match a batch.
+
+    Spark shuffles the right side of a left or anti join whole, however small the left one is. The
+    keys of a small batch therefore filter the table first; for a large batch the shuffle is due anyway.
+    """
+    keys = Lookup(batch.select(*key), key)
+    return keys.attach(table, "left_semi") if keys.is_small else table
+
+
 def _bytes_in(rows: DataFrame) -> int:
     """The uncompressed size: eight bytes for each value, plus the length of texts and nested values."""
     size = F.lit(8 * len(rows.columns))

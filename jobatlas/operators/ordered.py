@@ -96,7 +96,7 @@ class OrderedGroups:
         ordinary = rows if is_hot is None else rows.where(~is_hot)
         if distinct:
             # Shuffling by group lets the removal of copies and the window share one shuffle.
-            ordinary = ordinary.repartition(*group).distinct()
+            ordinary = (ordinary.repartition(*group) if group else ordinary).distinct()
         if is_hot is None:
             return cls(group, columns, ordinary)
         hot = rows.where(is_hot).distinct() if distinct else rows.where(is_hot)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -29,5 +30,5 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], Result]) -> list[Resu
     All steps run to their end. Then the first error, if any, is raised.
     """
     with ThreadPoolExecutor(len(steps)) as threads:
-        running = [threads.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [threads.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]

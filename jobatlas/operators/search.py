@@ -38,6 +38,11 @@ def matches_search(text: Column, place: Column, query: str | None, location: str
     return reduce(and_, wanted + terms, F.lit(True))
 
 
+def posting_matches(query: str | None, location: str | None = None) -> Column:
+    """Whether a posting, as the API sends it, matches one search."""
+    return matches_search(searchable("role", "text"), searchable("location"), query, location)
+
+
 class SavedSearches:
     """Many searches, given as (search_id, search_query, location), answered in one pass over the postings."""
 
@@ -102,6 +107,7 @@ def _has_terms(terms: Column) -> Column:
 def _anchors(by_place: bool, width: int) -> Column:
     """The distinct stretches of `width` bytes in a field. Unlike characters, bytes are found without a scan."""
     data = F.col("_place_bytes" if by_place else "_text_bytes")
-    starts = F.sequence(F.lit(1), F.greatest(F.length(data) - width + 1, F.lit(1)) if width else F.lit(1))
+    last_start = F.length(data) - width + 1 if width else F.lit(1)
+    starts = F.when(last_start >= 1, F.sequence(F.lit(1), last_start)).otherwise(F.array())
     stretches = F.array_distinct(F.transform(starts, lambda start: F.hex(F.substring(data, start, width))))
     return F.transform(stretches, lambda anchor: F.struct(F.lit(by_place).alias("_by_place"), anchor.alias("_anchor")))

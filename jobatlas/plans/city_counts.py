@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from jobatlas.functions.places import geocoded_place
 from jobatlas.operators.keyed import last_per_key
+from jobatlas.operators.lookup import narrowed_to
 from jobatlas.schemas import DELIVERY_ORDER, JOB_KEY, PLACE
 from jobatlas.sources.folders import materialize
 from jobatlas.sources.store import Store
@@ -57,8 +58,9 @@ class CityCounts:
     def _moves(self, changes: DataFrame) -> DataFrame:
         """The latest change of each posting with its `old_place`, which is null for a new posting."""
         placed = changes.select(*JOB_KEY, _place(), F.struct(*DELIVERY_ORDER).alias("arrival"))
+        latest = materialize(last_per_key(placed, JOB_KEY, ["arrival"]))
         known = self._places.read().withColumnsRenamed({"place": "old_place", "arrival": "old_arrival"})
-        compared = last_per_key(placed, JOB_KEY, ["arrival"]).join(known, list(JOB_KEY), "left")
+        compared = latest.join(narrowed_to(known, latest, JOB_KEY), list(JOB_KEY), "left")
         is_newer = F.col("old_arrival").isNull() | (F.col("arrival") > F.col("old_arrival"))
         return compared.where(is_newer).drop("old_arrival")
 

@@ -15,16 +15,17 @@ from pyspark.sql import functions as F
 
 from jobatlas import schemas
 from jobatlas.operators.parallel import side_by_side
-from jobatlas.operators.search import matches_search, searchable
+from jobatlas.operators.search import posting_matches
 from jobatlas.plans.ledger import Ledger
 from jobatlas.plans.marts import MARTS
 from jobatlas.plans.postings import quarantine_postings, unpack_pages, upsert_clean, upsert_raw
-from jobatlas.plans.replication import refresh_reporting, require_extract_type
+from jobatlas.plans.replication import refresh_reporting
 from jobatlas.plans.serving import rebuild_serving_tables
 from jobatlas.plans.sql_folder import build_sql_folder
 from jobatlas.settings import Settings
 from jobatlas.sources.csv_files import read_csv_or_table
 from jobatlas.sources.datasets import read_gazetteer_at
+from jobatlas.sources.folders import scratch_scope
 from jobatlas.sources.pages import read_responses
 from jobatlas.sources.store import Store
 
@@ -36,7 +37,6 @@ class Load:
     """One configured load with its three stores."""
 
     def __init__(self, spark: SparkSession, settings: Settings):
-        require_extract_type(settings.extract_type)
         self.spark = spark
         self.settings = settings
         self.warehouse = Store(spark, settings.warehouse_path)
@@ -45,7 +45,7 @@ class Load:
 
     def run(self, *, serve: bool = True, report: bool = True) -> None:
         """Update the warehouse, then the reporting store, as one run in the ledger."""
-        with self.ledger.run(self.settings.name, self.settings.to_json()) as log:
+        with self.ledger.run(self.settings.name, self.settings.to_json()) as log, scratch_scope():
             if serve:
                 self._ingest(log)
                 self._serve(log)
@@ -102,8 +102,7 @@ class Load:
         else:
             responses = read_responses(self.spark, settings.feed_path, settings.page_format)
             postings, key = unpack_pages(responses.where(wanted_page), self.warehouse), schemas.PAGE_POSTING_KEY
-        text, place = searchable("role", "text"), searchable("location")
-        return postings.where(matches_search(text, place, settings.search_query, settings.search_location)), key
+        return postings.where(posting_matches(settings.search_query, settings.search_location)), key
 
     def _serve(self, log: Logger) -> None:
         log.info("Rebuilding serving tables")

@@ -43,7 +43,9 @@ def build_sql_folder(folder: str | Traversable, sources: Mapping[str, DataFrame
     tables = {name: store.spark.table(rows) if isinstance(rows, str) else rows for name, rows in sources.items()}
     for name in order:
         inputs = {table: tables[table] for table in reads[name]}
-        tables[name] = store.replace(name, store.spark.sql(statements[name], **inputs))
+        # Spark only undoes doubled braces in a statement that has inputs.
+        statement = statements[name] if inputs else statements[name].format()
+        tables[name] = store.replace(name, store.spark.sql(statement, **inputs))
     return order
 
 

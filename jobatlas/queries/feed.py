@@ -22,6 +22,11 @@ def scan_job_pages(spark: SparkSession, data_dir: str, store_dir: str | None = N
     return listed.withColumn("keywords", F.array_join("keywords", "|"))
 
 
+def page_has_more(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each response is usable, and whether the feed goes on after it."""
+    return crawls.page_states(read_dataset(spark, data_dir, "feed_pages"))
+
+
 def crawl_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each crawl ended, and whether every page up to there arrived."""
     return crawls.crawl_completeness(read_dataset(spark, data_dir, "feed_pages"))
@@ -66,6 +71,16 @@ def postings_missed_by_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.postings_missed_by_refresh(read_dataset(spark, data_dir, "job_feed"))
 
 
+def refresh_depth_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of postings that a refresh would see if it read so many pages."""
+    return feed.refresh_depth_coverage(read_dataset(spark, data_dir, "job_feed"))
+
+
+def posting_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long postings stay on offer on each job board."""
+    return feed.posting_lifetimes(read_dataset(spark, data_dir, "job_feed"))
+
+
 def open_postings_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many postings each job board had on offer on each day."""
     return feed.open_postings_per_day(read_dataset(spark, data_dir, "job_feed"))

@@ -131,3 +131,23 @@ def saved_search_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each saved search finds among the stored postings."""
     saved = read_dataset(spark, data_dir, "saved_searches")
     return searches.saved_search_matches(saved, spread(_jobs(spark, data_dir)))
+
+
+def cities_for_search(spark: SparkSession, data_dir: str, query: str | None = "data engineer") -> DataFrame:
+    """Where one kind of job is on offer, per resident."""
+    return searches.cities_for_search(_jobs(spark, data_dir), _population(spark, data_dir), query)
+
+
+def city_skill_specialties(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The skills that each place asks for unusually often."""
+    return roles.city_skill_specialties(_jobs(spark, data_dir))
+
+
+def vacancies_per_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each place's distinct vacancies, with reposts and copies counted once."""
+    return duplicates.vacancies_per_city(_jobs(spark, data_dir))
+
+
+def job_board_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many vacancies each job board has alone, or before the others."""
+    return duplicates.job_board_overlap(_jobs(spark, data_dir))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from jobatlas.models import free_text_places
+from jobatlas.operators.cleaning import current_postings
 from jobatlas.plans import cities, postings
 from jobatlas.reports import locations
 from jobatlas.sources.csv_files import export_csv
@@ -12,6 +13,11 @@ from jobatlas.sources.datasets import read_dataset, read_gazetteer
 from jobatlas.sources.store import Store
 
 
+def distinct_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each location of the feed once, as a work list for a geocoding service."""
+    return locations.distinct_locations(read_dataset(spark, data_dir, "job_feed"))
+
+
 def resolve_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct location of the feed with its standard city and country."""
     return locations.resolve_locations(read_dataset(spark, data_dir, "job_feed"), read_gazetteer(spark, data_dir))
@@ -34,6 +40,12 @@ def geocode_free_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return free_text_places.geocode_free_text(feed, read_gazetteer(spark, data_dir))
 
 
+def filter_onsite_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The postings whose current version is on site by both its flag and its location."""
+    feed = read_dataset(spark, data_dir, "job_feed")
+    return locations.onsite_postings(current_postings(feed, "role", "company_name", "location", "remote"))
+
+
 def geocode_onsite_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     """All deliveries with the location map of the on-site ones attached."""
     return locations.geocode_onsite_jobs(read_dataset(spark, data_dir, "job_feed"), read_gazetteer(spark, data_dir))

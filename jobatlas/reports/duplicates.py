@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobatlas.functions.digests import digest
+from jobatlas.functions.places import geocoded_place, is_placed
 from jobatlas.functions.text import MISSING, is_given
 from jobatlas.operators.components import connected_components, shared_value_links
 from jobatlas.operators.lookup import lookup_join
 from jobatlas.operators.ordered import OrderedGroups, previous, running_count
+from jobatlas.schemas import JOB_KEY, PLACE
 from jobatlas.sources.folders import materialize
 
 VACANCY = ("company_name", "job_title", "job_location")
@@ -57,8 +59,8 @@ def repost_chains(jobs: DataFrame, max_gap: timedelta = timedelta(days=30)) -> D
     return chains.where(F.col("postings") >= 2).drop("chain")
 
 
-def same_job_clusters(jobs: DataFrame) -> DataFrame:
-    """Every job id with the least id and the size of its cluster.
+def linked_jobs(jobs: DataFrame) -> DataFrame:
+    """(job_id, cluster_id) for every job that advertises the same vacancy as a lesser id, the `cluster_id`.
 
     Ids are linked by the same url, or by the same employer and description, through any chain.
     """
@@ -68,7 +70,14 @@ def same_job_clusters(jobs: DataFrame) -> DataFrame:
         F.when(is_given(company) & is_given(description), digest("company_name", "job_description")),
     )
     members = materialize(jobs.select(F.col("job_id").alias("node"), F.explode(evidence).alias("value")).dropna())
-    linked = connected_components(shared_value_links(members)).toDF("job_id", "cluster_id")
+    return connected_components(shared_value_links(members)).select(
+        F.col("node").alias("job_id"), F.col("root").alias("cluster_id")
+    )
+
+
+def same_job_clusters(jobs: DataFrame) -> DataFrame:
+    """Every job id with the least id and the size of its cluster. An unlinked id is a cluster of one."""
+    linked = linked_jobs(jobs)
     sizes = linked.groupBy("cluster_id").agg((F.count("*") + 1).alias("cluster_size"))
     roots = sizes.withColumn("job_id", F.col("cluster_id"))
     clustered = lookup_join(linked, sizes, ["cluster_id"], "inner").unionByName(roots)
@@ -78,3 +87,32 @@ def same_job_clusters(jobs: DataFrame) -> DataFrame:
         F.coalesce("cluster_id", "job_id").alias("cluster_id"),
         F.coalesce("cluster_size", F.lit(1)).alias("cluster_size"),
     )
+
+
+def vacancies_per_city(jobs: DataFrame) -> DataFrame:
+    """Each place's postings beside the distinct vacancies behind them, which shows how far counts are inflated."""
+    placed = _with_vacancy(jobs.where(is_placed()).select(*JOB_KEY, *geocoded_place()), jobs)
+    postings, vacancies = F.count("*"), F.count_distinct("vacancy")
+    return placed.groupBy(*PLACE).agg(
+        postings.alias("num_of_jobs"), vacancies.alias("vacancies"), (postings / vacancies).alias("jobs_per_vacancy")
+    )
+
+
+def job_board_overlap(jobs: DataFrame) -> DataFrame:
+    """Whether a job board is worth reading: its vacancies, those only it has, and the shared ones it had first."""
+    listed = _with_vacancy(jobs.select(*JOB_KEY, "source", "date_posted"), jobs)
+    per_board = listed.groupBy("vacancy", "source").agg(F.min("date_posted").alias("posted"))
+    # By now a vacancy has one row per board.
+    boards = Window.partitionBy("vacancy")
+    judged = per_board.withColumns(
+        {"is_shared": F.count("*").over(boards) > 1, "is_first": F.col("posted") == F.min("posted").over(boards)}
+    )
+    return judged.groupBy("source").agg(
+        F.count("*").alias("vacancies"),
+        F.count_if(~F.col("is_shared")).alias("exclusive"),
+        F.count_if(F.col("is_shared") & F.col("is_first")).alias("shared_but_first"),
+    )
+
+
+def _with_vacancy(rows: DataFrame, jobs: DataFrame) -> DataFrame:
+    return lookup_join(rows, linked_jobs(jobs), ["job_id"]).withColumn("vacancy", F.coalesce("cluster_id", "job_id"))

@@ -57,6 +57,39 @@ def postings_missed_by_refresh(deliveries: DataFrame) -> DataFrame:
     return postings.where(~loaded.eqNullSafe(latest)).select("id", state, latest, loaded, "best_page")
 
 
+def refresh_depth_coverage(deliveries: DataFrame) -> DataFrame:
+    """How deep a refresh has to read: the postings that never rose above each page, and the share seen up to it."""
+    best = deliveries.where(F.col("id").isNotNull()).groupBy("id").agg(F.min("page").alias("pages"))
+    # From here on there is one row per page number.
+    depths = best.groupBy("pages").agg(F.count("*").alias("postings"))
+    covered = F.sum("postings").over(Window.orderBy("pages"))
+    return depths.withColumns({"covered": covered, "coverage": covered / F.sum("postings").over(Window.partitionBy())})
+
+
+def posting_lifetimes(deliveries: DataFrame, grace_days: int = 14) -> DataFrame:
+    """Per job board, the share of postings that are still on offer more than `days` days after first sight.
+
+    A posting that was seen within `grace_days` of the feed's end may still be open. Counting it as
+    closed would make lifetimes look short, so it is censored, as in the Kaplan-Meier estimate.
+    """
+    day = F.col("fetched_at").cast("date")
+    feed_end = deliveries.agg(F.max(day)).first()[0]
+    listings = (
+        deliveries.where(F.col("id").isNotNull())
+        .groupBy("source", "id")
+        .agg(
+            F.datediff(F.max(day), F.min(day)).alias("days"),
+            (F.datediff(F.lit(feed_end), F.max(day)) >= grace_days).alias("has_closed"),
+        )
+    )
+    # From here on there is one row per board and number of days.
+    ages = listings.groupBy("source", "days").agg(F.count("*").alias("ended"), F.count_if("has_closed").alias("closed"))
+    board = Window.partitionBy("source")
+    exposed = ages.withColumn("at_risk", F.sum("ended").over(board.orderBy(F.desc("days"))))
+    surviving = F.product(1 - F.col("closed") / F.col("at_risk")).over(board.orderBy("days"))
+    return exposed.select("source", "days", "at_risk", "closed", surviving.alias("still_open"))
+
+
 def open_postings_per_day(deliveries: DataFrame) -> DataFrame:
     """How many postings each job board had on offer each day, taking one as open from first to last sight.
 

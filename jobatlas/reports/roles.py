@@ -10,9 +10,13 @@ from pyspark.sql import functions as F
 
 from jobatlas.functions.dates import month_start
 from jobatlas.functions.keywords import keywords_from_text
+from jobatlas.functions.places import geocoded_place, is_placed
 from jobatlas.functions.text import is_given
 from jobatlas.operators.itemsets import frequent_itemsets
+from jobatlas.operators.lookup import lookup_join
 from jobatlas.operators.ranking import top_rows
+from jobatlas.schemas import PLACE
+from jobatlas.sources.folders import materialize
 
 
 def most_common_roles(jobs: DataFrame, k: int = 10) -> DataFrame:
@@ -41,6 +45,23 @@ def keyword_demand_by_month(jobs: DataFrame) -> DataFrame:
     )
 
 
+def city_skill_specialties(jobs: DataFrame, min_jobs: int = 5, min_quotient: float = 1.5) -> DataFrame:
+    """The skills that a place asks for unusually often.
+
+    `quotient` is the share of the place's postings with the skill, divided by that share in all places.
+    """
+    placed = jobs.where(is_placed()).select(*geocoded_place(), "keywords")
+    mentions = placed.select(*PLACE, F.explode(keywords_from_text(F.col("keywords"))).alias("keyword"))
+    counts = materialize(mentions.groupBy(*PLACE, "keyword").agg(F.count("*").alias("num_of_jobs")))
+    everywhere = counts.groupBy("keyword").agg(F.sum("num_of_jobs").alias("keyword_jobs"))
+    here = placed.groupBy(*PLACE).agg(F.count("*").alias("place_jobs"))
+    expected = F.col("place_jobs").cast("double") * F.col("keyword_jobs")
+    quotient = (F.col("num_of_jobs") * float(placed.count()) / expected).alias("quotient")
+    frequent = lookup_join(counts.where(F.col("num_of_jobs") >= min_jobs), materialize(here), PLACE, "inner")
+    rated = frequent.join(everywhere, "keyword").select(*PLACE, "keyword", "num_of_jobs", quotient)
+    return rated.where(F.col("quotient") >= min_quotient)
+
+
 def frequent_keyword_sets(
     jobs: DataFrame, min_support: float = 0.01, min_jobs: int = 5, max_size: int = 4
 ) -> DataFrame:

@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from jobatlas.functions.text import MISSING
 from jobatlas.operators.cleaning import current_postings
-from jobatlas.operators.search import SavedSearches, matches_search, searchable
+from jobatlas.operators.search import SavedSearches, matches_search, posting_matches, searchable
+from jobatlas.reports.cities import RESIDENTS_UNIT, jobs_per_place, populated_cities
+from jobatlas.schemas import PLACE
 
 
 def search_jobs(deliveries: DataFrame, query: str | None, location: str | None = None) -> DataFrame:
     """The postings whose latest delivery matches a search."""
-    matches = matches_search(searchable("role", "text"), searchable("location"), query, location)
+    matches = posting_matches(query, location)
     # Matching first keeps descriptions out of the shuffle, and leaves nothing but the id of a miss in it.
     hit = F.when(matches, F.struct("role", "company_name", "location", "remote", "url")).alias("hit")
     return current_postings(deliveries, hit).where(F.col("hit").isNotNull()).select("id", "delivery_id", "hit.*")
@@ -40,3 +42,16 @@ def saved_search_matches(searches: DataFrame, jobs: DataFrame) -> DataFrame:
     )
     answered = searches.select("search_id").join(per_search, "search_id", "left")
     return answered.fillna(0, ["num_of_jobs", "num_remote", "num_of_companies"])
+
+
+def cities_for_search(jobs: DataFrame, population: DataFrame, query: str | None) -> DataFrame:
+    """Where to look for one kind of job: each city's matching postings, their employers and their rate.
+
+    Remote postings are left out, since nobody has to live in their city.
+    """
+    matches = matches_search(searchable("job_title", "job_description"), searchable("job_location"), query)
+    local = jobs.where((F.col("remote") != "true") & matches)
+    counts = jobs_per_place(local, F.count_distinct(F.nullif("company_name", F.lit(MISSING))).alias("employers"))
+    cities = populated_cities(population).where(F.col("population") > 0).join(counts, list(PLACE))
+    rate = RESIDENTS_UNIT * F.col("num_of_jobs") / F.col("population")
+    return cities.select(*PLACE, "population", "num_of_jobs", "employers", rate.alias("jobs_per_100k"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField
 
 from jobatlas.schemas import LISTED_CITY, TEXT
+from jobatlas.sources.csv_files import CSV_DIALECT
 
 HEADER = "population,pop2024,pop2023,city,country,growthRate,type,rank"
 
@@ -29,7 +30,7 @@ def parse_city_lines(lines: DataFrame) -> DataFrame:
     Empty lines and headers are left out wherever they stand.
     """
     line = F.col("line")
-    records = lines.where(~line.isin("", HEADER)).withColumn("record", F.from_csv(line, _TEXT_RECORD, {"escape": '"'}))
+    records = lines.where(~line.isin("", HEADER)).withColumn("record", F.from_csv(line, _TEXT_RECORD, CSV_DIALECT))
     numbers = [field for field in LISTED_CITY if field.dataType != TEXT]
     numbers_readable = reduce(and_, (_text(field).isNull() | _typed(field).isNotNull() for field in numbers))
     reason = (

@@ -4,21 +4,22 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.types import StringType, StructField, StructType
 
 from jobatlas.sources.tables import Table
 
 # Quotes are doubled and outer white space is data. Null is an empty field and empty text is "".
-_DIALECT = {
+CSV_DIALECT = {
     "header": "true",
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
 # With a fixed line end, the reader leaves the carriage returns inside values alone.
-_EXPORT = {**_DIALECT, "lineSep": "\n", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+_EXPORT = {**CSV_DIALECT, "lineSep": "\n", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 # A file whose values hold line breaks cannot be split among tasks, so files are kept moderate.
 ROWS_PER_FILE = 500_000
@@ -29,15 +30,23 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.write.options(**_EXPORT, maxRecordsPerFile=ROWS_PER_FILE).csv(path)
 
 
-def read_csv(spark: SparkSession, paths: str | list[str], schema: StructType, *, exported: bool = False) -> DataFrame:
-    """Read CSV files whose header names the columns of `schema` in any case. A line that does not fit fails.
+def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read the columns of `schema` from CSV files whose header names them in any case and order.
 
-    Files from `write_csv` should be read as `exported`. Others may end their lines in any way.
+    A line that does not fit fails the read.
     """
+    header = [name.lower() for name in spark.read.options(**CSV_DIALECT).csv(path).columns]
+    if missing := [name for name in schema.names if name not in header]:
+        raise ValueError(f"The header of {path} lacks {', '.join(missing)}.")
+    in_file = StructType([schema[name] if name in schema.names else StructField(name, StringType()) for name in header])
+    return _strict_reader(spark, in_file).options(**CSV_DIALECT).csv(path).select(*schema.names)
+
+
+def _strict_reader(spark: SparkSession, schema: StructType) -> DataFrameReader:
     # Spark takes every field that equals `nullValue` for null. With a value that no data holds,
     # that leaves the unquoted empty fields, and "" stays empty text.
-    strict = {"multiLine": "true", "mode": "FAILFAST", "enforceSchema": "false", "nullValue": uuid.uuid4().hex}
-    return spark.read.schema(schema).options(**(_EXPORT if exported else _DIALECT), **strict).csv(paths)
+    reader = spark.read.schema(schema).option("nullValue", uuid.uuid4().hex)
+    return reader.options(multiLine=True, mode="FAILFAST", enforceSchema=False)
 
 
 class CsvTable(Table):
@@ -47,7 +56,7 @@ class CsvTable(Table):
         write_csv(rows, path)
 
     def _read_files(self, schema: StructType, paths: list[str]) -> DataFrame:
-        return read_csv(self.spark, paths, schema, exported=True)
+        return _strict_reader(self.spark, schema).options(**_EXPORT).csv(paths)
 
 
 def read_csv_or_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +14,8 @@ from jobatlas.session import runs_on_one_machine
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 class Folder:
     """The few file operations that DataFrame readers and writers lack. Only metadata goes through them."""
@@ -55,11 +60,14 @@ class Folder:
             raise FileExistsError(f"{self.path}/{name}")
 
     def new_scratch_folder(self, label: str) -> str:
-        """Make a subfolder with a name nobody else has. It is removed when the application ends."""
+        """Make a subfolder with a name nobody else has. It goes with the `scratch_scope` or the application."""
         name = f"jobatlas-{label}-{uuid.uuid4().hex}"
         made = self._child(name)
         self._files.mkdirs(made)
-        self._files.deleteOnExit(made)
+        if scope := _scope.get():
+            scope.callback(self._files.delete, made, True)
+        else:
+            self._files.deleteOnExit(made)
         return f"{self.path}/{name}"
 
     def _child(self, name: str):
@@ -79,10 +87,18 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new, empty folder in shared storage that lasts as long as the application."""
+    """A new, empty folder in shared storage."""
     return Folder(spark, shared_folder(spark)).new_scratch_folder(label)
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders that the enclosed work makes as soon as it ends, so streams do not pile them up."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, into shared storage, for steps that read them several times.
 

@@ -119,7 +119,7 @@ class Table:
             self._publish(replace(manifest, schema=StructType([*stored, *added]).jsonValue()), manifest.layers)
 
     def drop(self) -> None:
-        """Make the table absent, if it exists. Its files stay; see `unused_folders`."""
+        """Make the table absent, if it exists. Its files stay; see `unused_paths`."""
         manifest = self._manifest()
         if manifest.schema is not None:
             self._publish(Manifest(manifest.version), [])
@@ -143,12 +143,12 @@ class Table:
     def insert(self, rows: DataFrame) -> None:
         """Add rows with new keys. One stored key among them refuses them all, with KeyClashError."""
         manifest = self._keyed(self._manifest_for(rows))
+        layer = self._write(manifest, rows, check_key=True)
         if manifest.layers:
-            stored = self._scan(manifest, manifest.layers)
-            clashes = rows.select(*manifest.key).distinct().join(stored, list(manifest.key), "left_semi").count()
-            if clashes:
+            stored, offered = self._scan(manifest, manifest.layers), self._scan(manifest, [layer])
+            if clashes := stored.join(offered, list(manifest.key), "left_semi").select(*manifest.key).distinct().count():
                 raise KeyClashError(self.path, clashes)
-        self._publish(manifest, [*manifest.layers, self._write(manifest, rows, check_key=True)])
+        self._publish(manifest, [*manifest.layers, layer])
 
     def upsert(self, rows: DataFrame, *, batch: Batch | None = None, check_key: bool = True) -> DataFrame:
         """Replace the rows with the same keys whole, nulls included, and add the others.
@@ -187,10 +187,11 @@ class Table:
         """The data folders in force, oldest first."""
         return [self._data_path(layer.folder) for layer in self._manifest().layers]
 
-    def unused_folders(self) -> list[str]:
-        """Data folders of earlier states and failed loads. They can be expired once no job is running."""
-        stored = map(self._data_path, Folder(self.spark, self._data_path("")).names())
-        return sorted(set(stored) - set(self.folders()))
+    def unused_paths(self) -> list[str]:
+        """What earlier states and failed loads left behind. A retention job can expire it while nothing runs."""
+        data, manifests = (Folder(self.spark, f"{self.path}/{part}") for part in ("data", "_manifests"))
+        unused_data = {self._data_path(name) for name in data.names()} - set(self.folders())
+        return sorted(unused_data) + [f"{manifests.path}/{name}" for name in manifests.names()[:-1]]
 
     def _write_files(self, rows: DataFrame, path: str) -> None:
         rows.write.parquet(path)

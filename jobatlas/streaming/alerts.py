@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from jobatlas.operators.lookup import narrowed_to
 from jobatlas.operators.search import SavedSearches, searchable
+from jobatlas.sources.folders import materialize
 from jobatlas.sources.store import Store
 from jobatlas.sources.tables import Batch
 from jobatlas.streaming.runner import first_arrivals, start
@@ -24,9 +26,11 @@ def announce_new_postings(
 
     def announce(arrivals: DataFrame, batch: Batch) -> None:
         # Joining only now means that each id meets the warehouse once, however often it is delivered.
-        table.append(arrivals.join(jobs, "job_id", "left_anti"), batch=batch)
+        new_ids = materialize(arrivals)
+        stored_ids = narrowed_to(jobs, new_ids, ["job_id"]).select("job_id").distinct()
+        table.append(new_ids.join(stored_ids, "job_id", "left_anti"), batch=batch)
 
-    return start(first_arrivals(described, ["job_id"]), announce, store, "new_postings", every)
+    return start(first_arrivals(described, ["job_id"]), announce, table, every)
 
 
 def alert_saved_searches(
@@ -41,4 +45,4 @@ def alert_saved_searches(
     def alert(alerts: DataFrame, batch: Batch) -> None:
         table.append(alerts, batch=batch)
 
-    return start(first_arrivals(matches, ["search_id", "id"]), alert, store, "search_alerts", every)
+    return start(first_arrivals(matches, ["search_id", "id"]), alert, table, every)

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from jobatlas.operators.cleaning import clean_postings, latest_clean
+from jobatlas.operators.cleaning import clean_key, clean_postings, latest_clean
 from jobatlas.operators.geocoding import Gazetteer
 from jobatlas.operators.keyed import newer_than
+from jobatlas.operators.lookup import narrowed_to
+from jobatlas.operators.parallel import side_by_side
 from jobatlas.plans.city_counts import CityCounts
 from jobatlas.plans.postings import quarantine_postings, unpack_pages
 from jobatlas.plans.serving import serving_population, with_population
@@ -22,9 +24,9 @@ _ARRIVAL = StructType().add("fetched_at", UTC_TIME).add("page_id", BIGINT).add("
 
 
 def ingest_pages(
-    responses: DataFrame, gazetteer: Gazetteer, warehouse: Store, every: str | None = None
+    responses: DataFrame, gazetteer: Gazetteer, warehouse: Store, every: str | None = None, only: Column | None = None
 ) -> StreamingQuery:
-    """Upsert `jobs_clean` from a stream of API responses, quarantining what is bad.
+    """Upsert `jobs_clean` from a stream of API responses, quarantining what is bad. `only` filters the postings.
 
     Each row also stores the arrival that it came from, so that a late, older page never overwrites
     a newer one. That also makes a repeated page or batch change nothing.
@@ -34,12 +36,13 @@ def ingest_pages(
     table.add_columns(_ARRIVAL)
 
     def upsert(pages: DataFrame, batch: Batch) -> None:
-        postings = unpack_pages(pages, warehouse)
-        changes = newer_than(latest_clean(postings, gazetteer, _ARRIVAL.names), table.read(), JOB_KEY, _ARRIVAL.names)
+        postings = unpack_pages(pages, warehouse).where(F.lit(True) if only is None else only)
+        stored = narrowed_to(table.read(), postings.select(*clean_key()), JOB_KEY)
+        changes = newer_than(latest_clean(postings, gazetteer, _ARRIVAL.names), stored, JOB_KEY, _ARRIVAL.names)
         quarantine_postings(postings, warehouse, PAGE_POSTING_KEY)
         table.upsert(changes, batch=batch, check_key=False)
 
-    return start(responses, upsert, warehouse, "ingest_pages", every)
+    return start(responses, upsert, table, every)
 
 
 def track_jobs_per_location(
@@ -51,18 +54,22 @@ def track_jobs_per_location(
     every: str | None = None,
 ) -> StreamingQuery:
     """Keep `jobs_per_location` live, starting from the clean `jobs`. A posting that moves leaves its old city."""
-    city_counts = CityCounts(store)
+    city_counts, table = CityCounts(store), store.table("jobs_per_location")
 
-    def publish() -> None:
+    def publish(batch: Batch | None = None) -> None:
         counts = city_counts.counts.read().select(*PLACE, F.col("jobs_after").alias("num_of_jobs"))
         occupied = counts.where(F.col("num_of_jobs") > 0)
-        store.replace("jobs_per_location", with_population(occupied, serving_population(population)))
+        table.overwrite(with_population(occupied, serving_population(population)), batch=batch)
 
     def update(arrivals: DataFrame, batch: Batch) -> None:
-        quarantine_postings(arrivals, store)
-        city_counts.apply(clean_postings(arrivals, gazetteer, keep=DELIVERY_ORDER), batch)
-        publish()
+        side_by_side(
+            store.spark,
+            lambda: quarantine_postings(arrivals, store),
+            lambda: city_counts.apply(clean_postings(arrivals, gazetteer, keep=DELIVERY_ORDER), batch),
+        )
+        publish(batch)
 
     city_counts.start_from(jobs)
-    publish()
-    return start(deliveries, update, store, "jobs_per_location", every)
+    if not table.exists():
+        publish()
+    return start(deliveries, update, table, every)

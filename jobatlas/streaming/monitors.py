@@ -27,7 +27,7 @@ def follow_remote_trend(deliveries: DataFrame, store: Store, every: str | None =
         so_far = table.read().drop("remote_share")
         table.overwrite(_period_totals(_period_counts(arrivals, days).unionByName(so_far)), batch=batch)
 
-    return start(first_arrivals(narrow, narrow.columns), add, store, "remote_trend", every)
+    return start(first_arrivals(narrow, narrow.columns), add, table, every)
 
 
 def _period_counts(deliveries: DataFrame, days: int) -> DataFrame:
@@ -59,7 +59,7 @@ def monitor_runs(run_log: DataFrame, store: Store, every: str | None = None) ->
         touched = lookup_join(events.read(), new_events.select(*RUN_KEY), RUN_KEY, "left_semi")
         verdicts.upsert(run_verdicts(materialize(touched)), batch=batch, check_key=False)
 
-    return start(run_log.select(*RUN_EVENT_KEY), judge, store, "run_alerts", every)
+    return start(run_log.select(*RUN_EVENT_KEY), judge, verdicts, every)
 
 
 def run_alerts(store: Store, now: Column | None = None) -> DataFrame:

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from jobatlas.sources.store import Store
-from jobatlas.sources.tables import Batch
+from jobatlas.sources.folders import scratch_scope
+from jobatlas.sources.tables import Batch, Table
 
 # State is kept for ever, so it lives in RocksDB, which can outgrow memory, and only its changes are
 # uploaded. Counting its rows would cost a read for every write.
@@ -24,23 +24,28 @@ STATE_DEFAULTS = {
 
 
 def start(
-    stream: DataFrame, handle: Callable[[DataFrame, Batch], None], store: Store, name: str, every: str | None = None
+    stream: DataFrame, handle: Callable[[DataFrame, Batch], None], target: Table, every: str | None = None
 ) -> StreamingQuery:
-    """Call `handle` for each micro-batch, resuming from the checkpoint that the store keeps under `name`.
+    """Call `handle` for each micro-batch. Its last step must load `target` under the batch's name.
 
     With `every`, such as '1 minute', the query runs until it is stopped; otherwise it ends once it
-    has caught up. After a failure Spark repeats the last batch under the same `Batch` name, which
-    is how tables know to apply it only once.
+    has caught up. It resumes from a checkpoint inside the target's folder. After a failure Spark
+    repeats the last batch under the same name, which is how tables know to apply it only once.
     """
 
     def each_batch(rows: DataFrame, number: int) -> None:
-        query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        handle(rows, Batch(f"{name}-{query_id}", number))
+        batch = Batch(rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId"), number)
+        if target.includes(batch):
+            # The result is stored, but Spark only saves the stream's state when the batch is computed.
+            rows.write.format("noop").mode("append").save()
+        else:
+            with scratch_scope():
+                handle(rows, batch)
 
     writer = stream.writeStream.outputMode("update").foreachBatch(each_batch)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     with _state_defaults(stream.sparkSession):
-        return writer.option("checkpointLocation", store.path(f"_checkpoints/{name}")).start()
+        return writer.option("checkpointLocation", f"{target.path}/_checkpoint").start()
 
 
 @contextmanager

@@ -112,7 +112,9 @@ def land(data_dir: Path, **tables: Iterable[Mapping]) -> str:
     for name, rows in tables.items():
         folder = Path(dataset_path(str(data_dir), name))
         folder.mkdir(parents=True, exist_ok=True)
-        pq.write_table(_arrow(SCHEMAS[name], rows), folder / f"{uuid.uuid4().hex}.parquet")
+        # Spark ignores names with a leading dot, so a running stream never sees half a file.
+        pq.write_table(_arrow(SCHEMAS[name], rows), folder / ".landing")
+        (folder / ".landing").rename(folder / f"{uuid.uuid4().hex}.parquet")
     return str(data_dir)
 
 

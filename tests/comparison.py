@@ -8,6 +8,8 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
+from jobatlas.queries.definitions import expand
+
 SPARK_TYPES = {
     "VARCHAR": "string",
     "INTEGER": "int",
@@ -30,7 +32,8 @@ def run_sql(data_dir: str, statement: str) -> tuple[dict[str, str], list[tuple]]
 
 
 def sql_rows(data_dir: str, statement: str) -> list[tuple]:
-    return run_sql(data_dir, statement)[1]
+    """The rows of a statement, which may use the definitions as `{{name}}`."""
+    return run_sql(data_dir, expand(statement))[1]
 
 
 def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None:
