@@ -37,7 +37,8 @@ def predict_remote_flag(jobs: DataFrame, train_before: date = TRAIN_BEFORE) -> D
     words = _words("job_location", "job_description")
     scored = _label_probabilities(jobs, "remote", ("false", "true"), words, train_before)
     remote = F.col("probabilities")[1]
-    return scored.select(*JOB_KEY, "remote", remote.alias("remote_probability"), (remote >= 0.5).alias("predicted_remote"))
+    prediction = {"remote_probability": remote, "predicted_remote": remote >= 0.5}
+    return scored.withColumns(prediction).select(*JOB_KEY, "remote", *prediction)
 
 
 def _words(short_field: str, long_field: str) -> Column:

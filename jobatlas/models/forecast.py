@@ -28,7 +28,8 @@ def forecast_city_postings(jobs: DataFrame, first_month: date = date(2024, 7, 1)
     """Forecast and actual postings for `months` months from `first_month`, learned only from before it."""
     posted = F.col("date_posted")
     ahead = (F.year(posted) - first_month.year) * 12 + F.month(posted) - first_month.month
-    monthly = materialize(jobs.where(is_placed() & (ahead < months)).groupBy(*geocoded_place(), ahead.alias("ahead")).count())
+    relevant = jobs.where(is_placed() & (ahead < months))
+    monthly = materialize(relevant.groupBy(*geocoded_place(), ahead.alias("ahead")).count())
     ahead, count = F.col("ahead"), F.col("count")
     # One number per calendar month of the history.
     market = dict(monthly.where(ahead < 0).groupBy("ahead").agg(F.sum(count)).collect())

@@ -30,7 +30,8 @@ def cluster_city_markets(jobs: DataFrame, k: int = 4, min_jobs: int = 5) -> Data
     clusters = points.select(*SHARES).distinct().limit(k).count()
     if clusters < 2:
         return points.select(*profiles.columns, F.lit(0).alias("cluster"))
+    learner = KMeans(k=clusters, maxIter=200, tol=1e-3, predictionCol="cluster")
     # Now and then a start leaves a cluster empty; the next seed starts elsewhere.
-    fits = (KMeans(k=clusters, seed=seed, maxIter=200, tol=1e-3, predictionCol="cluster").fit(points) for seed in count())
+    fits = (learner.setSeed(seed).fit(points) for seed in count())
     model = next(fit for fit in fits if all(fit.summary.clusterSizes))
     return model.transform(points).drop("features")

@@ -23,7 +23,8 @@ class Gazetteer:
             "query", address_city(address).alias("city"), address_country(address).alias("country")
         )
         found = self.places.toDF("_query", "found_city", "found_country")
-        self._lookup = Lookup(found, ["_query"], bounded_by=self.entries.select("query", address, address.alias("again")))
+        # City and country are each no longer than the address, so measuring needs no parsing.
+        self._lookup = Lookup(found, ["_query"], bounded_by=self.entries.withColumn("country", address))
 
     def find(self, rows: DataFrame, location: Column) -> DataFrame:
         """Add `found_city` and `found_country` for a lower-cased location; null if skipped or not found."""

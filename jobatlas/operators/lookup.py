@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
@@ -44,8 +44,8 @@ class Lookup:
         if is_hot is None:
             return rows.join(self.entries, self.key, how)
         salts = F.when(is_hot, SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)).otherwise(1)
-        # The salt comes from the row's content, so a repeated task sends each row the same way.
-        salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
+        # The salt does not depend on the order of rows, so a repeated task sends each one the same way.
+        salted = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *rows.columns), salts))
         copies = self.entries.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         return salted.join(copies, [*self.key, "_salt"], how).drop("_salt")
 

@@ -115,7 +115,8 @@ class OrderedGroups:
         return ordinary if self.hot is None else ordinary.unionByName(finish(self.hot.drop(_SLICE)))
 
     def _scan_within(self, rows: DataFrame, group: Sequence[str], scans: dict[str, Scan]) -> DataFrame:
-        return rows.withColumns({name: _accumulated(scan, scan.value, group, self.order) for name, scan in scans.items()})
+        results = {name: _accumulated(scan, scan.value, group, self.order) for name, scan in scans.items()}
+        return rows.withColumns(results)
 
     def _scan_hot(self, scans: dict[str, Scan]) -> DataFrame | None:
         if self.hot is None:

@@ -13,12 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 Result = TypeVar("Result")
 
 
-def spread(rows: DataFrame, judged_by: DataFrame | None = None) -> DataFrame:
+def spread(rows: DataFrame, sized_by: DataFrame | None = None) -> DataFrame:
     """Before costly work on each row, deal out an input of a few small files to all cores.
 
-    Large inputs are returned as they are. A stream is `judged_by` a batch read of the same files.
+    Large inputs are returned as they are. A stream is `sized_by` a batch read of the same files.
     """
-    files = rows if judged_by is None else judged_by
+    files = rows if sized_by is None else sized_by
     cores = rows.sparkSession.sparkContext.defaultParallelism
     is_narrow = files.rdd.getNumPartitions() <= cores and 2 * len(files.inputFiles()) <= cores
     return rows.repartition(cores) if is_narrow else rows

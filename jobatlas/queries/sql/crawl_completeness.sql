@@ -1,5 +1,6 @@
 WITH responses AS (
-    SELECT *, min(page) FILTER (document IS NOT NULL AND (document ->> 'next') IS NULL) OVER (PARTITION BY crawl_id) AS last_page
+    SELECT *, min(page) FILTER (document IS NOT NULL AND (document ->> 'next') IS NULL)
+                  OVER (PARTITION BY crawl_id) AS last_page
     FROM {{parts/responses}}
 )
 SELECT crawl_id, count(*) AS requests, count(*) - count(document) AS failed_requests,

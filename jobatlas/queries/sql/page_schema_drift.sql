@@ -3,7 +3,8 @@ WITH postings AS (
     FROM {{parts/page_results}} WHERE json_type(result) = 'OBJECT'
 ),
 fields AS (
-    SELECT month, month_postings, field, json_type(result, '$.*')[-list_position(list_reverse(json_keys(result)), field)] AS kind
+    SELECT month, month_postings, field,
+           json_type(result, '$.*')[-list_position(list_reverse(json_keys(result)), field)] AS kind
     FROM (SELECT *, unnest(list_distinct(json_keys(result))) AS field FROM postings)
 )
 SELECT month, field, count(*) AS present, month_postings - count(*) AS absent, count(*) FILTER (kind = 'NULL') AS nulls,

@@ -12,6 +12,7 @@ flagged AS (
 numbered AS (
     SELECT *, sum(changed::INT) OVER (PARTITION BY id ORDER BY fetched_at, delivery_id)::INT AS version FROM flagged
 )
-SELECT id, version, min(fetched_at) AS valid_from, lead(min(fetched_at)) OVER (PARTITION BY id ORDER BY version) AS valid_to,
+SELECT id, version, min(fetched_at) AS valid_from,
+       lead(min(fetched_at)) OVER (PARTITION BY id ORDER BY version) AS valid_to,
        count(*) AS deliveries, role, location, employment_type, remote
 FROM numbered GROUP BY id, version, role, location, employment_type, remote

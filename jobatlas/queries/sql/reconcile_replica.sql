@@ -1,6 +1,8 @@
 WITH compared AS (
     SELECT job_id, job_title, origin.date_posted, (SELECT max(date_posted) FROM replica_jobs) AS mark,
-           CASE WHEN held.job_id IS NULL THEN 'missing' WHEN origin.job_id IS NULL THEN 'orphan' ELSE 'stale' END AS state,
+           CASE WHEN held.job_id IS NULL THEN 'missing'
+                WHEN origin.job_id IS NULL THEN 'orphan'
+                ELSE 'stale' END AS state,
            concat_ws(',',
                CASE WHEN origin.company_name IS DISTINCT FROM held.company_name THEN 'company_name' END,
                CASE WHEN origin.date_posted IS DISTINCT FROM held.date_posted THEN 'date_posted' END,

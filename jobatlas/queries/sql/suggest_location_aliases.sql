@@ -11,7 +11,9 @@ pairs AS (
 SELECT location, query AS suggested_query,
        levenshtein(
            array_to_string([chr(1 + list_position(alphabet, letter)) FOR letter IN letters], ''),
-           array_to_string([chr(1 + coalesce(list_position(alphabet, letter), 0)) FOR letter IN string_split(query, '')], '')
+           array_to_string([
+               chr(1 + coalesce(list_position(alphabet, letter), 0)) FOR letter IN string_split(query, '')
+           ], '')
        )::INT AS distance,
        address
 FROM pairs WHERE distance <= 2

@@ -20,8 +20,8 @@ def page_states(responses: DataFrame) -> DataFrame:
     """One row per response: whether it is `usable` and, if so, whether the feed `has_more` pages after it."""
     usable = F.col("answer.results").isNotNull()
     has_more = F.when(usable, F.col("answer.next").isNotNull())
-    judged = responses.withColumn("answer", answered_page())
-    return judged.select("page_id", "crawl_id", "page", usable.alias("usable"), has_more.alias("has_more")).distinct()
+    checked = responses.withColumn("answer", answered_page())
+    return checked.select("page_id", "crawl_id", "page", usable.alias("usable"), has_more.alias("has_more")).distinct()
 
 
 def crawl_completeness(responses: DataFrame) -> DataFrame:

@@ -104,10 +104,10 @@ def job_board_overlap(jobs: DataFrame) -> DataFrame:
     per_board = listed.groupBy("vacancy", "source").agg(F.min("date_posted").alias("posted"))
     # By now a vacancy has one row per board.
     boards = Window.partitionBy("vacancy")
-    judged = per_board.withColumns(
+    compared = per_board.withColumns(
         {"is_shared": F.count("*").over(boards) > 1, "is_first": F.col("posted") == F.min("posted").over(boards)}
     )
-    return judged.groupBy("source").agg(
+    return compared.groupBy("source").agg(
         F.count("*").alias("vacancies"),
         F.count_if(~F.col("is_shared")).alias("exclusive"),
         F.count_if(F.col("is_shared") & F.col("is_first")).alias("shared_but_first"),

@@ -81,7 +81,8 @@ def suggest_location_aliases(
     postings: DataFrame, gazetteer: Gazetteer, max_edits: int = 2, min_length: int = 5
 ) -> DataFrame:
     """The nearest gazetteer entry for each unresolved text. Shorter texts are close to too much to tell."""
-    texts = _unresolved(postings.select("location"), gazetteer).where(F.length("location") >= min_length).distinct()
+    spellings = postings.select("location").distinct()
+    texts = _unresolved(spellings, gazetteer).where(F.length("location") >= min_length).distinct()
     near = within_edits(texts, gazetteer.entries, "location", "query", max_edits)
     nearest = first_per_key(near, ["location"], ["distance", "query"])
     return nearest.select("location", F.col("query").alias("suggested_query"), "distance", "address")
@@ -91,7 +92,8 @@ def _unresolved(postings: DataFrame, gazetteer: Gazetteer) -> DataFrame:
     """The rows whose location is looked up in vain, with that location lower-cased and trimmed."""
     location = F.lower("location")
     looked_up = gazetteer.find(postings.where(~names_no_place(location)), location)
-    return looked_up.where(F.col("found_city").isNull()).select(*postings.columns).withColumn("location", strip(location))
+    not_found = looked_up.where(F.col("found_city").isNull())
+    return not_found.select(*postings.columns).withColumn("location", strip(location))
 
 
 def location_quality_by_source(deliveries: DataFrame, gazetteer: Gazetteer) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobatlas.functions.dates import year_number
@@ -31,11 +31,12 @@ def job_market_totals(jobs: DataFrame) -> DataFrame:
         "company_name",
     )
     rows = F.col("rows")
-    by_employer = _rows_per_subtotal(cells, "company_name").select(
+    by_employer = _rows_per_subtotal(_cells_of(cells, "company_name"), "company_name").select(
         *SUBTOTAL, rows, rows.alias("jobs"), (F.col("company_name") != MISSING).alias("is_employer")
     )
-    retitled = cells.join(cells.groupBy("job_id").count().where(F.col("count") > 1), "job_id", "left_semi")
-    surplus = _rows_per_subtotal(retitled, "job_id").select(*SUBTOTAL, F.lit(0), 1 - rows, F.lit(False))
+    by_job = _cells_of(cells, "job_id").withColumn("titles", F.sum("count").over(Window.partitionBy("job_id")))
+    retitled = _rows_per_subtotal(by_job.where(F.col("titles") > 1), "job_id")
+    surplus = retitled.select(*SUBTOTAL, F.lit(0), 1 - rows, F.lit(False))
     return (
         by_employer.union(surplus)
         .groupBy(*SUBTOTAL)
@@ -47,13 +48,13 @@ def job_market_totals(jobs: DataFrame) -> DataFrame:
     )
 
 
-def _rows_per_subtotal(cells: DataFrame, owner: str) -> DataFrame:
-    """How many `rows` each owner has in each subtotal.
+def _cells_of(cells: DataFrame, owner: str) -> DataFrame:
+    """Each owner's `count` per cell, gathered by owner. Even the largest owner has only one row per cell by then."""
+    return cells.groupBy(owner, *DIMENSIONS).count().repartition(shuffle_partitions(cells.sparkSession), owner)
 
-    Even the largest owner has just one row per cell when it is gathered, and the second grouping
-    needs no shuffle because it includes the owner.
-    """
-    gathered = cells.groupBy(owner, *DIMENSIONS).count().repartition(shuffle_partitions(cells.sparkSession), owner)
+
+def _rows_per_subtotal(gathered: DataFrame, owner: str) -> DataFrame:
+    """Each owner's `rows` per subtotal. This grouping includes the owner, so it needs no shuffle."""
     every_subset = gathered.withColumn("totalled", F.explode(F.sequence(F.lit(0), F.lit(2 ** len(DIMENSIONS) - 1))))
     kept = (
         F.when(F.getbit("totalled", F.lit(bit)) == 0, F.col(name)).alias(name)

@@ -35,7 +35,7 @@ def answered_page() -> Column:
 
 
 def parse_pages(responses: DataFrame) -> DataFrame:
-    """Judge every response. A good one gets its `postings`; a bad one keeps its `body` and gets a `reason`.
+    """Check every response. A good one gets its `postings`; a bad one keeps its `body` and gets a `reason`.
 
     Absent keys are null, extra keys are ignored and a number in a text field becomes its text.
     Any other misfit makes the whole page bad.

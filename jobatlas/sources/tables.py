@@ -146,7 +146,8 @@ class Table:
         layer = self._write(manifest, rows, check_key=True)
         if manifest.layers:
             stored, offered = self._scan(manifest, manifest.layers), self._scan(manifest, [layer])
-            if clashes := stored.join(offered, list(manifest.key), "left_semi").select(*manifest.key).distinct().count():
+            taken = stored.select(*manifest.key).join(offered, list(manifest.key), "left_semi")
+            if clashes := taken.distinct().count():
                 raise KeyClashError(self.path, clashes)
         self._publish(manifest, [*manifest.layers, layer])
 

@@ -46,20 +46,20 @@ def _period_totals(counts: DataFrame) -> DataFrame:
 def monitor_runs(run_log: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Keep a verdict on every start in `run_alerts`; read them with `run_alerts`.
 
-    Ledger rows may arrive in any order, so each batch judges the runs that it touches anew from
+    Ledger rows may arrive in any order, so each batch assesses the runs that it touches anew from
     all their events. A success that arrives late thereby clears its alert.
     """
     events = store.table("run_events")
     verdicts = store.table("run_alerts", [*RUN_KEY, "started_at"])
     verdicts.create(RUN_VERDICT)
 
-    def judge(arrivals: DataFrame, batch: Batch) -> None:
+    def update(arrivals: DataFrame, batch: Batch) -> None:
         new_events = materialize(arrivals)
         events.append(new_events, batch=batch)
         touched = lookup_join(events.read(), new_events.select(*RUN_KEY), RUN_KEY, "left_semi")
         verdicts.upsert(run_verdicts(materialize(touched)), batch=batch, check_key=False)
 
-    return start(run_log.select(*RUN_EVENT_KEY), judge, verdicts, every)
+    return start(run_log.select(*RUN_EVENT_KEY), update, verdicts, every)
 
 
 def run_alerts(store: Store, now: Column | None = None) -> DataFrame:

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from jobatlas.operators.skew import shuffle_partitions
+from jobatlas.session import runs_on_one_machine
 from jobatlas.sources.folders import scratch_scope
 from jobatlas.sources.tables import Batch, Table
 
@@ -51,9 +53,13 @@ def start(
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Apply the defaults that the session has not set itself, just while a query starts and copies them."""
-    missing = [name for name in STATE_DEFAULTS if spark.conf.get(name, None) is None]
+    # State keeps its first number of partitions for ever, and a cluster may start out with few executors.
+    cores = spark.sparkContext.defaultParallelism
+    partitions = cores if runs_on_one_machine(spark) else max(cores, shuffle_partitions(spark))
+    defaults = {**STATE_DEFAULTS, "spark.sql.shuffle.partitions": str(partitions)}
+    missing = [name for name in defaults if spark.conf.get(name, None) is None]
     for name in missing:
-        spark.conf.set(name, STATE_DEFAULTS[name])
+        spark.conf.set(name, defaults[name])
     try:
         yield
     finally:

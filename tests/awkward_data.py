@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import json
 from datetime import datetime, timedelta
+from itertools import product
 
 from jobatlas.sources.city_lists import HEADER
 from tests.builders import GAZETTEER, at, city, delivery, event, job, posting, response
 
 LOCATIONS = [
     *(None, "None", "NA", " na", "", " ", "Remote", "Alby (or REMOTE)", "Nowhere", "Atlantis"),
-    *("Alby", "ALBY", "\talby ", "Brix", "CÖTTON", "Cotton", "Xötten", "Norland", "Alby / Brix or Alby", "Brix; Norland"),
+    *("Alby", "ALBY", "\talby ", "Brix", "CÖTTON", "Cotton", "Xötten", "Norland"),
+    *("Alby / Brix or Alby", "Brix; Norland"),
 ]
 DATES = [
     *(None, "", "3 days ago", "2025-02-30T10:00:00Z", "2025-01-01", "2025-01-01 10:00:00", "2025-01-01T10:00:00Z\n"),
@@ -21,8 +23,9 @@ TEXTS = [None, "", 'A "data"\r\nENGINEER\\ 🌍', "100% c++ (freelance)", " padd
 
 
 def _job_feed() -> list[dict]:
+    flags = (False, True, None)
     varied = [
-        *({"id": f"L{n}", "location": text, "remote": (False, True, None)[n % 3]} for n, text in enumerate(LOCATIONS * 2)),
+        *({"id": f"L{n}", "location": text, "remote": flags[n % 3]} for n, text in enumerate(LOCATIONS * 2)),
         *({"id": f"D{n}", "date_posted": text, "source": None} for n, text in enumerate(DATES)),
         *({"id": f"K{n}", "keywords": words, "page": 2} for n, words in enumerate(KEYWORDS)),
         *({"id": f"T{n}", "text": text, "role": None} for n, text in enumerate(TEXTS)),
@@ -58,7 +61,8 @@ def _feed_pages() -> list[dict]:
         response(9, crawl_id=4, body=whole, status_code=429),
         response(10, crawl_id=4, body=json.dumps(json.loads(whole), indent=2)),
     ]
-    bodies = [None, "", "null", "[]", f"[{whole}]", whole[:-2], whole + " x", "{}", '{"results": {}}', "{'results': []}"]
+    bodies = [None, "", "null", "[]", f"[{whole}]", whole[:-2], whole + " x"]
+    bodies += ["{}", '{"results": {}}', "{'results': []}"]
     pages += [response(number, crawl_id=5, body=body) for number, body in enumerate(bodies, start=20)]
     return pages + pages[::2]
 
@@ -68,13 +72,14 @@ def _stored_jobs() -> list[dict]:
     gaps = [0 * day, 0 * day, 30 * day, 60 * day + timedelta(microseconds=1), 61 * day, 200 * day]
     months = [(2022, 5), (2022, 6), (2022, 10), (2023, 5), (2023, 6), (2023, 12), (2024, 6), (2024, 7), (2024, 10)]
     pairs = [(None, None), ("alby", None), ("nan", "nan"), ("unknown", "unknown"), ("alby", "sudland"), ("", "")]
+    bundle, titles = "['a', 'b', 'c', 'd', 'e', 'a']", ["", "none", "é", "z", "z ", "😀", "ｚ"]
     return [
-        *(job(f"s{n}", date_posted=march + gap, keywords="['a', 'b', 'c', 'd', 'e', 'a']") for n, gap in enumerate(gaps)),
+        *(job(f"s{n}", date_posted=march + gap, keywords=bundle) for n, gap in enumerate(gaps)),
         *(job(f"m{n}", date_posted=datetime(*month, 1), remote="true") for n, month in enumerate(months)),
         *(job(f"p{n}", city_geopy=pair[0], country_geopy=pair[1], remote="none") for n, pair in enumerate(pairs)),
         *(job(f"l{n}", job_location=(text or "none").lower(), company_name="none") for n, text in enumerate(LOCATIONS)),
         *(job(f"t{n}", job_description=(text or "").lower(), url="") for n, text in enumerate(TEXTS)),
-        *(job("r", job_title=title, date_posted=None, employment_type="") for title in ("", "none", "é", "z", "z ", "😀", "ｚ")),
+        *(job("r", job_title=title, date_posted=None, employment_type="") for title in titles),
         *(job(f"k{n}", keywords=text) for n, text in enumerate(["none", "[]", "[none, '']", "['it's', 'x']"])),
         job("only", city_geopy="cötton", job_location="old text"),
         job("alias1", city_geopy="old cötton", job_location="old text"),
@@ -128,21 +133,41 @@ def _run_log() -> list[dict]:
 
 def _city_csv_lines() -> list[dict]:
     lines = [
-        *(HEADER, "", "1,2,3,Alby,Norland,0.5,W,1", "4,5,6,Again,Norland,0.5,W,+1", ",,,,,,,2", '"7","",-9," A, ""B"" ",\\,-.5,#,3'),
+        *(HEADER, "", "1,2,3,Alby,Norland,0.5,W,1", "4,5,6,Again,Norland,0.5,W,+1", ",,,,,,,2"),
+        *('1,2,3,"A"x,N,0,W,13', '"7","",-9," A, ""B"" ",\\,-.5,#,3'),
         *("1,2,3,Few,Norland", "1,2,3,Too,Many,Norland,0.5,W,4", '1,2,3,St"ray,N,0,W,5', '1,2,3,"Open,N,0,W,6', HEADER),
         *('"1,000",2,3,A,N,0,W,7', " 1,2,3,A,N,0,W,8", "1,2,3,A,N,1.2%,W,9", "1,2,3,A,N,NaN,W,10", "1,2,3,A,N,0,W,"),
-        *("2147483648,2,3,A,N,0,W,11", "1.0,2,3,A,N,0,W,12", "1,2,3, ü , N\t,0,W,9223372036854775807", '1,2,3,"A"x,N,0,W,13'),
+        *("2147483648,2,3,A,N,0,W,11", "1.0,2,3,A,N,0,W,12", "1,2,3, ü , N\t,0,W,9223372036854775807"),
     ]
     numbered = [(name, number, line) for name in ("a.csv", "b.csv") for number, line in enumerate(lines, start=1)]
     return [dict(zip(("line_id", "file_name", "line_no", "line"), (n, *row))) for n, row in enumerate(numbered)]
 
 
-def awkward_tables() -> dict[str, list[dict]]:
-    searches = [
-        *((None, None), (" \t", ""), ("DATA\tengineer", None), ("data engineer", None), ("engineer", " alby")),
-        *(("100% c++", None), ("d_ta", None), ("(freelance)", "AL"), ("none", "none"), ("🌍", None), ("engineerbuild", None)),
+def _saved_searches() -> list[tuple]:
+    queries = [None, "DATA\tengineer", "data engineer", "100% c++", "d_ta", "🌍", "engineerbuild"]
+    located = [(" \t", ""), ("engineer", " alby"), ("(freelance)", "AL"), ("none", "none")]
+    return [(number, *search) for number, search in enumerate([(query, None) for query in queries] + located)]
+
+
+def _city_population() -> list[dict]:
+    return [
+        city(1),
+        city(2, country="sudland", population=999, pop2023=0),
+        city(3, "brix city", "sudland", population=0),
+        city(4, "cötton", pop2023=None),
+        city(5, None),
+        city(6, "empty"),
+        city(11),
+        city(12, population=None),
     ]
-    listed = [(name, country) for name in ("Alby", " Brix", "NA", "Remoteville", "", None) for country in ("Norland", "Sudland", None)]
+
+
+def _city_listing() -> list[dict]:
+    listed = [*product(("Alby", " Brix", "NA", "Remoteville", "", None), ("Norland", "Sudland", None))]
+    return [city(number % 5 or None, name, country, type="W") for number, (name, country) in enumerate(listed)] * 2
+
+
+def awkward_tables() -> dict[str, list]:
     return {
         "job_feed": _job_feed(),
         "feed_pages": _feed_pages(),
@@ -150,11 +175,8 @@ def awkward_tables() -> dict[str, list[dict]]:
         "replica_jobs": _replica_jobs(),
         "run_log": _run_log(),
         "city_csv_lines": _city_csv_lines(),
-        "city_population": [
-            *(city(1), city(11), city(12, population=None), city(2, country="sudland", population=999, pop2023=0)),
-            *(city(3, "brix city", "sudland", population=0), city(4, "cötton", pop2023=None), city(5, None), city(6, "empty")),
-        ],
-        "city_listing": [city(n % 5 or None, name, country, type="W") for n, (name, country) in enumerate(listed * 2)],
+        "city_population": _city_population(),
+        "city_listing": _city_listing(),
         "gazetteer": GAZETTEER,
-        "saved_searches": [{"search_id": n, "search_query": query, "location": place} for n, (query, place) in enumerate(searches)],
+        "saved_searches": _saved_searches(),
     }

@@ -76,7 +76,8 @@ def test_address_rule(spark):
 
 
 def test_locations_that_are_not_looked_up(spark):
-    assert_maps(spark, names_no_place, {None: True, "na": True, "none": True, "or remote": True, " na": False, "": False})
+    cases = {None: True, "na": True, "none": True, "or remote": True, " na": False, "": False}
+    assert_maps(spark, names_no_place, cases)
 
 
 def test_keyword_lists_as_text_and_back(spark):

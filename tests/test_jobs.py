@@ -68,7 +68,8 @@ def test_first_load_takes_all_pages_and_a_refresh_only_the_first(spark, settings
     assert rows_of(load.warehouse.read("jobs_per_location"), "city", "num_of_jobs") == [("alby", 1), ("brix city", 1)]
     assert in_stored_order(load.warehouse.table("jobs_per_location"), "population") == [10, 1000]
 
-    land_pages(settings, "next.json", response(4, [posting(id="A", role="Boss")]), response(5, [posting(id="C")], page=2))
+    retitled, unseen = response(4, [posting(id="A", role="Boss")]), response(5, [posting(id="C")], page=2)
+    land_pages(settings, "next.json", retitled, unseen)
     load.run(report=False)
     read = load.warehouse.read
     assert rows_of(read("jobs_raw"), "id", "role") == [("A", "Boss"), ("B", "Cook"), ("D", "Data Engineer")]
@@ -181,14 +182,18 @@ def test_city_counts_ignore_a_repeated_batch(spark, store, gazetteer):
     changes = clean_postings(frame(spark, DELIVERY, [delivery(1, location="Brix")]), gazetteer, DELIVERY_ORDER)
     for _ in range(2):
         counts.apply(changes, Batch("test", 1))
-        assert rows_of(counts.counts.read()) == [("alby", "norland", 2, 0, 0, 1, 1), ("brix city", "sudland", 0, 0, 1, 0, 1)]
+        assert rows_of(counts.counts.read()) == [
+            ("alby", "norland", 2, 0, 0, 1, 1),
+            ("brix city", "sudland", 0, 0, 1, 0, 1),
+        ]
     counts.apply(changes, Batch("test", 2))
     assert rows_of(counts.counts.read(), "city", "jobs_after") == [("alby", 1), ("brix city", 1)]
 
 
 def test_incremental_replication_takes_all_at_first_and_then_only_newer_rows(spark, store):
     replica = store.table("replica_jobs")
-    replication.replicate(frame(spark, JOB, [job("a"), job("b", date_posted=None)]), replica, replication.JOBS, "incremental")
+    first = [job("a"), job("b", date_posted=None)]
+    replication.replicate(frame(spark, JOB, first), replica, replication.JOBS, "incremental")
     assert replica.read().dtypes == frame(spark, JOB, []).dtypes
     later = [job("a", remote="true"), job("tie"), job("new", date_posted=datetime(2024, 1, 1, microsecond=1))]
     replication.replicate(frame(spark, JOB, later), replica, replication.JOBS, "incremental")

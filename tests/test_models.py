@@ -1,4 +1,4 @@
-"""Models, judged on held-out rows, and on inputs that leave them little or nothing to learn."""
+"""Models, measured on held-out rows, and on inputs that leave them little or nothing to learn."""
 
 from __future__ import annotations
 
@@ -104,9 +104,11 @@ def test_forecast_of_a_steady_city_ignores_what_came_later(spark):
 
 
 def test_titles_group_by_wording_and_by_skills(spark):
+    data_titles = ["data engineer"] * 200 + ["etl developer"] * 50 + ["Ingénieur Données", "pipe fitter"]
+    learning_titles = ["ml engineer"] * 99 + ["sr. machine learning eng, ads team"]
     families = {
-        "data engineer": ("['etl', 'sql']", ["data engineer"] * 200 + ["etl developer"] * 50 + ["Ingénieur Données", "pipe fitter"]),
-        "machine learning engineer": ("['torch', 'sql']", ["ml engineer"] * 99 + ["sr. machine learning eng, ads team"]),
+        "data engineer": ("['etl', 'sql']", data_titles),
+        "machine learning engineer": ("['torch', 'sql']", learning_titles),
         "cook": ("none", ["cook", "junior cook (urgent)"]),
     }
     titled = [(title, keywords) for keywords, titles in families.values() for title in [*titles, "none", ""]]
@@ -143,9 +145,10 @@ def test_free_text_finds_held_out_and_damaged_spellings(spark, sample_dir):
     for query, *place in held_out:
         # The typing errors and streets are made up for the test.
         slip = chance.randrange(len(query))
-        variants = (query, query[:slip] + "x" + query[slip + 1 :], f"7 mill road, {query}", f"{query} (remote possible)")
+        mistyped = query[:slip] + "x" + query[slip + 1 :]
+        variants = (query, mistyped, f"7 mill road, {query}", f"{query} (remote possible)")
         truth.update(dict.fromkeys(variants, tuple(place)))
     entries = read_dataset(spark, sample_dir, "gazetteer").where(~F.col("query").isin([row[0] for row in held_out]))
     result = geocode_free_text(frame(spark, "location string", zip(truth)), Gazetteer(entries))
-    right = sum(truth[text] == (city, country) for text, city, country in rows_of(result, "job_location", "city", "country"))
+    right = sum(truth[row.job_location] == (row.city, row.country) for row in result.collect())
     assert right > 0.97 * len(truth)

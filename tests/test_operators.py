@@ -60,14 +60,17 @@ def test_ordered_scans_carry_across_slices(spark, as_if_large, group):
     def row(number):
         # Values are so rare in the hot groups that whole slices have none.
         name = chance.choice(["hot", None, f"cold {number % 500}"])
-        return name, number, chance.randrange(100) if chance.random() < (0.001 if name in ("hot", None) else 0.5) else None
+        has_value = chance.random() < (0.001 if name in ("hot", None) else 0.5)
+        return name, number, chance.randrange(100) if has_value else None
 
     rows = [row(number) for number in range(9_000)]
     groups = OrderedGroups.of(frame(spark, "group string, at int, value int", rows * 2), group, ["at"], distinct=True)
     assert groups.hot.select("_slice").distinct().count() > 4
 
     value = F.col("value")
-    scanned = groups.scan(number=running_count(), before=previous(value), after=following(value), top=running_max(value))
+    scanned = groups.scan(
+        number=running_count(), before=previous(value), after=following(value), top=running_max(value)
+    )
     result = scanned.scan(total=running_sum(F.col("number"))).rows()
 
     members, expected = defaultdict(list), []
@@ -122,7 +125,8 @@ def edit_distance(left, right):
 def test_edit_join_misses_no_pair(spark, max_edits):
     chance = random.Random(3)
     texts, names = ({"".join(chance.choices("abé😀", k=chance.randrange(10))) for _ in range(250)} for _ in range(2))
-    expected = [(text, name, gap) for text in texts for name in names if (gap := edit_distance(text, name)) <= max_edits]
+    pairs = ((text, name, edit_distance(text, name)) for text in texts for name in names)
+    expected = [pair for pair in pairs if pair[2] <= max_edits]
     sides = frame(spark, "text string", zip(texts)), frame(spark, "name string", zip(names))
     assert rows_of(within_edits(*sides, "text", "name", max_edits).distinct()) == sorted(expected)
 

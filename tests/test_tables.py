@@ -148,11 +148,12 @@ def test_small_upserts_never_rewrite_a_large_table(spark, store, rows):
     assert bulk in table.unused_paths() and not set(table.folders()) & set(table.unused_paths())
 
 
+METHODS = st.sampled_from(["insert", "upsert", "upsert", "overwrite"])
 BATCHES = st.dictionaries(st.integers(0, 6), st.none() | st.text("ab ", max_size=2), max_size=3)
 
 
 @settings(max_examples=8, deadline=None, derandomize=True, database=None)
-@given(st.lists(st.tuples(st.sampled_from(["insert", "upsert", "upsert", "overwrite"]), BATCHES), min_size=3, max_size=5))
+@given(st.lists(st.tuples(METHODS, BATCHES), min_size=3, max_size=5))
 def test_any_sequence_of_loads_acts_like_a_dictionary(spark, loads):
     table, expected = Store(spark).table("pairs", ["key"]), {}
     for method, batch in loads:
