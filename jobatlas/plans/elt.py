@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobatlas import schemas
-from jobatlas.operators.parallel import side_by_side
+from jobatlas.operators.parallel import side_by_side, spread
 from jobatlas.operators.search import posting_matches
 from jobatlas.plans.ledger import Ledger
 from jobatlas.plans.marts import MARTS
@@ -101,7 +101,7 @@ class Load:
             postings, key = deliveries.where(wanted_page), schemas.DELIVERY_KEY
         else:
             responses = read_responses(self.spark, settings.feed_path, settings.page_format)
-            postings, key = unpack_pages(responses.where(wanted_page), self.warehouse), schemas.PAGE_POSTING_KEY
+            postings, key = unpack_pages(spread(responses.where(wanted_page)), self.warehouse), schemas.PAGE_POSTING_KEY
         return postings.where(posting_matches(settings.search_query, settings.search_location)), key
 
     def _serve(self, log: Logger) -> None:

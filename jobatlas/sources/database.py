@@ -16,7 +16,7 @@ from dataclasses import dataclass, field
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField
+from pyspark.sql.types import StringType, StructField, StructType
 
 from jobatlas.session import runs_on_one_machine
 from jobatlas.sources.tables import require_valid_key
@@ -28,6 +28,10 @@ SETTINGS_PREFIX = "spark.jobatlas.jdbc."
 KEY_HASH = "key_hash"
 _HASH_BITS = 62
 
+# A task whose executor is lost just after it committed is run again, and collides with its own rows
+# in the staging table. The load then starts over with a new one.
+STAGING_ATTEMPTS = 3
+
 _COLUMN_TYPES = {
     "boolean": "BOOLEAN",
     "int": "INTEGER",
@@ -77,18 +81,16 @@ class Database:
         require_valid_key(rows, key)
         hashed = rows.withColumn(KEY_HASH, F.shiftrightunsigned(F.xxhash64(*key), 64 - _HASH_BITS))
         primary_key = [KEY_HASH, *key]
-        columns = ", ".join(f"{_quoted(column.name)} {self._type(column, primary_key)}" for column in hashed.schema)
         if not self.exists(table):
-            self.execute(f"CREATE TABLE {_quoted(table)} ({columns}, PRIMARY KEY ({_listed(primary_key)}))")
-
-        staging = f"staging_{uuid.uuid4().hex}"
-        self.execute(f"CREATE TABLE {_quoted(staging)} ({columns}, PRIMARY KEY ({_listed(primary_key)}))")
-        try:
-            # Each task commits once. Should a committed task be repeated, the key fails the load before the merge.
-            hashed.write.format("jdbc").options(**self._options(staging), batchsize=10_000).mode("append").save()
-            self.execute(_merge_statement(table, staging, hashed.columns, primary_key))
-        finally:
-            self.execute(f"DROP TABLE {_quoted(staging)}")
+            self._create(table, hashed.schema, primary_key)
+        # Each connection fills its own stretch of the index, in order.
+        ordered = hashed.repartitionByRange(self.connections, KEY_HASH).sortWithinPartitions(KEY_HASH)
+        for attempts_left in reversed(range(STAGING_ATTEMPTS)):
+            try:
+                return self._stage_and_merge(ordered, table, primary_key)
+            except Py4JJavaError as error:
+                if not attempts_left or "duplicate key" not in str(error):
+                    raise
 
     def read(self, table: str) -> DataFrame:
         """All rows of a table that `upsert` made, read in parallel ranges of the key's hash."""
@@ -96,6 +98,22 @@ class Database:
         reader = self.spark.read.format("jdbc").options(**self._options(table), **ranges)
         return reader.options(fetchsize=10_000, preferTimestampNTZ=True).load().drop(KEY_HASH)
 
+    def _stage_and_merge(self, rows: DataFrame, table: str, key: Sequence[str]) -> None:
+        staging = f"staging_{uuid.uuid4().hex}"
+        self._create(staging, rows.schema, key)
+        try:
+            self._append(rows, staging)
+            self.execute(_merge_statement(table, staging, rows.columns, key))
+        finally:
+            self.execute(f"DROP TABLE {_quoted(staging)}")
+
+    def _append(self, rows: DataFrame, table: str) -> None:
+        rows.write.format("jdbc").options(**self._options(table), batchsize=10_000).mode("append").save()
+
+    def _create(self, table: str, schema: StructType, key: Sequence[str]) -> None:
+        columns = ", ".join(f"{_quoted(column.name)} {self._type(column, key)}" for column in schema)
+        self.execute(f"CREATE TABLE {_quoted(table)} ({columns}, PRIMARY KEY ({_listed(key)}))")
+
     def _options(self, table: str) -> dict[str, str | int]:
         return {**self.properties, "url": self.url, "dbtable": _quoted(table), "numPartitions": self.connections}
 

@@ -224,7 +224,7 @@ class Table:
     def _scan(self, manifest: Manifest, layers: Sequence[Layer]) -> DataFrame:
         schema = StructType.fromJson(manifest.schema)
         if not layers:
-            return conform(self.spark.range(0).drop("id"), schema.toNullable())
+            return conform(self.spark.range(0).limit(0).drop("id"), schema.toNullable())
         return self._read_files(schema, [self._data_path(layer.folder) for layer in layers])
 
     def _rows(self, manifest: Manifest, layers: Sequence[Layer]) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -11,7 +11,7 @@ from jobatlas.operators.cleaning import clean_key, clean_postings, latest_clean
 from jobatlas.operators.geocoding import Gazetteer
 from jobatlas.operators.keyed import newer_than
 from jobatlas.operators.lookup import narrowed_to
-from jobatlas.operators.parallel import side_by_side
+from jobatlas.operators.parallel import side_by_side, spread
 from jobatlas.plans.city_counts import CityCounts
 from jobatlas.plans.postings import quarantine_postings, unpack_pages
 from jobatlas.plans.serving import serving_population, with_population
@@ -36,7 +36,7 @@ def ingest_pages(
     table.add_columns(_ARRIVAL)
 
     def upsert(pages: DataFrame, batch: Batch) -> None:
-        postings = unpack_pages(pages, warehouse).where(F.lit(True) if only is None else only)
+        postings = unpack_pages(spread(pages), warehouse).where(F.lit(True) if only is None else only)
         stored = narrowed_to(table.read(), postings.select(*clean_key()), JOB_KEY)
         changes = newer_than(latest_clean(postings, gazetteer, _ARRIVAL.names), stored, JOB_KEY, _ARRIVAL.names)
         quarantine_postings(postings, warehouse, PAGE_POSTING_KEY)

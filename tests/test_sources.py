@@ -109,6 +109,19 @@ def test_database_upsert_keeps_keys_and_texts_exactly(spark):
         assert database.read("my_jobs").rdd.getNumPartitions() == database.connections
 
 
+def test_database_upsert_survives_a_task_that_commits_twice(spark):
+    class Unlucky(Database):
+        repeats = iter([2, 1])
+
+        def _append(self, rows, table):
+            for _ in range(next(self.repeats)):
+                super()._append(rows, table)
+
+    with embedded_database(spark) as database:
+        Unlucky(spark, database.url).upsert(frame(spark, "id int", [(1,)]), "ids", ["id"])
+        assert rows_of(database.read("ids")) == [(1,)]
+
+
 def test_database_comes_from_the_session_settings(spark):
     assert Database.from_settings(spark) is None
     session = spark.newSession()
