@@ -12,3 +12,8 @@ def digest(*columns: str) -> Column:
     JSON keeps null, empty text and field boundaries apart, and SHA-256 has no known collision.
     """
     return F.unhex(F.sha2(F.to_json(F.struct(*columns)), 256))
+
+
+def shortened(text: Column) -> Column:
+    """The bytes of a short text, and the SHA-256 of a long one."""
+    return F.when(F.octet_length(text) < 256, text.cast("binary")).otherwise(F.unhex(F.sha2(text, 256)))

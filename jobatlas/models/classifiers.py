@@ -53,6 +53,7 @@ def _label_probabilities(
     """Train on the labelled postings before a date, and give all others `probabilities` in the order of `labels`."""
     is_training = F.col(target).isin(*labels) & (F.col("date_posted") < F.lit(train_before).cast("timestamp_ntz"))
     training, others = jobs.where(is_training), jobs.where(~is_training.eqNullSafe(True))
+    # Training rows only have the few given labels.
     found = {row[0] for row in training.select(target).distinct().collect()}
     seen = [label for label in labels if label in found]
     if len(seen) < 2:

@@ -2,14 +2,13 @@
 
 The method is the alternating large-star and small-star of Kiveris et al., "Connected Components
 in MapReduce and Beyond" (2014), with two savings. Each task first merges what is connected within
-its own share of the links, and finished components leave the loop, so later passes only see the
-few long chains.
+its own share of the links. And a node that hangs on a single root sits out all later passes, so those
+only see the few nodes that tie stars together, however large the stars are.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobatlas.operators.lookup import lookup_join
+from jobatlas.operators.lookup import Lookup, lookup_join
 from jobatlas.sources.folders import materialize
 
 # A task holds about this many links in memory at a time.
@@ -34,30 +33,33 @@ def shared_value_links(members: DataFrame) -> DataFrame:
     return lookup_join(members, hubs, ["value"], "inner").select("node", "other")
 
 
-def connected_components(links: DataFrame, links_in_memory: int = LINKS_IN_MEMORY) -> DataFrame:
+def connected_components(links: DataFrame) -> DataFrame:
     """Turn (node, other) links into (node, root), where root is the least node of the component.
 
     Roots themselves and nodes without links are not listed.
     """
-    edges = links.where(F.col("node") != F.col("other")).select(
-        F.greatest("node", "other").alias("node"), F.least("node", "other").alias("root")
-    )
-    finished = []
-    while True:
-        stars = materialize(_merge_within_tasks(edges.distinct(), links_in_memory).distinct())
-        open_roots = materialize(_open_roots(stars))
-        if open_roots.isEmpty():
-            return reduce(DataFrame.unionByName, finished, stars)
-        finished.append(lookup_join(stars, open_roots, ["root"], "left_anti"))
-        edges = _small_star(_large_star(lookup_join(stars, open_roots, ["root"], "left_semi")))
-
-
-def _open_roots(stars: DataFrame) -> DataFrame:
-    """The roots of stars that still touch another star: in a node that has two roots, or is one itself."""
-    ends = stars.select("node", F.lit(True).alias("is_leaf")).union(stars.select("root", F.lit(False)))
-    contacts = ends.groupBy("node").agg((F.bool_or("is_leaf") & (F.count("*") > 1)).alias("shared")).where("shared")
-    touching = stars.join(contacts, "node", "left_semi")
-    return touching.select(F.explode(F.array("node", "root")).alias("root")).distinct()
+    proper = links.where(F.col("node") != F.col("other"))
+    return _solve(proper.select(F.greatest("node", "other").alias("node"), F.least("node", "other").alias("root")))
+
+
+def _solve(edges: DataFrame) -> DataFrame:
+    """One pass over edges that point from a `node` to a lesser `root`, and further passes over what is still tied."""
+    stars = materialize(_merge_within_tasks(edges.distinct()).distinct())
+    ties = materialize(_ties(stars))
+    if ties.isEmpty():
+        return stars
+    is_tie = Lookup(ties, ["node"])
+    core = _solve(_small_star(materialize(_large_star(is_tie.attach(stars, "left_semi")))))
+    final_roots = core.select(F.col("node").alias("root"), F.col("root").alias("final"))
+    leaves = lookup_join(is_tie.attach(stars, "left_anti"), final_roots, ["root"])
+    return materialize(core.union(leaves.select("node", F.coalesce("final", "root"))))
+
+
+def _ties(stars: DataFrame) -> DataFrame:
+    """The nodes that tie two stars together: they have two roots, or have a root and are one."""
+    ends = stars.select("node", F.lit(True).alias("has_root")).union(stars.select("root", F.lit(False)))
+    roles = ends.groupBy("node").agg((F.bool_or("has_root") & (F.count("*") > 1)).alias("is_tie"))
+    return roles.where("is_tie").select("node")
 
 
 def _least_neighbours(edges: DataFrame) -> DataFrame:
@@ -77,7 +79,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return joined.select(moved.alias("node"), F.col("least").alias("root"))
 
 
-def _merge_within_tasks(edges: DataFrame, links_in_memory: int) -> DataFrame:
+def _merge_within_tasks(edges: DataFrame) -> DataFrame:
     """Replace the edges that a task holds by stars that connect the same nodes."""
 
     # The helpers are nested so that they travel with the task and executors need not have this package.
@@ -98,7 +100,7 @@ def _merge_within_tasks(edges: DataFrame, links_in_memory: int) -> DataFrame:
         for batch in batches:
             held.append(batch)
             count += batch.num_rows
-            if count >= links_in_memory:
+            if count >= LINKS_IN_MEMORY:
                 yield from stars(held)
                 held, count = [], 0
         if count:

@@ -21,20 +21,33 @@ def within_edits(texts: DataFrame, names: DataFrame, text: str, name: str, max_e
     """
     segments = max_edits + 1
     index = (
-        names.withColumn("_part", F.explode(F.lit(list(range(segments)))))
-        .withColumn("_length", F.length(name))
+        names.withColumns({"_length": F.length(name), "_name_letters": _letter_bits(name)})
+        .withColumn("_part", F.explode(F.lit(list(range(segments)))))
         .withColumn("_segment", _segment(F.col(name), segments, F.lit(0)))
     )
+    # A text is small but costly, so Spark's sizing by bytes would leave most cores without work.
     probes = (
-        texts.select("*", F.inline(_probes(max_edits)))
+        texts.repartition(texts.sparkSession.sparkContext.defaultParallelism, *texts.columns)
+        .withColumn("_text_letters", _letter_bits(text))
+        .select("*", F.inline(_probes(max_edits)))
         .withColumn("_length", F.length(text) - F.col("_longer"))
         .withColumn("_segment", _segment(F.col(text), segments, F.col("_shift")))
     )
     candidates = lookup_join(probes, index, ["_length", "_part", "_segment"], "inner")
-    distance = F.levenshtein(text, name, max_edits).alias("distance")
+    # An edit takes away at most one letter and brings at most one, which rules out most candidates at a glance.
+    similar_letters = F.bit_count(F.col("_text_letters").bitwiseXOR(F.col("_name_letters"))) <= 2 * max_edits
+    distance = F.when(similar_letters, F.levenshtein(text, name, max_edits)).alias("distance")
     return candidates.select(*texts.columns, *names.columns, distance).where(F.col("distance") >= 0)
 
 
+def _letter_bits(text: str) -> Column:
+    """The letters that occur in a text, folded into 64 bits."""
+    none, one = F.lit(0).cast("bigint"), F.lit(1).cast("bigint")
+    return F.aggregate(
+        F.split(text, ""), none, lambda bits, letter: bits.bitwiseOR(F.call_function("shiftleft", one, F.ascii(letter)))
+    )
+
+
 def _segment(text: Column, segments: int, shift: Column) -> Column:
     """Where segment `_part` of a name of `_length` characters stands in a text, moved by `shift`."""
 

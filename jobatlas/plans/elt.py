@@ -24,6 +24,7 @@ from jobatlas.plans.serving import rebuild_serving_tables
 from jobatlas.plans.sql_folder import build_sql_folder
 from jobatlas.settings import Settings
 from jobatlas.sources.csv_files import read_csv_or_table
+from jobatlas.sources.database import Database
 from jobatlas.sources.datasets import read_gazetteer_at
 from jobatlas.sources.folders import scratch_scope
 from jobatlas.sources.pages import read_responses
@@ -50,9 +51,7 @@ class Load:
                 self._ingest(log)
                 self._serve(log)
             if report:
-                log.info("Refreshing replicas and marts")
-                jobs, population = self.warehouse.read("jobs_clean"), self.warehouse.read("population")
-                refresh_reporting(jobs, population, self.reporting, self.settings.extract_type)
+                self._report(log)
 
     def is_first_load(self) -> bool:
         """Whether all pages are needed: there is no raw table yet, or the run that made it got no further."""
@@ -111,3 +110,12 @@ class Load:
             log.info("Building the SQL folder")
             sources = {name: self.warehouse.read(name) for name in WAREHOUSE_TABLES}
             build_sql_folder(self.settings.sql_folder, sources, self.warehouse)
+
+    def _report(self, log: Logger) -> None:
+        log.info("Refreshing replicas and marts")
+        jobs, population = self.warehouse.read("jobs_clean"), self.warehouse.read("population")
+        refresh_reporting(jobs, population, self.reporting, self.settings.extract_type)
+        if database := Database.from_settings(self.spark):
+            log.info("Publishing marts to the database")
+            for mart in MARTS:
+                database.load(self.reporting.read(mart), mart, method="overwrite")

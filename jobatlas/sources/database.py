@@ -1,8 +1,8 @@
 """Keyed tables in a relational database, written and read by all executors at once.
 
-Spark's JDBC writer cannot upsert. Executors therefore append to a staging table, and the database
-merges that into the target in one transaction. The statements are standard SQL, for PostgreSQL 15
-or later and for Apache Derby.
+Spark's JDBC writer cannot upsert, and a failure leaves half of its rows behind. Executors therefore
+append to a staging table, and the database moves that into the target in one transaction. The
+statements are standard SQL, as Apache Derby and PostgreSQL 15 or later take it.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from jobatlas.session import runs_on_one_machine
-from jobatlas.sources.tables import require_valid_key
+from jobatlas.sources.tables import KeyClashError, require_load_method, require_valid_key
 
 SETTINGS_PREFIX = "spark.jobatlas.jdbc."
 
@@ -28,8 +28,8 @@ SETTINGS_PREFIX = "spark.jobatlas.jdbc."
 KEY_HASH = "key_hash"
 _HASH_BITS = 62
 
-# A task whose executor is lost just after it committed is run again, and collides with its own rows
-# in the staging table. The load then starts over with a new one.
+# A task whose executor is lost just after it committed is run again and stages its rows twice. The
+# load notices that by counting, and starts over with a new staging table.
 STAGING_ATTEMPTS = 3
 
 _COLUMN_TYPES = {
@@ -67,52 +67,88 @@ class Database:
 
     def exists(self, table: str) -> bool:
         with self._connect() as connection:
-            pattern = table.replace("_", connection.getMetaData().getSearchStringEscape() + "_")
-            with closing(connection.getMetaData().getTables(None, connection.getSchema(), pattern, None)) as found:
+            # The name is taken as a pattern, in which '_' stands for any character.
+            with closing(connection.getMetaData().getTables(None, connection.getSchema(), table, None)) as found:
                 return any(found.getString("TABLE_NAME") == table for _ in iter(found.next, False))
 
-    def execute(self, statement: str) -> None:
-        """Run one statement as a transaction."""
-        with self._connect() as connection, closing(connection.createStatement()) as runner:
-            runner.execute(statement)
+    def drop(self, table: str) -> None:
+        if self.exists(table):
+            self.execute(f"DROP TABLE {_quoted(table)}")
 
-    def upsert(self, rows: DataFrame, table: str, key: Sequence[str]) -> None:
-        """Replace the rows with the same keys and add the others, creating the table if it is absent."""
-        require_valid_key(rows, key)
-        hashed = rows.withColumn(KEY_HASH, F.shiftrightunsigned(F.xxhash64(*key), 64 - _HASH_BITS))
-        primary_key = [KEY_HASH, *key]
-        if not self.exists(table):
-            self._create(table, hashed.schema, primary_key)
-        # Each connection fills its own stretch of the index, in order.
-        ordered = hashed.repartitionByRange(self.connections, KEY_HASH).sortWithinPartitions(KEY_HASH)
-        for attempts_left in reversed(range(STAGING_ATTEMPTS)):
+    def execute(self, *statements: str) -> None:
+        """Run statements as one transaction."""
+        with self._connect() as connection, closing(connection.createStatement()) as runner:
+            connection.setAutoCommit(False)
             try:
-                return self._stage_and_merge(ordered, table, primary_key)
-            except Py4JJavaError as error:
-                if not attempts_left or "duplicate key" not in str(error):
-                    raise
-
-    def read(self, table: str) -> DataFrame:
-        """All rows of a table that `upsert` made, read in parallel ranges of the key's hash."""
-        ranges = {"partitionColumn": KEY_HASH, "lowerBound": 0, "upperBound": 2**_HASH_BITS}
+                for statement in statements:
+                    runner.execute(statement)
+            except BaseException:
+                connection.rollback()
+                raise
+            connection.commit()
+
+    def load(self, rows: DataFrame, table: str, key: Sequence[str] = (), method: str = "upsert") -> None:
+        """Load rows as `Table.load` does, creating the table if it is absent. Only 'overwrite' works without a key."""
+        require_load_method(method)
+        if key:
+            require_valid_key(rows, key)
+        elif method != "overwrite":
+            raise ValueError(f"To {method} into {table}, name its key.")
+        key_hash = F.shiftrightunsigned(F.xxhash64(*(key or rows.columns)), 64 - _HASH_BITS)
+        hashed, primary_key = rows.withColumn(KEY_HASH, key_hash), [KEY_HASH, *key] if key else []
+        if not self.exists(table):
+            constraint = f", PRIMARY KEY ({_listed(primary_key)})" if key else ""
+            self.execute(f"CREATE TABLE {_quoted(table)} ({self._columns(hashed.schema, key)}{constraint})")
+
+        with self._staged(hashed, key) as staging:
+            target, source, columns = _quoted(table), _quoted(staging), _listed(hashed.columns)
+            insert = f"INSERT INTO {target} ({columns}) SELECT {columns} FROM {source}"
+            if method == "upsert":
+                self.execute(_merge_statement(target, source, hashed.columns, primary_key))
+            elif method == "overwrite":
+                self.execute(f"DELETE FROM {target}", insert)
+            elif clashes := self._number(
+                f"SELECT count(*) FROM {source} staged JOIN {target} stored ON {_same_key(primary_key)}"
+            ):
+                raise KeyClashError(table, clashes)
+            else:
+                self.execute(insert)
+
+    def read(self, table: str, split_by: str = KEY_HASH) -> DataFrame:
+        """All rows of a table, read in parallel ranges of an integer column. Tables from `load` need not name one."""
+        low, high = (self._number(f"SELECT {end}({_quoted(split_by)}) FROM {_quoted(table)}") for end in ("min", "max"))
+        ranges = {"partitionColumn": split_by, "lowerBound": low, "upperBound": high}
         reader = self.spark.read.format("jdbc").options(**self._options(table), **ranges)
         return reader.options(fetchsize=10_000, preferTimestampNTZ=True).load().drop(KEY_HASH)
 
-    def _stage_and_merge(self, rows: DataFrame, table: str, key: Sequence[str]) -> None:
-        staging = f"staging_{uuid.uuid4().hex}"
-        self._create(staging, rows.schema, key)
-        try:
-            self._append(rows, staging)
-            self.execute(_merge_statement(table, staging, rows.columns, key))
-        finally:
-            self.execute(f"DROP TABLE {_quoted(staging)}")
+    @contextmanager
+    def _staged(self, rows: DataFrame, key: Sequence[str]) -> Iterator[str]:
+        """The name of a new table that holds each row once, for the length of the block."""
+        expected = rows.count()
+        for _ in range(STAGING_ATTEMPTS):
+            staging = f"staging_{uuid.uuid4().hex}"
+            self.execute(f"CREATE TABLE {_quoted(staging)} ({self._columns(rows.schema, key)})")
+            try:
+                self._append(rows, staging)
+                if self._number(f"SELECT count(*) FROM {_quoted(staging)}") == expected:
+                    yield staging
+                    return
+            finally:
+                self.drop(staging)
+        raise RuntimeError(f"Staging did not end with {expected} rows in {STAGING_ATTEMPTS} attempts.")
+
+    def _number(self, query: str) -> int:
+        """The one integer that a query gives; 0 for null."""
+        with self._connect() as connection, closing(connection.createStatement()) as runner:
+            answer = runner.executeQuery(query)
+            answer.next()
+            return answer.getLong(1)
 
     def _append(self, rows: DataFrame, table: str) -> None:
         rows.write.format("jdbc").options(**self._options(table), batchsize=10_000).mode("append").save()
 
-    def _create(self, table: str, schema: StructType, key: Sequence[str]) -> None:
-        columns = ", ".join(f"{_quoted(column.name)} {self._type(column, key)}" for column in schema)
-        self.execute(f"CREATE TABLE {_quoted(table)} ({columns}, PRIMARY KEY ({_listed(key)}))")
+    def _columns(self, schema: StructType, key: Sequence[str]) -> str:
+        return ", ".join(f"{_quoted(column.name)} {self._type(column, key)}" for column in schema)
 
     def _options(self, table: str) -> dict[str, str | int]:
         return {**self.properties, "url": self.url, "dbtable": _quoted(table), "numPartitions": self.connections}
@@ -160,9 +196,12 @@ def _listed(names: Sequence[str], prefix: str = "") -> str:
     return ", ".join(prefix + _quoted(name) for name in names)
 
 
-def _merge_statement(table: str, staging: str, columns: Sequence[str], key: Sequence[str]) -> str:
-    same_key = " AND ".join(f"stored.{name} = staged.{name}" for name in map(_quoted, key))
+def _same_key(key: Sequence[str]) -> str:
+    return " AND ".join(f"stored.{name} = staged.{name}" for name in map(_quoted, key))
+
+
+def _merge_statement(target: str, source: str, columns: Sequence[str], key: Sequence[str]) -> str:
     changes = ", ".join(f"{_quoted(name)} = staged.{_quoted(name)}" for name in columns if name not in key)
     update = f"WHEN MATCHED THEN UPDATE SET {changes}" if changes else ""
     insert = f"WHEN NOT MATCHED THEN INSERT ({_listed(columns)}) VALUES ({_listed(columns, 'staged.')})"
-    return f"MERGE INTO {_quoted(table)} stored USING {_quoted(staging)} staged ON {same_key} {update} {insert}"
+    return f"MERGE INTO {target} stored USING {source} staged ON {_same_key(key)} {update} {insert}"

@@ -25,7 +25,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from jobatlas.operators.keyed import conform, last_per_key, merge
-from jobatlas.sources.folders import Folder
+from jobatlas.operators.lookup import lookup_join
+from jobatlas.sources.folders import Folder, materialize
+
+LOAD_METHODS = ("insert", "upsert", "overwrite")
 
 # With more layers than this, a load also folds the newest ones into one.
 MAX_LAYERS = 16
@@ -167,16 +170,16 @@ class Table:
         """Upsert a batch that is about as large as the table, merging once now and not at every read."""
         manifest = self._keyed(self._manifest_for(rows))
         if manifest.layers:
-            stored = self._rows(manifest, manifest.layers)
-            rows = merge(stored, conform(rows, stored.schema), manifest.key)
+            stored, key = self._rows(manifest, manifest.layers), list(manifest.key)
+            # Few stored rows outlast such a batch. Finding them by key first keeps whole rows out of the shuffle.
+            outlasting = materialize(stored.select(*key).join(rows, key, "left_anti"))
+            rows = conform(rows, stored.schema).unionByName(lookup_join(stored, outlasting, key, "left_semi"))
         self._publish(manifest, [self._write(manifest, rows, check_key)])
 
     def load(self, rows: DataFrame, method: str = "upsert") -> None:
         """Load rows by the name of a method: 'insert', 'upsert' or 'overwrite'."""
-        methods = {"insert": self.insert, "upsert": self.upsert, "overwrite": self.overwrite}
-        if method not in methods:
-            raise UnknownMethodError(f"Unknown load method {method!r}; use one of {', '.join(methods)}.")
-        methods[method](rows)
+        require_load_method(method)
+        {"insert": self.insert, "upsert": self.upsert, "overwrite": self.overwrite}[method](rows)
 
     def compact(self) -> None:
         """Rewrite the table as one layer, which any Parquet reader can use as it is."""
@@ -275,6 +278,11 @@ def _fold_start(layers: Sequence[Layer]) -> int:
     return start
 
 
+def require_load_method(method: str) -> None:
+    if method not in LOAD_METHODS:
+        raise UnknownMethodError(f"Unknown load method {method!r}; use one of {', '.join(LOAD_METHODS)}.")
+
+
 def require_valid_key(rows: DataFrame, key: Sequence[str]) -> None:
     """Raise InvalidKeyError if a key is repeated or partly null."""
     invalid = reduce(lambda found, name: found | F.col(name).isNull(), key, F.col("_rows") > 1)

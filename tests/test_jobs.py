@@ -24,6 +24,7 @@ from jobatlas.schemas import CITY, DELIVERY, DELIVERY_ORDER, JOB
 from jobatlas.settings import Settings, SettingsError
 from jobatlas.sources.city_lists import HEADER
 from jobatlas.sources.csv_files import CsvTable, write_csv
+from jobatlas.sources.database import SETTINGS_PREFIX, embedded_database
 from jobatlas.sources.datasets import dataset_path
 from jobatlas.sources.tables import Batch
 from tests.builders import GAZETTEER, city, delivery, frame, job, land, posting, response, rows_of
@@ -95,6 +96,18 @@ def test_failed_first_load_is_recorded_and_repaired_by_the_next(spark, settings)
     assert "PATH_NOT_FOUND" in cause and last_step == "Saving the city list"
 
 
+def test_marts_are_published_to_a_configured_database(spark, settings):
+    session = spark.newSession()
+    load = Load(session, settings)
+    load.warehouse.adopt("jobs_clean", frame(session, JOB, [job("a"), job("b")]))
+    load.warehouse.adopt("population", frame(session, CITY, [city(1)]))
+    with embedded_database(session) as database:
+        session.conf.set(SETTINGS_PREFIX + "url", database.url)
+        load.run(serve=False)
+        assert rows_of(database.read("city_with_most_jobs")) == [("alby", 1, 4)]
+        assert rows_of(database.read("job_yearly_comparison")) == [(2024, 1, 2)] * 2
+
+
 def test_command_line_grooms_cities_and_runs_everything(spark, settings, tmp_path, capsys):
     listing = tmp_path / "listing.csv"
     listing.write_text(f"{HEADER}\n9,9,8,Alby,Norland,0.1,W,1\n5,5,4,Atlantis,Sea,0.2,W,2\n")

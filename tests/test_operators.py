@@ -103,6 +103,12 @@ def test_components_follow_long_chains_across_tasks(spark, as_if_large):
     assert rows_of(connected_components(frame(spark, "node string, other string", links))) == components_of(links)
 
 
+def test_components_when_a_task_cannot_hold_all_its_links(spark, monkeypatch):
+    monkeypatch.setattr("jobatlas.operators.components.LINKS_IN_MEMORY", 10_000)
+    links = spark.range(24_000).selectExpr("id AS node", "if(id % 3 = 0, id, id - 1) AS other")
+    assert rows_of(connected_components(links)) == [(node, node - node % 3) for node in range(24_000) if node % 3]
+
+
 def test_components_of_no_links(spark):
     assert connected_components(frame(spark, "node string, other string", [])).count() == 0
 

@@ -18,7 +18,7 @@ from jobatlas.sources.csv_files import CsvTable, export_csv, read_csv
 from jobatlas.sources.database import SETTINGS_PREFIX, Database, embedded_database
 from jobatlas.sources.pages import page_postings, parse_pages
 from jobatlas.sources.store import Store
-from jobatlas.sources.tables import InvalidKeyError
+from jobatlas.sources.tables import InvalidKeyError, KeyClashError
 from tests.builders import frame, posting, response, rows_of
 
 
@@ -102,13 +102,36 @@ def test_database_upsert_keeps_keys_and_texts_exactly(spark):
     with embedded_database(spark) as database:
         assert not database.exists("my_jobs")
         for batch in (first, second, second):
-            database.upsert(frame(spark, schema, batch), "my_jobs", ["id"])
+            database.load(frame(spark, schema, batch), "my_jobs", ["id"])
         with pytest.raises(InvalidKeyError):
-            database.upsert(frame(spark, schema, second * 2), "my_jobs", ["id"])
+            database.load(frame(spark, schema, second * 2), "my_jobs", ["id"])
         assert rows_of(database.read("my_jobs")) == [second[2], second[1], second[0], first[1]]
         assert database.read("my_jobs").rdd.getNumPartitions() == database.connections
 
 
+def test_database_inserts_and_overwrites_as_a_whole(spark):
+    def ids(*values):
+        return frame(spark, "id int", zip(values))
+
+    with embedded_database(spark) as database:
+        database.load(ids(1, 2), "ids", ["id"], "insert")
+        with pytest.raises(KeyClashError):
+            database.load(ids(2, 3), "ids", ["id"], "insert")
+        with pytest.raises(Py4JJavaError):
+            database.load(ids(3).withColumnRenamed("id", "other"), "ids", method="overwrite")
+        assert rows_of(database.read("ids")) == [(1,), (2,)]
+        database.load(ids(3), "ids", ["id"], "overwrite")
+        assert rows_of(database.read("ids")) == [(3,)]
+        database.drop("ids")
+        assert not database.exists("ids")
+
+
+def test_database_reads_a_table_that_others_made(spark):
+    with embedded_database(spark) as database:
+        database.execute("CREATE TABLE TOWNS (NUMBER INT)", "INSERT INTO TOWNS VALUES -5, 7, 900, NULL")
+        assert rows_of(database.read("TOWNS", split_by="NUMBER")) == [(None,), (-5,), (7,), (900,)]
+
+
 def test_database_upsert_survives_a_task_that_commits_twice(spark):
     class Unlucky(Database):
         repeats = iter([2, 1])
@@ -118,7 +141,7 @@ def test_database_upsert_survives_a_task_that_commits_twice(spark):
                 super()._append(rows, table)
 
     with embedded_database(spark) as database:
-        Unlucky(spark, database.url).upsert(frame(spark, "id int", [(1,)]), "ids", ["id"])
+        Unlucky(spark, database.url).load(frame(spark, "id int", [(1,)]), "ids", ["id"])
         assert rows_of(database.read("ids")) == [(1,)]
 
 
