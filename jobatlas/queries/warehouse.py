@@ -39,7 +39,10 @@ def upsert_clean_jobs(spark: SparkSession, data_dir: str, store_dir: str | None
 def update_city_counts(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, batch_number: int = 1
 ) -> DataFrame:
-    """Apply the feed as one batch to the stored per-city counts, and return them with what changed."""
+    """Apply the feed as one batch to the stored per-city counts, and return them with what changed.
+
+    A `batch_number` that the store has seen changes nothing, so each new feed needs a greater one.
+    """
     city_counts = CityCounts(Store(spark, store_dir))
     city_counts.start_from(read_dataset(spark, data_dir, "stored_jobs"))
     changes = clean_postings(read_dataset(spark, data_dir, "job_feed"), read_gazetteer(spark, data_dir), DELIVERY_ORDER)

@@ -20,8 +20,12 @@ SCHEMAS = {
     "saved_searches": schemas.SAVED_SEARCH,
 }
 
-# A stream works off a backlog in micro-batches of about this much input, so a failure repeats little.
-BYTES_PER_TRIGGER = 256 * 1024**3
+STREAM_OPTIONS = {
+    # A backlog is worked off in micro-batches of about this much input, so a failure repeats little.
+    "maxBytesPerTrigger": 256 * 1024**3,
+    # Spark would otherwise skip a file that lands late and is dated over a week before the newest one.
+    "maxFileAge": "36500d",
+}
 
 
 def dataset_path(data_dir: str, name: str) -> str:
@@ -44,4 +48,4 @@ def stream_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table as a stream that picks up every file added to it."""
     # A file stream refuses the plain path of a single file but accepts a pattern that matches it.
     pattern = dataset_path(data_dir, f"{{{name}}}")
-    return spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", BYTES_PER_TRIGGER).parquet(pattern)
+    return spark.readStream.schema(SCHEMAS[name]).options(**STREAM_OPTIONS).parquet(pattern)

@@ -26,6 +26,11 @@ class Folder:
         self._root = self._hadoop_path(self.path)
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def full_path(self) -> str:
+        """The absolute path, with the name of its file system."""
+        return self._files.makeQualified(self._root).toString()
+
     def exists(self) -> bool:
         return self._files.exists(self._root)
 

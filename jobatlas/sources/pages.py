@@ -8,7 +8,7 @@ from pyspark.sql.types import ArrayType, StructType
 
 from jobatlas.functions.json_text import outline, parse_whole, value_kind
 from jobatlas.schemas import POSTING, RESPONSE, TEXT
-from jobatlas.sources.datasets import BYTES_PER_TRIGGER
+from jobatlas.sources.datasets import STREAM_OPTIONS
 
 HTTP_OK = 200
 
@@ -25,7 +25,7 @@ def read_responses(spark: SparkSession, path: str, file_format: str = "json") ->
 
 def stream_responses(spark: SparkSession, path: str, file_format: str = "json") -> DataFrame:
     """The responses under a path, as they land."""
-    reader = spark.readStream.schema(RESPONSE).options(mode="FAILFAST", maxBytesPerTrigger=BYTES_PER_TRIGGER)
+    reader = spark.readStream.schema(RESPONSE).options(mode="FAILFAST", **STREAM_OPTIONS)
     return reader.format(file_format).load(path)
 
 

@@ -9,6 +9,10 @@ numbered manifest that lists the layers in force:
 
 A load that fails publishes nothing, and readers never see half of one. An upsert writes only its
 batch; `read` lets newer layers replace older rows. No stored file is ever changed or removed.
+
+Once the changed keys are too many to broadcast, that replacement would shuffle the whole table.
+With `spark.jobatlas.buckets` set, the bottom layer of a keyed table is therefore written in that
+many buckets, and only the changes are shuffled.
 """
 
 from __future__ import annotations
@@ -26,8 +30,10 @@ from pyspark.sql.types import StructType
 
 from jobatlas.operators.keyed import conform, last_per_key, merge
 from jobatlas.operators.lookup import lookup_join
+from jobatlas.sources.buckets import read_bucketed, write_bucketed
 from jobatlas.sources.folders import Folder, materialize
 
+BUCKETS_SETTING = "spark.jobatlas.buckets"
 LOAD_METHODS = ("insert", "upsert", "overwrite")
 
 # With more layers than this, a load also folds the newest ones into one.
@@ -65,6 +71,7 @@ class Layer(NamedTuple):
     folder: str
     size: int
     replaces_rows: bool
+    buckets: int
 
 
 @dataclass(frozen=True)
@@ -133,7 +140,7 @@ class Table:
         Here and in `upsert`, `check_key=False` saves a shuffle of the keys. It is for rows that
         were just grouped by the key or come from a table with the same key.
         """
-        manifest = replace(self._manifest(), schema=rows.schema.jsonValue())
+        manifest = replace(self._manifest(), schema=rows.schema.jsonValue(), layers=())
         if not manifest.includes(batch):
             self._publish(manifest, [self._write(manifest, rows, check_key)], batch)
 
@@ -174,7 +181,7 @@ class Table:
             # Few stored rows outlast such a batch. Finding them by key first keeps whole rows out of the shuffle.
             outlasting = materialize(stored.select(*key).join(rows, key, "left_anti"))
             rows = conform(rows, stored.schema).unionByName(lookup_join(stored, outlasting, key, "left_semi"))
-        self._publish(manifest, [self._write(manifest, rows, check_key)])
+        self._publish(manifest, [self._write(replace(manifest, layers=()), rows, check_key)])
 
     def load(self, rows: DataFrame, method: str = "upsert") -> None:
         """Load rows by the name of a method: 'insert', 'upsert' or 'overwrite'."""
@@ -184,8 +191,8 @@ class Table:
     def compact(self) -> None:
         """Rewrite the table as one layer, which any Parquet reader can use as it is."""
         manifest = self._manifest()
-        if len(manifest.layers) > 1:
-            self._publish(manifest, [self._fold(manifest, manifest.layers)])
+        if manifest.layers:
+            self._publish(manifest, self._folded(manifest, manifest.layers, 0))
 
     def folders(self) -> list[str]:
         """The data folders in force, oldest first."""
@@ -228,7 +235,11 @@ class Table:
         schema = StructType.fromJson(manifest.schema)
         if not layers:
             return conform(self.spark.range(0).limit(0).drop("id"), schema.toNullable())
-        return self._read_files(schema, [self._data_path(layer.folder) for layer in layers])
+        paths = [self._data_path(layer.folder) for layer in layers]
+        if not layers[0].buckets:
+            return self._read_files(schema, paths)
+        bottom = read_bucketed(self.spark, paths[0], schema, manifest.key, layers[0].buckets)
+        return bottom.union(self._read_files(schema, paths[1:])) if paths[1:] else bottom
 
     def _rows(self, manifest: Manifest, layers: Sequence[Layer]) -> DataFrame:
         """The rows in force. Only changes are grouped by key; the bulk below them is just anti-joined."""
@@ -245,23 +256,29 @@ class Table:
     def _write(
         self, manifest: Manifest, rows: DataFrame, check_key: bool = False, replaces_rows: bool = False
     ) -> Layer:
+        """Write a layer that is to go on top of those in `manifest`."""
         if rows.schema.jsonValue() != manifest.schema:
             rows = conform(rows, StructType.fromJson(manifest.schema).toNullable())
         folder = uuid.uuid4().hex
-        self._write_files(rows, self._data_path(folder))
-        layer = Layer(folder, self._folder.size_of(f"data/{folder}"), replaces_rows)
+        buckets = int(self.spark.conf.get(BUCKETS_SETTING, "0")) if manifest.key and not manifest.layers else 0
+        if buckets:
+            write_bucketed(rows, self._data_path(folder), manifest.key, buckets)
+        else:
+            self._write_files(rows, self._data_path(folder))
+        layer = Layer(folder, self._folder.size_of(f"data/{folder}"), replaces_rows, buckets)
         if check_key and manifest.key:
             require_valid_key(self._scan(manifest, [layer]), manifest.key)
         return layer
 
-    def _fold(self, manifest: Manifest, layers: Sequence[Layer]) -> Layer:
-        replaces_rows = any(layer.replaces_rows for layer in layers)
-        return self._write(manifest, self._rows(manifest, layers), replaces_rows=replaces_rows)
+    def _folded(self, manifest: Manifest, layers: Sequence[Layer], start: int) -> list[Layer]:
+        """The layers, with all from `start` on rewritten as one."""
+        below, merged = replace(manifest, layers=layers[:start]), self._rows(manifest, layers[start:])
+        replaces_rows = any(layer.replaces_rows for layer in layers[start:])
+        return [*below.layers, self._write(below, merged, replaces_rows=replaces_rows)]
 
     def _publish(self, manifest: Manifest, layers: list[Layer], batch: Batch | None = None) -> None:
         if len(layers) > MAX_LAYERS:
-            start = _fold_start(layers)
-            layers = [*layers[:start], self._fold(manifest, layers[start:])]
+            layers = self._folded(manifest, layers, _fold_start(layers))
         batches = {**manifest.batches, batch.writer: batch.number} if batch else manifest.batches
         published = replace(manifest, version=manifest.version + 1, layers=layers, batches=batches)
         try:

@@ -6,6 +6,7 @@ import pytest
 
 from jobatlas.queries import catalog
 from jobatlas.queries.definitions import defined_names, definition
+from jobatlas.sources.tables import BUCKETS_SETTING
 from tests.awkward_data import awkward_tables
 from tests.builders import land
 from tests.comparison import assert_matches_sql
@@ -24,3 +25,11 @@ def test_on_sample_data(spark, sample_dir, name):
 @pytest.mark.parametrize("name", defined_names())
 def test_on_awkward_data_without_broadcasts(spark, awkward_dir, as_if_large, name):
     assert_matches_sql(catalog()[name](spark, awkward_dir), awkward_dir, definition(name))
+
+
+@pytest.mark.parametrize("name", ["upsert_raw_jobs", "update_city_counts", "replicate_jobs", "scan_population_csv"])
+def test_second_run_on_a_bucketed_store_changes_nothing(spark, awkward_dir, tmp_path, name):
+    session = spark.newSession()
+    session.conf.set(BUCKETS_SETTING, "3")
+    for _ in range(2):
+        assert_matches_sql(catalog()[name](session, awkward_dir, str(tmp_path)), awkward_dir, definition(name))

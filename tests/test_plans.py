@@ -11,7 +11,11 @@ import pytest
 from jobatlas.operators.cleaning import clean_postings
 from jobatlas.plans import serving
 from jobatlas.queries import feed, market, reporting
+from jobatlas.schemas import JOB
 from jobatlas.sources.datasets import read_dataset, read_gazetteer
+from jobatlas.sources.store import Store
+from jobatlas.sources.tables import BUCKETS_SETTING
+from tests.builders import frame, job, rows_of
 
 
 def plan_of(rows):
@@ -56,3 +60,22 @@ def test_top_titles_are_cut_before_they_are_gathered(spark, sample_dir):
 @pytest.mark.parametrize("query", [reporting.common_employment_type, reporting.job_yearly_comparison])
 def test_marts_use_no_window(spark, sample_dir, query):
     assert "Window" not in plan_of(query(spark, sample_dir))
+
+
+def test_bucketed_table_takes_changes_without_being_shuffled(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(BUCKETS_SETTING, "5")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    table = Store(session, str(tmp_path / "it's here")).table("jobs_clean")
+    table.upsert(frame(session, JOB, map(job, "abcdef")))
+    table.insert(frame(session, JOB, [job("g")]))
+    table.upsert(frame(session, JOB, [job("a", remote="true"), job("g", remote="true")]))
+    expected = [(name, str(name in "ag").lower()) for name in "abcdefg"]
+    assert rows_of(table.read(), "job_id", "remote") == expected
+
+    table.compact()
+    table.upsert(frame(session, JOB, [job("b")]))
+    assert rows_of(table.read(), "job_id", "remote") == expected
+    (columns,) = shuffles(table.read())
+    assert "job_description" not in columns
+    assert session.catalog.listTables() == []

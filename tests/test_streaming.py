@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -46,7 +47,10 @@ def run_in_waves(spark, tmp_path, query, streamed, crash_after):
     land(tmp_path, **{streamed: rows[1::3]})
     with crash_after_loading(crash_after):
         query(spark, data_dir, store_dir)
+    earlier = set(tmp_path.glob("*.parquet/*"))
     land(tmp_path, **{streamed: rows[2::3]})
+    # The last file lands with a time stamp from long ago.
+    os.utime(*set(tmp_path.glob("*.parquet/*")) - earlier, times=(1_000, 1_000))
     return query(spark, data_dir, store_dir)
 
 
