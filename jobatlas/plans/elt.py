@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobatlas import schemas
+from jobatlas.operators.lookup import lookup_join
 from jobatlas.operators.parallel import side_by_side, spread
 from jobatlas.operators.search import posting_matches
 from jobatlas.plans.ledger import Ledger
@@ -91,18 +92,30 @@ class Load:
         log.info("Saving clean postings")
         upsert_clean(postings, read_gazetteer_at(self.spark, self.settings.gazetteer_path), self.warehouse, order)
 
-    def _read_feed(self, all_pages: bool) -> tuple[DataFrame, Sequence[str]]:
-        """The postings to load and the key of their arrivals. The API lists the newest first, on page 1."""
+    def _read_feed(self, first_load: bool) -> tuple[DataFrame, Sequence[str]]:
+        """The postings to load and the key of their arrivals."""
         settings = self.settings
-        wanted_page = F.lit(all_pages) | (F.col("page") == 1)
         if settings.page_format is None:
             deliveries = self.spark.read.schema(schemas.DELIVERY).parquet(settings.feed_path)
-            postings, key = deliveries.where(wanted_page), schemas.DELIVERY_KEY
+            postings, key = self._due(deliveries, "delivery_id", first_load), schemas.DELIVERY_KEY
         else:
-            responses = read_responses(self.spark, settings.feed_path, settings.page_format)
-            postings, key = unpack_pages(spread(responses.where(wanted_page)), self.warehouse), schemas.PAGE_POSTING_KEY
+            responses = spread(read_responses(self.spark, settings.feed_path, settings.page_format))
+            pages = self._due(responses, "page_id", first_load)
+            postings, key = unpack_pages(pages, self.warehouse), schemas.PAGE_POSTING_KEY
         return postings.where(posting_matches(settings.search_query, settings.search_location)), key
 
+    def _due(self, arrivals: DataFrame, id_column: str, first_load: bool) -> DataFrame:
+        """Everything at the first load, and later only page 1, where the API lists the newest postings.
+
+        The first load notes its own first pages. They may still lie in the feed's folder, and
+        taking them again would undo what it learned from later pages.
+        """
+        first_pages, noted = arrivals.where(F.col("page") == 1), self.warehouse.table(f"first_load_{id_column}s")
+        if first_load:
+            noted.overwrite(first_pages.select(id_column).distinct())
+            return arrivals
+        return lookup_join(first_pages, noted.read(), [id_column], "left_anti") if noted.exists() else first_pages
+
     def _serve(self, log: Logger) -> None:
         log.info("Rebuilding serving tables")
         rebuild_serving_tables(self.warehouse)

@@ -53,11 +53,13 @@ def settings(spark, tmp_path):
     gazetteer_path = dataset_path(land(tmp_path, gazetteer=GAZETTEER), "gazetteer")
     settings = Settings(name="nightly", gazetteer_path=gazetteer_path, **paths)
     write_csv(frame(spark, CITY, [city(1), city(2, "brix city", "sudland", population=10)]), settings.cities_path)
+    cook = posting(id="B", role="Cook")
     land_pages(
         settings,
         "first.json",
-        response(1, [posting(id="A"), posting(id=None), posting(id="D", date_posted="soon")]),
-        response(2, [posting(id="B", role="Cook", location="Brix")], page=2),
+        response(1, [posting(id="A"), posting(id=None), posting(id="D", date_posted="soon"), cook]),
+        # The cook's job moves after the first page was read.
+        response(2, [{**cook, "location": "Brix"}], page=2),
         response(3, status_code=500),
     )
     return settings
@@ -75,6 +77,7 @@ def test_first_load_takes_all_pages_and_a_refresh_only_the_first(spark, settings
     read = load.warehouse.read
     assert rows_of(read("jobs_raw"), "id", "role") == [("A", "Boss"), ("B", "Cook"), ("D", "Data Engineer")]
     assert rows_of(read("jobs_clean"), "job_id", "job_title") == [("a", "boss"), ("a", "data engineer"), ("b", "cook")]
+    assert rows_of(read("jobs_per_location"), "city", "num_of_jobs") == [("alby", 2), ("brix city", 1)]
     assert rows_of(read(postings.PAGE_QUARANTINE), "page_id", "reason") == [(3, "http_error")]
     assert rows_of(read(postings.POSTING_QUARANTINE), "position", "reason") == [(2, "null_id"), (3, "bad_date")]
 
