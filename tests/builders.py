@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from jobatlas.operators.lookup import BROADCAST_SETTING
 from jobatlas.sources.datasets import SCHEMAS, dataset_path
 
 START = datetime(2025, 1, 1)
@@ -101,6 +102,15 @@ def event(run_id: int, status: str, minutes: float, **fields) -> dict:
     return {"etl_name": "load", "run_id": run_id, "status": status, "logged_at": at(minutes / 60), **fields}
 
 
+def session_as_if_large(spark: SparkSession) -> SparkSession:
+    """A session where small inputs take the ways of large ones: nothing fits a broadcast, and partitions stay apart."""
+    session = spark.newSession()
+    session.conf.set(BROADCAST_SETTING, "-1")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    return session
+
+
 def frame(spark: SparkSession, schema: StructType | str, rows: Iterable[Mapping | tuple]) -> DataFrame:
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)

@@ -3,18 +3,16 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from jobatlas.operators.geocoding import Gazetteer
-from jobatlas.operators.lookup import BROADCAST_SETTING
 from jobatlas.schemas import GAZETTEER_ENTRY
 from jobatlas.session import build_session
 from jobatlas.sources.store import Store
-from tests.builders import GAZETTEER, frame
+from tests.builders import GAZETTEER, frame, session_as_if_large
 
 
 @pytest.fixture(scope="session")
@@ -53,15 +51,5 @@ def gazetteer(spark: SparkSession) -> Gazetteer:
 
 
 @pytest.fixture
-def as_if_large(spark: SparkSession) -> Iterator[None]:
-    """Make small inputs take the ways of large ones: nothing fits a broadcast, and partitions stay apart."""
-    settings = {
-        BROADCAST_SETTING: "-1",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+def large(spark: SparkSession) -> SparkSession:
+    return session_as_if_large(spark)

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from jobatlas.queries import catalog
 from jobatlas.queries.definitions import defined_names, definition
 from jobatlas.sources.tables import BUCKETS_SETTING
 from tests.awkward_data import awkward_tables
-from tests.builders import land
+from tests.builders import land, session_as_if_large
 from tests.comparison import assert_matches_sql
 
 
@@ -17,14 +19,26 @@ def awkward_dir(tmp_path_factory):
     return land(tmp_path_factory.mktemp("awkward"), **awkward_tables())
 
 
-@pytest.mark.parametrize("name", defined_names())
-def test_on_sample_data(spark, sample_dir, name):
-    assert_matches_sql(catalog()[name](spark, sample_dir), sample_dir, definition(name))
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample_dir, awkward_dir):
+    """The selected comparisons, started a few at a time: on data this small one query cannot fill the cores."""
+
+    def compare(name, data):
+        session, data_dir = spark.newSession(), sample_dir
+        if data == "awkward":
+            session, data_dir = session_as_if_large(spark), awkward_dir
+        assert_matches_sql(catalog()[name](session, data_dir), data_dir, definition(name))
+
+    selected = [item for item in request.session.items if "comparisons" in item.fixturenames]
+    threads = ThreadPoolExecutor(4)
+    yield {item: threads.submit(compare, **item.callspec.params) for item in selected}
+    threads.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("data", ["sample", "awkward"])
 @pytest.mark.parametrize("name", defined_names())
-def test_on_awkward_data_without_broadcasts(spark, awkward_dir, as_if_large, name):
-    assert_matches_sql(catalog()[name](spark, awkward_dir), awkward_dir, definition(name))
+def test_query_matches_its_definition(request, comparisons, name, data):
+    comparisons[request.node].result()
 
 
 @pytest.mark.parametrize("name", ["upsert_raw_jobs", "update_city_counts", "replicate_jobs", "scan_population_csv"])

@@ -27,9 +27,9 @@ def largest_partition(rows):
 
 
 @pytest.fixture
-def skewed(spark):
+def skewed(large):
     """30,000 rows, a third of them with key 0."""
-    return spark.range(30_000).withColumn("key", F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")))
+    return large.range(30_000).withColumn("key", F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")))
 
 
 def test_only_the_hot_key_is_hot(skewed):
@@ -38,23 +38,26 @@ def test_only_the_hot_key_is_hot(skewed):
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
-def test_large_lookup_gives_a_plain_join(spark, skewed, as_if_large, how):
-    entries = frame(spark, "key bigint, label string", [(0, "hot"), (0, "twice"), (1, "cold"), (None, "null")])
+def test_large_lookup_gives_a_plain_join(large, skewed, how):
+    entries = frame(large, "key bigint, label string", [(0, "hot"), (0, "twice"), (1, "cold"), (None, "null")])
     assert rows_of(lookup_join(skewed, entries, ["key"], how)) == rows_of(skewed.join(entries, "key", how))
 
 
-def test_large_lookup_spreads_the_hot_key(spark, skewed, as_if_large):
-    entries = frame(spark, "key bigint, label string", [(0, "hot")])
+def test_large_lookup_spreads_the_hot_key(large, skewed):
+    entries = frame(large, "key bigint, label string", [(0, "hot")])
     assert largest_partition(lookup_join(skewed, entries, ["key"])) < 5_000
 
 
-def test_small_batch_narrows_a_table(spark, skewed):
-    batch = frame(spark, "key bigint", [(1,), (1,), (-1,)])
-    assert rows_of(narrowed_to(skewed, batch, ["key"]), "id") == [(1,)]
+def test_only_a_small_batch_narrows_a_table(spark, large):
+    def narrowed(session):
+        return rows_of(narrowed_to(session.range(3), frame(session, "id bigint", [(1,), (1,), (-1,)]), ["id"]))
+
+    assert narrowed(spark) == [(1,)]
+    assert narrowed(large) == [(0,), (1,), (2,)]
 
 
 @pytest.mark.parametrize("group", [["group"], []])
-def test_ordered_scans_carry_across_slices(spark, as_if_large, group):
+def test_ordered_scans_carry_across_slices(large, group):
     chance = random.Random(1)
 
     def row(number):
@@ -64,7 +67,7 @@ def test_ordered_scans_carry_across_slices(spark, as_if_large, group):
         return name, number, chance.randrange(100) if has_value else None
 
     rows = [row(number) for number in range(9_000)]
-    groups = OrderedGroups.of(frame(spark, "group string, at int, value int", rows * 2), group, ["at"], distinct=True)
+    groups = OrderedGroups.of(frame(large, "group string, at int, value int", rows * 2), group, ["at"], distinct=True)
     assert groups.hot.select("_slice").distinct().count() > 4
 
     value = F.col("value")
@@ -94,13 +97,13 @@ def components_of(links):
     return sorted((node, min(group)) for node, group in groups.items() if node != min(group))
 
 
-def test_components_follow_long_chains_across_tasks(spark, as_if_large):
+def test_components_follow_long_chains_across_tasks(large):
     chance = random.Random(2)
     chain = chance.sample([f"{letter}{number}" for letter in "aé😀ｚ" for number in range(40)], 160)
     star = [("hub", f"spoke {number}") for number in range(100)]
     scattered = [(str(chance.randrange(300)), str(chance.randrange(300))) for _ in range(200)]
     links = [*zip(chain, chain[1:]), *star, *scattered, *scattered, ("", "hub"), ("alone", "alone")]
-    assert rows_of(connected_components(frame(spark, "node string, other string", links))) == components_of(links)
+    assert rows_of(connected_components(frame(large, "node string, other string", links))) == components_of(links)
 
 
 def test_components_when_a_task_cannot_hold_all_its_links(spark, monkeypatch):
