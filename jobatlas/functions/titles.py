@@ -18,11 +18,7 @@ SENIORITY = {
 }
 
 # Grades, terms of hire and joining words.
-FILLER_WORDS = (
-    *("i", "ii", "iii", "iv"),
-    *("freelance", "remote", "hybrid", "urgent"),
-    *("of", "the", "and", "de", "des", "du", "en", "und"),
-)
+FILLER_WORDS = "i ii iii iv freelance remote hybrid urgent of the and de des du en und".split()
 
 # An English role word, and its abbreviations and translations without accents.
 SPELLINGS = {

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from jobatlas.functions.digests import digest
 from jobatlas.functions.places import PLACE_SEPARATORS, names_no_place
 from jobatlas.functions.text import fold
 from jobatlas.operators.geocoding import Gazetteer
@@ -38,13 +39,15 @@ def geocode_free_text(postings: DataFrame, gazetteer: Gazetteer) -> DataFrame:
     'phrase' for a name inside the text, 'fuzzy' for a name `edits` away, and 'unresolved' otherwise.
     """
     location = F.col("job_location")
-    looked_up = materialize(gazetteer.find(distinct_locations(postings), location))
+    # A location has many phrases, so they carry its digest and not the text, which may be long.
+    texts = distinct_locations(postings).withColumn("text_id", digest("job_location"))
+    looked_up = materialize(gazetteer.find(texts, location))
     is_exact = F.col("found_city").isNotNull()
     guesses = _best_guesses(_mentions(_pieces(looked_up.where(~is_exact)), materialize(_name_index(gazetteer))))
 
     city, country = F.coalesce("found_city", "city"), F.coalesce("found_country", "country")
     method = F.when(is_exact, "exact").when(F.col("edits") == 0, "phrase").when(F.col("edits") > 0, "fuzzy")
-    return looked_up.join(guesses, "job_location", "left").select(
+    return looked_up.join(guesses, "text_id", "left").select(
         location,
         F.nullif(city, country).alias("city"),
         country.alias("country"),
@@ -92,10 +95,10 @@ def _name_index(gazetteer: Gazetteer) -> DataFrame:
 
 def _pieces(locations: DataFrame) -> DataFrame:
     """The bare pieces of each location in order. A street is removed, since many are named after other towns."""
-    cut = locations.select("job_location", F.posexplode(F.split("job_location", PLACE_SEPARATORS)).alias("at", "text"))
-    street = rf"^\d+\w? (?:\S+ )+?(?:{'|'.join(STREET_WORDS)})(?: |$)"
+    cut = locations.select("text_id", F.posexplode(F.split("job_location", PLACE_SEPARATORS)).alias("at", "text"))
+    street = rf"^\d+\w? .+? (?:{'|'.join(STREET_WORDS)})(?: |$)"
     piece = F.regexp_replace(_bare(F.col("text")), street, "")
-    return materialize(cut.select("job_location", "at", piece.alias("piece"))).where(F.col("piece") != "")
+    return materialize(cut.select("text_id", "at", piece.alias("piece"))).where(F.col("piece") != "")
 
 
 def _mentions(pieces: DataFrame, index: DataFrame) -> DataFrame:
@@ -119,7 +122,7 @@ def _phrases(pieces: DataFrame, most_words: int) -> DataFrame:
         pieces.withColumn("words", F.split("piece", " "))
         .withColumn("first", F.explode(F.sequence(F.lit(1), F.size(words))))
         .withColumn("last", F.explode(F.sequence(first, F.least(first + most_words - 1, F.size(words)))))
-        .select("job_location", "at", first, last, phrase.alias("phrase"), (phrase == F.col("piece")).alias("is_whole"))
+        .select("text_id", "at", first, last, phrase.alias("phrase"), (phrase == F.col("piece")).alias("is_whole"))
     )
 
 
@@ -137,7 +140,7 @@ def _best_guesses(mentions: DataFrame) -> DataFrame:
 
     # This window holds the mentions of one text.
     pointer = F.when(~is_city, F.struct("at", "first", "last", "country"))
-    read = mentions.withColumn("countries", F.collect_set(pointer).over(Window.partitionBy("job_location")))
+    read = mentions.withColumn("countries", F.collect_set(pointer).over(Window.partitionBy("text_id")))
     support = (
         F.when(is_city & F.exists("countries", confirms), 0)
         .when(~is_city & is_exact & is_whole & F.col("is_default"), 1)
@@ -147,4 +150,4 @@ def _best_guesses(mentions: DataFrame) -> DataFrame:
     preference = F.struct("support", "at", -fit, ~F.col("is_default"), ~is_city, -F.col("entries"), *PLACE, "name")
     best = F.min_by(F.struct(*PLACE, "name", "edits"), preference).alias("best")
     believed = read.withColumn("support", support).where(F.col("support").isNotNull())
-    return believed.groupBy("job_location").agg(best).select("job_location", "best.*")
+    return believed.groupBy("text_id").agg(best).select("text_id", "best.*")

@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobatlas.operators.lookup import lookup_join
+from jobatlas.operators.lookup import Lookup
 from jobatlas.sources.folders import materialize
 
 
@@ -22,9 +22,8 @@ def frequent_itemsets(baskets: DataFrame, items: str, min_count: int, max_size:
     contain `itemset` and could still add any of `rest` to it.
     """
     no_items = F.array().cast(baskets.schema[items].dataType)
-    working = materialize(
-        baskets.groupBy(no_items.alias("itemset"), F.sort_array(items).alias("rest")).agg(F.count("*").alias("baskets"))
-    )
+    alike = baskets.groupBy(no_items.alias("itemset"), F.sort_array(items).alias("rest"))
+    working = materialize(alike.agg(F.count("*").alias("baskets")))
     found = []
     for size in range(1, max_size + 1):
         offered = working.select("itemset", F.explode("rest").alias("item"), "baskets")
@@ -40,8 +39,12 @@ def _grow(working: DataFrame, frequent: DataFrame) -> DataFrame:
     """Add each frequent item to its set. Only the greater frequent items of that set can follow it."""
     # An item that is frequent takes a fixed share of all baskets, which bounds the length of these lists.
     allowed = frequent.groupBy("itemset").agg(F.collect_list("item").alias("allowed"))
-    narrowed = lookup_join(working, allowed, ["itemset"], "inner").select(
-        "itemset", F.sort_array(F.array_intersect("allowed", "rest")).alias("rest"), "baskets"
+    # Without their rare items most baskets look alike, so the next size has far fewer rows to go through.
+    narrowed = materialize(
+        Lookup(allowed, ["itemset"], bounded_by=frequent)
+        .attach(working, "inner")
+        .groupBy("itemset", F.sort_array(F.array_intersect("allowed", "rest")).alias("rest"))
+        .agg(F.sum("baskets").alias("baskets"))
     )
     return narrowed.select("*", F.posexplode("rest").alias("at", "item")).select(
         F.array_append("itemset", F.col("item")).alias("itemset"),

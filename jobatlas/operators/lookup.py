@@ -12,7 +12,7 @@ from pyspark.sql.types import AtomicType, BinaryType, StringType
 from jobatlas.operators.skew import hot_keys, shuffle_partitions
 
 BROADCAST_SETTING = "spark.jobatlas.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 64 * 1024**2
+DEFAULT_BROADCAST_BYTES = 32 * 1024**2
 
 # Salts are hashed to partitions, so it takes several for each to even out.
 SALTS_PER_PARTITION = 8

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from jobatlas.functions.places import geocoded_place
 from jobatlas.operators.keyed import last_per_key
 from jobatlas.operators.lookup import narrowed_to
+from jobatlas.operators.parallel import side_by_side
 from jobatlas.schemas import DELIVERY_ORDER, JOB_KEY, PLACE
 from jobatlas.sources.folders import materialize
 from jobatlas.sources.store import Store
@@ -16,6 +17,7 @@ from jobatlas.sources.tables import Batch
 MEASURES = ("jobs_before", "added", "moved_in", "moved_out")
 
 _ARRIVAL = "struct<fetched_at: timestamp_ntz, delivery_id: bigint>"
+_START = Batch("start", 0)
 
 
 class CityCounts:
@@ -30,10 +32,13 @@ class CityCounts:
 
     def start_from(self, jobs: DataFrame) -> None:
         """Count the clean postings that exist before the first batch. Later calls do nothing."""
-        if not self._places.exists():
-            self._places.append(jobs.select(*JOB_KEY, _place(), F.lit(None).cast(_ARRIVAL).alias("arrival")))
-        if not self.counts.exists():
-            self.counts.overwrite(_totals(self._places.read().select(_entry("place", "jobs_before", F.lit(1)))))
+        places = jobs.select(*JOB_KEY, _place(), F.lit(None).cast(_ARRIVAL).alias("arrival"))
+        counts = _totals(places.select(_entry("place", "jobs_before", F.lit(1))))
+        side_by_side(
+            jobs.sparkSession,
+            lambda: self._places.append(places, batch=_START),
+            lambda: self.counts.overwrite(counts, batch=_START),
+        )
 
     def apply(self, changes: DataFrame, batch: Batch) -> None:
         """Apply clean deliveries. Those that are not newer than what is counted change nothing.

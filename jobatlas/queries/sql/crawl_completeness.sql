@@ -5,7 +5,8 @@ WITH responses AS (
 )
 SELECT crawl_id, count(*) AS requests, count(*) - count(document) AS failed_requests,
        count(DISTINCT page) FILTER (document IS NOT NULL) AS pages_read, last_page,
-       last_page - count(DISTINCT page) FILTER (document IS NOT NULL AND page BETWEEN 1 AND last_page) AS missing_pages,
+       len(range(last_page))
+           - count(DISTINCT page) FILTER (document IS NOT NULL AND page BETWEEN 1 AND last_page) AS missing_pages,
        CASE WHEN last_page IS NOT NULL THEN
            count(DISTINCT page) FILTER (document IS NOT NULL AND page > last_page)
        END AS pages_after_end,

@@ -39,7 +39,7 @@ def crawl_completeness(responses: DataFrame) -> DataFrame:
     )
     ends = pages.where("is_end").groupBy("crawl_id").agg(F.min(page).alias("last_page"))
     last_page = F.col("last_page")
-    missing = last_page - F.count_if(was_read & page.between(1, last_page))
+    missing = F.when(last_page < 1, 0).otherwise(last_page) - F.count_if(was_read & page.between(1, last_page))
     crawls = (
         lookup_join(pages, ends, ["crawl_id"])
         .groupBy("crawl_id", "last_page")

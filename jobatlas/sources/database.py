@@ -26,6 +26,7 @@ SETTINGS_PREFIX = "spark.jobatlas.jdbc."
 # Every table has this hash of its key as the first part of its primary key. It gives parallel
 # readers even, indexed ranges, and it keeps 'a' and 'a ' apart in databases that pad when comparing.
 KEY_HASH = "key_hash"
+# Spark subtracts the least hash from the greatest to cut ranges, so two bits are left spare.
 _HASH_BITS = 62
 
 # A task whose executor is lost just after it committed is run again and stages its rows twice. The
@@ -101,18 +102,7 @@ class Database:
             self.execute(f"CREATE TABLE {_quoted(table)} ({self._columns(hashed.schema, key)}{constraint})")
 
         with self._staged(hashed, key) as staging:
-            target, source, columns = _quoted(table), _quoted(staging), _listed(hashed.columns)
-            insert = f"INSERT INTO {target} ({columns}) SELECT {columns} FROM {source}"
-            if method == "upsert":
-                self.execute(_merge_statement(target, source, hashed.columns, primary_key))
-            elif method == "overwrite":
-                self.execute(f"DELETE FROM {target}", insert)
-            elif clashes := self._number(
-                f"SELECT count(*) FROM {source} staged JOIN {target} stored ON {_same_key(primary_key)}"
-            ):
-                raise KeyClashError(table, clashes)
-            else:
-                self.execute(insert)
+            self._move(_quoted(staging), _quoted(table), hashed.columns, primary_key, method)
 
     def read(self, table: str, split_by: str = KEY_HASH) -> DataFrame:
         """All rows of a table, read in parallel ranges of an integer column. Tables from `load` need not name one."""
@@ -137,6 +127,18 @@ class Database:
                 self.drop(staging)
         raise RuntimeError(f"Staging did not end with {expected} rows in {STAGING_ATTEMPTS} attempts.")
 
+    def _move(self, source: str, target: str, columns: Sequence[str], key: Sequence[str], method: str) -> None:
+        """Take staged rows into the target in one transaction."""
+        insert = f"INSERT INTO {target} ({_listed(columns)}) SELECT {_listed(columns)} FROM {source}"
+        if method == "upsert":
+            self.execute(_merge_statement(target, source, columns, key))
+        elif method == "overwrite":
+            self.execute(f"DELETE FROM {target}", insert)
+        elif clashes := self._number(f"SELECT count(*) FROM {source} staged JOIN {target} stored ON {_same_key(key)}"):
+            raise KeyClashError(target, clashes)
+        else:
+            self.execute(insert)
+
     def _number(self, query: str) -> int:
         """The one integer that a query gives; 0 for null."""
         with self._connect() as connection, closing(connection.createStatement()) as runner:

@@ -8,6 +8,7 @@ from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 from jobatlas.session import runs_on_one_machine
@@ -75,7 +76,7 @@ class Folder:
             self._files.deleteOnExit(made)
         return f"{self.path}/{name}"
 
-    def _child(self, name: str):
+    def _child(self, name: str) -> JavaObject:
         return self._hadoop_path(self._root, name)
 
 

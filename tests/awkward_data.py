@@ -9,14 +9,21 @@ from itertools import product
 from jobatlas.sources.city_lists import HEADER
 from tests.builders import GAZETTEER, at, city, delivery, event, job, posting, response
 
-LOCATIONS = [
-    *(None, "None", "NA", " na", "", " ", "Remote", "Alby (or REMOTE)", "Nowhere", "Atlantis"),
-    *("Alby", "ALBY", "\talby ", "Brix", "CÖTTON", "Cotton", "Xötten", "Norland"),
-    *("Alby / Brix or Alby", "Brix; Norland"),
-]
+NO_PLACES = [None, "None", "NA", " na", "", " ", "Remote", "Alby (or REMOTE)", "Nowhere", "Atlantis"]
+ONE_PLACE = ["Alby", "ALBY", "\talby ", "Brix", "CÖTTON", "Cotton", "Xötten", "Norland"]
+LOCATIONS = [*NO_PLACES, *ONE_PLACE, "Alby / Brix or Alby", "Brix; Norland"]
 DATES = [
-    *(None, "", "3 days ago", "2025-02-30T10:00:00Z", "2025-01-01", "2025-01-01 10:00:00", "2025-01-01T10:00:00Z\n"),
-    *("2025-01-01T24:00:00", "2025-03-09T02:30:00", "2025-01-01T00:30:00.1234567+02:00", "2025-07-01T23:00:00-05:30"),
+    None,
+    "",
+    "3 days ago",
+    "2025-02-30T10:00:00Z",
+    "2025-01-01",
+    "2025-01-01 10:00:00",
+    "2025-01-01T10:00:00Z\n",
+    "2025-01-01T24:00:00",
+    "2025-03-09T02:30:00",
+    "2025-01-01T00:30:00.1234567+02:00",
+    "2025-07-01T23:00:00-05:30",
 ]
 KEYWORDS = [None, [], [None], ["SQL", "sql", None, ""], ["it's", 'a "b"', "ü|x"]]
 TEXTS = [None, "", 'A "data"\r\nENGINEER\\ 🌍', "100% c++ (freelance)", " padded\t", "x" * 70_000 + " Data Engineer"]
@@ -58,6 +65,7 @@ def _feed_pages() -> list[dict]:
         response(6, [posting(id="X", remote="true")], crawl_id=3, next="2"),
         response(7, [posting(id="X", role={"en": "Analyst"})], crawl_id=3, next="3", page=2),
         response(8, [posting(id="X", logo=False), None, 3, '{"id": 1}'], crawl_id=3, next="4", page=3),
+        response(11, crawl_id=6, page=-1),
         response(9, crawl_id=4, body=whole, status_code=429),
         response(10, crawl_id=4, body=json.dumps(json.loads(whole), indent=2)),
     ]
@@ -133,11 +141,26 @@ def _run_log() -> list[dict]:
 
 def _city_csv_lines() -> list[dict]:
     lines = [
-        *(HEADER, "", "1,2,3,Alby,Norland,0.5,W,1", "4,5,6,Again,Norland,0.5,W,+1", ",,,,,,,2"),
-        *('1,2,3,"A"x,N,0,W,13', '"7","",-9," A, ""B"" ",\\,-.5,#,3'),
-        *("1,2,3,Few,Norland", "1,2,3,Too,Many,Norland,0.5,W,4", '1,2,3,St"ray,N,0,W,5', '1,2,3,"Open,N,0,W,6', HEADER),
-        *('"1,000",2,3,A,N,0,W,7', " 1,2,3,A,N,0,W,8", "1,2,3,A,N,1.2%,W,9", "1,2,3,A,N,NaN,W,10", "1,2,3,A,N,0,W,"),
-        *("2147483648,2,3,A,N,0,W,11", "1.0,2,3,A,N,0,W,12", "1,2,3, ü , N\t,0,W,9223372036854775807"),
+        HEADER,
+        "",
+        "1,2,3,Alby,Norland,0.5,W,1",
+        "4,5,6,Again,Norland,0.5,W,+1",
+        ",,,,,,,2",
+        '1,2,3,"A"x,N,0,W,13',
+        '"7","",-9," A, ""B"" ",\\,-.5,#,3',
+        "1,2,3,Few,Norland",
+        "1,2,3,Too,Many,Norland,0.5,W,4",
+        '1,2,3,St"ray,N,0,W,5',
+        '1,2,3,"Open,N,0,W,6',
+        HEADER,
+        '"1,000",2,3,A,N,0,W,7',
+        " 1,2,3,A,N,0,W,8",
+        "1,2,3,A,N,1.2%,W,9",
+        "1,2,3,A,N,NaN,W,10",
+        "1,2,3,A,N,0,W,",
+        "2147483648,2,3,A,N,0,W,11",
+        "1.0,2,3,A,N,0,W,12",
+        "1,2,3, ü , N\t,0,W,9223372036854775807",
     ]
     numbered = [(name, number, line) for name in ("a.csv", "b.csv") for number, line in enumerate(lines, start=1)]
     return [dict(zip(("line_id", "file_name", "line_no", "line"), (n, *row))) for n, row in enumerate(numbered)]
@@ -157,6 +180,8 @@ def _city_population() -> list[dict]:
         city(4, "cötton", pop2023=None),
         city(5, None),
         city(6, "empty"),
+        city(7, type=' "a",\r\nb\r', growthrate=float("inf")),
+        city(8, "", "", type=""),
         city(11),
         city(12, population=None),
     ]

@@ -127,6 +127,7 @@ def test_free_text_is_read_like_a_person_would(spark):
         "brix / alby": ("brix city", "sudland", "phrase"),
         "brix, north shire": ("brix", "norland", "phrase"),
         "our office in brix norland": ("brix", "norland", "phrase"),
+        "1 " + "very " * 5_000 + "near alby": ("alby", "norland", "phrase"),
         "cottn": ("cötton", "norland", "fuzzy"),
         "remote - su": (None, "sudland", "phrase"),
         "alby, sudland": (None, "sudland", "phrase"),
