@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from jobatlas.session import runs_on_one_machine
+from jobatlas.sources.folders import materialize, scratch_scope
 from jobatlas.sources.tables import KeyClashError, require_load_method, require_valid_key
 
 SETTINGS_PREFIX = "spark.jobatlas.jdbc."
@@ -29,10 +30,6 @@ KEY_HASH = "key_hash"
 # Spark subtracts the least hash from the greatest to cut ranges, so two bits are left spare.
 _HASH_BITS = 62
 
-# A task whose executor is lost just after it committed is run again and stages its rows twice. The
-# load notices that by counting, and starts over with a new staging table.
-STAGING_ATTEMPTS = 3
-
 _COLUMN_TYPES = {
     "boolean": "BOOLEAN",
     "int": "INTEGER",
@@ -91,18 +88,19 @@ class Database:
     def load(self, rows: DataFrame, table: str, key: Sequence[str] = (), method: str = "upsert") -> None:
         """Load rows as `Table.load` does, creating the table if it is absent. Only 'overwrite' works without a key."""
         require_load_method(method)
-        if key:
-            require_valid_key(rows, key)
-        elif method != "overwrite":
+        if not key and method != "overwrite":
             raise ValueError(f"To {method} into {table}, name its key.")
         key_hash = F.shiftrightunsigned(F.xxhash64(*(key or rows.columns)), 64 - _HASH_BITS)
         hashed, primary_key = rows.withColumn(KEY_HASH, key_hash), [KEY_HASH, *key] if key else []
-        if not self.exists(table):
-            constraint = f", PRIMARY KEY ({_listed(primary_key)})" if key else ""
-            self.execute(f"CREATE TABLE {_quoted(table)} ({self._columns(hashed.schema, key)}{constraint})")
-
-        with self._staged(hashed, key) as staging:
-            self._move(_quoted(staging), _quoted(table), hashed.columns, primary_key, method)
+        with scratch_scope():
+            numbered = materialize(hashed.withColumn("_row", F.monotonically_increasing_id()))
+            if key:
+                require_valid_key(numbered, key)
+            if not self.exists(table):
+                constraint = f", PRIMARY KEY ({_listed(primary_key)})" if key else ""
+                self.execute(f"CREATE TABLE {_quoted(table)} ({self._columns(hashed.schema, key)}{constraint})")
+            with self._staged(numbered, key) as staging:
+                self._move(staging, _quoted(table), hashed.columns, primary_key, method)
 
     def read(self, table: str, split_by: str = KEY_HASH) -> DataFrame:
         """All rows of a table, read in parallel ranges of an integer column. Tables from `load` need not name one."""
@@ -113,19 +111,22 @@ class Database:
 
     @contextmanager
     def _staged(self, rows: DataFrame, key: Sequence[str]) -> Iterator[str]:
-        """The name of a new table that holds each row once, for the length of the block."""
-        expected = rows.count()
-        for _ in range(STAGING_ATTEMPTS):
-            staging = f"staging_{uuid.uuid4().hex}"
-            self.execute(f"CREATE TABLE {_quoted(staging)} ({self._columns(rows.schema, key)})")
-            try:
-                self._append(rows, staging)
-                if self._number(f"SELECT count(*) FROM {_quoted(staging)}") == expected:
-                    yield staging
-                    return
-            finally:
-                self.drop(staging)
-        raise RuntimeError(f"Staging did not end with {expected} rows in {STAGING_ATTEMPTS} attempts.")
+        """The quoted name of a new table that holds each numbered `_row` once, for the length of the block."""
+        name = f"staging_{uuid.uuid4().hex}"
+        staging, columns = _quoted(name), self._columns(rows.schema, key)
+        self.execute(f'CREATE TABLE {staging} ({columns}, "_arrival" BIGINT GENERATED ALWAYS AS IDENTITY)')
+        try:
+            self._append(rows, name)
+            # A task whose executor is lost just after it committed is run again and stages its rows twice.
+            if self._number(f"SELECT count(*) FROM {staging}") > rows.count():
+                self.execute(
+                    f'CREATE INDEX "{name}_rows" ON {staging} ("_row", "_arrival")',
+                    f'DELETE FROM {staging} WHERE "_arrival" > '
+                    f'(SELECT min("_arrival") FROM {staging} copies WHERE copies."_row" = {staging}."_row")',
+                )
+            yield staging
+        finally:
+            self.drop(name)
 
     def _move(self, source: str, target: str, columns: Sequence[str], key: Sequence[str], method: str) -> None:
         """Take staged rows into the target in one transaction."""

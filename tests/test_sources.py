@@ -132,17 +132,18 @@ def test_database_reads_a_table_that_others_made(spark):
         assert rows_of(database.read("TOWNS", split_by="NUMBER")) == [(None,), (-5,), (7,), (900,)]
 
 
-def test_database_upsert_survives_a_task_that_commits_twice(spark):
+def test_database_load_survives_tasks_that_commit_twice(spark):
     class Unlucky(Database):
-        repeats = iter([2, 1])
-
         def _append(self, rows, table):
-            for _ in range(next(self.repeats)):
-                super()._append(rows, table)
+            super()._append(rows, table)
+            super()._append(rows, table)
 
     with embedded_database(spark) as database:
-        Unlucky(spark, database.url).load(frame(spark, "id int", [(1,)]), "ids", ["id"])
-        assert rows_of(database.read("ids")) == [(1,)]
+        unlucky = Unlucky(spark, database.url)
+        unlucky.load(frame(spark, "id int", [(1,), (2,)]), "keyed", ["id"])
+        unlucky.load(frame(spark, "id int", [(1,), (1,)]), "with_copies", method="overwrite")
+        assert rows_of(database.read("keyed")) == [(1,), (2,)]
+        assert rows_of(database.read("with_copies")) == [(1,), (1,)]
 
 
 def test_database_comes_from_the_session_settings(spark):
