@@ -33,14 +33,8 @@ def _one_per_key(rows: DataFrame, key: Sequence[str], choose: Callable[[Column],
     return chosen.select(*(name if name in key else f"_chosen.{name}" for name in rows.columns))
 
 
-def merge(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
-    """All incoming rows, and the stored rows whose key is not among them."""
-    kept = stored.join(incoming.select(*key), list(key), "left_anti")
-    return incoming.unionByName(kept).select(*stored.columns)
-
-
 def merge_with_actions(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
-    """`merge`, with the `action` that it took for each row: 'inserted', 'updated' or 'kept'."""
+    """The outcome of an upsert, with the `action` that it took for each row: 'inserted', 'updated' or 'kept'."""
     replaced = stored.select(*key, F.lit("updated").alias("action"))
     loaded = incoming.join(replaced, list(key), "left").fillna({"action": "inserted"})
     kept = stored.join(incoming, list(key), "left_anti").withColumn("action", F.lit("kept"))

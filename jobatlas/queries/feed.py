@@ -66,6 +66,11 @@ def posting_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.posting_versions(read_dataset(spark, data_dir, "job_feed"))
 
 
+def posting_field_edits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which fields get edited after a posting appears, and how often without a new date."""
+    return feed.posting_field_edits(read_dataset(spark, data_dir, "job_feed"))
+
+
 def postings_missed_by_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The postings that reading only first pages never loads, or last loads too early."""
     return feed.postings_missed_by_refresh(read_dataset(spark, data_dir, "job_feed"))

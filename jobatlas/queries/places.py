@@ -34,6 +34,12 @@ def suggest_location_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
     return locations.suggest_location_aliases(feed, read_gazetteer(spark, data_dir))
 
 
+def learn_gazetteer_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gazetteer entries that can be learned from how the stored postings were once geocoded."""
+    jobs = read_dataset(spark, data_dir, "stored_jobs")
+    return locations.learn_gazetteer_entries(jobs, read_gazetteer(spark, data_dir))
+
+
 def geocode_free_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most likely place of every location, also of streets, lists and misspellings."""
     feed = read_dataset(spark, data_dir, "job_feed")

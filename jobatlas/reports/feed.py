@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobatlas.functions.digests import digest
+from jobatlas.functions.digests import digest, shortened
 from jobatlas.operators.cleaning import clean_key
 from jobatlas.operators.keyed import flag_existing
 from jobatlas.operators.lookup import lookup_join
@@ -38,6 +38,30 @@ def _versions(numbered: DataFrame) -> DataFrame:
     return versions.select("id", "version", "valid_from", "valid_to", "deliveries", *VERSION_FIELDS)
 
 
+def posting_field_edits(deliveries: DataFrame) -> DataFrame:
+    """How often each field changes from one delivery of a posting to the next, and in how many postings.
+
+    `silent_edits` leave `date_posted` as it was, so a replication that follows that date never sees them.
+    """
+    fields = [name for name in POSTING.names if name != "id"]
+    comparable = (shortened(F.col(name)).alias(name) if name == "text" else name for name in fields)
+    narrow = deliveries.where(F.col("id").isNotNull()).select("id", *DELIVERY_ORDER, F.struct(*comparable).alias("now"))
+    paired = OrderedGroups.of(narrow, ["id"], DELIVERY_ORDER, distinct=True).scan(before=previous(F.col("now"))).rows()
+
+    def is_same(name: str) -> Column:
+        return F.col(f"now.{name}").eqNullSafe(F.col(f"before.{name}"))
+
+    changed = F.explode(F.array_compact(F.array(*(F.when(~is_same(name), name) for name in fields))))
+    edits = paired.where(F.col("before").isNotNull()).select(
+        "id", changed.alias("field"), is_same("date_posted").alias("is_silent")
+    )
+    return edits.groupBy("field").agg(
+        F.count("*").alias("edits"),
+        F.count_if("is_silent").alias("silent_edits"),
+        F.count_distinct("id").alias("postings"),
+    )
+
+
 def postings_missed_by_refresh(deliveries: DataFrame) -> DataFrame:
     """The postings that a first load followed by first-page refreshes has 'never_loaded', or is 'behind' on."""
     first_fetch = deliveries.agg(F.min(F.struct("fetched_at", "fetch_id"))["fetch_id"]).first()[0]

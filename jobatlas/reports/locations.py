@@ -9,6 +9,7 @@ from jobatlas.functions.places import (
     PLACE_SEPARATORS,
     SKIPPED,
     UNKNOWN,
+    city_country_label,
     geocoded_place,
     is_onsite,
     is_placed,
@@ -88,6 +89,28 @@ def suggest_location_aliases(
     return nearest.select("location", F.col("query").alias("suggested_query"), "distance", "address")
 
 
+def learn_gazetteer_entries(jobs: DataFrame, gazetteer: Gazetteer) -> DataFrame:
+    """The (query, address) entries that a gazetteer lacks, taken from how the stored postings were once geocoded.
+
+    With an empty gazetteer this builds a first one. Where answers differ the commonest wins, and
+    `agreement` is its share of the location's placed `postings`.
+    """
+    location, city, country = F.lower("job_location"), F.col("city_geopy"), F.col("country_geopy")
+    answers = jobs.where(is_placed()).groupBy("job_location", city, country).count().where(~names_no_place(location))
+    address = F.when(city == country, country).otherwise(city_country_label(city, country))
+    votes = (
+        gazetteer.find(answers, location)
+        .where(F.col("found_city").isNull())
+        .groupBy(strip(location).alias("query"), address.alias("address"))
+        .agg(F.sum("count").alias("votes"))
+    )
+    return votes.groupBy("query").agg(
+        F.min_by("address", F.struct(-F.col("votes"), "address")).alias("address"),
+        F.sum("votes").alias("postings"),
+        (F.max("votes") / F.sum("votes")).alias("agreement"),
+    )
+
+
 def _unresolved(postings: DataFrame, gazetteer: Gazetteer) -> DataFrame:
     """The rows whose location is looked up in vain, with that location lower-cased and trimmed."""
     location = F.lower("location")

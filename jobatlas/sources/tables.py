@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from jobatlas.operators.keyed import conform, last_per_key, merge
+from jobatlas.operators.keyed import conform, last_per_key
 from jobatlas.operators.lookup import lookup_join
 from jobatlas.sources.buckets import read_bucketed, write_bucketed
 from jobatlas.sources.folders import Folder, materialize
@@ -251,7 +251,8 @@ class Table:
         if len(changes) > 1:
             numbered = (rows.withColumn("_layer", F.lit(at)) for at, rows in enumerate(changes))
             latest = last_per_key(reduce(DataFrame.union, numbered), manifest.key, ["_layer"]).drop("_layer")
-        return merge(self._scan(manifest, layers[:first_change]), latest, manifest.key)
+        bulk, changed = self._scan(manifest, layers[:first_change]), self._scan(manifest, layers[first_change:])
+        return latest.unionByName(bulk.join(changed, list(manifest.key), "left_anti"))
 
     def _write(
         self, manifest: Manifest, rows: DataFrame, check_key: bool = False, replaces_rows: bool = False

@@ -17,7 +17,7 @@ from jobatlas.models.role_families import group_role_titles
 from jobatlas.operators.geocoding import Gazetteer
 from jobatlas.queries import predictions
 from jobatlas.schemas import GAZETTEER_ENTRY, JOB
-from jobatlas.sources.datasets import read_dataset
+from jobatlas.sources.datasets import read_dataset, read_gazetteer
 from tests.builders import GAZETTEER, frame, job, rows_of
 from tests.comparison import sql_rows
 
@@ -153,3 +153,10 @@ def test_free_text_finds_held_out_and_damaged_spellings(spark, sample_dir):
     result = geocode_free_text(frame(spark, "location string", zip(truth)), Gazetteer(entries))
     right = sum(truth[row.job_location] == (row.city, row.country) for row in result.collect())
     assert right > 0.97 * len(truth)
+
+
+def test_free_text_agrees_with_the_stored_answers_of_a_geocoding_service(spark, sample_dir):
+    answers = dict(sql_rows(sample_dir, "SELECT query, address FROM {{learn_gazetteer_entries}}"))
+    result = geocode_free_text(frame(spark, "location string", zip(answers)), read_gazetteer(spark, sample_dir))
+    guesses = rows_of(result.select("job_location", F.concat_ws(", ", "city", "country")))
+    assert sum(answers[text] == address for text, address in guesses) > 0.9 * len(answers)
