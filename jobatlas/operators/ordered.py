@@ -109,10 +109,24 @@ class OrderedGroups:
         ordinary = self._scan_within(self.ordinary, self.group, scans)
         return replace(self, ordinary=ordinary, hot=self._scan_hot(scans), is_shuffled=True)
 
-    def rows(self, finish: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
-        """All rows with their scans. An aggregation within groups needs no new shuffle if it is given as `finish`."""
-        ordinary = finish(self.ordinary)
-        return ordinary if self.hot is None else ordinary.unionByName(finish(self.hot.drop(_SLICE)))
+    def rows(self) -> DataFrame:
+        """All rows with their scans."""
+        return self.ordinary if self.hot is None else self.ordinary.unionByName(self.hot.drop(_SLICE))
+
+    def runs(self, value: Column, breaks: Callable[[Column, Column], Column]) -> DataFrame:
+        """Cut each group wherever `breaks` holds for the non-null `value` of one row and that of the next.
+
+        Returns the last row of each run, with `run_number` counting from 1, `run_length`, the
+        `first` value of the run, and the `next` value after it.
+        """
+        before, after, number = F.col("_before"), F.col("next"), F.col("_number")
+        is_first, is_last = before.isNull() | breaks(before, value), after.isNull() | breaks(value, after)
+        opening = F.when(is_first, F.struct(number.alias("number"), value.alias("value")))
+        scanned = self.scan(next=following(value), _before=previous(value), _number=running_count()).scan(
+            run_number=running_count(is_first), _opening=running_max(opening)
+        )
+        extent = {"run_length": number - F.col("_opening.number") + 1, "first": F.col("_opening.value")}
+        return scanned.rows().where(is_last).withColumns(extent).drop("_before", "_number", "_opening")
 
     def _scan_within(self, rows: DataFrame, group: Sequence[str], scans: dict[str, Scan]) -> DataFrame:
         results = {name: _accumulated(scan, scan.value, group, self.order) for name, scan in scans.items()}

@@ -12,7 +12,7 @@ from jobatlas.functions.places import geocoded_place, is_placed
 from jobatlas.functions.text import MISSING, is_given
 from jobatlas.operators.components import connected_components, shared_value_links
 from jobatlas.operators.lookup import lookup_join
-from jobatlas.operators.ordered import OrderedGroups, previous, running_count
+from jobatlas.operators.ordered import OrderedGroups
 from jobatlas.schemas import JOB_KEY, PLACE
 from jobatlas.sources.folders import materialize
 
@@ -40,23 +40,17 @@ def repost_chains(jobs: DataFrame, max_gap: timedelta = timedelta(days=30)) -> D
     posted = F.col("date_posted")
     named = posted.isNotNull() & (F.col("company_name") != MISSING) & (F.col("job_title") != MISSING)
     postings = jobs.where(named).select(*VACANCY, "date_posted", "job_id")
-    starts_chain = F.col("posted_before").isNull() | (posted - F.col("posted_before") > F.lit(max_gap))
-
-    def summarize(chained: DataFrame) -> DataFrame:
-        return chained.groupBy(*VACANCY, "chain").agg(
-            F.min(posted).alias("first_posted"),
-            F.max(posted).alias("last_posted"),
-            F.min(F.when(starts_chain, F.col("job_id"))).alias("first_job_id"),
-            F.count("*").alias("postings"),
-        )
-
-    chains = (
-        OrderedGroups.of(postings, VACANCY, ["date_posted", "job_id"])
-        .scan(posted_before=previous(posted))
-        .scan(chain=running_count(starts_chain))
-        .rows(summarize)
+    chains = OrderedGroups.of(postings, VACANCY, ["date_posted", "job_id"]).runs(
+        F.struct("date_posted", "job_id"),
+        lambda earlier, later: later["date_posted"] - earlier["date_posted"] > F.lit(max_gap),
+    )
+    return chains.where(F.col("run_length") >= 2).select(
+        *VACANCY,
+        F.col("first.date_posted").alias("first_posted"),
+        posted.alias("last_posted"),
+        F.col("first.job_id").alias("first_job_id"),
+        F.col("run_length").alias("postings"),
     )
-    return chains.where(F.col("postings") >= 2).drop("chain")
 
 
 def linked_jobs(jobs: DataFrame) -> DataFrame:

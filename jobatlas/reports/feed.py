@@ -9,7 +9,7 @@ from jobatlas.functions.digests import digest, shortened
 from jobatlas.operators.cleaning import clean_key
 from jobatlas.operators.keyed import flag_existing
 from jobatlas.operators.lookup import lookup_join
-from jobatlas.operators.ordered import OrderedGroups, following, previous, running_count
+from jobatlas.operators.ordered import OrderedGroups, previous
 from jobatlas.schemas import DELIVERY_ORDER, JOB_KEY, POSTING
 from jobatlas.sources.folders import materialize
 
@@ -20,22 +20,17 @@ def posting_versions(deliveries: DataFrame) -> DataFrame:
     """Every version of every posting with the time it was valid. A change to any field starts a version."""
     content = digest(*POSTING.names).alias("content")
     narrow = deliveries.where(F.col("id").isNotNull()).select("id", *DELIVERY_ORDER, *VERSION_FIELDS, content)
-    return (
-        OrderedGroups.of(narrow, ["id"], DELIVERY_ORDER, distinct=True)
-        .scan(next_fetched_at=following(F.col("fetched_at")), content_before=previous(F.col("content")))
-        .scan(version=running_count(~F.col("content").eqNullSafe(F.col("content_before"))))
-        .rows(_versions)
+    versions = OrderedGroups.of(narrow, ["id"], DELIVERY_ORDER, distinct=True).runs(
+        F.struct("fetched_at", "content"), lambda earlier, later: earlier["content"] != later["content"]
     )
-
-
-def _versions(numbered: DataFrame) -> DataFrame:
-    is_superseded = F.count("next_fetched_at") == F.count("*")
-    versions = numbered.groupBy("id", F.col("version").cast("int").alias("version"), *VERSION_FIELDS).agg(
-        F.min("fetched_at").alias("valid_from"),
-        F.when(is_superseded, F.max("next_fetched_at")).alias("valid_to"),
-        F.count("*").alias("deliveries"),
+    return versions.select(
+        "id",
+        F.col("run_number").cast("int").alias("version"),
+        F.col("first.fetched_at").alias("valid_from"),
+        F.col("next.fetched_at").alias("valid_to"),
+        F.col("run_length").alias("deliveries"),
+        *VERSION_FIELDS,
     )
-    return versions.select("id", "version", "valid_from", "valid_to", "deliveries", *VERSION_FIELDS)
 
 
 def posting_field_edits(deliveries: DataFrame) -> DataFrame:

@@ -89,6 +89,19 @@ def test_ordered_scans_carry_across_slices(large, group):
     assert rows_of(result, "at", "number", "before", "after", "top", "total") == sorted(expected)
 
 
+def test_runs_continue_across_slices(large):
+    lengths = {"hot": [1, 2_500, 1, 1, 700, 1_800, 2], "cold": [2, 1], "single": [1]}
+    rows, expected = [], []
+    for name, runs in lengths.items():
+        for number, (length, end) in enumerate(zip(runs, accumulate(runs)), start=1):
+            rows += [(name, at, number % 2) for at in range(end - length, end)]
+            expected.append((name, number, length, end - length, end - 1, end if number < len(runs) else None))
+    groups = OrderedGroups.of(frame(large, "group string, at int, colour int", rows), ["group"], ["at"])
+    result = groups.runs(F.struct("at", "colour"), lambda earlier, later: earlier["colour"] != later["colour"])
+    assert groups.hot is not None
+    assert rows_of(result, "group", "run_number", "run_length", "first.at", "at", "next.at") == sorted(expected)
+
+
 def components_of(links):
     groups = {}
     for left, right in links:
