@@ -87,6 +87,8 @@ def _merge_within_tasks(edges: DataFrame) -> DataFrame:
         table = pa.Table.from_batches(batches)
         names = pa.chunked_array(table["node"].chunks + table["root"].chunks).unique().sort()
         left, right = (pc.index_in(table[end], names).to_numpy() for end in ("node", "root"))
+        # Nodes are numbered in sorted order. Hang each root on the least root that an edge ties it to,
+        # shorten all paths, and repeat until no edge spans two trees.
         root = np.arange(len(names))
         while (root[left] != root[right]).any():
             np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))

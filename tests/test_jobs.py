@@ -17,9 +17,11 @@ from jobatlas.operators.cleaning import clean_postings
 from jobatlas.plans import marts, postings, replication, serving
 from jobatlas.plans.city_counts import CityCounts
 from jobatlas.plans.elt import Load
+from jobatlas.plans.ledger import Ledger
 from jobatlas.plans.sql_folder import SERVING_SQL, build_sql_folder
 from jobatlas.plans.validation import validate
 from jobatlas.reports.runs import run_failure_causes
+from jobatlas.reports.searches import search_jobs
 from jobatlas.schemas import CITY, DELIVERY, DELIVERY_ORDER, JOB
 from jobatlas.settings import Settings, SettingsError
 from jobatlas.sources.city_lists import HEADER
@@ -167,6 +169,37 @@ def test_wrong_configuration_is_explained(tmp_path, change, message):
         Settings.from_file(tmp_path / "load.toml")
 
 
+@pytest.mark.parametrize("suffix", [".json", ".yaml"])
+def test_settings_stored_in_the_ledger_can_be_run_again(settings, tmp_path, suffix):
+    if suffix == ".yaml":
+        pytest.importorskip("yaml")
+    (tmp_path / f"load{suffix}").write_text(settings.to_json())
+    assert Settings.from_file(tmp_path / f"load{suffix}") == settings
+
+
+def test_ledger_keeps_the_events_of_two_loads_that_write_at_once(store, monkeypatch):
+    first, second = Ledger(store), Ledger(store)
+    write_files = first.table._write_files
+
+    def overtaken(rows, path):
+        monkeypatch.undo()
+        second.record("other", 7, "start", "{}")
+        write_files(rows, path)
+
+    monkeypatch.setattr(first.table, "_write_files", overtaken)
+    first.record("nightly", 1, "start", "{}")
+    assert rows_of(store.read("run_log"), "etl_name", "run_id") == [("nightly", 1), ("other", 7)]
+    assert [first.next_run_id(name) for name in ("nightly", "other", "new")] == [2, 8, 1]
+
+
+def test_search_looks_at_the_current_version_only(spark):
+    moved = [delivery(1, id="moved"), delivery(2, id="moved", location="Brix")]
+    deliveries = frame(spark, DELIVERY, [*moved, delivery(3, id="cook", role="Cook"), delivery(4, location=None)])
+    assert rows_of(search_jobs(deliveries, "THINGS\tdata", "BRI"), "id") == [("moved",)]
+    assert rows_of(search_jobs(deliveries, " ", "alby"), "id") == [("cook",)]
+    assert search_jobs(deliveries, None, "").count() == 3
+
+
 def test_four_outcomes_of_geocoding(spark, gazetteer):
     locations = ["\tALBY (alb)", None, "None", "NA", "Alby (or remote)", "Nowhere", "Atlantis"]
     deliveries = frame(spark, DELIVERY, [delivery(n, location=text) for n, text in enumerate(locations)])
