@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-from itertools import groupby, pairwise
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import groupby, islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +39,19 @@ def sorted_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Re
         yield pa.concat_batches(list(group))
 
 
+def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    """The rows as tuples, made from about a megabyte at a time."""
+    for batch in batches:
+        step = max(1, len(batch) * MEGABYTE // max(batch.nbytes, 1))
+        for start in range(0, len(batch), step):
+            yield from zip(*(column.to_pylist() for column in batch.slice(start, step).columns), strict=True)
+
+
+def batched_rows(rows: Iterator[Sequence], schema: pa.Schema, size: int = 2048) -> Iterator[pa.RecordBatch]:
+    while some := list(islice(rows, size)):
+        yield pa.record_batch([list(column) for column in zip(*some, strict=True)], schema)
+
+
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The numbers start, start + 1, ... of every range, one range after the other."""
     return np.repeat(starts - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())

@@ -2,13 +2,16 @@
 
 This tells `substrings` which passages are worth a place in an automaton and which automaton a document
 has to visit, so that its work grows with the corpus and not with its square.
+
+There is a window for every word, and a Spark row for each would be several times the size of the text.
+Windows, and the leads found among them, are therefore shuffled in compressed parcels of many.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 from itertools import pairwise
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,111 +19,130 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobatlas.llm.batches import MEGABYTE, text_chunks
+from jobatlas.llm.batches import MEGABYTE, rows_of, text_chunks
 from jobatlas.llm.corpus import parts_for
 from jobatlas.llm.words import mix, split_at_spaces
 
 # Segment s of a document holds the windows that start at its words from s * SEGMENT_WINDOWS on.
 SEGMENT_WINDOWS = 128
 
+# Inside tasks, windows and leads are integer matrices with one row per field.
+_WINDOW_FIELDS = ("hash", "doc_id", "position")
 _LEAD_FIELDS = ("doc_id", "first", "last", "source_id", "segment")
-_LEAD_TYPE = pa.struct([(name, pa.int64()) for name in _LEAD_FIELDS])
-_LEAD_DDL = ", ".join(f"{name} long" for name in _LEAD_FIELDS)
+_PARCEL_DDL = "part int, fields int, content binary"
 
 
-def find_leads(texts: DataFrame, window_words: int, task_bytes: int = 8 * MEGABYTE) -> DataFrame:
+def find_leads(texts: DataFrame, window_words: int, task_bytes: int = 4 * MEGABYTE, fan_out: int = 5000) -> DataFrame:
     """(doc_id, first, last, source_id, segment): windows from `first` to `last` may repeat that segment's.
 
     Every window that a lesser document has too lies in a lead, unless another window of a still lesser
     document has the same 64-bit hash. A task holds the windows of about `task_bytes` of text at a time.
     It settles the repeats among them and sends each hash on once, so frequent passages cause no skew.
-    """
-    total_bytes = texts.agg(F.sum(F.octet_length("text"))).collect()[0][0]
-    buckets = parts_for(total_bytes, task_bytes)
 
-    def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    Windows are brought together by hash and then leads by document. Where there are more parts than
+    `fan_out`, each takes several shuffles to ever narrower ranges of parts, which keeps parcels large.
+    """
+    parts = parts_for(texts.agg(F.sum(F.octet_length("text"))).collect()[0][0], task_bytes)
+    widths = [1]
+    while widths[0] * fan_out < parts:
+        widths.insert(0, widths[0] * fan_out)
+
+    def forward(windows: np.ndarray, leads: np.ndarray, window_width: int | None, lead_width: int) -> Iterator:
+        firsts, found = _split_off_repeats(windows)
+        if window_width:
+            yield _parcels(firsts, firsts[0], parts, window_width)
+        leads = _merge_leads(np.hstack([leads, found]))
+        yield _parcels(leads, mix(leads[0].view(np.uint64)), parts, lead_width)
+
+    def hash_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches, task_bytes):
-            hashed = [_Windows.of(part, window_words) for part in text_chunks([chunk])]
-            firsts, leads = _Windows.joined(hashed).split_off_repeats()
-            bucket = ((firsts.hash >> 32) * buckets >> 32).astype(np.int32)
-            starts = np.flatnonzero(np.diff(bucket, prepend=-1))
-            cells = [firsts.take(slice(*cut)).packed() for cut in pairwise([*starts, len(bucket)])]
-            yield _shipment(bucket[starts], pa.array(cells, pa.binary()), pa.nulls(len(cells), _LEAD_TYPE))
-            spread = (mix(leads["doc_id"].to_numpy().view(np.uint64)) % buckets).astype(np.int32)
-            yield _shipment(spread, pa.nulls(len(leads), pa.binary()), leads.to_struct_array())
-
-    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = []
-        for batch in batches:
-            yield pa.RecordBatch.from_struct_array(batch["lead"].drop_null())
-            if cells := batch["windows"].drop_null().to_pylist():
-                held.append(_Windows.joined([_Windows.unpacked(cell) for cell in cells]))
-        if held:
-            yield _Windows.joined(held).split_off_repeats()[1]
-
-    shipped = texts.mapInArrow(scatter, f"bucket int, windows binary, lead struct<{_LEAD_DDL}>")
-    leads = shipped.repartitionById(buckets, "bucket").mapInArrow(gather, _LEAD_DDL)
-    by_segments = leads.groupBy("doc_id", F.floor(F.col("first") / SEGMENT_WINDOWS), "source_id", "segment")
-    return by_segments.agg(F.min("first").alias("first"), F.max("last").alias("last")).select(*_LEAD_FIELDS)
-
-
-def _shipment(bucket: np.ndarray, windows: pa.Array, leads: pa.Array) -> pa.RecordBatch:
-    return pa.record_batch({"bucket": bucket, "windows": windows, "lead": leads})
-
-
-class _Windows(NamedTuple):
-    hash: np.ndarray
-    doc_id: np.ndarray
-    position: np.ndarray
-
-    @classmethod
-    def of(cls, texts: pa.RecordBatch, window_words: int) -> _Windows:
-        hashes, row, position = split_at_spaces(texts["text"]).grams(window_words)
-        return cls(hashes, texts["doc_id"].to_numpy()[row], position.astype(np.int32))
-
-    @classmethod
-    def joined(cls, parts: list[_Windows]) -> _Windows:
-        """All parts as one. The list is emptied to free their memory."""
-        whole = cls(*map(np.concatenate, zip(*parts, strict=True)))
-        parts.clear()
-        return whole
-
-    def take(self, rows: np.ndarray | slice) -> _Windows:
-        return self._make(column[rows] for column in self)
-
-    def split_off_repeats(self) -> tuple[_Windows, pa.RecordBatch]:
-        """The earliest window of each hash, by hash, and leads to those from the windows of greater documents."""
-        order = np.argsort(self.hash)
-        is_first = np.ones(len(order), bool)
-        is_first[1:] = np.diff(self.hash[order]) != 0
-        is_tied = ~(is_first & np.roll(is_first, -1))
-        order[is_tied] = order[is_tied][np.lexsort(self.take(order[is_tied])[::-1])]
-        firsts, later = self.take(order[is_first]), self.take(order[~is_first])
-        source = firsts.take(np.cumsum(is_first)[~is_first] - 1)
-        repeats = pa.table(
-            {
-                "doc_id": later.doc_id,
-                "own_segment": later.position // SEGMENT_WINDOWS,
-                "source_id": source.doc_id,
-                "segment": source.position // SEGMENT_WINDOWS,
-                "at": later.position,
-            }
-        ).filter(source.doc_id < later.doc_id)
-        leads = repeats.group_by(repeats.column_names[:4], use_threads=False).aggregate([("at", "min"), ("at", "max")])
-        leads = leads.rename_columns({"at_min": "first", "at_max": "last"})
-        return firsts, pa.record_batch({name: leads[name].to_numpy().astype(np.int64) for name in _LEAD_FIELDS})
-
-    def packed(self) -> bytes:
-        """Sorted hashes as differences, and like bytes of all numbers together: under half the size when compressed."""
-        steps = np.diff(self.hash, prepend=np.uint64(0)).view(np.int64)
-        numbers = np.stack([steps, self.doc_id, self.position], axis=1)
-        compressor = zstandard.ZstdCompressor(level=1).compressobj(numbers.nbytes)
-        planes = np.ascontiguousarray(numbers.view(np.uint8).T)
-        blocks = [compressor.compress(plane) + compressor.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for plane in planes]
-        return b"".join([*blocks, compressor.flush()])
-
-    @classmethod
-    def unpacked(cls, cell: bytes) -> _Windows:
-        planes = np.frombuffer(zstandard.decompress(cell), np.uint8).reshape(24, -1)
-        steps, doc_id, position = np.ascontiguousarray(planes.T).view(np.int64).T
-        return cls(np.cumsum(steps).view(np.uint64), doc_id.copy(), position.astype(np.int32))
+            windows = np.hstack([_windows(some, window_words) for some in text_chunks([chunk])])
+            yield from forward(windows, _nothing(_LEAD_FIELDS), widths[0], widths[0])
+
+    def relay(window_width: int | None, lead_width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return forward(*_unpack(batches), window_width, lead_width)
+
+    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield pa.record_batch(list(_merge_leads(_unpack(batches)[1])), _LEAD_FIELDS)
+
+    parcels = texts.mapInArrow(hash_windows, _PARCEL_DDL)
+    for step in [*((width, widths[0]) for width in widths[1:]), *((None, width) for width in widths)]:
+        parcels = parcels.repartitionById(parts, "part").mapInArrow(partial(relay, *step), _PARCEL_DDL)
+    return parcels.repartitionById(parts, "part").mapInArrow(finish, ", ".join(f"{name} long" for name in _LEAD_FIELDS))
+
+
+def _windows(texts: pa.RecordBatch, window_words: int) -> np.ndarray:
+    hashes, row, position = split_at_spaces(texts["text"]).grams(window_words)
+    return np.stack([hashes.view(np.int64), texts["doc_id"].to_numpy()[row], position])
+
+
+def _split_off_repeats(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The earliest window of each hash, sorted by hash, and a lead to it from each window of a greater document."""
+    order = np.argsort(windows[0])
+    is_first = _changes(windows[:1, order])
+    is_tied = ~(is_first & np.roll(is_first, -1))
+    order[is_tied] = order[is_tied][np.lexsort(windows[::-1].take(order[is_tied], axis=1))]
+    firsts = windows.take(order[is_first], axis=1)
+    doc_id, position = windows[1:].take(order[~is_first], axis=1)
+    source_id, source_position = firsts[1:].take(np.cumsum(is_first)[~is_first] - 1, axis=1)
+    leads = np.stack([doc_id, position, position, source_id, source_position // SEGMENT_WINDOWS])
+    return firsts, leads.compress(source_id < doc_id, axis=1)
+
+
+def _merge_leads(leads: np.ndarray) -> np.ndarray:
+    """One lead for each pair of a document's segment and a source's segment, sorted by document."""
+    doc_id, first, last, source_id, segment = leads
+    keys = np.stack([segment, source_id, first // SEGMENT_WINDOWS, doc_id])
+    order = np.lexsort(keys)
+    starts = np.flatnonzero(_changes(keys.take(order, axis=1)))
+    merged = leads.take(order[starts], axis=1)
+    merged[1], merged[2] = np.minimum.reduceat(first[order], starts), np.maximum.reduceat(last[order], starts)
+    return merged
+
+
+def _changes(numbers: np.ndarray) -> np.ndarray:
+    """Which columns differ from the one before."""
+    differs = np.ones(numbers.shape[1], bool)
+    differs[1:] = (numbers[:, 1:] != numbers[:, :-1]).any(axis=0)
+    return differs
+
+
+def _nothing(fields: tuple[str, ...]) -> np.ndarray:
+    return np.empty((len(fields), 0), np.int64)
+
+
+def _parcels(numbers: np.ndarray, hashes: np.ndarray, parts: int, width: int) -> pa.RecordBatch:
+    """One parcel for each range of `width` parts that the hashes fall in, addressed to some part of that range."""
+    hashes = hashes.view(np.uint64)
+    range_start = ((hashes >> 32) * parts >> 32) // width * width
+    order = np.argsort(range_start, kind="stable")
+    starts = np.flatnonzero(_changes(range_start[None, order]))
+    contents = [_pack(numbers.take(order[start:end], axis=1)) for start, end in pairwise([*starts, len(order)])]
+    first_part, salt = range_start[order[starts]], mix(np.add.reduceat(hashes[order], starts))
+    return pa.record_batch(
+        {
+            "part": (first_part + salt % np.minimum(width, parts - first_part)).astype(np.int32),
+            "fields": np.full(len(starts), len(numbers), np.int32),
+            "content": pa.array(contents, pa.binary()),
+        }
+    )
+
+
+def _pack(numbers: np.ndarray) -> bytes:
+    """The sorted first field as differences, and like bytes of all numbers in a compressed block of their own."""
+    numbers[0] = np.diff(numbers[0], prepend=0)
+    planes = np.ascontiguousarray(np.ascontiguousarray(numbers.T).view(np.uint8).T)
+    compressor = zstandard.ZstdCompressor(level=1).compressobj(numbers.nbytes)
+    blocks = [compressor.compress(plane) + compressor.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for plane in planes]
+    return b"".join([*blocks, compressor.flush()])
+
+
+def _unpack(parcels: Iterator[pa.RecordBatch]) -> list[np.ndarray]:
+    """All windows and all leads in a task's parcels."""
+    held = {len(fields): [_nothing(fields)] for fields in (_WINDOW_FIELDS, _LEAD_FIELDS)}
+    for _, fields, content in rows_of(parcels):
+        planes = np.frombuffer(zstandard.decompress(content), np.uint8).reshape(8 * fields, -1)
+        numbers = np.ascontiguousarray(planes.T).view(np.int64).T.copy()
+        numbers[0] = np.cumsum(numbers[0])
+        held[fields].append(numbers)
+    return [np.hstack(some) for some in held.values()]

@@ -12,7 +12,7 @@ is built in a task, and the stretches that may repeat it are sent there.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from itertools import groupby, islice
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +20,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobatlas.llm.batches import text_chunks, text_slices
+from jobatlas.llm.batches import batched_rows, rows_of, text_chunks, text_slices
 from jobatlas.llm.corpus import boxed, ids_and_texts, parts_for, releasing_shuffles, whole_text
 from jobatlas.llm.repeat_leads import SEGMENT_WINDOWS, find_leads
 from jobatlas.llm.suffix_automaton import SuffixAutomaton
@@ -91,7 +91,11 @@ def _matched_spans(texts: DataFrame, leads: DataFrame, min_words: int, shard_seg
     )
     orders = _reference_orders(segments.join(in_broadcast, key, "left_anti"), hashed_shard).union(probes)
     by_shard = _excerpts(texts, orders, min_words, broadcast).repartition("shard").sortWithinPartitions("shard", "role")
-    return by_shard.mapInArrow(lambda batches: _batched(_match_in_shards(batches, min_words)), _EXCERPT_DDL)
+
+    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return batched_rows(_match_in_shards(rows_of(batches), min_words), _EXCERPT)
+
+    return by_shard.mapInArrow(match, _EXCERPT_DDL)
 
 
 def _reference_orders(segments: DataFrame, shard: Column) -> DataFrame:
@@ -125,7 +129,7 @@ def _excerpts(texts: DataFrame, orders: DataFrame, min_words: int, automaton: Br
                 if count and any(shard == _BROADCAST_SHARD for shard, *_ in wanted):
                     for start, end in shared.repeated_spans(doc_id, _stretch(words, row, 0, count)):
                         # Matched spans only pass through the shuffle, so any even spread will do.
-                        yield text_hash >> 32, _MATCHED, doc_id, text_hash, start, end, None
+                        yield doc_id % 2**31, _MATCHED, doc_id, text_hash, start, end, None
                 for shard, role, first, last in wanted:
                     end = min(last + min_words, count)
                     if shard != _BROADCAST_SHARD and first < end:
@@ -133,7 +137,7 @@ def _excerpts(texts: DataFrame, orders: DataFrame, min_words: int, automaton: Br
 
     per_document = materialize(orders.groupBy("doc_id").agg(F.collect_list("order").alias("orders")))
     ordered = lookup_join(texts, per_document, ["doc_id"], "inner").withColumn("text_hash", F.xxhash64("text"))
-    return ordered.mapInArrow(lambda batches: _batched(excerpts(batches)), _EXCERPT_DDL)
+    return ordered.mapInArrow(lambda batches: batched_rows(excerpts(batches), _EXCERPT), _EXCERPT_DDL)
 
 
 def _stretch(words: Words, row: int, start: int, end: int) -> bytes:
@@ -141,9 +145,8 @@ def _stretch(words: Words, row: int, start: int, end: int) -> bytes:
     return words.data[words.start[offset + start] : words.end[offset + end - 1]].tobytes()
 
 
-def _match_in_shards(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[tuple]:
+def _match_in_shards(rows: Iterator[tuple], min_words: int) -> Iterator[tuple]:
     """Build each shard's automaton from its references, which come first, and stream its probes through it."""
-    rows = (row for batch in batches for row in zip(*batch.to_pydict().values(), strict=True))
     automaton = SuffixAutomaton.build([], min_words)
     for (shard, role), group in groupby(rows, lambda row: row[:2]):
         if role == _REFERENCE:
@@ -156,11 +159,6 @@ def _match_in_shards(batches: Iterator[pa.RecordBatch], min_words: int) -> Itera
             yield from group
 
 
-def _batched(excerpts: Iterator[tuple]) -> Iterator[pa.RecordBatch]:
-    while rows := list(islice(excerpts, 4096)):
-        yield pa.record_batch([list(column) for column in zip(*rows, strict=True)], _EXCERPT)
-
-
 def _cut_texts(texts: pa.Array, edges: pa.Array) -> pa.Array:
     """Per text: what is left (null if nothing is cut), its words, the words cut, and the maximal spans cut."""
     rests, counts, removed = [], [], []
