@@ -9,20 +9,71 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobatlas.llm.corpus import whole_text
+from jobatlas.llm.decontamination import find_contamination
+from jobatlas.llm.extraction import extract_main_text, train_extraction
 from jobatlas.llm.license_templates import BASE_PHRASES
 from jobatlas.llm.licenses import scan_licenses
 from jobatlas.llm.near_duplicates import Matcher, group_near_duplicates
 from jobatlas.llm.packing import cut_pieces, pack_pieces
+from jobatlas.llm.quality import score_quality, train_quality
 from jobatlas.llm.substrings import remove_repeated_passages
+from jobatlas.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
+from jobatlas.llm.warc import fetch_pages, resolve_revisits, write_archive
 from jobatlas.sources.datasets import dataset_path
+from jobatlas.sources.folders import scratch_folder
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
+# The fold whose labels a classifier does not see, and the number of folds.
+TOXICITY_HELD_OUT = 0, 5
+QUALITY_HELD_OUT = 1, 3
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(dataset_path(data_dir, name))
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, and whether it is in the fifth that was held out of training."""
+    scored = score_toxicity(read_table(spark, data_dir, "documents"), toxicity_model(spark, data_dir))
+    return scored.select("doc_id", _in_fold(*TOXICITY_HELD_OUT).alias("held_out"), "score", "predicted")
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    labels = _training_labels(spark, data_dir, "toxic", TOXICITY_HELD_OUT)
+    return train_toxicity(read_table(spark, data_dir, "documents"), labels)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality, and whether it is in the third that was held out of training."""
+    documents = read_table(spark, data_dir, "documents")
+    model = train_quality(documents, _training_labels(spark, data_dir, "quality", QUALITY_HELD_OUT))
+    scored = score_quality(documents, model)
+    return scored.select("doc_id", _in_fold(*QUALITY_HELD_OUT).alias("held_out"), "score", "predicted")
+
+
+def archived_pages(spark: SparkSession, data_dir: str, archive_dir: str | None = None) -> DataFrame:
+    """Archive all pages, by default in scratch space, and fetch each one back through the index by its URL."""
+    pages, folder = read_table(spark, data_dir, "pages"), archive_dir or scratch_folder(spark, "archive")
+    write_archive(pages, folder)
+    records = fetch_pages(pages, folder).withColumn("payload_bytes", F.length("payload").cast("long")).drop("payload")
+    resolved = resolve_revisits(records, ["payload_bytes"])
+    return resolved.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each page. The weights are fitted to pages that mark their article themselves."""
+    pages = read_table(spark, data_dir, "pages")
+    extracted = extract_main_text(pages, train_extraction(pages.select("html")))
+    return extracted.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds half or more of a benchmark item, and which item it holds most of."""
+    judged = find_contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    return judged.select("doc_id", "contaminated", "coverage", "item_id", F.size("leaks").alias("n_items"))
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near duplicates, by 4-word shingles and a similarity of 0.8, and whether it is kept."""
     return group_near_duplicates(read_table(spark, data_dir, "documents"), Matcher(shingle_words=4))
@@ -60,3 +111,13 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     cut = remove_repeated_passages(read_table(spark, data_dir, "documents").select("doc_id", "text"), min_words=13)
     kept_words = F.trim(F.regexp_replace(whole_text(), r"[\x09-\x0D][\x20\x09-\x0D]*| [\x20\x09-\x0D]+", " "))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
+
+
+def _in_fold(fold: int, folds: int) -> Column:
+    """By the CRC-32 of the id as text. A row without an id is in no fold."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
+
+
+def _training_labels(spark: SparkSession, data_dir: str, column: str, held_out: tuple[int, int]) -> DataFrame:
+    labels = read_table(spark, data_dir, "labels").where(~_in_fold(*held_out))
+    return labels.select("doc_id", F.col(column).alias("label"))

@@ -64,7 +64,7 @@ def remove_repeated_passages(documents: DataFrame, min_words: int = 50, shard_se
         spans = materialize(matched.groupBy("doc_id", "text_hash").agg(edges.alias("edges")))
     documents = documents.drop("n_words", "n_removed", "removed_spans")
     rows = boxed(documents, doc_id=F.col("doc_id").cast("long"), text_hash=F.xxhash64(whole_text()))
-    cut = F.arrow_udf(_cut_texts, _CUT_DDL)(whole_text("row.text"), "edges")
+    cut = F.arrow_udf(_cut_texts, _CUT_DDL).asNondeterministic()(whole_text("row.text"), "edges")
     done = lookup_join(rows, spans, ["doc_id", "text_hash"]).select("row", cut.alias("cut"))
     rewritten = done.withColumn("row", F.col("row").withField("text", F.coalesce("cut.rest", "row.text")))
     return rewritten.select("row.*", "cut.n_words", "cut.n_removed", "cut.removed_spans")
