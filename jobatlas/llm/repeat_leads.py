@@ -37,7 +37,7 @@ def find_leads(texts: DataFrame, window_words: int, task_bytes: int = 4 * MEGABY
 
     Every window that a lesser document has too lies in a lead, unless another window of a still lesser
     document has the same 64-bit hash. A task holds the windows of about `task_bytes` of text at a time.
-    It settles the repeats among them and sends each hash on once, so frequent passages cause no skew.
+    It settles the repeats among them and sends each hash on for one document, so frequent passages cause no skew.
 
     Windows are brought together by hash and then leads by document. Where there are more parts than
     `fan_out`, each takes several shuffles to ever narrower ranges of parts, which keeps parcels large.
@@ -77,16 +77,23 @@ def _windows(texts: pa.RecordBatch, window_words: int) -> np.ndarray:
 
 
 def _split_off_repeats(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The earliest window of each hash, sorted by hash, and a lead to it from each window of a greater document."""
+    """The windows of each hash's least document, sorted by hash, and a lead to it from every other window.
+
+    That document may itself turn out to repeat a lesser one, wherever it has the window. A lead reaches from a
+    first to a last window, so it is enough to keep those two in each of its segments.
+    """
     order = np.argsort(windows[0])
     is_first = _changes(windows[:1, order])
-    is_tied = ~(is_first & np.roll(is_first, -1))
-    order[is_tied] = order[is_tied][np.lexsort(windows[::-1].take(order[is_tied], axis=1))]
-    firsts = windows.take(order[is_first], axis=1)
-    doc_id, position = windows[1:].take(order[~is_first], axis=1)
-    source_id, source_position = firsts[1:].take(np.cumsum(is_first)[~is_first] - 1, axis=1)
-    leads = np.stack([doc_id, position, position, source_id, source_position // SEGMENT_WINDOWS])
-    return firsts, leads.compress(source_id < doc_id, axis=1)
+    is_kept = is_first & np.roll(is_first, -1)
+    at = np.flatnonzero(~is_kept)
+    order[at] = order[at][np.lexsort(windows[::-1].take(order[at], axis=1))]
+    hashes, doc_id, position = windows.take(order[at], axis=1)
+    earliest = np.maximum.accumulate(np.where(is_first[at], np.arange(len(at)), 0))
+    source_id, segment = doc_id[earliest], position // SEGMENT_WINDOWS
+    opens_segment = _changes(np.stack([hashes, doc_id, segment]))
+    is_kept[at] = (doc_id == source_id) & (opens_segment | np.roll(opens_segment, -1))
+    leads = np.stack([doc_id, position, position, source_id, segment[earliest]])
+    return windows.take(order[is_kept], axis=1), leads.compress(source_id < doc_id, axis=1)
 
 
 def _merge_leads(leads: np.ndarray) -> np.ndarray:
