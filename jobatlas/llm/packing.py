@@ -5,11 +5,9 @@
 
 from __future__ import annotations
 
-import os
 from bisect import bisect_right, insort
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from jobatlas.llm.batches import MEGABYTE, bounds_of, ranges, text_chunks
 from jobatlas.llm.corpus import ids_and_texts, parts_for
-from jobatlas.llm.tokens import BatchEncoder
+from jobatlas.llm.tokens import BatchEncoder, TokenizerFile
 from jobatlas.sources.folders import materialize
 
 SEQUENCE_TOKENS = 2048
@@ -34,14 +32,12 @@ def cut_pieces(
     or empty text is one piece of the end id alone. Repeated rows and rows without an id give pieces like
     any other, and further columns are ignored. Only the submitting process reads `tokenizer_file`.
     """
-    definition = documents.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
+    tokenizer = documents.sparkSession.sparkContext.broadcast(tuple(TokenizerFile.read(tokenizer_file)))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # A task has one core.
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         encoder = None
         for chunk in text_chunks(batches, 8 * MEGABYTE):
-            encoder = encoder or BatchEncoder(definition.value)
+            encoder = encoder or BatchEncoder(TokenizerFile(*tokenizer.value))
             ids, bounds = encoder.encode(chunk["text"])
             yield _pieces(chunk["doc_id"], np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1, capacity)
 

@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 import json
-from itertools import chain
+from itertools import chain, pairwise
+from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 
 from jobatlas.llm.batches import bounds_of, ranges, text_slices
@@ -14,21 +18,42 @@ from jobatlas.llm.words import text_bytes
 
 # The bytes that can open a white space character in UTF-8.
 _MAY_OPEN_SPACE = np.isin(np.arange(256), [*range(33), 0xC2, 0xE1, 0xE2, 0xE3])
+# How a byte-level tokenizer splits text, and the bytes that its vocabulary writes as themselves.
+_BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+_PRINTABLE_BYTES = [*range(33, 127), *range(161, 173), *range(174, 256)]
+# Short runs of Latin, Greek, Cyrillic and common punctuation, which all versions of Unicode classify alike.
+_PLAIN_WORD = r"^[\x{0}-\x{4FF}\x{2010}-\x{2027}]{1,100}$"
 _ENCODE_BYTES = 64 * 1024
 
 
+class TokenizerFile(NamedTuple):
+    """What a task needs of a tokenizer: its JSON text, its added tokens, and its `_byte_ranks` if it has such."""
+
+    definition: str
+    added_tokens: list[str]
+    ranks: dict[bytes, int] | None
+
+    @classmethod
+    def read(cls, path: str) -> TokenizerFile:
+        definition = Path(path).read_text(encoding="utf-8")
+        return cls(definition, [one["content"] for one in json.loads(definition)["added_tokens"]], _byte_ranks(definition))
+
+
 class BatchEncoder:
     """Gives the ids of `tokenizer.encode(text, add_special_tokens=False)`, without truncation or padding.
 
-    A byte-level tokenizer always starts anew at a space that stands before a word. Texts are cut there,
-    and each distinct word of a batch is encoded once. Any other tokenizer is given whole texts.
+    A plain byte-level BPE always starts anew at a space that stands before a word. Texts are cut there and
+    each distinct word of a batch is encoded once, a plain one by tiktoken, which makes the same merges
+    several times faster. Any other tokenizer is given whole texts.
     """
 
-    def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
+    def __init__(self, file: TokenizerFile):
+        self._tokenizer, self._added_tokens = Tokenizer.from_str(file.definition), file.added_tokens
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = _starts_anew_at_words(json.loads(definition))
+        self._by_word = file.ranks is not None
+        if self._by_word:
+            self._merger = Encoding("own", pat_str=_BYTE_LEVEL_SPLIT, mergeable_ranks=file.ranks, special_tokens={})
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the bounds of each text in them."""
@@ -47,21 +72,44 @@ class BatchEncoder:
         return in_order, bounds_of(counts[which])[np.searchsorted(cuts, text_bounds)]
 
     def _encode_each(self, parts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        plain = pc.match_substring_regex(parts, _PLAIN_WORD).to_numpy(False) & self._by_word
+        for token in self._added_tokens:
+            plain &= ~pc.match_substring(parts, token).to_numpy(False)
         ids, counts = [np.empty(0, np.uint32)], []
         for rows in text_slices(parts, _ENCODE_BYTES):
-            encoded = self._tokenizer.encode_batch_fast(parts[rows].to_pylist(), add_special_tokens=False)
-            lists = [encoding.ids for encoding in encoded]
+            lists = [
+                self._merger.encode_ordinary(part) if is_plain else self._tokenizer.encode(part, add_special_tokens=False).ids
+                for part, is_plain in zip(parts[rows].to_numpy(False), plain[rows].tolist(), strict=True)
+            ]
             ids.append(np.fromiter(chain.from_iterable(lists), np.uint32))
             counts.extend(map(len, lists))
         return np.concatenate(ids), np.array(counts, np.int64)
 
 
-def _starts_anew_at_words(definition: dict) -> bool:
-    splitter = definition.get("pre_tokenizer") or {}
-    return (
-        definition.get("normalizer") is None
-        and splitter.get("type") == "ByteLevel"
+def _byte_ranks(definition: str) -> dict[bytes, int] | None:
+    """The id of each token's bytes, provided that merging by least id is the same as following the list of merges.
+
+    It is for a byte-level BPE without further steps whose ids follow its merges and whose tokens all encode as
+    themselves: the only two parts that can then make up a token are those that its merge names.
+    """
+    parsed = json.loads(definition)
+    model, splitter = parsed["model"], parsed.get("pre_tokenizer") or {}
+    is_plain = (
+        (model.get("type"), splitter.get("type"), parsed.get("normalizer")) == ("BPE", "ByteLevel", None)
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
-        and not any(" " in one["content"] or one["lstrip"] or one["rstrip"] for one in definition["added_tokens"])
+        and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")))
+        and not any(" " in one["content"] or one["lstrip"] or one["rstrip"] for one in parsed["added_tokens"])
     )
+    if not is_plain:
+        return None
+    other_bytes = sorted(set(range(256)) - set(_PRINTABLE_BYTES))
+    byte_of = {chr(byte): byte for byte in _PRINTABLE_BYTES} | {chr(at): byte for at, byte in enumerate(other_bytes, 256)}
+    tokens = [*byte_of, *("".join(merge).replace(" ", "") for merge in model["merges"])]
+    merge = Tokenizer.from_str(definition).model.tokenize
+    if any([part.value for part in merge(token)] != [token] for token in tokens):
+        return None
+    ids = [model["vocab"][token] for token in tokens]
+    if any(earlier >= later for earlier, later in pairwise(ids[256:])):
+        return None
+    return {bytes(map(byte_of.get, token)): number for token, number in zip(tokens, ids, strict=True)}
