@@ -23,7 +23,7 @@ Weights = Mapping[tuple[str, str, str], float]
 
 # What a word and a tag weigh before anything is learned about their kind.
 _FIRST_WEIGHTS = {"word": 1.0, "tag": -1.0}
-_FIT_STEPS = 300
+_FIT_STEPS = 150
 
 
 def extract_main_text(pages: DataFrame, weights: Weights) -> DataFrame:
@@ -96,7 +96,8 @@ def fit_weights(examples: Iterable[tuple[str, str | None]]) -> Weights:
         missed, surplus = counts[is_main & ~is_taken].sum(axis=0), counts[is_taken & ~is_main].sum(axis=0)
         if not (missed + surplus).any():
             break
-        weights *= np.exp(0.3 * (1 - step / _FIT_STEPS) * np.sign(weights) * (missed - surplus) / (missed + surplus + 1))
+        growth = 0.3 * (1 - step / _FIT_STEPS) * np.sign(weights) * (missed - surplus) / (missed + surplus + 1)
+        weights = np.sign(weights) * np.clip(np.abs(weights) * np.exp(growth), 0.001, 1000)
     return dict(zip(names, weights.tolist(), strict=True))
 
 

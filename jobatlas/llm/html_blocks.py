@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from html import unescape
+from itertools import accumulate
 from typing import NamedTuple
 
 # Elements by how HTML lays them out.
@@ -23,6 +24,8 @@ _FURNITURE_WORDS = frozenset(
     navigation newsletter notice pager pagination popup promo recommended related replies reply search share sharing
     sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
+# Furniture that stands around an article and seldom within it.
+_FRAME = frozenset({"footer", "header", "nav"})
 _ARTICLE_WORDS = frozenset("article articlebody content entry main post story".split())
 # In class names such as `has-sidebar` and `tag-social`, what follows these words does not describe the element.
 _QUALIFIER = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S*")
@@ -47,7 +50,7 @@ class Block(NamedTuple):
     """A block's text with the counts of its kinds of words and inline tags, and those of the tags before it.
 
     A feature is ("word" or "tag", its kind, its zone). The zone is "inside" or "outside" what the page marks as
-    its article, and "unmarked" throughout a page that marks none.
+    its article, and "unmarked" on a page that marks none. What lies apart from the main heading is "outside".
     """
 
     text: str
@@ -61,6 +64,7 @@ class _Element(NamedTuple):
     zone: str = "outside"
     is_link: bool = False
     is_furniture: bool = False
+    first_block: int = 0
 
 
 def read_blocks(html: str) -> list[Block]:
@@ -72,21 +76,43 @@ def read_blocks(html: str) -> list[Block]:
     reader = _Reader(html, trusts_hints=True)
     if not reader.blocks and reader.expects_text:
         reader = _Reader(html, trusts_hints=False)
-    if any(zone == "inside" for block in reader.blocks for _, _, zone in block.features):
-        return reader.blocks
-    return [Block(text, _unmarked(features), _unmarked(before)) for text, features, before in reader.blocks]
+    near = _around_main_heading(reader)
+    is_marked = any(zone == "inside" for at in near for _, _, zone in reader.blocks[at].features)
+    return [
+        block if is_marked and at in near else _moved(block, "unmarked" if at in near else "outside")
+        for at, block in enumerate(reader.blocks)
+    ]
 
 
-def _unmarked(features: Counter) -> Counter:
-    moved = Counter()
-    for (sort, kind, _), count in features.items():
-        moved[sort, kind, "unmarked"] += count
+def _around_main_heading(reader: _Reader) -> range:
+    """The blocks of the smallest article around an h1, or else of the smallest box with a third of all plain words."""
+    words_before = [0, *accumulate(_words_in(block.features, ("prose", "list", "box", "article")) for block in reader.blocks)]
+
+    def words(blocks: range) -> int:
+        return words_before[blocks.stop] - words_before[blocks.start]
+
+    boxes = [(name != "article", len(blocks), blocks) for name, blocks in reader.headed if 3 * words(blocks) > words_before[-1]]
+    return min(boxes, key=lambda box: box[:2])[2] if boxes else range(len(reader.blocks))
+
+
+def _words_in(features: Counter, kinds: tuple[str, ...]) -> int:
+    return sum(count for (sort, kind, _), count in features.items() if sort == "word" and kind in kinds)
+
+
+def _moved(block: Block, zone: str) -> Block:
+    moved = Block(block.text, Counter(), Counter())
+    for old, new in zip(block[1:], moved[1:], strict=True):
+        for (sort, kind, _), count in old.items():
+            new[sort, kind, zone] += count
     return moved
 
 
 class _Reader:
+    """One pass over a page. `headed` lists the name and the blocks of each element that holds an h1."""
+
     def __init__(self, html: str, trusts_hints: bool):
-        self.blocks, self.expects_text = [], False
+        self.blocks, self.headed, self.expects_text = [], [], False
+        self._last_heading = -1
         self._trusts_hints = trusts_hints
         self._open, self._open_names = [_Element()], Counter()
         self._parts, self._features, self._before = [], Counter(), Counter()
@@ -115,8 +141,10 @@ class _Reader:
         self.expects_text |= name in _ARTICLES or name == "h1"
         element = self._element(name, attributes)
         self._count_tag(element)
+        if name == "h1" and not element.is_furniture:
+            self._last_heading = len(self.blocks)
         if name not in _VOID and not (attributes.endswith("/") and name not in _BLOCKS and name != "a"):
-            self._open.append(element)
+            self._open.append(element._replace(first_block=len(self.blocks)))
             self._open_names[name] += 1
 
     def _end_tag(self, name: str) -> None:
@@ -132,6 +160,8 @@ class _Reader:
                 break
         if not element.is_furniture:
             self._count_tag(element)
+            if element.first_block <= self._last_heading:
+                self.headed.append((name, range(element.first_block, len(self.blocks))))
 
     def _count_tag(self, element: _Element) -> None:
         parent = self._open[-1]
@@ -139,13 +169,16 @@ class _Reader:
             return
         if element.name in _BLOCKS:
             self._end_block()
-            self._before["tag", "furniture" if element.is_furniture else element.kind, parent.zone] += 1
+            furniture = "frame" if element.name in _FRAME else "furniture"
+            self._before["tag", furniture if element.is_furniture else element.kind, parent.zone] += 1
         else:
-            self._features["tag", "link" if element.name == "a" else "inline", parent.zone] += 1
+            self._features["tag", "inline", parent.zone] += 1
 
     def _end_block(self) -> None:
         if self._parts or self._features:
             if text := " ".join("".join(self._parts).split()):
+                if 2 * _words_in(self._features, ("link",)) > text.count(" ") + 1:
+                    self._features["tag", "block of links", self._open[-1].zone] += 1
                 self.blocks.append(Block(text, self._features, self._before))
                 self._before = Counter()
             else:

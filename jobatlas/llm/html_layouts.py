@@ -15,12 +15,14 @@ _LAYOUTS = (
     "<nav>{menu}</nav><main><article>{content}</article><section><h3>{title}</h3>{remarks}</section></main>",
     "<div><div>{title}</div>{menu}</div><div><div>{content}</div><div>{teasers}</div></div><div>{line} {links}</div>",
     "<div><p>{line}</p></div><div>{links}</div><div>{content}</div><div>{teasers}</div><div><p>{line}</p></div>",
-    "<div>{menu}</div><div>{line}</div><div>{content}</div><div>{line}</div>",
+    "<div>{menu}</div><div>{line}</div>{content}<div><div>{line}</div></div>",
+    "<div><p>{prose}</p></div><div>{menu}</div>{content}<div>{teasers}</div><div><p>{prose}</p></div>",
+    "<p>{line}</p><nav>{menu}</nav>{content}<footer>{links}</footer><p>{line}</p>",
     "<table><tr><td>{links}</td></tr><tr><td>{menu}</td><td>{content}</td><td>{teasers}</td></tr></table>{links}",
 )
 
 
-def layout_examples(count: int = 240) -> Iterator[tuple[str, str]]:
+def layout_examples(count: int = 300) -> Iterator[tuple[str, str]]:
     """(html, main text) pairs, the same on every call."""
     for number in range(count):
         yield _Page(number).fill(_LAYOUTS[number % len(_LAYOUTS)])
