@@ -105,7 +105,7 @@ def _find_lines(prefixes: DataFrame, folder: str) -> DataFrame:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with SharedFiles(location) as files:
             for number, wanted in groupby(rows_of(batches), itemgetter(0)):
-                shard = _Shard(files, *shards[number][2:])
+                shard = Shard(files, *shards[number][2:])
                 found = (line.split(" ", 1) for _, prefix in wanted for line in shard.lines_starting(prefix))
                 yield from batched_rows(found, pa.schema({"key": pa.string(), "at": pa.string()}))
 
@@ -120,7 +120,7 @@ def _after(prefix: str) -> str:
     return prefix[:-1] + chr(ord(prefix[-1]) + 1)
 
 
-class _Shard:
+class Shard:
     """One shard's block directory and the block that was read last."""
 
     def __init__(self, files: SharedFiles, blocks: str, directory: str):

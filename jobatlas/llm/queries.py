@@ -19,6 +19,7 @@ from jobatlas.llm.quality import score_quality, train_quality
 from jobatlas.llm.substrings import remove_repeated_passages
 from jobatlas.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
 from jobatlas.llm.warc import fetch_pages, resolve_revisits, write_archive
+from jobatlas.llm.winnowing import Winnowing
 from jobatlas.sources.datasets import dataset_path
 from jobatlas.sources.folders import scratch_folder
 
@@ -79,6 +80,11 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return group_near_duplicates(read_table(spark, data_dir, "documents"), Matcher(shingle_words=4))
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's winnowed fingerprints with their positions."""
+    return Winnowing().fingerprint_documents(read_table(spark, data_dir, "documents")).select("doc_id", "fingerprints")
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document stands in sequences of 2048 tokens."""
     return packing_plan(read_table(spark, data_dir, "documents"))
@@ -113,6 +119,20 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
 
 
+QUERIES = (
+    archived_pages,
+    page_texts,
+    toxicity_scores,
+    quality_scores,
+    license_mentions,
+    document_fingerprints,
+    near_duplicate_groups,
+    repeated_passages,
+    benchmark_leaks,
+    packed_pieces,
+)
+
+
 def _in_fold(fold: int, folds: int) -> Column:
     """By the CRC-32 of the id as text. A row without an id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
