@@ -67,14 +67,18 @@ def _leaks(documents: DataFrame, benchmark: DataFrame, min_match: int, min_cover
         raise ValueError("min_match must be positive, and min_coverage a share above 0")
     items = benchmark.select("item_id", whole_text().alias("text")).distinct()
     items = materialize(items.withColumn("item", F.xxhash64("item_id", "text")))
-    item_seeds = _seeds(items.select("item", "text"), min_match).groupBy("seed", "item").agg(F.min("at").alias("item_at"))
-    item_seeds = materialize(item_seeds)
+    item_seeds = materialize(_seeds(items.select("item", "text"), min_match))
+    item_words = materialize(_item_words(items))
     texts = documents.select(document_key().alias("key"), whole_text().alias("text"))
-    doc_seeds = materialize(_seeds(texts, min_match, _bitmap(item_seeds)))
-
-    shared = lookup_join(doc_seeds, item_seeds, ["seed"], "inner")
-    pairs = shared.groupBy("key", "item").agg(F.sort_array(F.collect_set(F.array("at", "item_at"))).alias("seeds"))
-    pairs = lookup_join(pairs, materialize(_item_words(items)), ["item"], "inner")
+    doc_seeds = materialize(_seeds(texts, min_match, _bitmap(item_seeds)).distinct())
+    met = materialize(lookup_join(item_seeds, materialize(doc_seeds.groupBy("seed").count()), ["seed"], "inner"))
+
+    telling = materialize(_telling_seeds(met, item_words, min_match, min_coverage))
+    candidates = materialize(lookup_join(doc_seeds, telling, ["seed"], "inner").select("key", "item").distinct())
+    sought = lookup_join(candidates, met.groupBy("item", "seed").agg(F.min("at").alias("item_at")), ["item"], "inner")
+    shared = sought.join(doc_seeds, ["key", "seed"]).groupBy("key", "item")
+    pairs = materialize(shared.agg(F.sort_array(F.collect_list(F.array("at", "item_at"))).alias("seeds")))
+    pairs = lookup_join(pairs, item_words, ["item"], "inner")
     promising = pairs.where(F.size("seeds") * min_match / F.size("words") >= min_coverage)
 
     def tile(words: pa.Array, seeds: pa.Array) -> pa.Array:
@@ -87,6 +91,19 @@ def _leaks(documents: DataFrame, benchmark: DataFrame, min_match: int, min_cover
     return materialize(leaked.groupBy("key").agg(leaks.alias("leaks")))
 
 
+def _telling_seeds(met: DataFrame, item_words: DataFrame, min_match: int, min_coverage: float) -> DataFrame:
+    """(seed, item) without those of an item's seeds that are most frequent in the corpus and cover too little of it.
+
+    Every leak has one of the rest, so a stock phrase need not pair all its documents with all its items.
+    """
+    covered = met.withColumn("word", F.explode(F.sequence("at", F.col("at") + min_match - 1)))
+    by_word = covered.groupBy("item", "word").agg(F.max("count").alias("count"))
+    by_item = by_word.groupBy("item").agg(F.sort_array(F.collect_list("count"), asc=False).alias("counts"))
+    enough = F.filter("counts", lambda _, before: (before + 1) / F.size("words") >= min_coverage)
+    limits = materialize(by_item.join(item_words, "item").select("item", F.get(enough, 0).alias("limit")))
+    return met.join(limits, "item").where(F.col("count") <= F.col("limit")).select("seed", "item").distinct()
+
+
 def _seeds(texts: DataFrame, min_match: int, bitmap: np.ndarray | None = None) -> DataFrame:
     """Turn (owner, text) into (owner, at, seed) for every seed, or for those whose bit is set in `bitmap`."""
     owner, owner_type = texts.dtypes[0]

@@ -8,9 +8,11 @@ from itertools import product
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from jobatlas.llm import decontamination
 from jobatlas.llm.decontamination import drop_contaminated, find_contamination
 from jobatlas.llm.queries import benchmark_leaks, read_table
 from jobatlas.llm.tiling import greedy_tiles
+from jobatlas.sources.folders import materialize
 from tests.builders import frame, rows_of
 from tests.llm.samples import documents, in_order, odd_rows, prose, with_clashes
 
@@ -71,6 +73,22 @@ def test_reordered_and_reformatted_items_leak(spark):
     assert rows_of(drop_contaminated(given_documents, items)) == rows_of(given_documents)[4:]
 
 
+def test_stock_phrase_pairs_no_documents_with_items_but_counts_towards_a_leak(spark, monkeypatch):
+    def counting_materialize(rows):
+        stored = materialize(rows)
+        if {"key", "item"} <= set(rows.columns):
+            pair_counts.append(stored.count())
+        return stored
+
+    pair_counts, phrase = [], prose(0, 14)
+    monkeypatch.setattr(decontamination, "materialize", counting_materialize)
+    items = [(number, f"{phrase} {prose(number, 22)}") for number in range(1, 100)]
+    rows = [(0, f"{prose(7, 4)} and {phrase}"), *((n, f"{prose(n, 9)} {phrase}") for n in range(100, 200))]
+    found = find_contamination(documents(spark, rows), benchmark(spark, items))
+    assert rows_of(found.where("contaminated"), "doc_id", "item_id", "coverage") == [(0, 7, 0.5)]
+    assert set(pair_counts) == {1}
+
+
 def test_sample_corpus(spark, sample_dir):
     def plain(text):
         return " ".join(re.findall(r"\w+", text.lower()))
@@ -83,7 +101,7 @@ def test_sample_corpus(spark, sample_dir):
 
 
 def test_odd_rows_and_items(spark):
-    items = [(1, None), (2, ""), (3, "w1"), (4, prose(7, 60)), (4, prose(7, 60)), (5, prose(7, 60)), (None, prose(9, 9))]
+    items = [(1, None), (2, ""), (3, "w1"), *((number, prose(7, 60)) for number in (4, 4, 5)), (None, prose(9, 9))]
     found = find_contamination(documents(spark, odd_rows()), benchmark(spark, items))
     worst = {prose(7, 60): 5, prose(9, 60): None}
     expected = in_order((doc_id, text in worst, worst.get(text)) for doc_id, text in odd_rows())
