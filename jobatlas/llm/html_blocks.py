@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Collection
 from html import unescape
 from itertools import accumulate
 from typing import NamedTuple
@@ -64,18 +65,21 @@ class _Element(NamedTuple):
     zone: str = "outside"
     is_link: bool = False
     is_furniture: bool = False
+    start: int = -1
     first_block: int = 0
 
 
 def read_blocks(html: str) -> list[Block]:
     """The visible blocks of a page, however broken its markup. A piece of furniture counts as one tag and has no text.
 
-    Some sites wrap all of a page in a form or in a misleading class. A page that would have no text is
-    therefore read again without those two signs of furniture, if it marks an article or has a main heading.
+    Some sites wrap their article in a form or in a misleading class. If a page's first main heading or article
+    lies in such furniture, and no other is in sight, that is opened, provided it holds most of the page's text.
     """
-    reader = _Reader(html, trusts_hints=True)
-    if not reader.blocks and reader.expects_text:
-        reader = _Reader(html, trusts_hints=False)
+    reader = _Reader(html)
+    if reader.wrappers and not reader.sees_content:
+        opened = _Reader(html, reader.wrappers)
+        if sum(len(block.text) for block in opened.blocks) > 2 * sum(len(block.text) for block in reader.blocks):
+            reader = opened
     near = _around_main_heading(reader)
     is_marked = any(zone == "inside" for at in near for _, _, zone in reader.blocks[at].features)
     return [
@@ -85,14 +89,11 @@ def read_blocks(html: str) -> list[Block]:
 
 
 def _around_main_heading(reader: _Reader) -> range:
-    """The blocks of the smallest article around an h1, or else of the smallest box with a third of all plain words."""
-    words_before = [0, *accumulate(_words_in(block.features, ("prose", "list", "box", "article")) for block in reader.blocks)]
-
-    def words(blocks: range) -> int:
-        return words_before[blocks.stop] - words_before[blocks.start]
-
-    boxes = [(name != "article", len(blocks), blocks) for name, blocks in reader.headed if 3 * words(blocks) > words_before[-1]]
-    return min(boxes, key=lambda box: box[:2])[2] if boxes else range(len(reader.blocks))
+    """The smallest article, or else element, that holds an h1 and a third of the page's plain words."""
+    counts = (_words_in(block.features, ("prose", "list", "box", "article")) for block in reader.blocks)
+    before = [0, *accumulate(counts)]
+    large = [(name, held) for name, held in reader.headed if 3 * (before[held.stop] - before[held.start]) > before[-1]]
+    return min(large, key=lambda one: (one[0] != "article", len(one[1])))[1] if large else range(len(reader.blocks))
 
 
 def _words_in(features: Counter, kinds: tuple[str, ...]) -> int:
@@ -108,12 +109,15 @@ def _moved(block: Block, zone: str) -> Block:
 
 
 class _Reader:
-    """One pass over a page. `headed` lists the name and the blocks of each element that holds an h1."""
+    """One pass over a page. `headed` lists the name and the blocks of each element that holds an h1.
+
+    `wrappers` says where the elements start that hide an h1 or an article. Those in `opened` are no furniture.
+    """
 
-    def __init__(self, html: str, trusts_hints: bool):
-        self.blocks, self.headed, self.expects_text = [], [], False
+    def __init__(self, html: str, opened: Collection[int] = ()):
+        self.blocks, self.headed, self.wrappers, self.sees_content = [], [], set(), False
         self._last_heading = -1
-        self._trusts_hints = trusts_hints
+        self._opened = opened
         self._open, self._open_names = [_Element()], Counter()
         self._parts, self._features, self._before = [], Counter(), Counter()
         done = 0
@@ -123,7 +127,7 @@ class _Reader:
             if markup["slash"]:
                 self._end_tag(markup["name"].lower())
             elif markup["name"]:
-                self._start_tag(markup["name"].lower(), markup["attributes"])
+                self._start_tag(markup["name"].lower(), markup["attributes"], markup.start())
         self._text(html[done:])
         self._end_block()
 
@@ -135,11 +139,13 @@ class _Reader:
                 is_link = parent.is_link and parent.kind != "heading"
                 self._features["word", "link" if is_link else parent.kind, parent.zone] += count
 
-    def _start_tag(self, name: str, attributes: str) -> None:
+    def _start_tag(self, name: str, attributes: str, start: int) -> None:
         if name == "a" or (name in _ENDED_BY_SIBLING and self._open[-1].name == name):
             self._end_tag(name)
-        self.expects_text |= name in _ARTICLES or name == "h1"
-        element = self._element(name, attributes)
+        element = self._element(name, attributes, start)
+        if name == "h1" or name in _ARTICLES:
+            self.sees_content |= not element.is_furniture
+            self.wrappers = self.wrappers or {one.start for one in (*self._open, element)}
         self._count_tag(element)
         if name == "h1" and not element.is_furniture:
             self._last_heading = len(self.blocks)
@@ -185,12 +191,12 @@ class _Reader:
                 self._before.update(self._features)
             self._parts, self._features = [], Counter()
 
-    def _element(self, name: str, attributes: str) -> _Element:
+    def _element(self, name: str, attributes: str, start: int) -> _Element:
         parent = self._open[-1]
         hints, is_hidden = _hints(attributes) if attributes and name not in ("html", "body") else (set(), False)
         is_header = parent.zone == "outside" and (name == "header" or "header" in hints) and not hints & _ARTICLE_WORDS
         is_hinted = name == "form" or (name != "main" and not hints.isdisjoint(_FURNITURE_WORDS))
-        is_furniture = name in _FURNITURE or is_header or is_hidden or (is_hinted and self._trusts_hints)
+        is_furniture = name in _FURNITURE or is_header or is_hidden or (is_hinted and start not in self._opened)
         is_article = name in _ARTICLES or (name in _BOXES and not hints.isdisjoint(_ARTICLE_WORDS))
         return _Element(
             name,
@@ -198,6 +204,7 @@ class _Reader:
             "inside" if is_article else parent.zone,
             parent.is_link or name == "a",
             parent.is_furniture or is_furniture,
+            start,
         )
 
 

@@ -43,6 +43,8 @@ def test_linear_scan_finds_the_best_of_all_runs(scores):
         "<div class=a1><p>{noise}</p><button>OK</button></div><div>{menu}</div><div class=b2>{story}</div>",
         "<table><tr><td>{menu}</td><td>{story}</td></tr></table><div><a href=/>Imprint</a> | <a href=/>Help</a></div>",
         "<body class=sidebar><div class='has-sidebar'><article>{story}</article><aside>{noise}</aside></div>",
+        "<p>Skip this</p><div class=content-sidebar-wrap>{story}<div class=sidebar><p>{noise}</p></div></div>",
+        "<div><div>{story}</div><div><h3>3 answers</h3><div><p>{noise}</p></div><div><p>{noise}</p></div></div></div>",
         "<form><nav>{menu}</nav><article>{story}</article></form>",
         "<article>{story}<section class=comments><article><p>{noise}</p></article></section></article>",
         "<main><article>{story}</article><section><h3>3 answers</h3><div><p>{noise}</p></div></section></main>",
@@ -54,7 +56,8 @@ def test_layouts(weights, layout):
 
 def test_what_is_not_text_goes_from_inside_the_article(weights):
     page = f"""<!DOCTYPE html><title>No</title><ARTICLE><header><h1>Fish &amp;\n chips&#x21;</h1></header>
-        <div class="share-bar"><a href=/>Share</a></div><p title="a > b">Un<b>broken</b>&nbsp; words, 1 < 2<!-- <p>no -->
+        <div class="share-bar"><a href=/>Share</a></div>
+        <p title="a > b">Un<b>broken</b>&nbsp; words, 1 < 2<!-- <p>no -->
         <script>var no = "</p>";</script><style>p {{}}</style><span hidden>no</span><p>{FIRST}
         <div class="ad"><div>{NOISE}</div>no</div><form><label>no</label><input></form>
         <ul><li>one<li>see <a href=x>two</a> here</ul><p>&lt;p&gt; stays<br>as text</ARTICLE>"""
@@ -86,7 +89,8 @@ def test_sample_pages(spark, large_sample_dir):
 
     rows = rows_of(read_table(spark, large_sample_dir, "pages"))
     texts = [article(page) for *_, page in rows]
-    assert rows_of(page_texts(spark, large_sample_dir)) == [(*row[:2], text, len(text)) for row, text in zip(rows, texts)]
+    expected = [(*row[:2], text, len(text)) for row, text in zip(rows, texts)]
+    assert rows_of(page_texts(spark, large_sample_dir)) == expected
 
 
 def test_odd_pages(spark):
@@ -104,4 +108,5 @@ def test_odd_pages(spark):
         (f"<article><p>{long}", long),
     ]
     rows = pages(spark, [(None, None, page) for page, _ in cases])
-    assert [row.text for row in extract_main_text(rows, train_extraction(rows)).collect()] == [text for _, text in cases]
+    extracted = extract_main_text(rows, train_extraction(rows))
+    assert [row.text for row in extracted.collect()] == [text for _, text in cases]
