@@ -16,7 +16,7 @@ from itertools import groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobatlas.llm.batches import batched_rows, rows_of
@@ -40,7 +40,8 @@ def url_key(url: Column | str) -> Column:
     plain = F.regexp_replace(F.lower(F.trim(whole_text(url))), r"[\x00-\x20]", "%20")
     host, port, path, query = (F.regexp_extract(plain, _URL, group) for group in (1, 2, 3, 4))
     arguments = F.nullif(F.array_join(F.sort_array(F.split(query, "&")), "&"), F.lit(""))
-    return F.concat_ws("?", F.concat(F.array_join(F.reverse(F.split(host, r"\.")), ","), port, F.lit(")/"), path), arguments)
+    reversed_host = F.array_join(F.reverse(F.split(host, r"\.")), ",")
+    return F.concat_ws("?", F.concat(reversed_host, port, F.lit(")/"), path), arguments)
 
 
 def write_index(captures: DataFrame, folder: str, block_lines: int = 1000, shard_lines: int = 1_000_000) -> None:
@@ -62,15 +63,15 @@ def write_index(captures: DataFrame, folder: str, block_lines: int = 1000, shard
                 block, offset = list(islice(lines, block_lines)), offset + len(packed)
 
         files = SharedFiles(location)
-        shard = {"first_key": first_block[0][0], "last_key": None, "blocks": files.publish("blocks", ".cdxj.gz", blocks())}
-        shard["last_key"] = directory[-1][0]
-        shard["directory"] = files.publish("directory", ".json", [json.dumps(directory).encode()])
-        yield pa.RecordBatch.from_pylist([shard])
+        names = {"blocks": files.publish("blocks", ".cdxj.gz", blocks())}
+        names["directory"] = files.publish("directory", ".json", [json.dumps(directory).encode()])
+        yield pa.RecordBatch.from_pylist([{"first_key": first_block[0][0], "last_key": directory[-1][0], **names}])
 
     count = captures.count()
     at_least = min(spark.sparkContext.defaultParallelism, parts_for(count, block_lines))
     shards = min(max(parts_for(count, shard_lines), at_least), MAX_SHARDS)
-    lines = captures.select(url_key("url").alias("key"), F.to_json(F.struct("filename", "offset", "length")).alias("at"))
+    byte_range = F.to_json(F.struct("filename", "offset", "length"))
+    lines = captures.select(url_key("url").alias("key"), byte_range.alias("at"))
     in_order = lines.repartitionByRange(shards, "key", "at").sortWithinPartitions("key", "at")
     in_order.mapInArrow(write_shard, _SHARD_DDL).write.parquet(f"{folder}/shards")
 
@@ -87,11 +88,26 @@ def find_site_captures(hosts: DataFrame, folder: str) -> DataFrame:
     return _find_lines(prefixes, folder).distinct()
 
 
+def all_captures(spark: SparkSession, folder: str) -> DataFrame:
+    """The same for the whole index, which takes no search."""
+    files = [f"{folder}/{blocks}" for _, _, blocks, _ in _shards(spark, folder)]
+    parts = F.split("value", " ", limit=2)
+    return _captures(spark.read.text(files).select(parts[0].alias("key"), parts[1].alias("at")))
+
+
+def _shards(spark: SparkSession, folder: str) -> list[tuple[str, str, str, str]]:
+    return sorted(map(tuple, spark.read.schema(_SHARD_DDL).parquet(f"{folder}/shards").collect()))
+
+
+def _captures(lines: DataFrame) -> DataFrame:
+    return lines.select("key", F.inline(F.array(F.from_json("at", CAPTURE_DDL))))
+
+
 def _find_lines(prefixes: DataFrame, folder: str) -> DataFrame:
     """Send each prefix to the shards that may hold it. Prefixes arrive sorted there, so a block is read once."""
     spark = prefixes.sparkSession
     location = Folder(spark, folder).full_path
-    shards = sorted(map(tuple, spark.read.schema(_SHARD_DDL).parquet(f"{folder}/shards").collect()))
+    shards = _shards(spark, folder)
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         firsts, lasts = ([f"{shard[end]} " for shard in shards] for end in (0, 1))
@@ -111,8 +127,7 @@ def _find_lines(prefixes: DataFrame, folder: str) -> DataFrame:
 
     routed = prefixes.distinct().mapInArrow(route, "shard int, prefix string")
     in_order = routed.repartitionById(max(len(shards), 1), "shard").sortWithinPartitions("shard", "prefix")
-    found = in_order.mapInArrow(search, "key string, at string")
-    return found.select("key", F.inline(F.array(F.from_json("at", CAPTURE_DDL))))
+    return _captures(in_order.mapInArrow(search, "key string, at string"))
 
 
 def _after(prefix: str) -> str:

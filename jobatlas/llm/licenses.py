@@ -104,7 +104,7 @@ def _document_grams(documents: DataFrame, sizes: list[int]) -> DataFrame:
 
 
 def _merged_diagonals(votes: DataFrame) -> DataFrame:
-    """The votes of each band of neighbouring diagonals. A vote counts if the words, and not only their hashes, agree."""
+    """The votes of each band of neighbouring diagonals. A vote counts only if the words themselves agree."""
     size = F.size("expected")
     vote = F.when(F.slice("found", 1, size) == F.col("expected"), F.struct("at", "template_at", size.alias("size")))
     diagonals = (

@@ -103,7 +103,8 @@ def _evidence(texts: Sequence[bytes], dictionaries: tuple[bytes, bytes]) -> np.n
     """
     bad, good = (_compressed_sizes(texts, dictionary) + 1 for dictionary in dictionaries)
     plain = np.array([len(text) + 1 for text in texts], float)
-    return np.stack([np.ones_like(plain), 10 * (bad - good) / (bad + good), np.log(good / plain), 10 / np.sqrt(plain + 10)], 1)
+    difference, shortness = 10 * (bad - good) / (bad + good), 10 / np.sqrt(plain + 10)
+    return np.stack([np.ones_like(plain), difference, np.log(good / plain), shortness], axis=1)
 
 
 def _logistic_fit(features: np.ndarray, labels: np.ndarray, importance: np.ndarray, ridge: float = 0.1) -> np.ndarray:

@@ -13,7 +13,7 @@ from jobatlas.llm.classifying import sigmoid
 
 
 class Network(NamedTuple):
-    """The weights. Those of the GRU are per direction, with rows for the reset gate, the update gate and the new state."""
+    """The weights. Those of the GRU are per direction, with rows for reset gate, update gate and new state."""
 
     feed: np.ndarray
     carry: np.ndarray

@@ -36,7 +36,8 @@ class TokenizerFile(NamedTuple):
     @classmethod
     def read(cls, path: str) -> TokenizerFile:
         definition = Path(path).read_text(encoding="utf-8")
-        return cls(definition, [one["content"] for one in json.loads(definition)["added_tokens"]], _byte_ranks(definition))
+        added_tokens = [token["content"] for token in json.loads(definition)["added_tokens"]]
+        return cls(definition, added_tokens, _byte_ranks(definition))
 
 
 class BatchEncoder:
@@ -71,6 +72,9 @@ class BatchEncoder:
         in_order = ids[ranges(bounds_of(counts)[which], counts[which])]
         return in_order, bounds_of(counts[which])[np.searchsorted(cuts, text_bounds)]
 
+    def _encode_in_full(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
+
     def _encode_each(self, parts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         plain = pc.match_substring_regex(parts, _PLAIN_WORD).to_numpy(False) & self._by_word
         for token in self._added_tokens:
@@ -78,7 +82,7 @@ class BatchEncoder:
         ids, counts = [np.empty(0, np.uint32)], []
         for rows in text_slices(parts, _ENCODE_BYTES):
             lists = [
-                self._merger.encode_ordinary(part) if is_plain else self._tokenizer.encode(part, add_special_tokens=False).ids
+                self._merger.encode_ordinary(part) if is_plain else self._encode_in_full(part)
                 for part, is_plain in zip(parts[rows].to_numpy(False), plain[rows].tolist(), strict=True)
             ]
             ids.append(np.fromiter(chain.from_iterable(lists), np.uint32))
@@ -104,7 +108,8 @@ def _byte_ranks(definition: str) -> dict[bytes, int] | None:
     if not is_plain:
         return None
     other_bytes = sorted(set(range(256)) - set(_PRINTABLE_BYTES))
-    byte_of = {chr(byte): byte for byte in _PRINTABLE_BYTES} | {chr(at): byte for at, byte in enumerate(other_bytes, 256)}
+    byte_of = {chr(byte): byte for byte in _PRINTABLE_BYTES}
+    byte_of |= {chr(at): byte for at, byte in enumerate(other_bytes, 256)}
     tokens = [*byte_of, *("".join(merge).replace(" ", "") for merge in model["merges"])]
     merge = Tokenizer.from_str(definition).model.tokenize
     if any([part.value for part in merge(token)] != [token] for token in tokens):

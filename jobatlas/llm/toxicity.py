@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from jobatlas.llm.batches import MEGABYTE, bounds_of, ranges
-from jobatlas.llm.classifying import Sample, labelled_sample, sigmoid, with_scores
+from jobatlas.llm.classifying import Sample, labelled_sample, with_scores
 from jobatlas.llm.corpus import boxed, whole_text
 from jobatlas.llm.recurrent import Adam, Network
 from jobatlas.llm.words import Words, mix, plain_words
@@ -74,7 +74,7 @@ def _character_grams(words: Words, chosen: np.ndarray) -> tuple[np.ndarray, np.n
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The keys of known words and n-grams, a column of `table` for each and a last one for all others, and the network."""
+    """The keys of known words and n-grams, a column of `table` for each and one for all others, and the network."""
 
     vocabulary: pd.Index
     table: np.ndarray

@@ -8,11 +8,11 @@ from itertools import chain
 
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobatlas.llm.batches import MEGABYTE, batched_rows, rows_of
-from jobatlas.llm.capture_index import CAPTURE_DDL, find_captures, find_site_captures, write_index
+from jobatlas.llm.capture_index import CAPTURE_DDL, all_captures, find_captures, find_site_captures, write_index
 from jobatlas.llm.shared_files import SharedFiles
 from jobatlas.llm.warc_records import Capture, Record, info_record, parse_record, response_record, revisit_record
 from jobatlas.operators.lookup import lookup_join
@@ -73,6 +73,11 @@ def fetch_sites(hosts: DataFrame, folder: str) -> DataFrame:
     return _read_records(find_site_captures(hosts, f"{folder}/index"), folder)
 
 
+def read_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """The records of all pages."""
+    return _read_records(all_captures(spark, f"{folder}/index"), folder)
+
+
 def resolve_revisits(records: DataFrame, payload_columns: list[str]) -> DataFrame:
     """Fill the named columns of each revisit from its response among `records`, whose page_id becomes `refers_to`."""
     records = materialize(records)

@@ -86,7 +86,7 @@ def plain_words(texts: pa.Array) -> Words:
     """Words are the runs of letters and digits, in lower case, so that punctuation and layout do not count."""
     data, text_start = _spaced_bytes(pc.utf8_lower(texts))
     inside = (data - ord("a") < 26) | (data - ord("0") < 10) | (data > 127)
-    # By their leading bytes: Latin-1 signs (U+0080 to 00BF), general and CJK punctuation (U+2000 to 203F, 3000 to 303F).
+    # By their leading bytes: Latin-1 signs (U+0080-00BF), general and CJK punctuation (U+2000-203F, U+3000-303F).
     signs = np.flatnonzero(data == 0xC2)
     marks = np.flatnonzero(data - 0xE2 < 2)
     inside[signs[:, None] + np.arange(2)] = False

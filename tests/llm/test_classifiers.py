@@ -38,7 +38,8 @@ def rudeness():
 def test_gradients_agree_with_finite_differences():
     random = np.random.default_rng(0)
     network = Network._make(5 * weights.astype(float) for weights in Network.random(3, 2, random))
-    inputs, is_word, labels = random.normal(size=(5, 3, 4)), np.arange(5)[:, None] < [5, 1, 3, 5], np.array([0, 1, 1, 0])
+    inputs, is_word = random.normal(size=(5, 3, 4)), np.arange(5)[:, None] < [5, 1, 3, 5]
+    labels = np.array([0, 1, 1, 0])
     by_weights, by_inputs = network.gradients(inputs, is_word, labels)
     for values, gradient in zip([*network, inputs], [*by_weights, by_inputs], strict=True):
         for index in np.ndindex(values.shape):
@@ -83,7 +84,8 @@ def test_held_out_labels_are_not_learned_from(spark, sample_dir, tmp_path):
     labels = read_table(spark, sample_dir, "labels").join(honest, "doc_id")
     flipped = labels.select("doc_id", F.expr("if(held_out, 1 - quality, quality) AS quality"))
     flipped.write.parquet(str(tmp_path / "labels.parquet"))
-    read_table(spark, sample_dir, "documents").select("doc_id", "text").write.parquet(str(tmp_path / "documents.parquet"))
+    bare = read_table(spark, sample_dir, "documents").select("doc_id", "text")
+    bare.write.parquet(str(tmp_path / "documents.parquet"))
     assert rows_of(quality_scores(spark, str(tmp_path))) == rows_of(honest)
 
 

@@ -25,7 +25,7 @@ def plain_search(doc_id, text):
 
 def test_every_place_of_a_phrase_is_found_and_no_other(spark):
     chance = random.Random(1)
-    parts = ["gnu general", "GNU", "general public", "public license", "License", "cc", "BY", "mit", "MİT", "apache", "é"]
+    parts = ["gnu general", "general public", "public license", *"GNU License cc BY mit MİT apache é".split()]
     texts = ("".join(chance.choice(parts) + chance.choice(" -_\n\xa0") for _ in range(length)) for length in range(200))
     rows = [*enumerate(texts, 100), *odd_rows(), (20, "cc by " * 5000), (20, "cc by " * 5000)]
     found = scan_licenses(documents(spark, rows), BASE_PHRASES)

@@ -79,12 +79,12 @@ def test_many_shards_beside_the_broadcast_one(large):
 def test_leads_reach_every_repeat_through_several_shuffles(spark):
     rows = patchwork()
     leads = find_leads(documents(spark, rows).select("doc_id", "text"), 8, task_bytes=16_000, fan_out=3).collect()
-    of_document = {doc_id: windows(text, 8) for doc_id, text in rows}
+    windows_of = {doc_id: windows(text, 8) for doc_id, text in rows}
     reached = {
         (lead.doc_id, at)
         for lead in leads
         for at in range(lead.first, lead.last + 1)
-        if of_document[lead.doc_id][at] in of_document[lead.source_id][lead.segment * SEGMENT_WINDOWS :][:SEGMENT_WINDOWS]
+        if windows_of[lead.doc_id][at] in windows_of[lead.source_id][lead.segment * SEGMENT_WINDOWS :][:SEGMENT_WINDOWS]
     }
     assert reached == {(row[0], at) for row, starts in zip(rows, repeated_starts(rows, 8)) for at in starts}
 

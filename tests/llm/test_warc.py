@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from jobatlas.llm.capture_index import Shard, find_captures, url_key, write_index
 from jobatlas.llm.queries import archived_pages, read_table
 from jobatlas.llm.shared_files import SharedFiles
-from jobatlas.llm.warc import fetch_pages, fetch_sites, resolve_revisits, write_archive
+from jobatlas.llm.warc import fetch_pages, fetch_sites, read_archive, resolve_revisits, write_archive
 from jobatlas.llm.warc_records import Capture, parse_record, response_record
 from tests.builders import frame, rows_of
 from tests.llm.samples import in_order, pages
@@ -53,6 +53,7 @@ def test_odd_pages_come_back_whole(large, tmp_path):
     refers_to = {5: 2, None: 2, 4: 3}
     expected = in_order((page_id, (html or "").encode(), refers_to.get(page_id)) for page_id, _, html in ODD_PAGES)
     assert rows_of(found, "page_id", "payload", "refers_to") == expected
+    assert rows_of(read_archive(large, folder)) == rows_of(fetch_pages(given, folder))
     site = fetch_sites(frame(large, "host string", [("a.example",), ("m.a.example",)]), folder)
     assert rows_of(site, "page_id") == [(None,), (2,), (2,), (5,)]
     with pytest.raises(FileExistsError):

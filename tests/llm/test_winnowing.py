@@ -50,7 +50,7 @@ def test_long_enough_passages_are_always_found_and_short_ones_never(spark):
     def around(seed, passage):
         return f"{prose(seed, seed % 17, 10**9)} {passage} {prose(-seed - 10**6, 20, 10**9)}"
 
-    pairs = [(n, size, around(n, prose(n, size)), around(n + 500, prose(n, size))) for n in range(99) for size in (3, 9)]
+    pairs = [(n, k, around(n, prose(n, k)), around(n + 500, prose(n, k))) for n in range(99) for k in (3, 9)]
     left, right = map(Winnowing(gram=4, window=6).fingerprints, ("left", "right"))
     rows = frame(spark, "n int, size int, left string, right string", pairs)
     for number, size, positions in rows.select("n", "size", shared_positions(left, right)).collect():
