@@ -6,9 +6,11 @@ any value into text where the schema asks for a string. A load has to notice all
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DataType, MapType, StringType, StructType
+from pyspark.sql.types import DataType, MapType, StringType, StructType
 
 _STRICT = {
     "allowSingleQuotes": "false",
@@ -17,19 +19,24 @@ _STRICT = {
 }
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 _KEY_OR_STRING_VALUE = rf'("{_STRING_BODY}"\s*+:)|("){_STRING_BODY}(")'
+# A name that no text to be parsed can know.
+_SEAL = f"seal_{uuid.uuid4().hex}"
 
 JSON_OBJECT = MapType(StringType(), StringType())
 
 
 def parse_whole(text: Column, schema: DataType) -> Column:
     """The parsed document, or null unless the text is exactly one JSON value that fits `schema`."""
-    # The parser only reaches `closed` if nothing is cut off and nothing trails the document.
-    wrapped = F.concat(F.lit('{"document":'), text, F.lit(',"closed":true}'))
-    envelope = StructType().add("document", schema).add("closed", BooleanType()).add("misfit", StringType())
-    # Passing the result through a lambda makes Spark parse once for all three fields.
+    # The envelope has just its own two members only if nothing is cut off and nothing trails the document.
+    wrapped = F.concat(F.lit(f'{{"{_SEAL}":{{"document":'), text, F.lit(f',"{_SEAL}":null}}}}'))
+    envelope = StructType().add(_SEAL, MapType(StringType(), schema)).add("misfit", StringType())
+    # Passing the result through a lambda makes Spark parse once for all its parts.
     checked = F.transform(
         F.array(F.from_json(wrapped, envelope, _STRICT)),
-        lambda parsed: F.when(parsed["closed"] & parsed["misfit"].isNull(), parsed["document"]),
+        lambda parsed: F.when(
+            (F.map_keys(parsed[_SEAL]) == F.lit(["document", _SEAL])) & parsed["misfit"].isNull(),
+            parsed[_SEAL]["document"],
+        ),
     )
     return checked[0]
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from jobatlas.functions.text import fold
+from jobatlas.functions.text import MISSING, fold
 
 # Words for each level of seniority, highest first. They say nothing about the role.
 SENIORITY = {
@@ -38,8 +38,13 @@ SPELLINGS = {
     "software engineer": ("swe",),
 }
 
-# A team, a client or the terms follow one of these marks.
-_QUALIFIER = r"(?s)\([^)]*\)|\[[^\]]*\]|(?:[,|@]| [-–] | (?:at|for|fur|pour|para) ).*"
+# Words for the person who does a job. The part of a title that holds one names the role.
+ROLE_NOUNS = """accountant administrator agent analyst architect assistant consultant coordinator designer developer
+    director engineer manager marketer officer owner programmer recruiter representative researcher scientist
+    specialist technician tester writer""".split()
+
+# A title falls into segments at these marks. What follows 'at' or 'for', or stands in brackets, is a segment too.
+_SEGMENT_BREAK = r"[|()\[\]]| [-–—] |(?=,)|@| (?:at|for|fur|pour|para) "
 # Words end at anything but a letter, digit, + or #, and after 'data' in German and Japanese compounds.
 _WORD_BREAK = r"[^\p{L}\p{M}\p{N}+#]+|(?<=daten(?!bank)|データ(?!ベース))"
 
@@ -52,9 +57,25 @@ def seniority(title: Column) -> Column:
 
 
 def role_name(title: Column) -> Column:
-    """The role in plain English words: 'Sr. ML Engineer II, Ads' gives 'machine learning engineer'."""
-    ignored = [*FILLER_WORDS, *(word for words in SENIORITY.values() for word in words), ""]
+    """The role in plain English words: 'Sr. ML Engineer II, Ads' gives 'machine learning engineer'; '' if none.
+
+    It is the first segment with a role noun, wherever that stands, or else the first with any telling word.
+    A bare noun takes the field that follows it after a comma, as in 'Engineer, Machine Learning'.
+    """
+    ignored = [*FILLER_WORDS, *(word for words in SENIORITY.values() for word in words), MISSING, ""]
     pairs = ",".join(f"{spelling}:{word}" for word, spellings in SPELLINGS.items() for spelling in spellings)
-    english = F.str_to_map(F.lit(pairs))
-    words = F.array_except(F.split(F.regexp_replace(fold(title), _QUALIFIER, " "), _WORD_BREAK), F.lit(ignored))
-    return F.array_join(F.transform(words, lambda word: F.coalesce(F.try_element_at(english, word), word)), " ")
+    english, nouns = F.str_to_map(F.lit(pairs)), F.lit(ROLE_NOUNS)
+
+    def read(segment: Column) -> Column:
+        words = F.array_except(F.split(segment, _WORD_BREAK), F.lit(ignored))
+        spelt = F.array_join(F.transform(words, lambda word: F.coalesce(F.try_element_at(english, word), word)), " ")
+        return F.struct(spelt.alias("text"), segment.startswith(",").alias("follows_comma"))
+
+    def choose(segments: Column) -> Column:
+        has_noun = F.transform(segments["text"], lambda text: F.arrays_overlap(F.split(text, " "), nouns))
+        at = F.greatest(F.array_position(has_noun, True).cast("int") - 1, F.lit(0))
+        role, following = F.get(segments, at)["text"], F.get(segments, at + 1)
+        return F.concat_ws(" ", F.when(role.isin(ROLE_NOUNS) & following["follows_comma"], following["text"]), role)
+
+    segments = F.filter(F.transform(F.split(fold(title), _SEGMENT_BREAK), read), lambda segment: segment["text"] != "")
+    return F.transform(F.array(segments), choose)[0]

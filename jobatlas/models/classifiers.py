@@ -21,6 +21,8 @@ from jobatlas.sources.folders import materialize
 EMPLOYMENT_TYPES = ("full time", "contract", "part time", "internship")
 TRAIN_BEFORE = date(2024, 7, 1)
 FEATURES = 2**14
+# A fit runs until its loss changes by less than this share, however many iterations that takes.
+TOLERANCE = 1e-6
 
 
 def predict_employment_type(jobs: DataFrame, train_before: date = TRAIN_BEFORE) -> DataFrame:
@@ -65,7 +67,7 @@ def _label_probabilities(
     label = F.array_position(F.lit(seen), F.col(target)) - 1
     examples = hashing.transform(training.select(words.alias("words"), label.alias("label")))
     # The L1 half of the penalty drops the many words that say nothing about the label.
-    learner = LogisticRegression(maxIter=12, regParam=0.02, elasticNetParam=0.5)
+    learner = LogisticRegression(maxIter=2**31 - 1, tol=TOLERANCE, regParam=0.02, elasticNetParam=0.5)
     model = learner.fit(materialize(examples.drop("words")))
     scored = model.transform(hashing.transform(others.select(*JOB_KEY, target, words.alias("words"))))
     fitted = vector_to_array("probability")

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from itertools import count
-
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -14,6 +12,7 @@ from jobatlas.reports.cities import jobs_per_place
 from jobatlas.sources.folders import materialize
 
 SHARES = ("remote_share", "contract_share", "data_share")
+MAX_STARTS = 20
 
 
 def market_profiles(jobs: DataFrame, min_jobs: int = 5) -> DataFrame:
@@ -32,6 +31,8 @@ def cluster_city_markets(jobs: DataFrame, k: int = 4, min_jobs: int = 5) -> Data
         return points.select(*profiles.columns, F.lit(0).alias("cluster"))
     learner = KMeans(k=clusters, maxIter=200, tol=1e-3, predictionCol="cluster")
     # Now and then a start leaves a cluster empty; the next seed starts elsewhere.
-    fits = (learner.setSeed(seed).fit(points) for seed in count())
-    model = next(fit for fit in fits if all(fit.summary.clusterSizes))
+    fits = (learner.setSeed(seed).fit(points) for seed in range(MAX_STARTS))
+    model = next((fit for fit in fits if all(fit.summary.clusterSizes)), None)
+    if model is None:
+        raise RuntimeError(f"None of {MAX_STARTS} starts filled all {clusters} clusters; ask for fewer.")
     return model.transform(points).drop("features")

@@ -29,12 +29,14 @@ def group_role_titles(
     family if the cosine of their skill counts reaches `same_skills`. Each other role joins the
     established one that it is most like in skills and words, if the mean of both cosines reaches
     `min_likeness`, and is otherwise a family of its own. A family is named after its commonest role.
+    A title that names no role, such as 'senior (remote)', has no role and no family.
     """
     titled = jobs.where(is_given(F.col("job_title")))
     titles = materialize(_titles(titled))
     total = titles.agg(F.sum("num_of_jobs")).first()[0] or 0
     roles = materialize(
-        titles.groupBy("node")
+        titles.dropna(subset="node")
+        .groupBy("node")
         .agg(_commonest("wording", "num_of_jobs").alias("role"), F.sum("num_of_jobs").alias("role_jobs"))
         .withColumn("established", F.col("role_jobs") >= established_share * total)
     )
@@ -51,7 +53,7 @@ def group_role_titles(
     )
     placed_roles = materialize(grouped.join(families, "root"))
     columns = ("job_title", "seniority", "role", "role_family", "num_of_jobs", "family_jobs")
-    return lookup_join(titles, placed_roles, ["node"], "inner").select(*columns)
+    return lookup_join(titles, placed_roles, ["node"]).select(*columns)
 
 
 def _commonest(name: str, count: str) -> Column:
@@ -61,7 +63,7 @@ def _commonest(name: str, count: str) -> Column:
 def _titles(jobs: DataFrame) -> DataFrame:
     """Each distinct title taken apart. Languages order words differently, so its role, the `node`, has them sorted."""
     title = F.col("job_title")
-    wording = F.coalesce(F.nullif(role_name(title), F.lit("")), title)
+    wording = F.nullif(role_name(title), F.lit(""))
     return (
         jobs.groupBy(title)
         .agg(F.count("*").alias("num_of_jobs"))

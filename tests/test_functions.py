@@ -90,6 +90,8 @@ def test_keyword_lists_as_text_and_back(spark):
 def test_only_whole_documents_are_parsed(spark):
     # The damaged documents are made up for the test.
     damaged = [None, "", '{"a": "1"', '{"a": "1"} x', '{"a": "1"}}', "{'a': '1'}", '{"a": NaN}', "[]"]
+    damaged += ['{"a": "1"},"x":1', '{"a": "1"},"closed":true} junk']
+    damaged += ['{},"document":{}', '{}},"x":{"document":{}', "{},{}"]
     cases = {' {"a": "\\u00e9"}\n': {"a": "é"}, **dict.fromkeys(damaged)}
     assert_maps(spark, lambda text: parse_whole(text, JSON_OBJECT), cases)
 
@@ -124,6 +126,13 @@ def test_titles_are_taken_apart(spark):
         "Datenanalyst für Märkte": [None, "data analyst"],
         "старший инженер данных": ["senior", "engineer data"],
         "c++  dev trainee - night shift": ["trainee", "c++ developer"],
+        "engineer, machine learning": [None, "machine learning engineer"],
+        "acme - data engineer": [None, "data engineer"],
+        "remote - data engineer": [None, "data engineer"],
+        "acme | senior (data) | ml engineer @ home": ["senior", "machine learning engineer"],
+        "engineer at acme": [None, "engineer"],
+        "[urgent] cook, night shift": [None, "cook"],
+        "senior ii": ["senior", ""],
         "": [None, ""],
     }
     assert_maps(spark, lambda title: F.array(seniority(title), role_name(title)), cases)

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from jobatlas.models import classifiers, market_clusters
 from jobatlas.models.classifiers import EMPLOYMENT_TYPES, predict_employment_type, predict_remote_flag
 from jobatlas.models.forecast import forecast_city_postings
 from jobatlas.models.free_text_places import geocode_free_text
@@ -160,3 +161,37 @@ def test_free_text_agrees_with_the_stored_answers_of_a_geocoding_service(spark,
     result = geocode_free_text(frame(spark, "location string", zip(answers)), read_gazetteer(spark, sample_dir))
     guesses = rows_of(result.select("job_location", F.concat_ws(", ", "city", "country")))
     assert sum(answers[text] == address for text, address in guesses) > 0.9 * len(answers)
+
+
+def test_titles_join_their_family_wherever_the_role_stands(spark):
+    families = {
+        "data engineer": "data engineer",
+        "acme - data engineer": "data engineer",
+        "remote - data engineer": "data engineer",
+        "engineer, machine learning": "machine learning engineer",
+        "ml engineer": "machine learning engineer",
+        " ii": None,
+        "none (remote)": None,
+    }
+    jobs = frame(spark, JOB, [job(title, job_title=title, keywords="none") for title in families])
+    assert dict(rows_of(group_role_titles(jobs), "job_title", "role_family")) == families
+
+
+def test_classifier_runs_until_its_loss_settles(spark, sample_dir, monkeypatch):
+    fit, models = classifiers.LogisticRegression.fit, []
+
+    def watched_fit(learner, rows):
+        models.append(fit(learner, rows))
+        return models[-1]
+
+    monkeypatch.setattr(classifiers.LogisticRegression, "fit", watched_fit)
+    predictions.predict_remote_flag(spark, sample_dir)
+    *_, before, last = models[0].summary.objectiveHistory
+    assert models[0].summary.totalIterations < models[0].getMaxIter() and last == pytest.approx(before, rel=1e-5)
+
+
+def test_clustering_gives_up_with_a_clear_error(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(market_clusters, "MAX_STARTS", 2)
+    monkeypatch.setattr("pyspark.ml.clustering.KMeansSummary.clusterSizes", [1, 0])
+    with pytest.raises(RuntimeError, match="ask for fewer"):
+        cluster_city_markets(read_dataset(spark, sample_dir, "stored_jobs"))
