@@ -7,23 +7,20 @@ argument restricts nothing.
 
 from __future__ import annotations
 
-import json
-from collections import defaultdict
-from collections.abc import Sequence
-from functools import cached_property, reduce
+from collections import Counter, defaultdict
+from collections.abc import Iterator, Sequence
+from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+import ahocorasick
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from jobatlas.functions.text import split_words
-from jobatlas.operators.lookup import Lookup
 
-# Up to this many searches travel inside the plan; more are found through an index.
-MAX_INLINE_SEARCHES = 1_000
-ANCHOR_BYTES = 6
-
-_INLINE_SEARCHES = "array<struct<wanted: string, queries: array<struct<terms: array<string>, ids: array<bigint>>>>>"
+# Searches travel to the postings in blocks of about this many bytes.
+SEARCH_BLOCK_BYTES = 16 * 1024**2
 
 
 def searchable(*fields: str) -> Column:
@@ -44,70 +41,57 @@ def posting_matches(query: str | None, location: str | None = None) -> Column:
 
 
 class SavedSearches:
-    """Many searches, given as (search_id, search_query, location), answered in one pass over the postings."""
+    """Many searches, given as (search_id, search_query, location), answered in one pass over the postings per block.
+
+    Each posting is scanned once for all the terms of a block, and searches are then matched on the terms that
+    it has. The text goes no further, and nothing is shuffled, so no term or place can be a hot key.
+    """
 
-    def __init__(self, searches: DataFrame, max_inline: int = MAX_INLINE_SEARCHES):
+    def __init__(self, searches: DataFrame, block_bytes: int = SEARCH_BLOCK_BYTES):
         terms = F.array_distinct(split_words(searchable("search_query")))
-        # Long words tend to be rare, so trying them first ends most comparisons early.
-        longest_first = F.array_sort(terms, lambda left, right: F.length(right) - F.length(left))
-        self._searches = searches.select(
-            "search_id", longest_first.alias("terms"), searchable("location").alias("wanted")
-        )
-        self._max_inline = max_inline
+        self._searches = searches.select("search_id", terms.alias("terms"), searchable("location").alias("wanted"))
+        size = searches.agg(F.sum(F.octet_length(searchable("search_query", "location")) + 64)).first()[0] or 0
+        self._blocks = size // block_bytes + 1
 
     def match(self, postings: DataFrame, text: Column, place: Column, keep: Sequence[str]) -> DataFrame:
         """`search_id` and the `keep` columns for every search and posting that match. Postings may be a stream."""
-        prepared = postings.select(*keep, text.alias("_text"), place.alias("_place"))
-        matched = self._match_by_index(prepared) if self._inline is None else self._match_inline(prepared)
-        return matched.select("search_id", *keep)
-
-    @cached_property
-    def _inline(self) -> Column | None:
-        """The searches as a constant, grouped by location and terms; None if they are too many."""
-        searches = self._searches.take(self._max_inline + 1)
-        if len(searches) > self._max_inline:
-            return None
-        ids = defaultdict(lambda: defaultdict(list))
-        for search in searches:
-            ids[search.wanted][tuple(search.terms)].append(search.search_id)
-        grouped = [
-            {"wanted": wanted, "queries": [{"terms": terms, "ids": same} for terms, same in queries.items()]}
-            for wanted, queries in ids.items()
-        ]
-        return F.from_json(F.lit(json.dumps(grouped)), _INLINE_SEARCHES)
-
-    def _match_inline(self, postings: DataFrame) -> DataFrame:
-        here = F.filter(self._inline, lambda group: F.col("_place").contains(group["wanted"]))
-        found = F.filter(F.flatten(here["queries"]), lambda query: _has_terms(query["terms"]))
-        return postings.withColumn("search_id", F.explode(F.flatten(found["ids"])))
-
-    @cached_property
-    def _index(self) -> Lookup:
-        """Each search under one anchor: the first bytes of its location, or else of its longest word."""
-        by_place = F.col("wanted") != ""
-        required = F.when(by_place, F.col("wanted")).otherwise(F.coalesce(F.get("terms", 0), F.lit("")))
-        anchor = F.hex(F.substring(required.cast("binary"), 1, ANCHOR_BYTES))
-        entries = self._searches.withColumns({"_by_place": by_place, "_anchor": anchor})
-        return Lookup(entries, ["_by_place", "_anchor"])
-
-    def _match_by_index(self, postings: DataFrame) -> DataFrame:
-        """Look up every stretch of a posting that could be an anchor, then check those searches in full."""
-        # Two fields times the widths 0 to ANCHOR_BYTES bound this list.
-        shapes = self._index.entries.select("_by_place", (F.length("_anchor") / 2).cast("int")).distinct().collect()
-        anchors = F.concat(*(_anchors(by_place, width) for by_place, width in shapes))
-        encoded = postings.withColumns({f"{name}_bytes": F.col(name).cast("binary") for name in ("_text", "_place")})
-        candidates = self._index.attach(encoded.select(*postings.columns, F.inline(anchors)), "inner")
-        return candidates.where(F.col("_place").contains(F.col("wanted")) & _has_terms(F.col("terms")))
-
-
-def _has_terms(terms: Column) -> Column:
-    return F.forall(terms, lambda term: F.col("_text").contains(term))
-
-
-def _anchors(by_place: bool, width: int) -> Column:
-    """The distinct stretches of `width` bytes in a field. Unlike characters, bytes are found without a scan."""
-    data = F.col("_place_bytes" if by_place else "_text_bytes")
-    last_start = F.length(data) - width + 1 if width else F.lit(1)
-    starts = F.when(last_start >= 1, F.sequence(F.lit(1), last_start)).otherwise(F.array())
-    stretches = F.array_distinct(F.transform(starts, lambda start: F.hex(F.substring(data, start, width))))
-    return F.transform(stretches, lambda anchor: F.struct(F.lit(by_place).alias("_by_place"), anchor.alias("_anchor")))
+        block = F.pmod(F.xxhash64(*self._searches.columns), F.lit(self._blocks))
+        blocks = (self._searches.where(block == number).collect() for number in range(self._blocks))
+        found = (postings.select(_matching_ids(some, text, place).alias("search_id"), *keep) for some in blocks)
+        return reduce(DataFrame.union, found).withColumn("search_id", F.explode("search_id"))
+
+
+def _matching_ids(searches: list[Row], text: Column, place: Column) -> Column:
+    """The ids of the searches that a posting matches. Each is filed under its place and its least used term."""
+    uses = Counter(term for search in searches for term in search.terms)
+    filed = defaultdict(lambda: defaultdict(list))
+    for search_id, terms, wanted in searches:
+        rarest = min(terms, key=lambda term: (uses[term], -len(term)), default="")
+        filed[wanted][rarest].append((search_id, frozenset(terms)))
+
+    # The helpers are nested so that they travel with the task and executors need not have this package.
+    def parts_in(texts: pa.Array, automaton: ahocorasick.Automaton) -> Iterator[set[str]]:
+        for one in texts.to_pylist():
+            yield {"", *(part for _, part in automaton.iter(one))} if len(automaton) else {""}
+
+    def match(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        of_terms, of_places = ahocorasick.Automaton(), ahocorasick.Automaton()
+        for automaton, parts in ((of_terms, uses), (of_places, filed)):
+            for part in parts:
+                automaton.add_word(part, part)
+            automaton.make_automaton()
+        for texts, places in batches:
+            ids = [
+                [
+                    search_id
+                    for wanted in here
+                    for rarest in filed[wanted].keys() & terms
+                    for search_id, needed in filed[wanted][rarest]
+                    if needed <= terms
+                ]
+                for terms, here in zip(parts_in(texts, of_terms), parts_in(places, of_places), strict=True)
+            ]
+            yield pa.array(ids, pa.list_(pa.int64()))
+
+    # Marked so that Spark does not compute it once more to skip the postings without a match.
+    return F.arrow_udf(match, "array<long>").asNondeterministic()(F.make_valid_utf8(text), F.make_valid_utf8(place))

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jobatlas.operators.parallel import spread
 from jobatlas.reports import cities, duplicates, estimates, roles, searches, totals, trends
 from jobatlas.sources.datasets import read_dataset
 
@@ -130,7 +129,7 @@ def same_job_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def saved_search_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each saved search finds among the stored postings."""
     saved = read_dataset(spark, data_dir, "saved_searches")
-    return searches.saved_search_matches(saved, spread(_jobs(spark, data_dir)))
+    return searches.saved_search_matches(saved, _jobs(spark, data_dir))
 
 
 def cities_for_search(spark: SparkSession, data_dir: str, query: str | None = "data engineer") -> DataFrame:

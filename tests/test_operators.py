@@ -161,8 +161,8 @@ def test_itemsets_are_exactly_the_frequent_ones(spark):
     assert rows_of(result) == sorted((list(part), count) for part, count in counts.items() if count >= 20)
 
 
-@pytest.mark.parametrize("max_inline", [1_000, 0], ids=["inline", "indexed"])
-def test_saved_searches_match_literal_substrings(spark, max_inline):
+@pytest.mark.parametrize("block_bytes", [10**6, 3_000], ids=["one block", "several"])
+def test_saved_searches_match_literal_substrings(spark, block_bytes):
     chance = random.Random(5)
 
     def text(longest):
@@ -177,7 +177,7 @@ def test_saved_searches_match_literal_substrings(spark, max_inline):
         if (wanted or "").lower() in (place or "").lower()
         and all(term in (role or "").lower() or term in (body or "").lower() for term in (query or "").lower().split())
     ]
-    saved = SavedSearches(frame(spark, SAVED_SEARCH, searches), max_inline)
+    saved = SavedSearches(frame(spark, SAVED_SEARCH, searches), block_bytes)
     rows = frame(spark, "id int, role string, text string, location string", postings)
     assert rows_of(saved.match(rows, searchable("role", "text"), searchable("location"), ["id"])) == expected
 
