@@ -17,6 +17,7 @@ from jobatlas.queries import catalog
 from jobatlas.session import build_session
 from jobatlas.settings import Settings, SettingsError
 from jobatlas.sources.datasets import read_gazetteer_at
+from jobatlas.sources.folders import Folder
 from jobatlas.sources.pages import stream_responses
 from jobatlas.sources.store import Store
 from jobatlas.streaming.ingest import ingest_pages
@@ -52,7 +53,7 @@ def _parser() -> argparse.ArgumentParser:
     groom = add("groom", _groom)
     groom.add_argument("listing", help="the downloaded city list, as CSV")
     groom.add_argument("gazetteer", help="the gazetteer, as Parquet")
-    groom.add_argument("store", help="the folder for the resulting CSV tables")
+    groom.add_argument("store", help="the folder for the resulting CSV folders")
 
     query = add("query", _query)
     query.add_argument("name", choices=catalog(), metavar="name", help="see the command 'list'")
@@ -60,6 +61,9 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--store", help="where to keep the tables that the query stores")
     query.add_argument("--output", help="a new folder for the whole result, as Parquet; by default its top is shown")
 
+    unused = add("unused", _unused)
+    unused.add_argument("store", help="a warehouse, a reporting store or any other folder of tables")
+
     add("list", _list)
     return parser
 
@@ -103,6 +107,14 @@ def _query(options: argparse.Namespace) -> None:
         _show(result)
 
 
+def _unused(options: argparse.Namespace) -> None:
+    """Print the paths in a store that no table needs any more, for a retention job to expire while nothing runs."""
+    store = Store(build_session(), options.store)
+    for name in Folder(store.spark, store.root).names():
+        for path in [store.path(name)] if name.endswith(".earlier") else store.table(name).unused_paths():
+            print(path)
+
+
 def _list(_options: argparse.Namespace) -> None:
     """List the jobs and reports that 'query' can run."""
     for name, query in catalog().items():

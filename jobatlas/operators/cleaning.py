@@ -71,10 +71,10 @@ def _cleaned(postings: DataFrame, gazetteer: Gazetteer, keep: Sequence[str]) ->
     return gazetteer.geocode(jobs, location, skipped=F.when(location != MISSING, SKIPPED))
 
 
-def raw_postings(postings: DataFrame) -> DataFrame:
+def raw_postings(postings: DataFrame, *further: Column) -> DataFrame:
     """The 13 fields unchanged but as text: `remote` as 'true' or 'false', `keywords` as a JSON list."""
     as_text = {"remote": F.col("remote").cast("string"), "keywords": F.to_json("keywords")}
-    return postings.select(*POSTING.names).withColumns(as_text)
+    return postings.select(*POSTING.names, *further).withColumns(as_text)
 
 
 def current_postings(deliveries: DataFrame, *columns: str | Column) -> DataFrame:

@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from jobatlas.operators.lookup import Lookup
+
 
 def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
     """For each key, the whole row that comes last in `order`."""
@@ -27,25 +29,27 @@ def drop_copies(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return _one_per_key(rows, key, F.any_value)
 
 
+def drop_few_copies(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """`drop_copies` for stored rows of which few repeat: only those, found from the key alone, are shuffled."""
+    keyed = rows.withColumn("_key", F.xxhash64(*key))
+    repeated = Lookup(keyed.groupBy("_key").count().where("count > 1").select("_key"), ["_key"])
+    if not repeated.is_small:
+        return drop_copies(rows, key)
+    singles, copies = (repeated.attach(keyed, how).select(*rows.columns) for how in ("left_anti", "left_semi"))
+    return singles.union(drop_copies(copies, key))
+
+
 def _one_per_key(rows: DataFrame, key: Sequence[str], choose: Callable[[Column], Column]) -> DataFrame:
     values = [name for name in rows.columns if name not in key]
     chosen = rows.groupBy(*key).agg(choose(F.struct(*values)).alias("_chosen"))
     return chosen.select(*(name if name in key else f"_chosen.{name}" for name in rows.columns))
 
 
-def merge_with_actions(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The outcome of an upsert, with the `action` that it took for each row: 'inserted', 'updated' or 'kept'."""
-    replaced = stored.select(*key, F.lit("updated").alias("action"))
-    loaded = incoming.join(replaced, list(key), "left").fillna({"action": "inserted"})
-    kept = stored.join(incoming, list(key), "left_anti").withColumn("action", F.lit("kept"))
-    return loaded.unionByName(kept).select(*stored.columns, "action")
-
-
-def newer_than(incoming: DataFrame, stored: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The incoming rows whose key is new, or that come after the stored row in `order`."""
-    versions = stored.select(*key, F.struct(*order).alias("_stored"))
-    is_newer = F.col("_stored").isNull() | (F.struct(*order) > F.col("_stored"))
-    return incoming.join(versions, list(key), "left").where(is_newer).select(*incoming.columns)
+def with_actions(merged: DataFrame, before: DataFrame, loaded: DataFrame, key: Sequence[str]) -> DataFrame:
+    """A table after an upsert, with the `action` that it took for each row: 'inserted', 'updated' or 'kept'."""
+    replaced = before.select(*key, F.lit("updated").alias("action"))
+    actions = loaded.select(*key).join(replaced, list(key), "left").fillna({"action": "inserted"})
+    return merged.join(actions, list(key), "left").fillna({"action": "kept"}).select(*merged.columns, "action")
 
 
 def flag_existing(rows: DataFrame, stored: DataFrame, key: Sequence[str], name: str) -> DataFrame:

@@ -28,7 +28,7 @@ def geocode_cities(listing: DataFrame, gazetteer: Gazetteer) -> DataFrame:
 def groom_city_list(listing_path: str, gazetteer: Gazetteer, store: Store) -> DataFrame:
     """Turn a downloaded CSV list into the one that the main job loads, and return it.
 
-    Three CSV tables are written: `cities_geocoded` with every row, `cities_not_found` with the
+    Three CSV folders are written: `cities_geocoded` with every row, `cities_not_found` with the
     locations that need a gazetteer entry, and `cities_prepared` with the rows that were found.
     """
     listing = read_csv(store.spark, listing_path, LISTED_CITY)

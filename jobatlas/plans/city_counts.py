@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from jobatlas.functions.places import geocoded_place
 from jobatlas.operators.keyed import last_per_key
-from jobatlas.operators.lookup import narrowed_to
 from jobatlas.operators.parallel import side_by_side
 from jobatlas.schemas import DELIVERY_ORDER, JOB_KEY, PLACE
 from jobatlas.sources.folders import materialize
@@ -36,7 +35,7 @@ class CityCounts:
         counts = _totals(places.select(_entry("place", "jobs_before", F.lit(1))))
         side_by_side(
             jobs.sparkSession,
-            lambda: self._places.append(places, batch=_START),
+            lambda: self._places.overwrite(places, batch=_START, check_key=False),
             lambda: self.counts.overwrite(counts, batch=_START),
         )
 
@@ -48,6 +47,8 @@ class CityCounts:
         """
         if self._places.includes(batch):
             return
+        if unfinished := self.counts.last_batches() - self._places.last_batches() - {batch}:
+            raise RuntimeError(f"{unfinished.pop()} stopped half way; apply it again before any other batch.")
         moves = materialize(self._moves(changes))
         is_new, has_moved = F.col("old_place").isNull(), F.col("old_place") != F.col("place")
         entries = F.array(
@@ -64,12 +65,18 @@ class CityCounts:
         """The latest change of each posting with its `old_place`, which is null for a new posting."""
         placed = changes.select(*JOB_KEY, _place(), F.struct(*DELIVERY_ORDER).alias("arrival"))
         latest = materialize(last_per_key(placed, JOB_KEY, ["arrival"]))
-        known = self._places.read().withColumnsRenamed({"place": "old_place", "arrival": "old_arrival"})
-        compared = latest.join(narrowed_to(known, latest, JOB_KEY), list(JOB_KEY), "left")
+        known = self._places.lookup(latest).withColumnsRenamed({"place": "old_place", "arrival": "old_arrival"})
+        compared = latest.join(known, list(JOB_KEY), "left")
         is_newer = F.col("old_arrival").isNull() | (F.col("arrival") > F.col("old_arrival"))
         return compared.where(is_newer).drop("old_arrival")
 
 
+def batch_of(deliveries: DataFrame) -> Batch:
+    """Name a feed after the deliveries in it, so that the same feed is the same batch and any other a new one."""
+    count, checksum = deliveries.agg(F.count("*"), F.sum(F.xxhash64(*DELIVERY_ORDER).cast("decimal(20)"))).first()
+    return Batch(f"feed of {count} deliveries with checksum {checksum}", 0)
+
+
 def _place() -> Column:
     return F.struct(*geocoded_place()).alias("place")
 

@@ -14,17 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobatlas import schemas
-from jobatlas.operators.lookup import lookup_join
 from jobatlas.operators.parallel import side_by_side, spread
 from jobatlas.operators.search import posting_matches
 from jobatlas.plans.ledger import Ledger
 from jobatlas.plans.marts import MARTS
 from jobatlas.plans.postings import quarantine_postings, unpack_pages, upsert_clean, upsert_raw
-from jobatlas.plans.replication import refresh_reporting
+from jobatlas.plans.replication import read_extracts, refresh_from_files, refresh_reporting
 from jobatlas.plans.serving import rebuild_serving_tables
 from jobatlas.plans.sql_folder import build_sql_folder
 from jobatlas.settings import Settings
-from jobatlas.sources.csv_files import read_csv_or_table
+from jobatlas.sources.csv_files import read_csv
 from jobatlas.sources.database import Database
 from jobatlas.sources.datasets import read_gazetteer_at
 from jobatlas.sources.folders import scratch_scope
@@ -44,6 +43,8 @@ class Load:
         self.warehouse = Store(spark, settings.warehouse_path)
         self.reporting = Store(spark, settings.reporting_path)
         self.ledger = Ledger(Store(spark, settings.ledger_path))
+        # This empty table exists from the start of a first load until its clean postings are stored.
+        self._first_load = self.warehouse.table("unfinished_first_load")
 
     def run(self, *, serve: bool = True, report: bool = True) -> None:
         """Update the warehouse, then the reporting store, as one run in the ledger."""
@@ -55,8 +56,8 @@ class Load:
                 self._report(log)
 
     def is_first_load(self) -> bool:
-        """Whether all pages are needed: there is no raw table yet, or the run that made it got no further."""
-        return not (self.warehouse.table("jobs_raw").exists() and self.warehouse.table("jobs_clean").exists())
+        """Whether all pages are needed: there is no raw table yet, or the load that made it did not finish."""
+        return self._first_load.exists() or not self.warehouse.table("jobs_raw").exists()
 
     def row_counts(self) -> DataFrame:
         """(table_name, row_count) for each standard table that is stored."""
@@ -75,6 +76,8 @@ class Load:
     def _ingest(self, log: Logger) -> None:
         first_load = self.is_first_load()
         log.info("Reading all pages" if first_load else "Reading first pages")
+        if first_load:
+            self._first_load.create(schemas.RAW_POSTING)
         postings, arrival_key = self._read_feed(first_load)
         order = ("fetched_at", *arrival_key)
 
@@ -86,36 +89,24 @@ class Load:
         )
 
         log.info("Saving the city list")
-        cities = read_csv_or_table(self.spark, self.settings.cities_path, schemas.CITY)
+        cities = read_csv(self.spark, self.settings.cities_path, schemas.CITY)
         self.warehouse.table("population").overwrite(cities)
 
         log.info("Saving clean postings")
         upsert_clean(postings, read_gazetteer_at(self.spark, self.settings.gazetteer_path), self.warehouse, order)
+        self._first_load.drop()
 
     def _read_feed(self, first_load: bool) -> tuple[DataFrame, Sequence[str]]:
-        """The postings to load and the key of their arrivals."""
-        settings = self.settings
+        """The postings to load and the key of their arrivals. A refresh takes page 1, which lists the newest."""
+        settings, is_due = self.settings, F.lit(first_load) | (F.col("page") == 1)
         if settings.page_format is None:
             deliveries = self.spark.read.schema(schemas.DELIVERY).parquet(settings.feed_path)
-            postings, key = self._due(deliveries, "delivery_id", first_load), schemas.DELIVERY_KEY
+            postings, key = deliveries.where(is_due), schemas.DELIVERY_KEY
         else:
             responses = spread(read_responses(self.spark, settings.feed_path, settings.page_format))
-            pages = self._due(responses, "page_id", first_load)
-            postings, key = unpack_pages(pages, self.warehouse), schemas.PAGE_POSTING_KEY
+            postings, key = unpack_pages(responses.where(is_due), self.warehouse), schemas.PAGE_POSTING_KEY
         return postings.where(posting_matches(settings.search_query, settings.search_location)), key
 
-    def _due(self, arrivals: DataFrame, id_column: str, first_load: bool) -> DataFrame:
-        """Everything at the first load, and later only page 1, where the API lists the newest postings.
-
-        The first load notes its own first pages. They may still lie in the feed's folder, and
-        taking them again would undo what it learned from later pages.
-        """
-        first_pages, noted = arrivals.where(F.col("page") == 1), self.warehouse.table(f"first_load_{id_column}s")
-        if first_load:
-            noted.overwrite(first_pages.select(id_column).distinct())
-            return arrivals
-        return lookup_join(first_pages, noted.read(), [id_column], "left_anti") if noted.exists() else first_pages
-
     def _serve(self, log: Logger) -> None:
         log.info("Rebuilding serving tables")
         rebuild_serving_tables(self.warehouse)
@@ -126,9 +117,13 @@ class Load:
 
     def _report(self, log: Logger) -> None:
         log.info("Refreshing replicas and marts")
+        settings = self.settings
+        extracts = read_extracts(settings.extracts_folder) if settings.extracts_folder else {}
         jobs, population = self.warehouse.read("jobs_clean"), self.warehouse.read("population")
-        refresh_reporting(jobs, population, self.reporting, self.settings.extract_type)
+        refresh_reporting(jobs, population, self.reporting, settings.extract_type)
+        further = refresh_from_files(self.warehouse, self.reporting, extracts, settings.marts_folder, REPORTING_TABLES)
         if database := Database.from_settings(self.spark):
-            log.info("Publishing marts to the database")
-            for mart in MARTS:
-                database.load(self.reporting.read(mart), mart, method="overwrite")
+            log.info("Publishing replicas and marts to the database")
+            for name in (*REPORTING_TABLES, *further):
+                table = self.reporting.table(name)
+                database.load(table.read(), name, table.key, "upsert" if table.key else "overwrite")

@@ -27,11 +27,7 @@ def build_sql_folder(folder: str | Traversable, sources: Mapping[str, DataFrame
 
     `sources` gives each outside name a DataFrame or the name of a catalog table.
     """
-    statements = {
-        file.name.removesuffix(".sql"): file.read_text(encoding="utf-8")
-        for file in (Path(folder) if isinstance(folder, str) else folder).iterdir()
-        if file.name.endswith(".sql")
-    }
+    statements = read_files(folder, ".sql")
     reads = {name: _names_in_braces(statements[name]) for name in sorted(statements)}
     if taken := statements.keys() & sources.keys():
         raise ValueError(f"These files are named like sources: {', '.join(sorted(taken))}.")
@@ -49,5 +45,11 @@ def build_sql_folder(folder: str | Traversable, sources: Mapping[str, DataFrame
     return order
 
 
+def read_files(folder: str | Traversable, suffix: str) -> dict[str, str]:
+    """The text of each file with that suffix, by its name without it."""
+    listed = (Path(folder) if isinstance(folder, str) else folder).iterdir()
+    return {file.name.removesuffix(suffix): file.read_text("utf-8") for file in listed if file.name.endswith(suffix)}
+
+
 def _names_in_braces(statement: str) -> set[str]:
     return {name for _, name, _, _ in Formatter().parse(statement) if name is not None}

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobatlas.operators.cleaning import clean_postings
-from jobatlas.operators.keyed import drop_copies
+from jobatlas.operators.keyed import drop_few_copies
 from jobatlas.operators.parallel import spread
 from jobatlas.plans import postings, validation
 from jobatlas.reports import crawls, estimates, feed, searches
@@ -17,8 +17,8 @@ from jobatlas.sources.store import Store
 
 def scan_job_pages(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """One row per posting of every good page, with keywords joined by '|'. Bad pages are quarantined."""
-    responses = drop_copies(read_dataset(spark, data_dir, "feed_pages"), ["page_id"])
-    listed = postings.unpack_pages(responses, Store(spark, store_dir))
+    responses = read_dataset(spark, data_dir, "feed_pages")
+    listed = postings.unpack_pages(spread(drop_few_copies(responses, ["page_id"]), responses), Store(spark, store_dir))
     return listed.withColumn("keywords", F.array_join("keywords", "|"))
 
 
@@ -46,7 +46,7 @@ def clean_jobs(spark: SparkSession, data_dir: str, store_dir: str | None = None)
     """Every delivery in its clean form. Those without an id or with an unreadable date are quarantined."""
     deliveries = read_dataset(spark, data_dir, "job_feed")
     postings.quarantine_postings(deliveries, Store(spark, store_dir))
-    return clean_postings(drop_copies(deliveries, DELIVERY_KEY), read_gazetteer(spark, data_dir), DELIVERY_KEY)
+    return clean_postings(drop_few_copies(deliveries, DELIVERY_KEY), read_gazetteer(spark, data_dir), DELIVERY_KEY)
 
 
 def search_jobs(

@@ -5,16 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from jobatlas.operators.cleaning import clean_postings
-from jobatlas.operators.keyed import merge_with_actions
+from jobatlas.operators.keyed import with_actions
 from jobatlas.operators.parallel import side_by_side
 from jobatlas.plans import postings, serving
-from jobatlas.plans.city_counts import CityCounts
+from jobatlas.plans.city_counts import CityCounts, batch_of
 from jobatlas.plans.sql_folder import SERVING_SQL, build_sql_folder
 from jobatlas.schemas import DELIVERY_ORDER, JOB_KEY
 from jobatlas.sources.csv_files import export_csv
 from jobatlas.sources.datasets import read_dataset, read_gazetteer
 from jobatlas.sources.store import Store
-from jobatlas.sources.tables import Batch
 
 
 def upsert_raw_jobs(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -33,20 +32,18 @@ def upsert_clean_jobs(spark: SparkSession, data_dir: str, store_dir: str | None
         lambda: postings.quarantine_postings(deliveries, warehouse),
         lambda: postings.upsert_clean(deliveries, read_gazetteer(spark, data_dir), warehouse),
     )
-    return merge_with_actions(before, loaded, JOB_KEY)
+    return with_actions(warehouse.read("jobs_clean"), before, loaded, JOB_KEY)
 
 
-def update_city_counts(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, batch_number: int = 1
-) -> DataFrame:
+def update_city_counts(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Apply the feed as one batch to the stored per-city counts, and return them with what changed.
 
-    A `batch_number` that the store has seen changes nothing, so each new feed needs a greater one.
+    A feed that the store has seen changes nothing. One that has grown adds only what is new in it.
     """
     city_counts = CityCounts(Store(spark, store_dir))
     city_counts.start_from(read_dataset(spark, data_dir, "stored_jobs"))
-    changes = clean_postings(read_dataset(spark, data_dir, "job_feed"), read_gazetteer(spark, data_dir), DELIVERY_ORDER)
-    city_counts.apply(changes, Batch("job_feed", batch_number))
+    deliveries = read_dataset(spark, data_dir, "job_feed")
+    city_counts.apply(clean_postings(deliveries, read_gazetteer(spark, data_dir), DELIVERY_ORDER), batch_of(deliveries))
     return city_counts.counts.read()
 
 

@@ -10,11 +10,49 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from jobatlas.operators.skew import shuffle_partitions
+from jobatlas.session import runs_on_one_machine
 from jobatlas.sources.folders import Folder
 
+BUCKETS_SETTING = "spark.jobatlas.buckets"
+BUCKET_BYTES_SETTING = "spark.jobatlas.bucketBytes"
+DEFAULT_BUCKET_BYTES = 64 * 1024**2
+
+# To keep all cores busy, a small table gets buckets down to this size.
+_LEAST_BUCKET_BYTES = 256 * 1024
+
+
+def bucket_bytes(spark: SparkSession) -> int:
+    return int(spark.conf.get(BUCKET_BYTES_SETTING, str(DEFAULT_BUCKET_BYTES)))
+
+
+def bucket_count(spark: SparkSession, size: int) -> int:
+    """How many buckets to write `size` bytes of Parquet in, unless the session fixes the number."""
+    busy = min(size // _LEAST_BUCKET_BYTES, spark.sparkContext.defaultParallelism)
+    wanted = int(spark.conf.get(BUCKETS_SETTING, "0")) or max(size // bucket_bytes(spark) + 1, busy)
+    return min(wanted, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+
+
+def likely_bucket_count(rows: DataFrame) -> int:
+    """The same for rows that are not written yet. Spark overrates joins, so its shuffle partitions are the limit."""
+    spark = rows.sparkSession
+    estimate = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    most = spark.sparkContext.defaultParallelism if runs_on_one_machine(spark) else shuffle_partitions(spark)
+    return bucket_count(spark, min(estimate, most * bucket_bytes(spark) - 1))
+
+
+def bucket_of_key(key: Sequence[str], buckets: int) -> Column:
+    return F.pmod(F.hash(*key), F.lit(buckets))
+
+
+def bucket_of_file() -> Column:
+    """The bucket that a file is named for. Spark applies a filter on it before it opens any file."""
+    return F.regexp_extract("_metadata.file_name", r"_(\d+)\.", 1).cast("int")
+
 
 def write_bucketed(rows: DataFrame, path: str, key: Sequence[str], buckets: int) -> None:
     """Write a new folder with one sorted file per bucket."""

@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
-from jobatlas.sources.tables import Table
+from jobatlas.sources.folders import Folder
 
 # Quotes are doubled and outer white space is data. Null is an empty field and empty text is "".
 CSV_DIALECT = {
@@ -24,6 +24,9 @@ _EXPORT = {**CSV_DIALECT, "lineSep": "\n", "timestampNTZFormat": "yyyy-MM-dd'T'H
 # A file whose values hold line breaks cannot be split among tasks, so files are kept moderate.
 ROWS_PER_FILE = 500_000
 
+# This file tells an export from a folder that is somebody else's. CSV readers skip names that start with '_'.
+_EXPORT_MARK = "_EXPORT"
+
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write a new folder of CSV files."""
@@ -49,24 +52,20 @@ def _strict_reader(spark: SparkSession, schema: StructType) -> DataFrameReader:
     return reader.options(multiLine=True, mode="FAILFAST", enforceSchema=False)
 
 
-class CsvTable(Table):
-    """A table kept as CSV files. After `overwrite`, the one entry of `folders()` is the current export."""
-
-    def _write_files(self, rows: DataFrame, path: str) -> None:
-        write_csv(rows, path)
-
-    def _read_files(self, schema: StructType, paths: list[str]) -> DataFrame:
-        return _strict_reader(self.spark, schema).options(**_EXPORT).csv(paths)
-
-
-def read_csv_or_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The current export if `path` is a `CsvTable`, and otherwise the CSV files there."""
-    table = CsvTable(spark, path)
-    return table.read().to(schema) if table.exists() else read_csv(spark, path, schema)
-
-
 def export_csv(rows: DataFrame, path: str) -> DataFrame:
-    """Export rows as CSV in place of an earlier export, and return what the new files hold."""
-    export = CsvTable(rows.sparkSession, path)
-    export.overwrite(rows)
-    return export.read()
+    """Make `path` a plain folder of CSV files in place of an earlier export, and return what the new files hold.
+
+    The files are written beside it first, so an export that fails leaves the earlier one. Nothing is deleted:
+    the earlier export is kept under `<path>.earlier`. A folder that is not an export is refused.
+    """
+    spark = rows.sparkSession
+    export = Folder(spark, path)
+    if export.names() and _EXPORT_MARK not in export.names():
+        raise FileExistsError(f"{export.path} exists and is not an export.")
+    draft = Folder(spark, f"{export.path}.draft-{uuid.uuid4().hex}")
+    write_csv(rows, draft.path)
+    draft.publish_text(_EXPORT_MARK, rows.schema.json())
+    if export.exists():
+        export.move_to(f"{export.path}.earlier/{uuid.uuid4().hex}")
+    draft.move_to(export.path)
+    return _strict_reader(spark, rows.schema).options(**_EXPORT).csv(export.path)

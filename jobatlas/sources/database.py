@@ -2,7 +2,8 @@
 
 Spark's JDBC writer cannot upsert, and a failure leaves half of its rows behind. Executors therefore
 append to a staging table, and the database moves that into the target in one transaction. The
-statements are standard SQL, as Apache Derby and PostgreSQL 15 or later take it.
+statements are standard SQL, as Apache Derby and PostgreSQL 15 or later take it. Tables that others made
+are loaded and read as they are, also where the database has folded their names to upper case.
 """
 
 from __future__ import annotations
@@ -24,11 +25,13 @@ from jobatlas.sources.tables import KeyClashError, require_load_method, require_
 
 SETTINGS_PREFIX = "spark.jobatlas.jdbc."
 
-# Every table has this hash of its key as the first part of its primary key. It gives parallel
-# readers even, indexed ranges, and it keeps 'a' and 'a ' apart in databases that pad when comparing.
-KEY_HASH = "key_hash"
-# Spark subtracts the least hash from the greatest to cut ranges, so two bits are left spare.
-_HASH_BITS = 62
+# Derby pads text when it compares, so that 'a' and 'a ' would be one key. A Derby table with text in its
+# key that is created here therefore has this hash of the key as a further part of its primary key.
+KEY_HASH = "_key_hash"
+
+# The JDBC codes of the column types that a table can be read in ranges of.
+_INTEGER_TYPES = {-5, 4, 5}
+_TEXT_TYPES = {1, 12}
 
 _COLUMN_TYPES = {
     "boolean": "BOOLEAN",
@@ -64,14 +67,11 @@ class Database:
         return cls(spark, url, settings, connections) if url else None
 
     def exists(self, table: str) -> bool:
-        with self._connect() as connection:
-            # The name is taken as a pattern, in which '_' stands for any character.
-            with closing(connection.getMetaData().getTables(None, connection.getSchema(), table, None)) as found:
-                return any(found.getString("TABLE_NAME") == table for _ in iter(found.next, False))
+        return self._stored_name(table) is not None
 
     def drop(self, table: str) -> None:
-        if self.exists(table):
-            self.execute(f"DROP TABLE {_quoted(table)}")
+        if name := self._stored_name(table):
+            self.execute(f"DROP TABLE {_quoted(name)}")
 
     def execute(self, *statements: str) -> None:
         """Run statements as one transaction."""
@@ -90,32 +90,90 @@ class Database:
         require_load_method(method)
         if not key and method != "overwrite":
             raise ValueError(f"To {method} into {table}, name its key.")
-        key_hash = F.shiftrightunsigned(F.xxhash64(*(key or rows.columns)), 64 - _HASH_BITS)
-        hashed, primary_key = rows.withColumn(KEY_HASH, key_hash), [KEY_HASH, *key] if key else []
+        name = self._stored_name(table)
+        stored = self._column_types(name) if name else {}
+        needs_hash = self._is_derby and any(rows.schema[part].dataType == StringType() for part in key)
+        hashes = {KEY_HASH: F.xxhash64(*key or rows.columns)} if (KEY_HASH in stored if name else needs_hash) else {}
+        renamed = {column: column.upper() for column in rows.columns - stored.keys() if column.upper() in stored}
+        rows, key = rows.withColumns(hashes).withColumnsRenamed(renamed), [renamed.get(part, part) for part in key]
         with scratch_scope():
-            numbered = materialize(hashed.withColumn("_row", F.monotonically_increasing_id()))
+            numbered = materialize(rows.withColumn("_row", F.monotonically_increasing_id()))
             if key:
                 require_valid_key(numbered, key)
-            if not self.exists(table):
-                constraint = f", PRIMARY KEY ({_listed(primary_key)})" if key else ""
-                self.execute(f"CREATE TABLE {_quoted(table)} ({self._columns(hashed.schema, key)}{constraint})")
-            with self._staged(numbered, key) as staging:
-                self._move(staging, _quoted(table), hashed.columns, primary_key, method)
-
-    def read(self, table: str, split_by: str = KEY_HASH) -> DataFrame:
-        """All rows of a table, read in parallel ranges of an integer column. Tables from `load` need not name one."""
-        low, high = (self._number(f"SELECT {end}({_quoted(split_by)}) FROM {_quoted(table)}") for end in ("min", "max"))
-        ranges = {"partitionColumn": split_by, "lowerBound": low, "upperBound": high}
-        reader = self.spark.read.format("jdbc").options(**self._options(table), **ranges)
-        return reader.options(fetchsize=10_000, preferTimestampNTZ=True).load().drop(KEY_HASH)
+            if name is None:
+                constraint = f", PRIMARY KEY ({_listed([*hashes, *key])})" if key else ""
+                self.execute(f"CREATE TABLE {_quoted(table)} ({self._columns(rows.schema, key)}{constraint})")
+            short_texts = [column for column, kind in stored.items() if kind in _TEXT_TYPES]
+            with self._staged(numbered, key, short_texts) as staging:
+                self._move(staging, _quoted(name or table), rows.schema, [*hashes, *key], method)
+
+    def read(self, table: str, split_by: str | None = None) -> DataFrame:
+        """All rows of any table, in parallel ranges of an integer or text column with about equally many rows each.
+
+        By default that is the first column of the primary key, or else the first that is suitable, if any is.
+        Where the database has folded the table's name to upper case, the columns come back in lower case.
+        """
+        name = self._stored_name(table)
+        if name is None:
+            raise FileNotFoundError(f"The database has no table {table}.")
+        types = self._column_types(name)
+        in_turn = (*self._key_start(name), *types)
+        suitable = (column for column in in_turn if types[column] in _INTEGER_TYPES | _TEXT_TYPES)
+        column = split_by or next(suitable, None)
+        ranges = self._ranges(name, column, types[column] in _TEXT_TYPES) if column else ["1 = 1"]
+        options = {**self.properties, "fetchsize": "10000", "preferTimestampNTZ": "true"}
+        rows = self.spark.read.jdbc(self.url, _quoted(name), predicates=ranges, properties=options).drop(KEY_HASH)
+        return rows if name == table else rows.toDF(*map(str.lower, rows.columns))
+
+    @property
+    def _is_derby(self) -> bool:
+        return self.url.startswith("jdbc:derby:")
+
+    def _stored_name(self, table: str) -> str | None:
+        return next((name for name in (table, table.upper()) if self._column_types(name)), None)
+
+    def _column_types(self, name: str) -> dict[str, int]:
+        with self._connect() as connection:
+            # The name is taken as a pattern, in which '_' stands for any character.
+            with closing(connection.getMetaData().getColumns(None, connection.getSchema(), name, None)) as found:
+                own = (found for _ in iter(found.next, False) if found.getString("TABLE_NAME") == name)
+                return {column.getString("COLUMN_NAME"): column.getInt("DATA_TYPE") for column in own}
+
+    def _key_start(self, name: str) -> list[str]:
+        with self._connect() as connection:
+            with closing(connection.getMetaData().getPrimaryKeys(None, connection.getSchema(), name)) as found:
+                return [found.getString("COLUMN_NAME") for _ in iter(found.next, False) if found.getInt("KEY_SEQ") == 1]
+
+    def _ranges(self, table: str, column: str, is_text: bool) -> list[str]:
+        """Conditions that together take each row once. The database finds each cut from the one before."""
+        table, column = _quoted(table), _quoted(column)
+        step = self._number(f"SELECT count(*) FROM {table}") // self.connections
+        ranges, rest = [], f"{column} IS NOT NULL"
+        while len(ranges) < self.connections - 1:
+            ordered = f"SELECT {column} FROM {table} WHERE {rest} ORDER BY {column}"
+            cut = self._value(f"{ordered} OFFSET {step} ROWS FETCH FIRST 1 ROW ONLY")
+            if cut is None:
+                break
+            literal = "'" + cut.replace("'", "''") + "'" if is_text else int(cut)
+            ranges.append(f"{rest} AND {column} < {literal}")
+            rest = f"{column} >= {literal}"
+        return [*ranges, f"{rest} OR {column} IS NULL"]
 
     @contextmanager
-    def _staged(self, rows: DataFrame, key: Sequence[str]) -> Iterator[str]:
-        """The quoted name of a new table that holds each numbered `_row` once, for the length of the block."""
+    def _passing_table(self, columns: str) -> Iterator[str]:
         name = f"staging_{uuid.uuid4().hex}"
-        staging, columns = _quoted(name), self._columns(rows.schema, key)
-        self.execute(f'CREATE TABLE {staging} ({columns}, "_arrival" BIGINT GENERATED ALWAYS AS IDENTITY)')
+        self.execute(f"CREATE TABLE {_quoted(name)} ({columns})")
         try:
+            yield name
+        finally:
+            self.drop(name)
+
+    @contextmanager
+    def _staged(self, rows: DataFrame, key: Sequence[str], short_texts: Sequence[str]) -> Iterator[str]:
+        """The quoted name of a new table that holds each numbered `_row` once, for the length of the block."""
+        written, wanted = self._columns(rows.schema, key), self._columns(rows.schema, [*key, *short_texts])
+        with self._passing_table(f'{written}, "_arrival" BIGINT GENERATED ALWAYS AS IDENTITY') as name:
+            staging = _quoted(name)
             self._append(rows, name)
             # A task whose executor is lost just after it committed is run again and stages its rows twice.
             if self._number(f"SELECT count(*) FROM {staging}") > rows.count():
@@ -124,45 +182,53 @@ class Database:
                     f'DELETE FROM {staging} WHERE "_arrival" > '
                     f'(SELECT min("_arrival") FROM {staging} copies WHERE copies."_row" = {staging}."_row")',
                 )
-            yield staging
-        finally:
-            self.drop(name)
-
-    def _move(self, source: str, target: str, columns: Sequence[str], key: Sequence[str], method: str) -> None:
+            if written == wanted:
+                yield staging
+                return
+            # Spark cannot write a null into Derby's VARCHAR, so the database itself narrows the texts.
+            with self._passing_table(wanted) as narrowed:
+                self.execute(f"INSERT INTO {_quoted(narrowed)} SELECT {_listed(rows.columns)} FROM {staging}")
+                yield _quoted(narrowed)
+
+    def _move(self, source: str, target: str, schema: StructType, key: Sequence[str], method: str) -> None:
         """Take staged rows into the target in one transaction."""
-        insert = f"INSERT INTO {target} ({_listed(columns)}) SELECT {_listed(columns)} FROM {source}"
+        insert = f"INSERT INTO {target} ({_listed(schema.names)}) SELECT {_listed(schema.names)} FROM {source}"
+        same_key = _same_key(schema, key)
         if method == "upsert":
-            self.execute(_merge_statement(target, source, columns, key))
+            # Derby cannot compare its long texts, so there equal rows are written again.
+            self.execute(merge_statement(target, source, schema, key, skip_equal=not self._is_derby))
         elif method == "overwrite":
             self.execute(f"DELETE FROM {target}", insert)
-        elif clashes := self._number(f"SELECT count(*) FROM {source} staged JOIN {target} stored ON {_same_key(key)}"):
+        elif clashes := self._number(f"SELECT count(*) FROM {source} staged JOIN {target} stored ON {same_key}"):
             raise KeyClashError(target, clashes)
         else:
             self.execute(insert)
 
     def _number(self, query: str) -> int:
-        """The one integer that a query gives; 0 for null."""
+        return int(self._value(query))
+
+    def _value(self, query: str) -> str | None:
+        """The first value that a query gives, as text."""
         with self._connect() as connection, closing(connection.createStatement()) as runner:
             answer = runner.executeQuery(query)
-            answer.next()
-            return answer.getLong(1)
+            return answer.getString(1) if answer.next() else None
 
     def _append(self, rows: DataFrame, table: str) -> None:
         rows.write.format("jdbc").options(**self._options(table), batchsize=10_000).mode("append").save()
 
-    def _columns(self, schema: StructType, key: Sequence[str]) -> str:
-        return ", ".join(f"{_quoted(column.name)} {self._type(column, key)}" for column in schema)
+    def _columns(self, schema: StructType, short_texts: Sequence[str]) -> str:
+        return ", ".join(f"{_quoted(column.name)} {self._type(column, short_texts)}" for column in schema)
 
     def _options(self, table: str) -> dict[str, str | int]:
         return {**self.properties, "url": self.url, "dbtable": _quoted(table), "numPartitions": self.connections}
 
-    def _type(self, column: StructField, key: Sequence[str]) -> str:
+    def _type(self, column: StructField, short_texts: Sequence[str]) -> str:
         if column.dataType != StringType():
             return _COLUMN_TYPES[column.dataType.simpleString()]
-        if not self.url.startswith("jdbc:derby:"):
+        if not self._is_derby:
             return "TEXT"
-        # Derby cannot index its unlimited text type, so keys get its longest VARCHAR.
-        return "VARCHAR(32672)" if column.name in key else "CLOB"
+        # Derby can neither index its unlimited text type nor merge it into a VARCHAR.
+        return "VARCHAR(32672)" if column.name in short_texts else "CLOB"
 
     def _connect(self, url_suffix: str = "") -> closing:
         java = self.spark._jvm.java
@@ -199,12 +265,17 @@ def _listed(names: Sequence[str], prefix: str = "") -> str:
     return ", ".join(prefix + _quoted(name) for name in names)
 
 
-def _same_key(key: Sequence[str]) -> str:
-    return " AND ".join(f"stored.{name} = staged.{name}" for name in map(_quoted, key))
+def _same_key(schema: StructType, key: Sequence[str]) -> str:
+    """Lengths are compared too, so a database that pads text refuses a key rather than take it for another."""
+    texts = [name for name in key if schema[name].dataType == StringType()]
+    lengths = (f"length(stored.{name}) = length(staged.{name})" for name in map(_quoted, texts))
+    return " AND ".join([*(f"stored.{name} = staged.{name}" for name in map(_quoted, key)), *lengths])
 
 
-def _merge_statement(target: str, source: str, columns: Sequence[str], key: Sequence[str]) -> str:
-    changes = ", ".join(f"{_quoted(name)} = staged.{_quoted(name)}" for name in columns if name not in key)
-    update = f"WHEN MATCHED THEN UPDATE SET {changes}" if changes else ""
-    insert = f"WHEN NOT MATCHED THEN INSERT ({_listed(columns)}) VALUES ({_listed(columns, 'staged.')})"
-    return f"MERGE INTO {target} stored USING {source} staged ON {_same_key(key)} {update} {insert}"
+def merge_statement(target: str, source: str, schema: StructType, key: Sequence[str], skip_equal: bool = True) -> str:
+    values = [name for name in schema.names if name not in key]
+    changes = ", ".join(f"{name} = staged.{name}" for name in map(_quoted, values))
+    differs = f"AND ({_listed(values, 'stored.')}) IS DISTINCT FROM ({_listed(values, 'staged.')})"
+    update = f"WHEN MATCHED {differs if skip_equal else ''} THEN UPDATE SET {changes}" if changes else ""
+    insert = f"WHEN NOT MATCHED THEN INSERT ({_listed(schema.names)}) VALUES ({_listed(schema.names, 'staged.')})"
+    return f"MERGE INTO {target} AS stored USING {source} AS staged ON {_same_key(schema, key)} {update} {insert}"

@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from functools import cache
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -65,6 +66,13 @@ class Folder:
         if self._files.exists(target) or not self._files.rename(draft, target):
             raise FileExistsError(f"{self.path}/{name}")
 
+    def move_to(self, path: str) -> None:
+        """Give the folder a path that is free. Raises FileExistsError if it is taken."""
+        target = self._hadoop_path(path)
+        self._files.mkdirs(target.getParent())
+        if self._files.exists(target) or not self._files.rename(self._root, target):
+            raise FileExistsError(path)
+
     def new_scratch_folder(self, label: str) -> str:
         """Make a subfolder with a name nobody else has. It goes with the `scratch_scope` or the application."""
         name = f"jobatlas-{label}-{uuid.uuid4().hex}"
@@ -88,8 +96,13 @@ def shared_folder(spark: SparkSession) -> str:
         return configured
     if not runs_on_one_machine(spark):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="jobatlas-"))
-    return context.getCheckpointDir()
+    return _own_folder().name
+
+
+@cache
+def _own_folder() -> tempfile.TemporaryDirectory:
+    """Made on first use and removed when this process ends."""
+    return tempfile.TemporaryDirectory(prefix="jobatlas-", ignore_cleanup_errors=True)
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:

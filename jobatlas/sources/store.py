@@ -31,8 +31,8 @@ class Store:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def table(self, name: str, key: Sequence[str] = ()) -> Table:
-        return Table(self.spark, self.path(name), key or STANDARD_KEYS.get(name, ()))
+    def table(self, name: str, key: Sequence[str] = (), found_by: Sequence[str] = ()) -> Table:
+        return Table(self.spark, self.path(name), key or STANDARD_KEYS.get(name, ()), found_by)
 
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()
@@ -47,5 +47,5 @@ class Store:
         """The named table, which starts as a copy of an existing table with the same key if it is absent."""
         table = self.table(name)
         if not table.exists():
-            table.append(rows)
+            table.overwrite(rows, check_key=False)
         return table

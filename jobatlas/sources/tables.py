@@ -10,18 +10,18 @@ numbered manifest that lists the layers in force:
 A load that fails publishes nothing, and readers never see half of one. An upsert writes only its
 batch; `read` lets newer layers replace older rows. No stored file is ever changed or removed.
 
-Once the changed keys are too many to broadcast, that replacement would shuffle the whole table.
-With `spark.jobatlas.buckets` set, the bottom layer of a keyed table is therefore written in that
-many buckets, and only the changes are shuffled.
+That replacement must not shuffle the whole table. The bottom layer of a keyed table is therefore
+written in Spark buckets, and a large load is folded into the layers of its own size at once. Only the
+changes above are shuffled at a read, and `lookup` reads only some buckets.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field, replace
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,13 +29,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from jobatlas.operators.keyed import conform, last_per_key
-from jobatlas.operators.lookup import lookup_join
-from jobatlas.sources.buckets import read_bucketed, write_bucketed
+from jobatlas.operators.lookup import lookup_join, narrowed_to
+from jobatlas.sources.buckets import (
+    bucket_bytes,
+    bucket_count,
+    bucket_of_file,
+    bucket_of_key,
+    likely_bucket_count,
+    read_bucketed,
+    write_bucketed,
+)
 from jobatlas.sources.folders import Folder, materialize
 
-BUCKETS_SETTING = "spark.jobatlas.buckets"
 LOAD_METHODS = ("insert", "upsert", "overwrite")
 
+# Rows may carry their arrival in this column, which `read` leaves out. Of rows with one key, the one that
+# arrived last is then in force, in whatever order they were loaded. Null is earlier than any arrival.
+ARRIVAL = "_arrival"
+
 # With more layers than this, a load also folds the newest ones into one.
 MAX_LAYERS = 16
 
@@ -83,19 +94,32 @@ class Manifest:
     key: Sequence[str] = ()
     layers: Sequence[Layer] = ()
     batches: dict[str, int] = field(default_factory=dict)
+    found_by: Sequence[str] = ()
+
+    @property
+    def bucket_key(self) -> Sequence[str]:
+        return self.found_by or self.key
+
+    @property
+    def has_arrivals(self) -> bool:
+        return ARRIVAL in StructType.fromJson(self.schema).names
 
     def includes(self, batch: Batch | None) -> bool:
         return batch is not None and self.batches.get(batch.writer, -1) >= batch.number
 
 
 class Table:
-    """A stored table. With a `key`, every load keeps it unique and not null, like a primary key."""
+    """A stored table. With a `key`, every load keeps it unique and not null, like a primary key.
+
+    A table without a key may name columns that its rows are `found_by` in a `lookup`.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = ()):
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = (), found_by: Sequence[str] = ()):
         self.spark = spark
         self._folder = Folder(spark, path)
         self.path = self._folder.path
         self._declared_key = tuple(key)
+        self._found_by = tuple(found_by)
 
     @property
     def key(self) -> tuple[str, ...]:
@@ -109,12 +133,18 @@ class Table:
         """Whether a load of that name has been applied."""
         return self._manifest().includes(batch)
 
+    def last_batches(self) -> set[Batch]:
+        """Each writer's latest load."""
+        return set(map(Batch._make, self._manifest().batches.items()))
+
     def read(self) -> DataFrame:
         """The table as it is now. Later loads do not change what the DataFrame returns."""
-        manifest = self._manifest()
-        if manifest.schema is None:
-            raise FileNotFoundError(f"There is no table at {self.path}.")
-        return self._rows(manifest, manifest.layers)
+        manifest = self._stored_manifest()
+        return self._rows(manifest, manifest.layers).drop(ARRIVAL)
+
+    def lookup(self, keys: DataFrame) -> DataFrame:
+        """The rows that have one of the keys, which should be cheap to compute. Only their buckets are read."""
+        return self._lookup(self._stored_manifest(), keys).drop(ARRIVAL)
 
     def create(self, schema: StructType) -> None:
         """Create the table empty, unless it exists."""
@@ -124,9 +154,9 @@ class Table:
 
     def add_columns(self, columns: StructType) -> None:
         """Give the table those of `columns` that it lacks. They are null in the rows it has."""
-        manifest, stored = self._manifest(), self.read().schema
-        if added := [column for column in columns if column.name not in stored.names]:
-            self._publish(replace(manifest, schema=StructType([*stored, *added]).jsonValue()), manifest.layers)
+        manifest = self._stored_manifest()
+        if (widened := _widened(manifest, columns)) != manifest:
+            self._publish(widened, manifest.layers)
 
     def drop(self) -> None:
         """Make the table absent, if it exists. Its files stay; see `unused_paths`."""
@@ -148,7 +178,7 @@ class Table:
         """Add rows that the caller knows to be new, without looking at any key."""
         manifest = self._manifest_for(rows)
         if not manifest.includes(batch):
-            self._publish(manifest, [*manifest.layers, self._write(manifest, rows)], batch)
+            self._publish(manifest, [*manifest.layers, self._write(manifest, rows, buckets=0)], batch)
 
     def insert(self, rows: DataFrame) -> None:
         """Add rows with new keys. One stored key among them refuses them all, with KeyClashError."""
@@ -164,14 +194,17 @@ class Table:
     def upsert(self, rows: DataFrame, *, batch: Batch | None = None, check_key: bool = True) -> DataFrame:
         """Replace the rows with the same keys whole, nulls included, and add the others.
 
-        Returns the rows that this load stored.
+        Returns the rows that this load stored. Rows without an `ARRIVAL` take that of the row they replace.
         """
         manifest = self._keyed(self._manifest_for(rows))
         if manifest.includes(batch):
-            return self._scan(manifest, [])
+            return self._scan(manifest, []).drop(ARRIVAL)
+        if manifest.has_arrivals and ARRIVAL not in rows.columns:
+            rows = materialize(rows)
+            rows = rows.join(self._lookup(manifest, rows).select(*manifest.key, ARRIVAL), list(manifest.key), "left")
         layer = self._write(manifest, rows, check_key, replaces_rows=True)
         self._publish(manifest, [*manifest.layers, layer], batch)
-        return self._scan(manifest, [layer])
+        return self._scan(manifest, [layer]).drop(ARRIVAL)
 
     def bulk_upsert(self, rows: DataFrame, *, check_key: bool = True) -> None:
         """Upsert a batch that is about as large as the table, merging once now and not at every read."""
@@ -181,7 +214,7 @@ class Table:
             # Few stored rows outlast such a batch. Finding them by key first keeps whole rows out of the shuffle.
             outlasting = materialize(stored.select(*key).join(rows, key, "left_anti"))
             rows = conform(rows, stored.schema).unionByName(lookup_join(stored, outlasting, key, "left_semi"))
-        self._publish(manifest, [self._write(replace(manifest, layers=()), rows, check_key)])
+        self._publish(manifest, [self._write(manifest, rows, check_key, buckets=0)])
 
     def load(self, rows: DataFrame, method: str = "upsert") -> None:
         """Load rows by the name of a method: 'insert', 'upsert' or 'overwrite'."""
@@ -217,14 +250,22 @@ class Table:
         name = self._folder.last_name("_manifests/*.json")
         manifest = Manifest(**json.loads(self._folder.read_text(f"_manifests/{name}"))) if name else Manifest()
         if manifest.schema is None:
-            return replace(manifest, key=self._declared_key)
+            return replace(manifest, key=self._declared_key, found_by=self._found_by)
         if self._declared_key not in ((), tuple(manifest.key)):
             raise ValueError(f"The key of {self.path} is {manifest.key}, not {list(self._declared_key)}.")
         return replace(manifest, layers=[Layer(*layer) for layer in manifest.layers])
 
+    def _stored_manifest(self) -> Manifest:
+        manifest = self._manifest()
+        if manifest.schema is None:
+            raise FileNotFoundError(f"There is no table at {self.path}.")
+        return manifest
+
     def _manifest_for(self, rows: DataFrame) -> Manifest:
         manifest = self._manifest()
-        return manifest if manifest.schema else replace(manifest, schema=rows.schema.jsonValue())
+        if manifest.schema is None:
+            return replace(manifest, schema=rows.schema.jsonValue())
+        return _widened(manifest, StructType([column for column in rows.schema if column.name == ARRIVAL]))
 
     def _keyed(self, manifest: Manifest) -> Manifest:
         if not manifest.key:
@@ -238,32 +279,43 @@ class Table:
         paths = [self._data_path(layer.folder) for layer in layers]
         if not layers[0].buckets:
             return self._read_files(schema, paths)
-        bottom = read_bucketed(self.spark, paths[0], schema, manifest.key, layers[0].buckets)
+        bottom = read_bucketed(self.spark, paths[0], schema, manifest.bucket_key, layers[0].buckets)
         return bottom.union(self._read_files(schema, paths[1:])) if paths[1:] else bottom
 
+    def _lookup(self, manifest: Manifest, keys: DataFrame) -> DataFrame:
+        schema, key = StructType.fromJson(manifest.schema), list(manifest.bucket_key)
+        keys = keys.select(*(F.col(name).cast(schema[name].dataType) for name in key))
+        counts = sorted({layer.buckets for layer in manifest.layers if layer.buckets > 1})
+        wanted = keys.agg(*(F.collect_set(bucket_of_key(key, count)) for count in counts)).first() if counts else ()
+
+        def scan_layer(layer: Layer) -> DataFrame:
+            rows = self._read_files(schema, [self._data_path(layer.folder)])
+            return rows.where(bucket_of_file().isin(wanted[counts.index(layer.buckets)])) if layer.buckets > 1 else rows
+
+        def scan(layers: Sequence[Layer]) -> DataFrame:
+            return narrowed_to(reduce(DataFrame.union, map(scan_layer, layers), self._scan(manifest, [])), keys, key)
+
+        return _in_force(manifest, manifest.layers, scan).join(keys.distinct(), key, "left_semi").select(*schema.names)
+
     def _rows(self, manifest: Manifest, layers: Sequence[Layer]) -> DataFrame:
-        """The rows in force. Only changes are grouped by key; the bulk below them is just anti-joined."""
-        first_change = next((at for at, layer in enumerate(layers) if at and layer.replaces_rows), None)
-        if first_change is None:
-            return self._scan(manifest, layers)
-        changes = [self._scan(manifest, [layer]) for layer in layers[first_change:]]
-        latest = changes[0]
-        if len(changes) > 1:
-            numbered = (rows.withColumn("_layer", F.lit(at)) for at, rows in enumerate(changes))
-            latest = last_per_key(reduce(DataFrame.union, numbered), manifest.key, ["_layer"]).drop("_layer")
-        bulk, changed = self._scan(manifest, layers[:first_change]), self._scan(manifest, layers[first_change:])
-        return latest.unionByName(bulk.join(changed, list(manifest.key), "left_anti"))
+        return _in_force(manifest, layers, partial(self._scan, manifest))
 
     def _write(
-        self, manifest: Manifest, rows: DataFrame, check_key: bool = False, replaces_rows: bool = False
+        self,
+        manifest: Manifest,
+        rows: DataFrame,
+        check_key: bool = False,
+        replaces_rows: bool = False,
+        buckets: int | None = None,
     ) -> Layer:
-        """Write a layer that is to go on top of those in `manifest`."""
+        """Write a layer. Unless told otherwise, it gets buckets if it is the first in `manifest`."""
+        if buckets is None:
+            buckets = likely_bucket_count(rows) if manifest.bucket_key and not manifest.layers else 0
         if rows.schema.jsonValue() != manifest.schema:
             rows = conform(rows, StructType.fromJson(manifest.schema).toNullable())
         folder = uuid.uuid4().hex
-        buckets = int(self.spark.conf.get(BUCKETS_SETTING, "0")) if manifest.key and not manifest.layers else 0
         if buckets:
-            write_bucketed(rows, self._data_path(folder), manifest.key, buckets)
+            write_bucketed(rows, self._data_path(folder), manifest.bucket_key, buckets)
         else:
             self._write_files(rows, self._data_path(folder))
         layer = Layer(folder, self._folder.size_of(f"data/{folder}"), replaces_rows, buckets)
@@ -273,13 +325,25 @@ class Table:
 
     def _folded(self, manifest: Manifest, layers: Sequence[Layer], start: int) -> list[Layer]:
         """The layers, with all from `start` on rewritten as one."""
-        below, merged = replace(manifest, layers=layers[:start]), self._rows(manifest, layers[start:])
-        replaces_rows = any(layer.replaces_rows for layer in layers[start:])
-        return [*below.layers, self._write(below, merged, replaces_rows=replaces_rows)]
+        folded = layers[start:]
+        buckets = bucket_count(self.spark, sum(layer.size for layer in folded)) if manifest.bucket_key else 0
+        rows, replaces_rows = self._rows(manifest, folded), any(layer.replaces_rows for layer in folded)
+        return [*layers[:start], self._write(manifest, rows, replaces_rows=replaces_rows, buckets=buckets)]
+
+    def _settled(self, manifest: Manifest, layers: list[Layer]) -> list[Layer]:
+        """The layers after the folding, if any, that the newest one calls for."""
+        if manifest.bucket_key and len(layers) > 1:
+            # `append` and `bulk_upsert` spare themselves the buckets until an upsert needs them.
+            if layers[-1].replaces_rows and not layers[0].buckets:
+                return self._folded(manifest, layers, 0)
+            if layers[-1].size > bucket_bytes(self.spark) and not layers[-1].buckets:
+                return self._folded(manifest, layers, _fold_start(layers, len(layers) - 1))
+        if len(layers) > MAX_LAYERS:
+            return self._folded(manifest, layers, _fold_start(layers, len(layers) - 2))
+        return layers
 
     def _publish(self, manifest: Manifest, layers: list[Layer], batch: Batch | None = None) -> None:
-        if len(layers) > MAX_LAYERS:
-            layers = self._folded(manifest, layers, _fold_start(layers))
+        layers = self._settled(manifest, layers)
         batches = {**manifest.batches, batch.writer: batch.number} if batch else manifest.batches
         published = replace(manifest, version=manifest.version + 1, layers=layers, batches=batches)
         try:
@@ -288,9 +352,37 @@ class Table:
             raise ConcurrentWriteError(f"{self.path} was changed by another writer; repeat the load.") from taken
 
 
-def _fold_start(layers: Sequence[Layer]) -> int:
+def _in_force(manifest: Manifest, layers: Sequence[Layer], scan: Callable[[Sequence[Layer]], DataFrame]) -> DataFrame:
+    """The rows in force. Only changes are grouped by key; the bulk below them is just anti-joined."""
+    first_change = next((at for at, layer in enumerate(layers) if at and layer.replaces_rows), None)
+    if first_change is None:
+        return scan(layers)
+    order = [ARRIVAL, "_layer"] if manifest.has_arrivals else ["_layer"]
+    bulk = scan(layers[:first_change]).withColumn("_layer", F.lit(0))
+    changes = [scan([layers[at]]).withColumn("_layer", F.lit(at)) for at in range(first_change, len(layers))]
+    changed = reduce(DataFrame.union, changes)
+
+    def not_outdone(rows: DataFrame, rivals: DataFrame) -> DataFrame:
+        rival_key = (F.col(name).alias(f"_rival_{name}") for name in manifest.key)
+        rivals = rivals.select(*rival_key, F.struct(*order).alias("_turn"))
+        same_key = [F.col(name) == F.col(f"_rival_{name}") for name in manifest.key]
+        is_later = [F.col("_turn") > F.struct(*order)] if manifest.has_arrivals else []
+        return rows.join(rivals, same_key + is_later, "left_anti")
+
+    latest = last_per_key(changed, manifest.key, order) if len(changes) > 1 else changed
+    if manifest.has_arrivals:
+        latest = not_outdone(latest, bulk.where(F.col(ARRIVAL).isNotNull()))
+    return latest.unionByName(not_outdone(bulk, changed)).drop("_layer")
+
+
+def _widened(manifest: Manifest, columns: StructType) -> Manifest:
+    stored = StructType.fromJson(manifest.schema)
+    added = [column for column in columns.toNullable() if column.name not in stored.names]
+    return replace(manifest, schema=StructType([*stored, *added]).jsonValue())
+
+
+def _fold_start(layers: Sequence[Layer], start: int) -> int:
     """Where to start folding. A layer joins in once the newer ones reach half its size, so large ones rarely do."""
-    start = len(layers) - 2
     while start and layers[start - 1].size <= 2 * sum(layer.size for layer in layers[start:]):
         start -= 1
     return start

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from jobatlas.operators.lookup import narrowed_to
 from jobatlas.operators.search import SavedSearches, searchable
 from jobatlas.sources.folders import materialize
 from jobatlas.sources.store import Store
@@ -17,18 +16,23 @@ from jobatlas.streaming.runner import first_arrivals, start
 def announce_new_postings(
     deliveries: DataFrame, jobs: DataFrame, store: Store, every: str | None = None
 ) -> StreamingQuery:
-    """Append to `new_postings` one delivery of each id that is not among the clean `jobs`."""
+    """Append to `new_postings` one delivery of each id that is not among the clean `jobs`.
+
+    Their ids are set down in buckets at each start, so that a batch reads only the buckets of its own ids.
+    """
     described = deliveries.where(F.col("id").isNotNull()).select(
         F.lower("id").alias("job_id"), "delivery_id", "fetched_at", "role", "company_name", "location"
     )
     table = store.table("new_postings")
     table.create(described.schema)
+    known = Store(store.spark).table("known_ids", found_by=["job_id"])
+    known.overwrite(jobs.select("job_id").distinct())
+    known.compact()
 
     def announce(arrivals: DataFrame, batch: Batch) -> None:
         # Joining only now means that each id meets the warehouse once, however often it is delivered.
         new_ids = materialize(arrivals)
-        stored_ids = narrowed_to(jobs, new_ids, ["job_id"]).select("job_id").distinct()
-        table.append(new_ids.join(stored_ids, "job_id", "left_anti"), batch=batch)
+        table.append(new_ids.join(known.lookup(new_ids), "job_id", "left_anti"), batch=batch)
 
     return start(first_arrivals(described, ["job_id"]), announce, table, every)
 

@@ -5,23 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
-from jobatlas.operators.cleaning import clean_key, clean_postings, latest_clean
+from jobatlas.operators.cleaning import clean_postings
 from jobatlas.operators.geocoding import Gazetteer
-from jobatlas.operators.keyed import newer_than
-from jobatlas.operators.lookup import narrowed_to
 from jobatlas.operators.parallel import side_by_side, spread
 from jobatlas.plans.city_counts import CityCounts
-from jobatlas.plans.postings import quarantine_postings, unpack_pages
+from jobatlas.plans.postings import quarantine_postings, unpack_pages, upsert_clean
 from jobatlas.plans.serving import serving_population, with_population
-from jobatlas.schemas import BIGINT, DELIVERY_ORDER, INT, JOB, JOB_KEY, PAGE_POSTING_KEY, PLACE, UTC_TIME
+from jobatlas.schemas import DELIVERY_ORDER, JOB, PAGE_POSTING_KEY, PLACE
 from jobatlas.sources.store import Store
 from jobatlas.sources.tables import Batch
 from jobatlas.streaming.runner import start
 
-_ARRIVAL = StructType().add("fetched_at", UTC_TIME).add("page_id", BIGINT).add("position", INT)
-
 
 def ingest_pages(
     responses: DataFrame, gazetteer: Gazetteer, warehouse: Store, every: str | None = None, only: Column | None = None
@@ -29,18 +24,15 @@ def ingest_pages(
     """Upsert `jobs_clean` from a stream of API responses, quarantining what is bad. `only` filters the postings.
 
     Each row also stores the arrival that it came from, so that a late, older page never overwrites
-    a newer one. That also makes a repeated page or batch change nothing.
+    a newer one. That also makes a repeated page change nothing, and spares a batch from reading the table.
     """
     table = warehouse.table("jobs_clean")
     table.create(JOB)
-    table.add_columns(_ARRIVAL)
 
     def upsert(pages: DataFrame, batch: Batch) -> None:
         postings = unpack_pages(spread(pages), warehouse).where(F.lit(True) if only is None else only)
-        stored = narrowed_to(table.read(), postings.select(*clean_key()), JOB_KEY)
-        changes = newer_than(latest_clean(postings, gazetteer, _ARRIVAL.names), stored, JOB_KEY, _ARRIVAL.names)
         quarantine_postings(postings, warehouse, PAGE_POSTING_KEY)
-        table.upsert(changes, batch=batch, check_key=False)
+        upsert_clean(postings, gazetteer, warehouse, ("fetched_at", *PAGE_POSTING_KEY), batch)
 
     return start(responses, upsert, table, every)
 

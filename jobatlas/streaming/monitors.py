@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from jobatlas.operators.lookup import lookup_join
 from jobatlas.reports.runs import RUN_DEADLINE, run_verdicts
 from jobatlas.schemas import RUN_EVENT_KEY, RUN_KEY, RUN_VERDICT
 from jobatlas.sources.folders import materialize
@@ -49,15 +48,14 @@ def monitor_runs(run_log: DataFrame, store: Store, every: str | None = None) ->
     Ledger rows may arrive in any order, so each batch assesses the runs that it touches anew from
     all their events. A success that arrives late thereby clears its alert.
     """
-    events = store.table("run_events")
+    events = store.table("run_events", found_by=RUN_KEY)
     verdicts = store.table("run_alerts", [*RUN_KEY, "started_at"])
     verdicts.create(RUN_VERDICT)
 
     def update(arrivals: DataFrame, batch: Batch) -> None:
         new_events = materialize(arrivals)
         events.append(new_events, batch=batch)
-        touched = lookup_join(events.read(), new_events.select(*RUN_KEY), RUN_KEY, "left_semi")
-        verdicts.upsert(run_verdicts(materialize(touched)), batch=batch, check_key=False)
+        verdicts.upsert(run_verdicts(materialize(events.lookup(new_events))), batch=batch, check_key=False)
 
     return start(run_log.select(*RUN_EVENT_KEY), update, verdicts, every)
 

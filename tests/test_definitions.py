@@ -8,7 +8,7 @@ import pytest
 
 from jobatlas.queries import catalog
 from jobatlas.queries.definitions import defined_names, definition
-from jobatlas.sources.tables import BUCKETS_SETTING
+from jobatlas.sources.buckets import BUCKETS_SETTING
 from tests.awkward_data import awkward_tables
 from tests.builders import land, session_as_if_large
 from tests.comparison import assert_matches_sql

@@ -20,15 +20,16 @@ from jobatlas.plans.elt import Load
 from jobatlas.plans.ledger import Ledger
 from jobatlas.plans.sql_folder import SERVING_SQL, build_sql_folder
 from jobatlas.plans.validation import validate
+from jobatlas.queries import reporting, warehouse
 from jobatlas.reports.runs import run_failure_causes
 from jobatlas.reports.searches import search_jobs
-from jobatlas.schemas import CITY, DELIVERY, DELIVERY_ORDER, JOB
+from jobatlas.schemas import CITY, DELIVERY, DELIVERY_ORDER, JOB, RAW_POSTING
 from jobatlas.settings import Settings, SettingsError
 from jobatlas.sources.city_lists import HEADER
-from jobatlas.sources.csv_files import CsvTable, write_csv
+from jobatlas.sources.csv_files import write_csv
 from jobatlas.sources.database import SETTINGS_PREFIX, embedded_database
 from jobatlas.sources.datasets import dataset_path
-from jobatlas.sources.tables import Batch
+from jobatlas.sources.tables import Batch, Table
 from tests.builders import GAZETTEER, city, delivery, frame, job, land, posting, response, rows_of
 
 
@@ -101,6 +102,82 @@ def test_failed_first_load_is_recorded_and_repaired_by_the_next(spark, settings)
     assert "PATH_NOT_FOUND" in cause and last_step == "Saving the city list"
 
 
+@pytest.mark.parametrize("last_loaded", ["jobs_raw", "population", "jobs_clean"])
+@pytest.mark.parametrize("has_clean", [False, True])
+@pytest.mark.parametrize("has_raw", [False, True])
+def test_one_rerun_repairs_a_failure_from_any_starting_state(spark, settings, has_raw, has_clean, last_loaded):
+    load, publish = Load(spark, settings), Table._publish
+    if has_raw:
+        load.warehouse.table("jobs_raw").create(RAW_POSTING)
+    if has_clean:
+        load.warehouse.adopt("jobs_clean", frame(spark, JOB, [job("z")]))
+
+    def publish_and_crash(table, *arguments):
+        publish(table, *arguments)
+        if table.path.endswith(last_loaded):
+            raise OSError("simulated crash")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError, match="simulated"):
+        patch.setattr(Table, "_publish", publish_and_crash)
+        load.run(report=False)
+    load.run(report=False)
+    expected = [("a", "alby"), ("b", "alby" if has_raw else "brix city"), *[("z", "alby")] * has_clean]
+    assert rows_of(load.warehouse.read("jobs_clean"), "job_id", "city_geopy") == expected
+    assert not load.is_first_load()
+
+
+def test_batch_and_stream_share_a_warehouse(spark, settings, tmp_path, capsys):
+    config, load = config_file(tmp_path, settings), Load(spark, settings)
+    main(["follow", config])
+    newest = replace(settings, feed_path=str(tmp_path / "newest"))
+    land_pages(newest, "newest.json", response(500, [posting(id="A", location="Brix")]))
+    Load(spark, newest).run()
+    land_pages(settings, "late.json", response(40, [posting(id="A", location="Cötton")]))
+    main(["follow", config])
+    clean = load.warehouse.table("jobs_clean")
+    assert rows_of(clean.read(), "job_id", "city_geopy") == [("a", "brix city"), ("b", "brix city")]
+    assert load.reporting.read("replica_jobs").columns == JOB.names
+
+    main(["unused", settings.warehouse_path])
+    unused = set(capsys.readouterr().out.splitlines())
+    assert unused >= set(clean.unused_paths()) != set() and not unused & set(clean.folders())
+
+
+def test_clean_upsert_returns_what_was_stored(spark, tmp_path, monkeypatch):
+    data_dir = land(tmp_path, stored_jobs=[job("b")], job_feed=[delivery(1)], gazetteer=GAZETTEER)
+    merged = warehouse.upsert_clean_jobs(spark, data_dir)
+    assert rows_of(merged, "job_id", "action") == [("a1", "inserted"), ("b", "kept")]
+    monkeypatch.setattr(Table, "_settled", lambda _table, _manifest, layers: layers[:1])
+    assert rows_of(warehouse.upsert_clean_jobs(spark, data_dir), "job_id") == [("b",)]
+
+
+def test_city_counts_take_each_feed_once(spark, tmp_path):
+    def update(name, *deliveries):
+        data_dir = land(tmp_path / name, stored_jobs=[job("a1")], job_feed=deliveries, gazetteer=GAZETTEER)
+        counts = warehouse.update_city_counts(spark, data_dir, str(tmp_path / "store"))
+        return rows_of(counts, "city", "added", "jobs_after")
+
+    second = delivery(2, id="C"), delivery(3, id="D"), delivery(4, id="B", location="Brix")
+    assert update("first", delivery(1, id="B")) == [("alby", 1, 2)]
+    assert update("second", *second) == update("again", *reversed(second)) == [("alby", 2, 3), ("brix city", 0, 1)]
+
+
+def test_new_extract_and_mart_files_take_effect(spark, tmp_path):
+    def refresh(extract_type):
+        extract = 'source = "jobs_clean"\ncolumns = ["job_id", "job_title", "url", "date_posted"]\n'
+        extract += f'extract_type = "{extract_type}"\nincremental_column = "date_posted"'
+        (tmp_path / "links.toml").write_text(extract)
+        return rows_of(reporting.refresh_marts_from_files(spark, data_dir, str(tmp_path / "store"), data_dir, "linked"))
+
+    (tmp_path / "linked.sql").write_text("SELECT count(url) AS urls, count(source) AS sources FROM {links}")
+    data_dir = land(tmp_path, stored_jobs=[job("a")], city_population=[city(1)])
+    assert refresh("full") == [(1, 0)]
+    land(tmp_path, stored_jobs=[job("tied"), job("newer", date_posted=datetime(2024, 2, 1))])
+    assert refresh("incremental") == [(2, 0)]
+    with pytest.raises(SettingsError, match="links.toml .* Unknown extract type 'partial'"):
+        refresh("partial")
+
+
 def test_marts_are_published_to_a_configured_database(spark, settings):
     session = spark.newSession()
     load = Load(session, settings)
@@ -111,6 +188,7 @@ def test_marts_are_published_to_a_configured_database(spark, settings):
         load.run(serve=False)
         assert rows_of(database.read("city_with_most_jobs")) == [("alby", 1, 4)]
         assert rows_of(database.read("job_yearly_comparison")) == [(2024, 1, 2)] * 2
+        assert rows_of(database.read("replica_jobs")) == rows_of(load.reporting.read("replica_jobs"))
 
 
 def test_command_line_grooms_cities_and_runs_everything(spark, settings, tmp_path, capsys):
@@ -118,7 +196,7 @@ def test_command_line_grooms_cities_and_runs_everything(spark, settings, tmp_pat
     listing.write_text(f"{HEADER}\n9,9,8,Alby,Norland,0.1,W,1\n5,5,4,Atlantis,Sea,0.2,W,2\n")
     main(["groom", str(listing), settings.gazetteer_path, str(tmp_path / "groomed")])
     prepared = capsys.readouterr().out.strip()
-    assert rows_of(CsvTable(spark, str(tmp_path / "groomed/cities_not_found")).read()) == [("atlantis, sea",)]
+    assert rows_of(spark.read.csv(str(tmp_path / "groomed/cities_not_found"), header=True)) == [("atlantis, sea",)]
 
     (tmp_path / "sql").mkdir()
     (tmp_path / "sql/titles.sql").write_text("SELECT DISTINCT job_title FROM {serving_jobs};")

@@ -9,13 +9,13 @@ from contextlib import redirect_stdout
 import pytest
 
 from jobatlas.operators.cleaning import clean_postings
-from jobatlas.plans import serving
+from jobatlas.plans import postings, serving
 from jobatlas.queries import feed, market, reporting
-from jobatlas.schemas import JOB
+from jobatlas.schemas import DELIVERY, JOB
+from jobatlas.sources.buckets import BUCKET_BYTES_SETTING, BUCKETS_SETTING
 from jobatlas.sources.datasets import read_dataset, read_gazetteer
 from jobatlas.sources.store import Store
-from jobatlas.sources.tables import BUCKETS_SETTING
-from tests.builders import frame, job, rows_of
+from tests.builders import delivery, frame, job, rows_of
 
 
 def plan_of(rows):
@@ -79,3 +79,49 @@ def test_bucketed_table_takes_changes_without_being_shuffled(spark, tmp_path):
     (columns,) = shuffles(table.read())
     assert "job_description" not in columns
     assert session.catalog.listTables() == []
+
+
+def measured(rows, metric):
+    """Run the rows, without adaptive planning, and sum a metric over the plan."""
+
+    def total(node):
+        own, children = node.metrics().get(metric), node.children()
+        below = sum(total(children.apply(number)) for number in range(children.size()))
+        return below + (own.get().value() if own.isDefined() else 0)
+
+    fresh = rows.select("*")
+    fresh.collect()
+    return total(fresh._jdf.queryExecution().executedPlan())
+
+
+def test_read_after_several_upserts_shuffles_none_of_the_bulk_by_default(large, sample_dir):
+    large.conf.set("spark.sql.adaptive.enabled", "false")
+    warehouse, stored = Store(large), read_dataset(large, sample_dir, "stored_jobs")
+    table = warehouse.adopt("jobs_clean", stored)
+    for number in range(3):
+        postings.upsert_clean(frame(large, DELIVERY, [delivery(number)]), read_gazetteer(large, sample_dir), warehouse)
+    assert table.read().count() == stored.count() + 1 > 1000
+    assert 0 < measured(table.read(), "shuffleRecordsWritten") < 10
+
+
+def test_lookup_reads_as_much_of_a_table_ten_times_as_large(large):
+    large.conf.set("spark.sql.adaptive.enabled", "false")
+    large.conf.set(BUCKET_BYTES_SETTING, "30000")
+    bytes_read = []
+    for size in (5_000, 50_000):
+        table = Store(large).table("pairs", ["key"])
+        table.overwrite(large.range(size).selectExpr("id AS key", "md5(string(id)) AS value"))
+        table.compact()
+        table.upsert(frame(large, "key long, value string", [(7, "new"), (8, "unasked")]))
+        found = table.lookup(frame(large, "key int", [(7,), (7,), (1,), (-1,)]))
+        assert rows_of(found) == [(1, "c4ca4238a0b923820dcc509a6f75849b"), (7, "new")]
+        bytes_read.append(measured(found, "filesSize"))
+    assert 0 < bytes_read[1] < 2 * bytes_read[0]
+
+
+def test_saved_searches_drop_the_description_before_rows_multiply(large, sample_dir):
+    matches = market.saved_search_matches(large, sample_dir)
+    plan = plan_of(matches)
+    (exploded,) = re.findall(r"^Arguments: explode.*$", plan, re.MULTILINE)
+    assert not any("job_description" in columns for columns in [exploded, *shuffles(matches)])
+    assert len(re.findall(r"^\(\d+\) ArrowEvalPython", plan, re.MULTILINE)) == 1

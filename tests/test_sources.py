@@ -6,16 +6,18 @@ import csv
 from datetime import datetime
 from pathlib import Path
 
+import duckdb
 import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from py4j.protocol import Py4JJavaError
+from pyspark.sql.types import StructType
 
 from jobatlas.plans.cities import load_city_lists
 from jobatlas.schemas import CSV_LINE, LISTED_CITY, RESPONSE
 from jobatlas.sources.city_lists import HEADER
-from jobatlas.sources.csv_files import CsvTable, export_csv, read_csv
-from jobatlas.sources.database import SETTINGS_PREFIX, Database, embedded_database
+from jobatlas.sources.csv_files import export_csv, read_csv
+from jobatlas.sources.database import SETTINGS_PREFIX, Database, embedded_database, merge_statement
 from jobatlas.sources.pages import page_postings, parse_pages
 from jobatlas.sources.store import Store
 from jobatlas.sources.tables import InvalidKeyError, KeyClashError
@@ -29,6 +31,8 @@ def test_each_bad_page_gets_its_reason(spark):
         ("http_error", {"status_code": 503}),
         ("not_a_json_object", {"body": None}),
         ("not_a_json_object", {"body": '{"results": [{"id": "cut'}),
+        ("not_a_json_object", {"body": '{"results":[{"id":"a"}]},"x":1'}),
+        ("not_a_json_object", {"body": '{"results":[{"id":"b"}]},"closed":true} junk'}),
         ("no_results", {"body": '{"detail": "wait"}'}),
         ("posting_misfit", {"results": [posting(), None]}),
         ("posting_misfit", {"results": [posting(keywords="sql")]}),
@@ -74,12 +78,20 @@ def test_export_reads_back_exactly(spark, texts):
 def test_export_replaces_the_last_one_and_is_ordinary_csv(spark, store):
     for text in ("old", 'say "hi",\nthen go'):
         export_csv(frame(spark, "n int, text string", [(1, text)]), store.path("csv"))
-    (folder,) = CsvTable(spark, store.path("csv")).folders()
-    (file,) = Path(folder).glob("*.csv")
+    assert spark.read.csv(store.path("csv"), header=True, multiLine=True, escape='"').count() == 1
+    (file,) = Path(store.path("csv")).rglob("*.csv")
     with file.open(newline="") as lines:
         assert list(csv.reader(lines)) == [["n", "text"], ["1", 'say "hi",\nthen go']]
 
 
+def test_export_deletes_nothing_and_takes_no_foreign_folder(spark, tmp_path):
+    first = export_csv(spark.range(3), str(tmp_path / "numbers"))
+    assert rows_of(export_csv(first.where("id > 0"), str(tmp_path / "numbers"))) == [(1,), (2,)]
+    assert spark.read.csv(str(tmp_path / "numbers.earlier/*"), header=True).count() == 3
+    with pytest.raises(FileExistsError, match="not an export"):
+        export_csv(spark.range(3), str(tmp_path))
+
+
 def test_foreign_csv_is_read_by_its_header(spark, tmp_path):
     file = tmp_path / "cities.csv"
     header = b"Rank,City,country,note,population,pop2024,pop2023,growthRate,type\r\n"
@@ -132,6 +144,36 @@ def test_database_reads_a_table_that_others_made(spark):
         assert rows_of(database.read("TOWNS", split_by="NUMBER")) == [(None,), (-5,), (7,), (900,)]
 
 
+def test_database_upserts_into_a_table_that_others_made(spark):
+    schema, key = "job_id string, job_title string, remote string", ["job_id", "job_title"]
+    offered = [(f"it's {number:02}", "cook", None if number % 2 else "true") for number in range(40)]
+    with embedded_database(spark) as database:
+        database.execute(
+            "CREATE TABLE jobs (job_id VARCHAR(9), job_title VARCHAR(9), remote VARCHAR(9), "
+            "PRIMARY KEY (job_id, job_title))",
+            "INSERT INTO jobs VALUES ('it''s 01', 'cook', 'false'), ('kept', 'cook', 'false')",
+        )
+        database.load(frame(spark, schema, offered), "jobs", key)
+        with pytest.raises(Py4JJavaError, match="duplicate key"):
+            database.load(frame(spark, schema, [("kept ", "cook", "true")]), "jobs", key)
+        stored = database.read("jobs")
+        assert stored.columns == [*key, "remote"] and rows_of(stored) == [*offered, ("kept", "cook", "false")]
+        assert sorted(stored.rdd.glom().map(len).collect()) == [5] * 7 + [6]
+
+        database.load(frame(spark, schema, offered), "mart", method="overwrite")
+        assert spark.read.jdbc(database.url, '"mart"').columns == [*key, "remote"]
+        assert rows_of(database.read("mart")) == offered
+
+
+def test_merge_leaves_equal_rows_unwritten():
+    with duckdb.connect() as connection:
+        connection.execute("CREATE TABLE target AS FROM (VALUES ('a', NULL), ('b', 'x'), ('c', 'x')) AS _(id, text)")
+        connection.execute("CREATE TABLE batch AS FROM (VALUES ('a', NULL), ('b', NULL), ('d', 'x')) AS _(id, text)")
+        merge = merge_statement("target", "batch", StructType().add("id", "string").add("text", "string"), ["id"])
+        assert connection.execute(merge).fetchall() == [(2,)]
+        assert dict(connection.execute("FROM target").fetchall()) == {"a": None, "b": None, "c": "x", "d": "x"}
+
+
 def test_database_load_survives_tasks_that_commit_twice(spark):
     class Unlucky(Database):
         def _append(self, rows, table):

@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from jobatlas.sources import folders
+from jobatlas.sources.buckets import BUCKET_BYTES_SETTING
 from jobatlas.sources.folders import materialize, scratch_folder, scratch_scope, shared_folder
 from jobatlas.sources.store import Store
 from jobatlas.sources.tables import (
+    ARRIVAL,
     MAX_LAYERS,
     Batch,
     ConcurrentWriteError,
@@ -148,6 +150,19 @@ def test_small_upserts_never_rewrite_a_large_table(spark, store, rows):
     assert bulk in table.unused_paths() and not set(table.folders()) & set(table.unused_paths())
 
 
+@pytest.mark.parametrize("bucket_bytes", [10**6, 500], ids=["in layers", "folded at once"])
+def test_last_arrival_wins_in_whatever_order_it_is_loaded(large, bucket_bytes):
+    large.conf.set(BUCKET_BYTES_SETTING, str(bucket_bytes))
+    table = Store(large).table("pairs", ["key"])
+    table.upsert(frame(large, SCHEMA, [(1, "undated"), (4, "undated")]))
+    for batch in ([(1, "new", 5), (2, "old", 1), (3, "new", 5)], [(1, "old", 4), (2, "new", 2)]):
+        table.upsert(frame(large, f"{SCHEMA}, {ARRIVAL} int", batch))
+    table.upsert(frame(large, SCHEMA, [(3, "corrected")]))
+    table.upsert(frame(large, f"{SCHEMA}, {ARRIVAL} int", [(3, "old", 4)]))
+    assert rows_of(table.read()) == [(1, "new"), (2, "new"), (3, "corrected"), (4, "undated")]
+    assert (len(table.folders()) == 5) == (bucket_bytes > 500)
+
+
 METHODS = st.sampled_from(["insert", "upsert", "upsert", "overwrite"])
 BATCHES = st.dictionaries(st.integers(0, 6), st.none() | st.text("ab ", max_size=2), max_size=3)
 
