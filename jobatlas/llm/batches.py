@@ -1,15 +1,45 @@
-"""Regrouping the Arrow batches of a task, so that its memory follows a byte budget and not a row count."""
+"""Python inside tasks: regrouping Arrow batches, so that memory follows a byte budget and not a row count."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+import ctypes
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import suppress
 from itertools import groupby, islice, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 MEGABYTE = 1024**2
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+Batches = Iterator[pa.RecordBatch]
+
+
+def limit_batch_bytes(spark: SparkSession) -> None:
+    """Unless the session has a limit of its own, send Python 2 MB at a time. Both sides hold several copies of a batch.
+
+    Spark reads the setting only when a plan runs, so it stays set.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, str(2 * MEGABYTE))
+
+
+def map_batches(rows: DataFrame, step: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
+    """`mapInArrow` on small batches. Spark keeps its Python workers, so each task hands back the memory it freed."""
+
+    def run(batches: Batches) -> Batches:
+        yield from step(batches)
+        pa.default_memory_pool().release_unused()
+        with suppress(OSError):
+            ctypes.CDLL("libc.so.6").malloc_trim(0)
+
+    run.__name__ = getattr(step, "func", step).__name__
+    limit_batch_bytes(rows.sparkSession)
+    return rows.mapInArrow(run, schema)
 
 
 def text_slices(texts: pa.Array, budget: int = MEGABYTE) -> Iterator[slice]:
@@ -18,7 +48,7 @@ def text_slices(texts: pa.Array, budget: int = MEGABYTE) -> Iterator[slice]:
     return _runs((np.cumsum(sizes) - sizes) // budget)
 
 
-def text_chunks(batches: Iterable[pa.RecordBatch], budget: int = MEGABYTE) -> Iterator[pa.RecordBatch]:
+def text_chunks(batches: Iterable[pa.RecordBatch], budget: int = MEGABYTE) -> Batches:
     """The same rows in batches whose `text` column holds about `budget` bytes."""
     held, size = [], 0
     for batch in batches:
@@ -32,7 +62,7 @@ def text_chunks(batches: Iterable[pa.RecordBatch], budget: int = MEGABYTE) -> It
         yield pa.concat_batches(held)
 
 
-def sorted_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+def sorted_groups(batches: Iterable[pa.RecordBatch], key: str) -> Batches:
     """One batch for each value of an integer column that the rows are sorted by. Groups must be of bounded size."""
     parts = (batch[rows] for batch in batches for rows in _runs(batch[key].to_numpy()))
     for _, group in groupby(parts, lambda part: part[key][0].as_py()):
@@ -47,7 +77,7 @@ def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
             yield from zip(*(column.to_pylist() for column in batch.slice(start, step).columns), strict=True)
 
 
-def batched_rows(rows: Iterator[Sequence], schema: pa.Schema, size: int = 2048) -> Iterator[pa.RecordBatch]:
+def batched_rows(rows: Iterator[Sequence], schema: pa.Schema, size: int = 2048) -> Batches:
     while some := list(islice(rows, size)):
         yield pa.record_batch([list(column) for column in zip(*some, strict=True)], schema)
 

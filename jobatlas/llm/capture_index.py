@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobatlas.llm.batches import batched_rows, rows_of
+from jobatlas.llm.batches import Batches, batched_rows, map_batches, rows_of
 from jobatlas.llm.corpus import parts_for, whole_text
 from jobatlas.llm.shared_files import SharedFiles
 from jobatlas.sources.folders import Folder
@@ -49,7 +49,7 @@ def write_index(captures: DataFrame, folder: str, block_lines: int = 1000, shard
     spark = captures.sparkSession
     location = Folder(spark, folder).full_path
 
-    def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def write_shard(batches: Batches) -> Batches:
         lines, directory = rows_of(batches), []
         if not (first_block := list(islice(lines, block_lines))):
             return
@@ -73,7 +73,7 @@ def write_index(captures: DataFrame, folder: str, block_lines: int = 1000, shard
     byte_range = F.to_json(F.struct("filename", "offset", "length"))
     lines = captures.select(url_key("url").alias("key"), byte_range.alias("at"))
     in_order = lines.repartitionByRange(shards, "key", "at").sortWithinPartitions("key", "at")
-    in_order.mapInArrow(write_shard, _SHARD_DDL).write.parquet(f"{folder}/shards")
+    map_batches(in_order, write_shard, _SHARD_DDL).write.parquet(f"{folder}/shards")
 
 
 def find_captures(urls: DataFrame, folder: str) -> DataFrame:
@@ -109,7 +109,7 @@ def _find_lines(prefixes: DataFrame, folder: str) -> DataFrame:
     location = Folder(spark, folder).full_path
     shards = _shards(spark, folder)
 
-    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def route(batches: Batches) -> Batches:
         firsts, lasts = ([f"{shard[end]} " for shard in shards] for end in (0, 1))
         routed = (
             (number, prefix)
@@ -118,16 +118,16 @@ def _find_lines(prefixes: DataFrame, folder: str) -> DataFrame:
         )
         return batched_rows(routed, pa.schema({"shard": pa.int32(), "prefix": pa.string()}))
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def search(batches: Batches) -> Batches:
         with SharedFiles(location) as files:
             for number, wanted in groupby(rows_of(batches), itemgetter(0)):
                 shard = Shard(files, *shards[number][2:])
                 found = (line.split(" ", 1) for _, prefix in wanted for line in shard.lines_starting(prefix))
                 yield from batched_rows(found, pa.schema({"key": pa.string(), "at": pa.string()}))
 
-    routed = prefixes.distinct().mapInArrow(route, "shard int, prefix string")
+    routed = map_batches(prefixes.distinct(), route, "shard int, prefix string")
     in_order = routed.repartitionById(max(len(shards), 1), "shard").sortWithinPartitions("shard", "prefix")
-    return _captures(in_order.mapInArrow(search, "key string, at string"))
+    return _captures(map_batches(in_order, search, "key string, at string"))
 
 
 def _after(prefix: str) -> str:

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobatlas.llm.batches import text_slices
+from jobatlas.llm.batches import limit_batch_bytes, text_slices
 from jobatlas.llm.corpus import ids_and_texts, whole_text
 from jobatlas.operators.lookup import lookup_join
 from jobatlas.sources.folders import materialize
@@ -51,7 +51,8 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, max_rows: int, max_
             if row.bytes <= room:
                 chosen[row.doc_id, row.text_hash] = label
                 room -= row.bytes
-    wanted = documents.sparkSession.createDataFrame(list(chosen), "doc_id long, text_hash long")
+    keys = pa.table(list(np.array(list(chosen), np.int64).reshape(-1, 2).T), ["doc_id", "text_hash"])
+    wanted = documents.sparkSession.createDataFrame(keys)
     found = texts.join(F.broadcast(wanted), ["doc_id", "text_hash"], "left_semi").distinct().collect()
     found.sort(key=lambda row: row.text_hash)
     share = distinct.agg(F.coalesce(F.avg("label"), F.lit(0.0))).collect()[0][0]
@@ -64,6 +65,7 @@ def with_scores(documents: DataFrame, score: Callable[[pa.Array], np.ndarray]) -
     def score_batch(texts: pa.Array) -> pa.Array:
         return pa.array(np.concatenate([np.empty(0), *(score(texts[rows]) for rows in text_slices(texts))]))
 
+    limit_batch_bytes(documents.sparkSession)
     # Marked so that a filter on the score does not make Spark compute it a second time.
     scores = F.arrow_udf(score_batch, "double").asNondeterministic()
     return documents.withColumn("score", scores(whole_text())).withColumn("predicted", F.expr("int(score >= 0.5)"))

@@ -7,14 +7,12 @@ so the seeds of a pair are all that tiling needs: the corpus is read once and no
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobatlas.llm.batches import text_chunks
+from jobatlas.llm.batches import Batches, map_batches, text_chunks
 from jobatlas.llm.corpus import boxed, document_key, whole_text
 from jobatlas.llm.tiling import Tile, greedy_tiles
 from jobatlas.llm.words import plain_words
@@ -109,7 +107,7 @@ def _seeds(texts: DataFrame, min_match: int, bitmap: np.ndarray | None = None) -
     owner, owner_type = texts.dtypes[0]
     shared_bitmap = texts.sparkSession.sparkContext.broadcast(bitmap)
 
-    def seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def seeds(batches: Batches) -> Batches:
         for chunk in text_chunks(batches):
             hashes, row, at = plain_words(chunk["text"]).grams(min_match)
             if shared_bitmap.value is not None:
@@ -118,7 +116,7 @@ def _seeds(texts: DataFrame, min_match: int, bitmap: np.ndarray | None = None) -
                 hashes, row, at = hashes[passes], row[passes], at[passes]
             yield pa.record_batch({owner: chunk[owner].take(row), "at": at, "seed": hashes.view(np.int64)})
 
-    return texts.mapInArrow(seeds, f"{owner} {owner_type}, at long, seed long")
+    return map_batches(texts, seeds, f"{owner} {owner_type}, at long, seed long")
 
 
 def _bitmap(seeds: DataFrame) -> np.ndarray:

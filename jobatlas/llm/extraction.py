@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from jobatlas.llm.batches import limit_batch_bytes
 from jobatlas.llm.corpus import whole_text
 from jobatlas.llm.html_blocks import Block, read_blocks
 from jobatlas.llm.html_layouts import layout_examples
@@ -38,6 +39,7 @@ def extract_main_text(pages: DataFrame, weights: Weights) -> DataFrame:
     def extract(htmls: pa.Array) -> pa.Array:
         return pa.array([main_text(html.as_py(), weights) for html in htmls], pa.string())
 
+    limit_batch_bytes(pages.sparkSession)
     return pages.withColumn("text", F.arrow_udf(extract, "string")(whole_text("html")))
 
 

@@ -12,7 +12,6 @@ verifies the candidates that are not connected yet and returns one link per docu
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import pairwise
@@ -23,7 +22,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobatlas.llm.batches import bounds_of, ranges, sorted_groups, text_chunks
+from jobatlas.llm.batches import Batches, bounds_of, map_batches, ranges, sorted_groups, text_chunks
 from jobatlas.llm.corpus import boxed, ids_and_texts, one_row_per_id, releasing_shuffles
 from jobatlas.llm.superminhash import band_keys, shingle_sets, signatures
 from jobatlas.operators.components import connected_components
@@ -49,7 +48,7 @@ class Matcher:
     band_rows: int = 5
     block_shingles: int = 400_000
 
-    def sign(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def sign(self, batches: Batches) -> Batches:
         """Turn (doc_id, text) into the size and digest of its set, and its bucket in each band."""
         for chunk in text_chunks(batches):
             shingles, counts = shingle_sets(chunk["text"], self.shingle_words)
@@ -109,7 +108,7 @@ def drop_near_duplicates(documents: DataFrame, matcher: Matcher = DEFAULT_MATCHE
 def _groups(matcher: Matcher, texts: DataFrame) -> DataFrame:
     with releasing_shuffles(texts.sparkSession):
         schema = "doc_id long, n_shingles long, set_digest string, buckets array<long>"
-        signed = materialize(texts.mapInArrow(matcher.sign, schema))
+        signed = materialize(map_batches(texts, matcher.sign, schema))
         linkable = signed.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
         copies = materialize(_equal_sets(linkable))
         originals = lookup_join(linkable, copies.select("doc_id"), ["doc_id"], "left_anti")
@@ -177,11 +176,11 @@ def _block_pairs(matcher: Matcher, unsettled: DataFrame) -> DataFrame:
 def _verified(matcher: Matcher, tiles: DataFrame, candidates: DataFrame) -> DataFrame:
     """Verify within each tile and return (node, root) for the components that thereby merge."""
 
-    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def link(batches: Batches) -> Batches:
         return (matcher.link(tile) for tile in sorted_groups(batches, "tile") if len(tile) > 1)
 
     filled = lookup_join(candidates, materialize(tiles.select("doc_id", "component_id", "tile")), ["doc_id"], "inner")
-    links = filled.repartition("tile").sortWithinPartitions("tile").mapInArrow(link, "node long, other long")
+    links = map_batches(filled.repartition("tile").sortWithinPartitions("tile"), link, "node long, other long")
     return connected_components(links)
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from jobatlas.llm.batches import MEGABYTE, bounds_of, ranges, text_chunks
+from jobatlas.llm.batches import MEGABYTE, Batches, bounds_of, map_batches, ranges, text_chunks
 from jobatlas.llm.corpus import ids_and_texts, parts_for
 from jobatlas.llm.tokens import BatchEncoder, TokenizerFile
 from jobatlas.sources.folders import materialize
@@ -34,9 +34,9 @@ def cut_pieces(
     """
     tokenizer = documents.sparkSession.sparkContext.broadcast(tuple(TokenizerFile.read(tokenizer_file)))
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut(batches: Batches) -> Batches:
         encoder = None
-        for chunk in text_chunks(batches, 8 * MEGABYTE):
+        for chunk in text_chunks(batches, 3 * MEGABYTE):
             encoder = encoder or BatchEncoder(TokenizerFile(*tokenizer.value))
             ids, bounds = encoder.encode(chunk["text"])
             yield _pieces(chunk["doc_id"], np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1, capacity)
@@ -72,7 +72,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, pool_pieces:
     pools = stored.repartition(parts_for(stored.count(), pool_pieces)).sortWithinPartitions("length", "doc_id", "piece")
     numbered = pools.withColumn("sequence_id", F.shiftleft(F.spark_partition_id().cast("long"), 32))
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pack(batches: Batches) -> Batches:
         if not (held := list(batches)):
             return
         pool = pa.Table.from_batches(held)
@@ -87,7 +87,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, pool_pieces:
         placed = pool.drop_columns("sequence_id").append_column("sequence_id", pa.array(sequence_id))
         yield from placed.append_column("offset", pa.array(offset)).to_batches()
 
-    return numbered.mapInArrow(pack, StructType(list(numbered.schema.toNullable())).add("offset", "long"))
+    return map_batches(numbered, pack, StructType(list(numbered.schema.toNullable())).add("offset", "long"))
 
 
 def join_sequences(packed: DataFrame) -> DataFrame:

@@ -9,7 +9,6 @@ Windows, and the leads found among them, are therefore shuffled in compressed pa
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
 
@@ -19,7 +18,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobatlas.llm.batches import MEGABYTE, rows_of, text_chunks
+from jobatlas.llm.batches import MEGABYTE, Batches, map_batches, rows_of, text_chunks
 from jobatlas.llm.corpus import parts_for
 from jobatlas.llm.words import mix, split_at_spaces
 
@@ -29,10 +28,11 @@ SEGMENT_WINDOWS = 128
 # Inside tasks, windows and leads are integer matrices with one row per field.
 _WINDOW_FIELDS = ("hash", "doc_id", "position")
 _LEAD_FIELDS = ("doc_id", "first", "last", "source_id", "segment")
+_LEAD_DDL = ", ".join(f"{name} long" for name in _LEAD_FIELDS)
 _PARCEL_DDL = "part int, fields int, content binary"
 
 
-def find_leads(texts: DataFrame, window_words: int, task_bytes: int = 4 * MEGABYTE, fan_out: int = 5000) -> DataFrame:
+def find_leads(texts: DataFrame, window_words: int, task_bytes: int = 3 * MEGABYTE, fan_out: int = 5000) -> DataFrame:
     """(doc_id, first, last, source_id, segment): windows from `first` to `last` may repeat that segment's.
 
     Every window that a lesser document has too lies in a lead, unless another window of a still lesser
@@ -47,28 +47,28 @@ def find_leads(texts: DataFrame, window_words: int, task_bytes: int = 4 * MEGABY
     while widths[0] * fan_out < parts:
         widths.insert(0, widths[0] * fan_out)
 
-    def forward(windows: np.ndarray, leads: np.ndarray, window_width: int | None, lead_width: int) -> Iterator:
+    def forward(windows: np.ndarray, leads: np.ndarray, window_width: int | None, lead_width: int) -> Batches:
         firsts, found = _split_off_repeats(windows)
         if window_width:
             yield _parcels(firsts, firsts[0], parts, window_width)
         leads = _merge_leads(np.hstack([leads, found]))
         yield _parcels(leads, mix(leads[0].view(np.uint64)), parts, lead_width)
 
-    def hash_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def hash_windows(batches: Batches) -> Batches:
         for chunk in text_chunks(batches, task_bytes):
             windows = np.hstack([_windows(some, window_words) for some in text_chunks([chunk])])
             yield from forward(windows, _nothing(_LEAD_FIELDS), widths[0], widths[0])
 
-    def relay(window_width: int | None, lead_width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def relay(window_width: int | None, lead_width: int, batches: Batches) -> Batches:
         return forward(*_unpack(batches), window_width, lead_width)
 
-    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def finish(batches: Batches) -> Batches:
         yield pa.record_batch(list(_merge_leads(_unpack(batches)[1])), _LEAD_FIELDS)
 
-    parcels = texts.mapInArrow(hash_windows, _PARCEL_DDL)
+    parcels = map_batches(texts, hash_windows, _PARCEL_DDL)
     for step in [*((width, widths[0]) for width in widths[1:]), *((None, width) for width in widths)]:
-        parcels = parcels.repartitionById(parts, "part").mapInArrow(partial(relay, *step), _PARCEL_DDL)
-    return parcels.repartitionById(parts, "part").mapInArrow(finish, ", ".join(f"{name} long" for name in _LEAD_FIELDS))
+        parcels = map_batches(parcels.repartitionById(parts, "part"), partial(relay, *step), _PARCEL_DDL)
+    return map_batches(parcels.repartitionById(parts, "part"), finish, _LEAD_DDL)
 
 
 def _windows(texts: pa.RecordBatch, window_words: int) -> np.ndarray:
@@ -144,7 +144,7 @@ def _pack(numbers: np.ndarray) -> bytes:
     return b"".join([*blocks, compressor.flush()])
 
 
-def _unpack(parcels: Iterator[pa.RecordBatch]) -> list[np.ndarray]:
+def _unpack(parcels: Batches) -> list[np.ndarray]:
     """All windows and all leads in a task's parcels."""
     held = {len(fields): [_nothing(fields)] for fields in (_WINDOW_FIELDS, _LEAD_FIELDS)}
     for _, fields, content in rows_of(parcels):

@@ -20,7 +20,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobatlas.llm.batches import batched_rows, rows_of, text_chunks, text_slices
+from jobatlas.llm.batches import Batches, batched_rows, map_batches, rows_of, text_chunks, text_slices
 from jobatlas.llm.corpus import boxed, ids_and_texts, parts_for, releasing_shuffles, whole_text
 from jobatlas.llm.repeat_leads import SEGMENT_WINDOWS, find_leads
 from jobatlas.llm.suffix_automaton import SuffixAutomaton
@@ -92,10 +92,10 @@ def _matched_spans(texts: DataFrame, leads: DataFrame, min_words: int, shard_seg
     orders = _reference_orders(segments.join(in_broadcast, key, "left_anti"), hashed_shard).union(probes)
     by_shard = _excerpts(texts, orders, min_words, broadcast).repartition("shard").sortWithinPartitions("shard", "role")
 
-    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def match(batches: Batches) -> Batches:
         return batched_rows(_match_in_shards(rows_of(batches), min_words), _EXCERPT)
 
-    return by_shard.mapInArrow(match, _EXCERPT_DDL)
+    return map_batches(by_shard, match, _EXCERPT_DDL)
 
 
 def _reference_orders(segments: DataFrame, shard: Column) -> DataFrame:
@@ -120,7 +120,7 @@ def _excerpts(texts: DataFrame, orders: DataFrame, min_words: int, automaton: Br
     A document with an order for the broadcast shard streams through `automaton` at once.
     """
 
-    def excerpts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    def excerpts(batches: Batches) -> Iterator[tuple]:
         shared = SuffixAutomaton(*automaton.value) if automaton else None
         for chunk in text_chunks(batches):
             words = split_at_spaces(chunk["text"])
@@ -137,7 +137,7 @@ def _excerpts(texts: DataFrame, orders: DataFrame, min_words: int, automaton: Br
 
     per_document = materialize(orders.groupBy("doc_id").agg(F.collect_list("order").alias("orders")))
     ordered = lookup_join(texts, per_document, ["doc_id"], "inner").withColumn("text_hash", F.xxhash64("text"))
-    return ordered.mapInArrow(lambda batches: batched_rows(excerpts(batches), _EXCERPT), _EXCERPT_DDL)
+    return map_batches(ordered, lambda batches: batched_rows(excerpts(batches), _EXCERPT), _EXCERPT_DDL)
 
 
 def _stretch(words: Words, row: int, start: int, end: int) -> bytes:

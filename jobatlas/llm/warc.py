@@ -11,7 +11,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobatlas.llm.batches import MEGABYTE, batched_rows, rows_of
+from jobatlas.llm.batches import MEGABYTE, Batches, batched_rows, map_batches, rows_of
 from jobatlas.llm.capture_index import CAPTURE_DDL, all_captures, find_captures, find_site_captures, write_index
 from jobatlas.llm.shared_files import SharedFiles
 from jobatlas.llm.warc_records import Capture, Record, info_record, parse_record, response_record, revisit_record
@@ -48,7 +48,7 @@ def write_archive(
     location = Folder(spark, f"{folder}/warc").full_path
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def write(batches: Batches) -> Batches:
         records = ((row[1], _encode(*row, date)) for row in rows_of(batches))
         for number, first in enumerate(records):
             stem, placed = f"part-{TaskContext.get().partitionId():05}-{number:03}", []
@@ -56,7 +56,7 @@ def write_archive(
             filename = SharedFiles(location).publish(stem, ".warc.gz", content)
             yield from batched_rows(((url, filename, offset, length) for url, offset, length in placed), _CAPTURE)
 
-    captures = _with_originals(pages, min_revisit_bytes).mapInArrow(write, f"url string, {CAPTURE_DDL}")
+    captures = map_batches(_with_originals(pages, min_revisit_bytes), write, f"url string, {CAPTURE_DDL}")
     write_index(materialize(captures), f"{folder}/index")
 
 
@@ -126,7 +126,7 @@ def _file_content(info: bytes, records: Iterator[tuple], file_bytes: int, placed
 def _read_records(captures: DataFrame, folder: str) -> DataFrame:
     location = Folder(captures.sparkSession, f"{folder}/warc").full_path
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def read(batches: Batches) -> Batches:
         with SharedFiles(location) as files:
             yield from batched_rows((parse_record(files.read(*capture)) for capture in rows_of(batches)), _RECORD, 256)
 
