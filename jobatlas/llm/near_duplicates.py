@@ -7,7 +7,10 @@ verifies the candidates that are not connected yet and returns one link per docu
 1. Equal sets are collapsed before banding.
 2. Each candidate goes to a tile of its neighbourhood. That connects a group of near copies in linear work.
 3. Buckets that still span several components and tiles are then compared in full, block against block,
-   but never a component against itself. So every candidate pair ends up verified or connected.
+   but never a component against itself. Where that would be much work, as under a template that many
+   pages share, documents with too many shingles of their own for any link are ruled out first.
+
+So every candidate pair ends up verified, connected, or proven too different.
 """
 
 from __future__ import annotations
@@ -31,6 +34,8 @@ from jobatlas.sources.folders import materialize
 
 # In a block, a document weighs its shingles and this much more, which also bounds the number of documents.
 _DOCUMENT_WEIGHT = 200
+# Ruling documents out costs about as much as sending each to this many tiles. It never changes the result.
+_RULING_OUT_COST = 8
 
 
 @dataclass(frozen=True)
@@ -58,6 +63,11 @@ class Matcher:
             columns = [chunk["doc_id"], counts, digests, buckets.cast(pa.list_(pa.int64()))]
             yield pa.record_batch(columns, ["doc_id", "n_shingles", "set_digest", "buckets"])
 
+    def list_shingles(self, batches: Batches) -> Batches:
+        for chunk in text_chunks(batches):
+            shingles, counts = shingle_sets(chunk["text"], self.shingle_words)
+            yield pa.record_batch({"doc_id": np.repeat(chunk["doc_id"], counts), "shingle": shingles.view(np.int64)})
+
     def link(self, tile: pa.RecordBatch) -> pa.RecordBatch:
         """Unite the components of a tile's candidates that prove similar, and link each to its new root."""
         shingles, sizes = shingle_sets(tile["text"], self.shingle_words)
@@ -134,7 +144,29 @@ def _connect(matcher: Matcher, texts: DataFrame, originals: DataFrame) -> list[D
     unsettled = materialize(_unsettled(members.join(placed, "doc_id")))
     if unsettled.isEmpty():
         return [roots]
-    return [roots, _verified(matcher, _block_pairs(matcher, unsettled), candidates)]
+    visits = _visits(matcher, unsettled)
+    if visits.agg(F.sum("partner_slices") > _RULING_OUT_COST * F.count_distinct("doc_id")).first()[0]:
+        visits = _visits(matcher, materialize(_unsettled(_not_ruled_out(matcher, unsettled, candidates))))
+    visits = visits.withColumn("partner_slice", F.explode(F.sequence(F.lit(0), F.col("partner_slices") - 1)))
+    blocks = F.sort_array(F.array(_block("family", "slice"), _block("partner", "partner_slice")))
+    return [roots, _verified(matcher, visits.withColumn("tile", F.xxhash64(blocks)), candidates)]
+
+
+def _not_ruled_out(matcher: Matcher, members: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The members that could still be similar enough to another of their bucket.
+
+    Call a document's *novelty* its shingles that no other member has, divided by the rest. Two documents of
+    similarity s have novelties that add up to (1 - s) / s at most.
+    """
+    texts = candidates.join(members.select("doc_id").distinct(), "doc_id", "left_semi").select("doc_id", "text")
+    shingles = map_batches(texts, matcher.list_shingles, "doc_id long, shingle long")
+    holders = shingles.groupBy("shingle").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("holders"))
+    own = holders.where("holders = 1").groupBy("doc_id").agg(F.count("*").alias("own"))
+    novelty = F.try_divide("own", F.col("weight") - _DOCUMENT_WEIGHT - F.col("own"))
+    members = materialize(members.join(own, "doc_id", "left").fillna({"own": 0}).withColumn("novelty", novelty))
+    least = materialize(members.groupBy("bucket").agg(F.min("novelty").alias("least_novelty")))
+    most = (1 - matcher.threshold) / matcher.threshold + 1e-6
+    return lookup_join(members, least, ["bucket"], "inner").where(F.col("novelty") + F.col("least_novelty") <= most)
 
 
 def _sliced(matcher: Matcher, documents: DataFrame) -> DataFrame:
@@ -145,8 +177,8 @@ def _sliced(matcher: Matcher, documents: DataFrame) -> DataFrame:
     return sized.fillna({"slices": 1}).withColumn("slice", _slice(deal=0))
 
 
-def _block_pairs(matcher: Matcher, unsettled: DataFrame) -> DataFrame:
-    """Tiles in which any two documents of an unsettled bucket meet, unless they are in the same large component.
+def _visits(matcher: Matcher, unsettled: DataFrame) -> DataFrame:
+    """Each document with its block and, one a row, the `partner` families all of whose blocks it must meet.
 
     A large component is a family of its own. Other documents are pooled by the least id in their buckets.
     """
@@ -167,10 +199,7 @@ def _block_pairs(matcher: Matcher, unsettled: DataFrame) -> DataFrame:
         .select("family", "partner", "partner_slices")
         .distinct()
     )
-    visits = lookup_join(blocks, materialize(partners), ["family"], "inner")
-    visits = visits.withColumn("partner_slice", F.explode(F.sequence(F.lit(0), F.col("partner_slices") - 1)))
-    pair = F.array(_block("family", "slice"), _block("partner", "partner_slice"))
-    return visits.withColumn("tile", F.xxhash64(F.sort_array(pair)))
+    return lookup_join(blocks, materialize(partners), ["family"], "inner")
 
 
 def _verified(matcher: Matcher, tiles: DataFrame, candidates: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from jobatlas.llm import near_duplicates
 from jobatlas.llm.near_duplicates import Matcher, drop_near_duplicates, group_near_duplicates
 from jobatlas.llm.queries import near_duplicate_groups, read_table
 from jobatlas.llm.superminhash import shingle_sets, signatures
@@ -69,8 +70,10 @@ def test_sample_corpus(spark, sample_dir):
     assert rows_of(near_duplicate_groups(spark, sample_dir)) == all_pairs_groups(rows, 4)
 
 
-def test_crowded_buckets_lose_no_link(large):
+@pytest.mark.parametrize("ruling_out_cost", [0, 10**6], ids=["ruling out", "all blocks"])
+def test_crowded_buckets_lose_no_link(large, monkeypatch, ruling_out_cost):
     """A large group with members on both sides of the threshold, a chain, and a pair exactly on the threshold."""
+    monkeypatch.setattr(near_duplicates, "_RULING_OUT_COST", ruling_out_cost)
     base, chain = prose(1, 150), [prose(2, 150)]
     for step in range(25):
         chain.append(edited(chain[-1], 1000 + step, 3))
@@ -83,6 +86,20 @@ def test_crowded_buckets_lose_no_link(large):
     assert rows_of(found) == all_pairs_groups(rows, 4)
 
 
+def test_work_stays_linear_for_many_near_copies_and_many_pages_of_one_template(spark, monkeypatch):
+    def counting_visits(matcher, tiles, candidates):
+        visits.append(tiles.count())
+        return verified(matcher, tiles, candidates)
+
+    visits, verified = [], near_duplicates._verified
+    monkeypatch.setattr(near_duplicates, "_verified", counting_visits)
+    texts = [f"{prose(0, 100)} {prose(number, 16)}" for number in range(10, 1010)]
+    texts += [edited(prose(1, 120), number, 1) for number in range(1000)]
+    found = group_near_duplicates(documents(spark, enumerate(texts)), Matcher(block_shingles=10_000))
+    assert rows_of(found, "doc_id", "component_id") == [(number, min(number, 1000)) for number in range(2000)]
+    assert sum(visits) <= 2 * len(texts)
+
+
 def test_odd_rows(spark):
     rows = odd_rows()
     greatest = dict(in_order(row for row in rows if row[0] is not None))
