@@ -65,7 +65,8 @@ def find_leads(texts: DataFrame, window_words: int, task_bytes: int = 3 * MEGABY
     def finish(batches: Batches) -> Batches:
         yield pa.record_batch(list(_merge_leads(_unpack(batches)[1])), _LEAD_FIELDS)
 
-    parcels = map_batches(texts, hash_windows, _PARCEL_DDL)
+    # In a fixed order, a task that is run again after a loss makes the same parcels.
+    parcels = map_batches(texts.sortWithinPartitions("doc_id", "text"), hash_windows, _PARCEL_DDL)
     for step in [*((width, widths[0]) for width in widths[1:]), *((None, width) for width in widths)]:
         parcels = map_batches(parcels.repartitionById(parts, "part"), partial(relay, *step), _PARCEL_DDL)
     return map_batches(parcels.repartitionById(parts, "part"), finish, _LEAD_DDL)
