@@ -27,6 +27,11 @@ class Sample(NamedTuple):
     def has_both_labels(self) -> bool:
         return 0 < self.labels.sum() < len(self.labels)
 
+    @property
+    def log_odds(self) -> float:
+        """Of label 1, and finite even if only one label occurs."""
+        return np.log((self.positive_share + 1e-6) / (1 - self.positive_share + 1e-6))
+
 
 def labelled_sample(documents: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int) -> Sample:
     """Whole texts for (doc_id, label) rows, with half of `max_rows` and of `max_bytes` at most for each of 0 and 1.

@@ -52,10 +52,9 @@ def fit_quality(sample: Sample, dictionary_bytes: int) -> QualityModel:
     def dictionaries(rows: np.ndarray) -> tuple[bytes, bytes]:
         return tuple(_dictionary(texts[rows & (labels == label)], dictionary_bytes) for label in (0, 1))
 
-    share = np.clip(sample.positive_share, 1e-6, 1 - 1e-6)
-    evidence = _evidence(texts, (b"", b""))
+    share, evidence = sample.positive_share, _evidence(texts, (b"", b""))
     if not sample.has_both_labels:
-        return QualityModel((b"", b""), np.log(share / (1 - share)) * np.eye(evidence.shape[1])[0])
+        return QualityModel((b"", b""), sample.log_odds * np.eye(evidence.shape[1])[0])
     fold = np.argsort(np.argsort(labels, kind="stable")) % _FOLDS
     for left_out in range(_FOLDS):
         evidence[fold == left_out] = _evidence(texts[fold == left_out], dictionaries(fold != left_out))

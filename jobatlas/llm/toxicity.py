@@ -143,8 +143,7 @@ def fit_toxicity(sample: Sample, steps: int) -> ToxicityModel:
     random = np.random.default_rng(0)
     network = Network.random(2 * _EMBEDDING_SIZE, _HIDDEN_SIZE, random)
     if not sample.has_both_labels:
-        share = np.clip(sample.positive_share, 1e-6, 1 - 1e-6)
-        network.output[:], network.output_bias[:] = 0, np.log(share / (1 - share))
+        network.output[:], network.output_bias[:] = 0, sample.log_odds
         return ToxicityModel(pd.Index([], np.uint64), np.zeros((_EMBEDDING_SIZE, 1), np.float32), network)
 
     # From random weights, the highest-scoring window would seldom be the toxic one, and training would learn its
@@ -161,6 +160,8 @@ def fit_toxicity(sample: Sample, steps: int) -> ToxicityModel:
     for step in range(steps):
         batch = np.concatenate([random.choice(rows, count) for rows, count in zip(by_label, _BATCH_TEXTS, strict=True)])
         model.learn(texts.take(batch), sample.labels[batch], optimizer, rate=0.01 * (1 - step / steps))
+    # The network has learned the odds of its batches; the corpus has others.
+    network.output_bias[:] += sample.log_odds - np.log(_BATCH_TEXTS[1] / _BATCH_TEXTS[0])
     return model
 
 
@@ -168,8 +169,10 @@ def _evidence(sample: Sample) -> tuple[pd.Index, np.ndarray]:
     """The keys that several toxic texts have, and for each a number that nears 1 if hardly any clean text has it."""
 
     def keys_of(label: int) -> Iterator[np.ndarray]:
-        for text in compress(sample.texts, sample.labels == label):
-            encoded = _Encoded.of(pa.array([text], pa.string()))
+        # Near copies mostly share their least run of words. Counting each would blame all their words.
+        texts = (pa.array([text], pa.string()) for text in compress(sample.texts, sample.labels == label))
+        unlike = {min(plain_words(text).grams(8)[0].tolist(), default=at): text for at, text in enumerate(texts)}
+        for encoded in map(_Encoded.of, unlike.values()):
             yield pd.unique(np.append(encoded.word_keys, encoded.gram_keys))
 
     keys, in_toxic = np.unique(np.concatenate(list(keys_of(1))), return_counts=True)
