@@ -31,9 +31,11 @@ def extract_main_text(pages: DataFrame, weights: Weights) -> DataFrame:
     """The rows with the `text` of their `html`, which replaces any column of that name. Nothing is shuffled.
 
     Character references are decoded, white space in a block becomes one space, and blocks are joined by a
-    line feed. Furniture inside the best run, such as an advert between paragraphs, is left out; of equally
-    good runs the first wins. A null page, or one without content, has an empty text. Each row is read on
-    its own, so null ids and repeated rows pass through and no rows give no rows.
+    line feed. Of equally good runs the first wins. Furniture inside it, such as an advert between paragraphs,
+    is left out, and so is a block that itself scores below zero, such as a bare link.
+
+    A null page, or one without content, has an empty text. Each row is read on its own, so null ids and
+    repeated rows pass through and no rows give no rows.
     """
 
     def extract(htmls: pa.Array) -> pa.Array:
@@ -49,7 +51,7 @@ def main_text(html: str, weights: Weights) -> str:
 
     blocks = read_blocks(html)
     start, end = best_run([weigh(features) for block in blocks for features in (block.before, block.features)])
-    return "\n".join(block.text for block in blocks[start // 2 : end // 2])
+    return "\n".join(block.text for block in blocks[start // 2 : end // 2] if weigh(block.features) > 0)
 
 
 def best_run(scores: Iterable[float]) -> tuple[int, int]:
@@ -109,7 +111,7 @@ def _labelled_run(blocks: Sequence[Block], text: str | None) -> np.ndarray:
 
     def fit(block: Block) -> int:
         is_main = any(zone == "inside" for _, _, zone in block.features) if text is None else block.text in lines
-        return len(block.text) if is_main else -len(block.text)
+        return len(block.text) if is_main else -1
 
     start, end = best_run(map(fit, blocks))
     in_run = np.zeros(2 * len(blocks), bool)

@@ -20,10 +20,11 @@ _ARTICLES = frozenset({"article", "main"})
 _FURNITURE_BLOCKS = frozenset("aside dialog footer menu nav".split())
 _FURNITURE = _FURNITURE_BLOCKS | set("audio button canvas label noscript object select svg template video".split())
 _FURNITURE_WORDS = frozenset(
-    """ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies dialog disqus footer gdpr login masthead menu modal nav navbar
-    navigation newsletter notice pager pagination popup promo recommended related replies reply search share sharing
-    sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
+    """ad ads adsbygoogle advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs comment
+    comments complementary consent contentinfo cookie cookies copyright dialog disqus foot footer gdpr login masthead
+    menu modal nav navbar navigation newsletter notice overlay pager pagination popular popup promo recommended
+    related replies reply responses search share sharing side sidebar signup social sponsor sponsored subscribe tags
+    toolbar topbar trending widget""".split()
 )
 # Furniture that stands around an article and seldom within it.
 _FRAME = frozenset({"footer", "header", "nav"})
@@ -89,11 +90,17 @@ def read_blocks(html: str) -> list[Block]:
 
 
 def _around_main_heading(reader: _Reader) -> range:
-    """The smallest article, or else element, that holds an h1 and a third of the page's plain words."""
+    """The longest article around an h1, if it has a tenth of all plain words, or the smallest element with a third."""
     counts = (_words_in(block.features, ("prose", "list", "box", "article")) for block in reader.blocks)
     before = [0, *accumulate(counts)]
-    large = [(name, held) for name, held in reader.headed if 3 * (before[held.stop] - before[held.start]) > before[-1]]
-    return min(large, key=lambda one: (one[0] != "article", len(one[1])))[1] if large else range(len(reader.blocks))
+
+    def share(blocks: range) -> float:
+        return (before[blocks.stop] - before[blocks.start]) / max(before[-1], 1)
+
+    if articles := [blocks for name, blocks in reader.headed if name == "article" and share(blocks) > 0.1]:
+        return max(articles, key=share)
+    large = (blocks for _, blocks in reader.headed if share(blocks) > 1 / 3)
+    return min(large, key=len, default=range(len(reader.blocks)))
 
 
 def _words_in(features: Counter, kinds: tuple[str, ...]) -> int:
@@ -142,6 +149,8 @@ class _Reader:
     def _start_tag(self, name: str, attributes: str, start: int) -> None:
         if name == "a" or (name in _ENDED_BY_SIBLING and self._open[-1].name == name):
             self._end_tag(name)
+        if name in _BLOCKS and name != "br" and self._open_names["p"] and not self._is_in_inline_furniture():
+            self._end_tag("p")
         element = self._element(name, attributes, start)
         if name == "h1" or name in _ARTICLES:
             self.sees_content |= not element.is_furniture
@@ -169,6 +178,9 @@ class _Reader:
             if element.first_block <= self._last_heading:
                 self.headed.append((name, range(element.first_block, len(self.blocks))))
 
+    def _is_in_inline_furniture(self) -> bool:
+        return any(self._open_names[name] for name in _FURNITURE - _FURNITURE_BLOCKS)
+
     def _count_tag(self, element: _Element) -> None:
         parent = self._open[-1]
         if parent.is_furniture:
@@ -183,7 +195,7 @@ class _Reader:
     def _end_block(self) -> None:
         if self._parts or self._features:
             if text := " ".join("".join(self._parts).split()):
-                if 2 * _words_in(self._features, ("link",)) > text.count(" ") + 1:
+                if _words_in(self._features, ("link",)) > 0.8 * (text.count(" ") + 1):
                     self._features["tag", "block of links", self._open[-1].zone] += 1
                 self.blocks.append(Block(text, self._features, self._before))
                 self._before = Counter()
@@ -195,7 +207,9 @@ class _Reader:
         parent = self._open[-1]
         hints, is_hidden = _hints(attributes) if attributes and name not in ("html", "body") else (set(), False)
         is_header = parent.zone == "outside" and (name == "header" or "header" in hints) and not hints & _ARTICLE_WORDS
-        is_hinted = name == "form" or (name != "main" and not hints.isdisjoint(_FURNITURE_WORDS))
+        # The id of a heading repeats its words, and classes in a listing name the parts of its code.
+        is_described = name != "main" and name not in _HEADINGS and not self._open_names["pre"]
+        is_hinted = name == "form" or (is_described and not hints.isdisjoint(_FURNITURE_WORDS))
         is_furniture = name in _FURNITURE or is_header or is_hidden or (is_hinted and start not in self._opened)
         is_article = name in _ARTICLES or (name in _BOXES and not hints.isdisjoint(_ARTICLE_WORDS))
         return _Element(

@@ -12,6 +12,7 @@ _LAYOUTS = (
     "<div>{menu}</div><div>{line}</div><article>{content}</article><div>{teasers}</div><div><p>{prose}</p></div>",
     "<header>{menu}</header><p>{line}</p><main><article>{content}</article><div>{teasers}</div></main><p>{line}</p>",
     "<div>{links}</div><div class='content'>{content}</div><section><h3>{title}</h3>{remarks}</section>",
+    "<main>{links}{content}{menu}</main>",
     "<nav>{menu}</nav><main><article>{content}</article><section><h3>{title}</h3>{remarks}</section></main>",
     "<div><div>{title}</div>{menu}</div><div><div>{content}</div><div>{teasers}</div></div><div>{line} {links}</div>",
     "<div><p>{line}</p></div><div>{links}</div><div>{content}</div><div>{teasers}</div><div><p>{line}</p></div>",
@@ -22,7 +23,7 @@ _LAYOUTS = (
 )
 
 
-def layout_examples(count: int = 300) -> Iterator[tuple[str, str]]:
+def layout_examples(count: int = 330) -> Iterator[tuple[str, str]]:
     """(html, main text) pairs, the same on every call."""
     for number in range(count):
         yield _Page(number).fill(_LAYOUTS[number % len(_LAYOUTS)])
@@ -61,6 +62,8 @@ class _Page:
         html = self._block("h1", 1, 9) + self._random.choice(["", "", "<div class='share'></div>"])
         if is_marked:
             parts.append(lambda: f"<section>{self._block('div', 2, 20)}</section>")
+            parts.append(lambda: f"<div><div>{self._block('p', 2, 20)}</div></div>")
+            parts.append(lambda: f"<div><a href='/'>{self._words(3, 9)}</a></div>{self._block('p', 9, 40)}")
         else:
             name = self._random.choice(["p", "p", "p", "div"])
             html += self._block("p", 10, 60) + self._block(name, 30, 90) + self._block(name, 30, 90)

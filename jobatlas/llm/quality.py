@@ -22,7 +22,7 @@ _FOLDS = 4
 
 @dataclass(frozen=True)
 class QualityModel:
-    """The dictionaries of bad and of good text, and the logistic curve that turns their verdict into a probability."""
+    """The dictionaries of bad and of good text, and the logistic curve that turns sizes into a probability."""
 
     dictionaries: tuple[bytes, bytes]
     weights: np.ndarray

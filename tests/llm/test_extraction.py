@@ -60,8 +60,10 @@ def test_what_is_not_text_goes_from_inside_the_article(weights):
         <p title="a > b">Un<b>broken</b>&nbsp; words, 1 < 2<!-- <p>no -->
         <script>var no = "</p>";</script><style>p {{}}</style><span hidden>no</span><p>{FIRST}
         <div class="ad"><div>{NOISE}</div>no</div><form><label>no</label><input></form>
+        <div><a href=/>Read this too</a></div><p class=notice><b>no<h2 id=related-work>Related work</h2>
         <ul><li>one<li>see <a href=x>two</a> here</ul><p>&lt;p&gt; stays<br>as text</ARTICLE>"""
-    expected = ["Fish & chips!", "Unbroken words, 1 < 2", FIRST, "one", "see two here", "<p> stays", "as text"]
+    expected = ["Fish & chips!", "Unbroken words, 1 < 2", FIRST, "Related work", "one", "see two here"]
+    expected += ["<p> stays", "as text"]
     assert main_text(page, weights).split("\n") == expected
 
 
