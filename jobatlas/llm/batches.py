@@ -28,14 +28,19 @@ def limit_batch_bytes(spark: SparkSession) -> None:
         spark.conf.set(BATCH_BYTES_SETTING, str(2 * MEGABYTE))
 
 
+def release_memory() -> None:
+    """Hand back to the system what Arrow and NumPy have freed; their allocators would keep it."""
+    pa.default_memory_pool().release_unused()
+    with suppress(OSError):
+        ctypes.CDLL("libc.so.6").malloc_trim(0)
+
+
 def map_batches(rows: DataFrame, step: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
     """`mapInArrow` on small batches. Spark keeps its Python workers, so each task hands back the memory it freed."""
 
     def run(batches: Batches) -> Batches:
         yield from step(batches)
-        pa.default_memory_pool().release_unused()
-        with suppress(OSError):
-            ctypes.CDLL("libc.so.6").malloc_trim(0)
+        release_memory()
 
     run.__name__ = getattr(step, "func", step).__name__
     limit_batch_bytes(rows.sparkSession)

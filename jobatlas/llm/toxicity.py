@@ -18,7 +18,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from jobatlas.llm.batches import MEGABYTE, bounds_of, ranges
+from jobatlas.llm.batches import MEGABYTE, bounds_of, ranges, release_memory
 from jobatlas.llm.classifying import Sample, labelled_sample, with_scores
 from jobatlas.llm.corpus import boxed, whole_text
 from jobatlas.llm.recurrent import Adam, Network
@@ -136,7 +136,9 @@ def train_toxicity(
     Training is repeatable. Unless both labels occur there is nothing to learn, and every text with a word
     gets about the share of label 1.
     """
-    return fit_toxicity(labelled_sample(documents, labels, max_rows, max_bytes), steps)
+    model = fit_toxicity(labelled_sample(documents, labels, max_rows, max_bytes), steps)
+    release_memory()
+    return model
 
 
 def fit_toxicity(sample: Sample, steps: int) -> ToxicityModel:
