@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobatlas.llm.batches import limit_batch_bytes, text_slices
-from jobatlas.llm.corpus import ids_and_texts, whole_text
+from jobatlas.llm.corpus import ids_and_texts, least_hashed, whole_text
 from jobatlas.operators.lookup import lookup_join
 from jobatlas.sources.folders import materialize
 
@@ -52,7 +52,7 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, max_rows: int, max_
     for label in (0, 1):
         room = max_bytes // 2
         fitting = distinct.where((F.col("label") == label) & (F.col("bytes") <= room))
-        for row in fitting.orderBy("text_hash").limit(max_rows // 2).collect():
+        for row in least_hashed(fitting, "text_hash", max_rows // 2):
             if row.bytes <= room:
                 chosen[row.doc_id, row.text_hash] = label
                 room -= row.bytes

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from jobatlas.operators.lookup import Lookup
@@ -48,6 +48,16 @@ def one_row_per_id(documents: DataFrame) -> DataFrame:
     return is_repeated.attach(rows, "left_anti").select("row.*").union(chosen.select("row.*"))
 
 
+def least_hashed(rows: DataFrame, hash_column: str, count: int) -> list[Row]:
+    """A repeatable sample: at most `count` distinct rows, those with the least 64-bit hashes.
+
+    For a plain top-k, every task would send `count` rows. Only the share of hashes that can matter takes part here.
+    """
+    distinct = rows.agg(F.approx_count_distinct(hash_column)).collect()[0][0]
+    cutoff = min((2 * count + 100) * 2**64 // max(distinct, 1), 2**64 - 1) - 2**63
+    return rows.where(F.col(hash_column) <= cutoff).distinct().orderBy(hash_column).limit(count).collect()
+
+
 def parts_for(amount: int | None, per_part: int) -> int:
     """How many parts it takes, and one at least, for each to hold no more than `per_part`."""
     return max(1, -(-(amount or 0) // per_part))

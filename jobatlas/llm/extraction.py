@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobatlas.llm.batches import limit_batch_bytes
-from jobatlas.llm.corpus import whole_text
+from jobatlas.llm.corpus import least_hashed, whole_text
 from jobatlas.llm.html_blocks import Block, read_blocks
 from jobatlas.llm.html_layouts import layout_examples
 
@@ -77,8 +77,8 @@ def train_extraction(labelled: DataFrame, max_pages: int = 300, max_page_bytes:
     pages = labelled.select(whole_text("html").alias("html"), label.alias("main_text"))
     is_labelled = F.col("main_text").isNotNull() | (F.regexp_count("html", F.lit(r"<(?i:article)[\s>]")) == 1)
     usable = pages.where((F.octet_length(F.concat_ws("", "html", "main_text")) <= max_page_bytes) & is_labelled)
-    sample = usable.withColumn("turn", F.xxhash64("html", "main_text")).orderBy("turn").limit(max_pages).collect()
-    return fit_weights(chain(layout_examples(), dict.fromkeys((row.html, row.main_text) for row in sample)))
+    sample = least_hashed(usable.withColumn("hash", F.xxhash64("html", "main_text")), "hash", max_pages)
+    return fit_weights(chain(layout_examples(), ((row.html, row.main_text) for row in sample)))
 
 
 def fit_weights(examples: Iterable[tuple[str, str | None]]) -> Weights:
