@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from jobatlas.operators.lookup import Lookup
+from jobatlas.operators.parallel import is_narrow
 
 
 def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
@@ -33,7 +34,8 @@ def drop_few_copies(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """`drop_copies` for stored rows of which few repeat: only those, found from the key alone, are shuffled."""
     keyed = rows.withColumn("_key", F.xxhash64(*key))
     repeated = Lookup(keyed.groupBy("_key").count().where("count > 1").select("_key"), ["_key"])
-    if not repeated.is_small:
+    # A narrow input gains from the shuffle, which deals it out to all cores.
+    if is_narrow(rows) or not repeated.is_small:
         return drop_copies(rows, key)
     singles, copies = (repeated.attach(keyed, how).select(*rows.columns) for how in ("left_anti", "left_semi"))
     return singles.union(drop_copies(copies, key))

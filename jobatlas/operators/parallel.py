@@ -13,15 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 Result = TypeVar("Result")
 
 
-def spread(rows: DataFrame, sized_by: DataFrame | None = None) -> DataFrame:
-    """Before costly work on each row, deal out an input of a few small files to all cores.
-
-    Large inputs are returned as they are. A stream is `sized_by` a batch read of the same files.
-    """
-    files = rows if sized_by is None else sized_by
+def is_narrow(rows: DataFrame) -> bool:
+    """Whether the input is a few small files, which leave most cores idle."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    is_narrow = files.rdd.getNumPartitions() <= cores and 2 * len(files.inputFiles()) <= cores
-    return rows.repartition(cores) if is_narrow else rows
+    return rows.rdd.getNumPartitions() <= cores and 2 * len(rows.inputFiles()) <= cores
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Before costly work on each row, deal out a narrow input to all cores. Others are returned as they are."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism) if is_narrow(rows) else rows
 
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:

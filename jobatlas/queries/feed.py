@@ -17,8 +17,8 @@ from jobatlas.sources.store import Store
 
 def scan_job_pages(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """One row per posting of every good page, with keywords joined by '|'. Bad pages are quarantined."""
-    responses = read_dataset(spark, data_dir, "feed_pages")
-    listed = postings.unpack_pages(spread(drop_few_copies(responses, ["page_id"]), responses), Store(spark, store_dir))
+    responses = drop_few_copies(read_dataset(spark, data_dir, "feed_pages"), ["page_id"])
+    listed = postings.unpack_pages(responses, Store(spark, store_dir))
     return listed.withColumn("keywords", F.array_join("keywords", "|"))
 
 

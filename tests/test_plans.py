@@ -9,11 +9,13 @@ from contextlib import redirect_stdout
 import pytest
 
 from jobatlas.operators.cleaning import clean_postings
+from jobatlas.operators.keyed import drop_few_copies
 from jobatlas.plans import postings, serving
 from jobatlas.queries import feed, market, reporting
 from jobatlas.schemas import DELIVERY, JOB
 from jobatlas.sources.buckets import BUCKET_BYTES_SETTING, BUCKETS_SETTING
 from jobatlas.sources.datasets import read_dataset, read_gazetteer
+from jobatlas.sources.folders import materialize
 from jobatlas.sources.store import Store
 from tests.builders import delivery, frame, job, rows_of
 
@@ -104,6 +106,13 @@ def test_read_after_several_upserts_shuffles_none_of_the_bulk_by_default(large,
     assert 0 < measured(table.read(), "shuffleRecordsWritten") < 10
 
 
+def test_only_repeated_rows_are_shuffled_to_drop_their_copies(spark):
+    rows = materialize(spark.range(1000, numPartitions=64).selectExpr("id % 990 AS key", "string(id % 990) AS text"))
+    distinct = drop_few_copies(rows, ["key"])
+    assert rows_of(distinct) == [(key, str(key)) for key in range(990)]
+    assert "BroadcastHashJoin LeftAnti" in plan_of(distinct) and "BroadcastHashJoin LeftSemi" in plan_of(distinct)
+
+
 def test_lookup_reads_as_much_of_a_table_ten_times_as_large(large):
     large.conf.set("spark.sql.adaptive.enabled", "false")
     large.conf.set(BUCKET_BYTES_SETTING, "30000")
