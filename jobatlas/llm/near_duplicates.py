@@ -144,12 +144,10 @@ def _connect(matcher: Matcher, texts: DataFrame, originals: DataFrame) -> list[D
     unsettled = materialize(_unsettled(members.join(placed, "doc_id")))
     if unsettled.isEmpty():
         return [roots]
-    visits = _visits(matcher, unsettled)
-    if visits.agg(F.sum("partner_slices") > _RULING_OUT_COST * F.count_distinct("doc_id")).first()[0]:
-        visits = _visits(matcher, materialize(_unsettled(_not_ruled_out(matcher, unsettled, candidates))))
-    visits = visits.withColumn("partner_slice", F.explode(F.sequence(F.lit(0), F.col("partner_slices") - 1)))
-    blocks = F.sort_array(F.array(_block("family", "slice"), _block("partner", "partner_slice")))
-    return [roots, _verified(matcher, visits.withColumn("tile", F.xxhash64(blocks)), candidates)]
+    blocks, present = _blocks(matcher, unsettled)
+    if _least_visits(blocks, present) > _RULING_OUT_COST:
+        blocks, present = _blocks(matcher, materialize(_unsettled(_not_ruled_out(matcher, unsettled, candidates))))
+    return [roots, _verified(matcher, _block_pairs(blocks, present), candidates)]
 
 
 def _not_ruled_out(matcher: Matcher, members: DataFrame, candidates: DataFrame) -> DataFrame:
@@ -177,8 +175,8 @@ def _sliced(matcher: Matcher, documents: DataFrame) -> DataFrame:
     return sized.fillna({"slices": 1}).withColumn("slice", _slice(deal=0))
 
 
-def _visits(matcher: Matcher, unsettled: DataFrame) -> DataFrame:
-    """Each document with its block and, one a row, the `partner` families all of whose blocks it must meet.
+def _blocks(matcher: Matcher, unsettled: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each document with its family and block, and the families that are present in each bucket.
 
     A large component is a family of its own. Other documents are pooled by the least id in their buckets.
     """
@@ -192,14 +190,30 @@ def _visits(matcher: Matcher, unsettled: DataFrame) -> DataFrame:
     )
     blocks = materialize(_sliced(matcher, marked.select("doc_id", "component_id", "weight", family.alias("family"))))
     present = unsettled.select("doc_id", "bucket").join(blocks, "doc_id").select("bucket", "family", "slices")
-    present = materialize(present.distinct())
+    return blocks, materialize(present.distinct())
+
+
+def _least_visits(blocks: DataFrame, present: DataFrame) -> float:
+    """How many blocks a document would meet on average in its family's most crowded bucket alone. No pair is made."""
+    crowds = materialize(present.groupBy("bucket").agg(F.sum("slices").alias("crowd")))
+    others = F.col("crowd") - F.when(F.col("family.is_connected"), F.col("slices")).otherwise(0)
+    worst = lookup_join(present, crowds, ["bucket"], "inner").groupBy("family").agg(F.max(others).alias("visits"))
+    families = worst.join(blocks.groupBy("family").count(), "family")
+    return families.agg(F.sum(F.col("visits") * F.col("count")) / F.sum("count")).collect()[0][0]
+
+
+def _block_pairs(blocks: DataFrame, present: DataFrame) -> DataFrame:
+    """A tile for each two blocks whose families share a bucket, unless both are of the same large component."""
     partners = (
         present.join(present.toDF("bucket", "partner", "partner_slices"), "bucket")
         .where((F.col("family") != F.col("partner")) | ~F.col("family.is_connected"))
         .select("family", "partner", "partner_slices")
         .distinct()
     )
-    return lookup_join(blocks, materialize(partners), ["family"], "inner")
+    visits = lookup_join(blocks, materialize(partners), ["family"], "inner")
+    visits = visits.withColumn("partner_slice", F.explode(F.sequence(F.lit(0), F.col("partner_slices") - 1)))
+    pair = F.array(_block("family", "slice"), _block("partner", "partner_slice"))
+    return visits.withColumn("tile", F.xxhash64(F.sort_array(pair)))
 
 
 def _verified(matcher: Matcher, tiles: DataFrame, candidates: DataFrame) -> DataFrame:
