@@ -144,10 +144,10 @@ def _connect(matcher: Matcher, texts: DataFrame, originals: DataFrame) -> list[D
     unsettled = materialize(_unsettled(members.join(placed, "doc_id")))
     if unsettled.isEmpty():
         return [roots]
-    blocks, present = _blocks(matcher, unsettled)
-    if _least_visits(blocks, present) > _RULING_OUT_COST:
-        blocks, present = _blocks(matcher, materialize(_unsettled(_not_ruled_out(matcher, unsettled, candidates))))
-    return [roots, _verified(matcher, _block_pairs(blocks, present), candidates)]
+    blocks, partners = _blocks(matcher, unsettled)
+    if _mean_visits(blocks, partners) > _RULING_OUT_COST:
+        blocks, partners = _blocks(matcher, materialize(_unsettled(_not_ruled_out(matcher, unsettled, candidates))))
+    return [roots, _verified(matcher, _block_pairs(blocks, partners), candidates)]
 
 
 def _not_ruled_out(matcher: Matcher, members: DataFrame, candidates: DataFrame) -> DataFrame:
@@ -176,7 +176,7 @@ def _sliced(matcher: Matcher, documents: DataFrame) -> DataFrame:
 
 
 def _blocks(matcher: Matcher, unsettled: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Each document with its family and block, and the families that are present in each bucket.
+    """Each document with its family and block, and each family with the partners that it shares a bucket with.
 
     A large component is a family of its own. Other documents are pooled by the least id in their buckets.
     """
@@ -190,27 +190,26 @@ def _blocks(matcher: Matcher, unsettled: DataFrame) -> tuple[DataFrame, DataFram
     )
     blocks = materialize(_sliced(matcher, marked.select("doc_id", "component_id", "weight", family.alias("family"))))
     present = unsettled.select("doc_id", "bucket").join(blocks, "doc_id").select("bucket", "family", "slices")
-    return blocks, materialize(present.distinct())
-
-
-def _least_visits(blocks: DataFrame, present: DataFrame) -> float:
-    """How many blocks a document would meet on average in its family's most crowded bucket alone. No pair is made."""
-    crowds = materialize(present.groupBy("bucket").agg(F.sum("slices").alias("crowd")))
-    others = F.col("crowd") - F.when(F.col("family.is_connected"), F.col("slices")).otherwise(0)
-    worst = lookup_join(present, crowds, ["bucket"], "inner").groupBy("family").agg(F.max(others).alias("visits"))
-    families = worst.join(blocks.groupBy("family").count(), "family")
-    return families.agg(F.sum(F.col("visits") * F.col("count")) / F.sum("count")).collect()[0][0]
-
-
-def _block_pairs(blocks: DataFrame, present: DataFrame) -> DataFrame:
-    """A tile for each two blocks whose families share a bucket, unless both are of the same large component."""
+    present = materialize(present.distinct())
     partners = (
         present.join(present.toDF("bucket", "partner", "partner_slices"), "bucket")
         .where((F.col("family") != F.col("partner")) | ~F.col("family.is_connected"))
         .select("family", "partner", "partner_slices")
         .distinct()
     )
-    visits = lookup_join(blocks, materialize(partners), ["family"], "inner")
+    return blocks, materialize(partners)
+
+
+def _mean_visits(blocks: DataFrame, partners: DataFrame) -> float:
+    """To how many tiles `_block_pairs` would send a document on average, from counts per family."""
+    visits = partners.groupBy("family").agg(F.sum("partner_slices").alias("visits"))
+    families = visits.join(blocks.groupBy("family").count(), "family")
+    return families.agg(F.sum(F.col("visits") * F.col("count")) / F.sum("count")).collect()[0][0] or 0
+
+
+def _block_pairs(blocks: DataFrame, partners: DataFrame) -> DataFrame:
+    """A tile for each two blocks of partner families."""
+    visits = lookup_join(blocks, partners, ["family"], "inner")
     visits = visits.withColumn("partner_slice", F.explode(F.sequence(F.lit(0), F.col("partner_slices") - 1)))
     pair = F.array(_block("family", "slice"), _block("partner", "partner_slice"))
     return visits.withColumn("tile", F.xxhash64(F.sort_array(pair)))
