@@ -12,10 +12,13 @@ from pyspark.sql import DataFrame
 from jobatlas.functions.logs import LINE_FORMAT
 from jobatlas.operators.search import posting_matches
 from jobatlas.plans.cities import groom_city_list
+from jobatlas.plans.databases import replicate_tables
 from jobatlas.plans.elt import Load
+from jobatlas.plans.replication import CITIES, JOBS
 from jobatlas.queries import catalog
 from jobatlas.session import build_session
 from jobatlas.settings import Settings, SettingsError
+from jobatlas.sources.database import SOURCE_SETTINGS_PREFIX, Database
 from jobatlas.sources.datasets import read_gazetteer_at
 from jobatlas.sources.folders import Folder
 from jobatlas.sources.pages import stream_responses
@@ -55,10 +58,16 @@ def _parser() -> argparse.ArgumentParser:
     groom.add_argument("gazetteer", help="the gazetteer, as Parquet")
     groom.add_argument("store", help="the folder for the resulting CSV folders")
 
+    replicate = add("replicate", _replicate)
+    replicate.add_argument("--jobs", default="stored_jobs", help="the table of postings")
+    replicate.add_argument("--cities", default="city_population", help="the table of cities")
+
     query = add("query", _query)
     query.add_argument("name", choices=catalog(), metavar="name", help="see the command 'list'")
     query.add_argument("data", help="the folder with the input tables")
     query.add_argument("--store", help="where to keep the tables that the query stores")
+    query.add_argument("--folder", help="your own extract or mart files, for a query that is defined by files")
+    query.add_argument("--mart", help="which of that folder's marts to return")
     query.add_argument("--output", help="a new folder for the whole result, as Parquet; by default its top is shown")
 
     unused = add("unused", _unused)
@@ -95,12 +104,24 @@ def _groom(options: argparse.Namespace) -> None:
     print(store.path("cities_prepared"))
 
 
+def _replicate(options: argparse.Namespace) -> None:
+    """Upsert postings and cities from one database into another, then show what arrived."""
+    spark = build_session()
+    source, destination = Database.required(spark, SOURCE_SETTINGS_PREFIX), Database.required(spark)
+    replicate_tables(source, destination, {options.jobs: JOBS, options.cities: CITIES}).show(100)
+
+
 def _query(options: argparse.Namespace) -> None:
     """Run one job or report on a data folder."""
     query = catalog()[options.name]
-    if options.store and "store_dir" not in inspect.signature(query).parameters:
+    parameters = inspect.signature(query).parameters
+    if options.store and "store_dir" not in parameters:
         raise SettingsError(f"{options.name} stores no tables; use --output to keep its result.")
-    result = query(build_session(), options.data, **({"store_dir": options.store} if options.store else {}))
+    offered = {"store_dir": options.store, "folder": options.folder, "mart": options.mart}
+    given = {name: value for name, value in offered.items() if value}
+    if unknown := given.keys() - parameters.keys():
+        raise SettingsError(f"{options.name} takes no --{min(unknown)}.")
+    result = query(build_session(), options.data, **given)
     if options.output:
         result.write.parquet(options.output)
     else:

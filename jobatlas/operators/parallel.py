@@ -29,6 +29,6 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], Result]) -> list[Resu
 
     All steps run to their end. Then the first error, if any, is raised.
     """
-    with ThreadPoolExecutor(len(steps)) as threads:
+    with ThreadPoolExecutor(len(steps) or 1) as threads:
         running = [threads.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]

@@ -118,7 +118,7 @@ class Load:
     def _report(self, log: Logger) -> None:
         log.info("Refreshing replicas and marts")
         settings = self.settings
-        extracts = read_extracts(settings.extracts_folder) if settings.extracts_folder else {}
+        extracts = read_extracts(self.spark, settings.extracts_folder) if settings.extracts_folder else {}
         jobs, population = self.warehouse.read("jobs_clean"), self.warehouse.read("population")
         refresh_reporting(jobs, population, self.reporting, settings.extract_type)
         further = refresh_from_files(self.warehouse, self.reporting, extracts, settings.marts_folder, REPORTING_TABLES)

@@ -7,15 +7,22 @@ question properly.
 
 from __future__ import annotations
 
+from importlib.resources import files
+from importlib.resources.abc import Traversable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobatlas.functions.dates import DEFAULT_YEARS, ReportingYears, month_number, year_number
 from jobatlas.operators.parallel import side_by_side
+from jobatlas.plans.sql_folder import build_sql_folder
 from jobatlas.sources.store import Store
 
 MARTS = ("city_with_most_jobs", "common_employment_type", "job_location_type", "job_yearly_comparison")
 
+# Those four and `city_employment_mix` as SQL, which is also a starting point for a folder of one's own.
+MART_SQL = files(__package__) / "mart_sql"
+
 
 def work_location(remote: Column) -> Column:
     """'remote work' or 'office work'; null if the flag is missing."""
@@ -84,6 +91,12 @@ def rebuild_marts(reporting: Store) -> None:
     )
 
 
+def build_marts(folder: str | Traversable, reporting: Store) -> list[str]:
+    """Replace one mart for each SQL file of a folder, and return their names. They may also read each other."""
+    replicas = {name: reporting.read(name) for name in ("replica_jobs", "replica_population")}
+    return build_sql_folder(folder, replicas, reporting)
+
+
 def summarize_marts(reporting: Store) -> DataFrame:
     """The distinct rows of the four stored marts in one shape: (mart, label, rank, value, copies)."""
 

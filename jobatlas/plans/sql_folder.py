@@ -8,14 +8,18 @@ Braces that are meant literally are doubled.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 from graphlib import TopologicalSorter
 from importlib.resources import files
 from importlib.resources.abc import Traversable
 from pathlib import Path
 from string import Formatter
+from urllib.parse import urlsplit
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from jobatlas.operators.parallel import side_by_side
+from jobatlas.sources.folders import Folder
 from jobatlas.sources.store import Store
 
 # The three serving tables as SQL, which is also a starting point for a folder of one's own.
@@ -25,9 +29,10 @@ SERVING_SQL = files(__package__) / "serving_sql"
 def build_sql_folder(folder: str | Traversable, sources: Mapping[str, DataFrame | str], store: Store) -> list[str]:
     """Replace one table per file, each after the tables it reads, and return their names in that order.
 
-    `sources` gives each outside name a DataFrame or the name of a catalog table.
+    `sources` gives each outside name a DataFrame or the name of a catalog table. Files whose inputs
+    are ready are built side by side.
     """
-    statements = read_files(folder, ".sql")
+    statements = read_files(store.spark, folder, ".sql")
     reads = {name: _names_in_braces(statements[name]) for name in sorted(statements)}
     if taken := statements.keys() & sources.keys():
         raise ValueError(f"These files are named like sources: {', '.join(sorted(taken))}.")
@@ -35,18 +40,29 @@ def build_sql_folder(folder: str | Traversable, sources: Mapping[str, DataFrame
         if unknown := inputs - statements.keys() - sources.keys():
             raise ValueError(f"{name}.sql reads unknown tables: {', '.join(sorted(unknown))}.")
 
-    order = [name for name in TopologicalSorter(reads).static_order() if name in statements]
     tables = {name: store.spark.table(rows) if isinstance(rows, str) else rows for name, rows in sources.items()}
-    for name in order:
+
+    def build(name: str) -> DataFrame:
         inputs = {table: tables[table] for table in reads[name]}
         # Spark only undoes doubled braces in a statement that has inputs.
         statement = statements[name] if inputs else statements[name].format()
-        tables[name] = store.replace(name, store.spark.sql(statement, **inputs))
-    return order
+        return store.replace(name, store.spark.sql(statement, **inputs))
+
+    waiting = TopologicalSorter({name: inputs - sources.keys() for name, inputs in reads.items()})
+    waiting.prepare()
+    while ready := sorted(waiting.get_ready()):
+        tables.update(zip(ready, side_by_side(store.spark, *(partial(build, name) for name in ready)), strict=True))
+        waiting.done(*ready)
+    return [name for name in tables if name in statements]
 
 
-def read_files(folder: str | Traversable, suffix: str) -> dict[str, str]:
-    """The text of each file with that suffix, by its name without it."""
+def read_files(spark: SparkSession, folder: str | Traversable, suffix: str) -> dict[str, str]:
+    """The text of each file with that suffix, by its name without it. A folder is local unless it is given as a URI."""
+    if isinstance(folder, str) and urlsplit(folder).scheme:
+        shared = Folder(spark, folder)
+        if not shared.exists():
+            raise FileNotFoundError(folder)
+        return {name.removesuffix(suffix): shared.read_text(name) for name in shared.names() if name.endswith(suffix)}
     listed = (Path(folder) if isinstance(folder, str) else folder).iterdir()
     return {file.name.removesuffix(suffix): file.read_text("utf-8") for file in listed if file.name.endswith(suffix)}
 

@@ -8,13 +8,19 @@ from jobatlas.operators.cleaning import clean_postings
 from jobatlas.operators.keyed import with_actions
 from jobatlas.operators.parallel import side_by_side
 from jobatlas.plans import postings, serving
+from jobatlas.plans.archive import archive_closed
 from jobatlas.plans.city_counts import CityCounts, batch_of
+from jobatlas.plans.databases import load_deliveries
 from jobatlas.plans.sql_folder import SERVING_SQL, build_sql_folder
 from jobatlas.schemas import DELIVERY_ORDER, JOB_KEY
 from jobatlas.sources.csv_files import export_csv
+from jobatlas.sources.database import Database
 from jobatlas.sources.datasets import read_dataset, read_gazetteer
 from jobatlas.sources.store import Store
 
+# The Spark setting that names a user's own database table of postings, and its default.
+POSTINGS_TABLE_SETTING = "spark.jobatlas.postingsTable", "postings"
+
 
 def upsert_raw_jobs(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Load the feed month by month into the all-text raw table, and return that table."""
@@ -35,6 +41,36 @@ def upsert_clean_jobs(spark: SparkSession, data_dir: str, store_dir: str | None
     return with_actions(warehouse.read("jobs_clean"), before, loaded, JOB_KEY)
 
 
+def archive_closed_postings(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Merge the feed, archive the postings that it has not delivered for 14 days, and say where each one is now."""
+    warehouse = Store(spark, store_dir)
+    side_by_side(
+        spark,
+        lambda: upsert_clean_jobs(spark, data_dir, warehouse.root),
+        lambda: warehouse.adopt("population", read_dataset(spark, data_dir, "city_population")),
+    )
+    both = archive_closed(read_dataset(spark, data_dir, "job_feed"), warehouse)
+    return both.select(*JOB_KEY, "date_posted", "city_geopy", "country_geopy", "last_seen", "archived")
+
+
+def load_existing_database_table(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, database: Database | None = None
+) -> DataFrame:
+    """Merge the feed into a database table of your own, on its columns and primary key, and return that table.
+
+    `spark.jobatlas.postingsTable` names the table and, by default, `spark.jobatlas.jdbc.url` the database.
+    Deliveries that cannot be loaded are quarantined in the store.
+    """
+    database, table = database or Database.required(spark), spark.conf.get(*POSTINGS_TABLE_SETTING)
+    deliveries = read_dataset(spark, data_dir, "job_feed")
+    side_by_side(
+        spark,
+        lambda: postings.quarantine_postings(deliveries, Store(spark, store_dir)),
+        lambda: load_deliveries(deliveries, read_gazetteer(spark, data_dir), database, table),
+    )
+    return database.read(table)
+
+
 def update_city_counts(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Apply the feed as one batch to the stored per-city counts, and return them with what changed.
 

@@ -10,39 +10,66 @@ from __future__ import annotations
 
 import os
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import closing, contextmanager, suppress
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import AbstractContextManager, closing, contextmanager, nullcontext, suppress
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DecimalType, StringType, StructField, StructType
 
 from jobatlas.session import runs_on_one_machine
+from jobatlas.settings import SettingsError
 from jobatlas.sources.folders import materialize, scratch_scope
 from jobatlas.sources.tables import KeyClashError, require_load_method, require_valid_key
 
+# The settings of the database that is loaded, and of the one that it is replicated from.
 SETTINGS_PREFIX = "spark.jobatlas.jdbc."
+SOURCE_SETTINGS_PREFIX = "spark.jobatlas.sourceJdbc."
 
 # Derby pads text when it compares, so that 'a' and 'a ' would be one key. A Derby table with text in its
-# key that is created here therefore has this hash of the key as a further part of its primary key.
+# key that `load` creates therefore has this hash of the key as a further part of its primary key.
 KEY_HASH = "_key_hash"
 
 # The JDBC codes of the column types that a table can be read in ranges of.
 _INTEGER_TYPES = {-5, 4, 5}
 _TEXT_TYPES = {1, 12}
+# And of those that are declared with a precision and a scale.
+_DECIMAL_TYPES = {2, 3}
+_UNLIMITED_SIZE = 2**31 - 1
 
 _COLUMN_TYPES = {
     "boolean": "BOOLEAN",
+    "smallint": "SMALLINT",
     "int": "INTEGER",
     "bigint": "BIGINT",
+    "float": "REAL",
     "double": "DOUBLE PRECISION",
     "date": "DATE",
     "timestamp_ntz": "TIMESTAMP",
 }
 
 
+class _StoredType(NamedTuple):
+    """A column's type as the database describes it."""
+
+    code: int
+    name: str
+    size: int
+    scale: int
+
+    @property
+    def limits_length(self) -> bool:
+        return self.code in _TEXT_TYPES and 0 < self.size < _UNLIMITED_SIZE
+
+    def __str__(self) -> str:
+        if self.code in _DECIMAL_TYPES and self.size:
+            return f"{self.name}({self.size}, {self.scale})"
+        return f"{self.name}({self.size})" if self.limits_length else self.name
+
+
 @dataclass(frozen=True)
 class Database:
     """A JDBC connection, used by at most `connections` tasks at a time."""
@@ -53,22 +80,55 @@ class Database:
     connections: int = 8
 
     @classmethod
-    def from_settings(cls, spark: SparkSession) -> Database | None:
-        """The database that `spark.jobatlas.jdbc.url` names, if any.
+    def from_settings(cls, spark: SparkSession, prefix: str = SETTINGS_PREFIX) -> Database | None:
+        """The database that `spark.jobatlas.jdbc.url`, or the `url` under another prefix, names, if any.
 
         `.user`, `.password` and all other settings under that prefix are passed on to it.
         """
         settings = {
-            name.removeprefix(SETTINGS_PREFIX): value
-            for name, value in spark.conf.getAll.items()
-            if name.startswith(SETTINGS_PREFIX)
+            name.removeprefix(prefix): value for name, value in spark.conf.getAll.items() if name.startswith(prefix)
         }
         url, connections = settings.pop("url", None), int(settings.pop("connections", cls.connections))
         return cls(spark, url, settings, connections) if url else None
 
+    @classmethod
+    def required(cls, spark: SparkSession, prefix: str = SETTINGS_PREFIX) -> Database:
+        """`from_settings` for a job that cannot do without."""
+        if database := cls.from_settings(spark, prefix):
+            return database
+        raise SettingsError(f"Set {prefix}url to the database's JDBC URL.")
+
     def exists(self, table: str) -> bool:
         return self._stored_name(table) is not None
 
+    def columns(self, table: str) -> list[str]:
+        """The table's columns, named as `read` names them."""
+        name = self._required_name(table)
+        return _as_read(self._column_types(name), is_folded=name != table)
+
+    def key(self, table: str) -> list[str]:
+        """The columns of the table's primary key, if it has one, named as `read` names them."""
+        name = self._required_name(table)
+        return _as_read(self._primary_key(name), is_folded=name != table)
+
+    def create(self, table: str, schema: StructType, key: Sequence[str] = ()) -> None:
+        """Create an empty table with just these columns and this primary key."""
+        self._create(table, self._columns(schema, key), key)
+
+    def create_like(self, table: str, source: Database) -> None:
+        """Unless it exists, create an empty table with the columns, types and key that it has in `source`.
+
+        Types are copied as declared from a database of the same make; from another, the nearest ones are taken.
+        """
+        if self.exists(table):
+            return
+        if self._make == source._make:
+            name = source._required_name(table)
+            columns = ", ".join(f"{_quoted(column)} {kind}" for column, kind in source._column_types(name).items())
+            self._create(name, columns, source._primary_key(name))
+        else:
+            self.create(table, source.read(table).schema, source.key(table))
+
     def drop(self, table: str) -> None:
         if name := self._stored_name(table):
             self.execute(f"DROP TABLE {_quoted(name)}")
@@ -100,10 +160,10 @@ class Database:
             numbered = materialize(rows.withColumn("_row", F.monotonically_increasing_id()))
             if key:
                 require_valid_key(numbered, key)
+            _require_room(numbered, {column: kind.size for column, kind in stored.items() if kind.limits_length})
             if name is None:
-                constraint = f", PRIMARY KEY ({_listed([*hashes, *key])})" if key else ""
-                self.execute(f"CREATE TABLE {_quoted(table)} ({self._columns(rows.schema, key)}{constraint})")
-            short_texts = [column for column, kind in stored.items() if kind in _TEXT_TYPES]
+                self.create(table, rows.schema, [*hashes, *key])
+            short_texts = [column for column, kind in stored.items() if kind.code in _TEXT_TYPES]
             with self._staged(numbered, key, short_texts) as staging:
                 self._move(staging, _quoted(name or table), rows.schema, [*hashes, *key], method)
 
@@ -113,36 +173,56 @@ class Database:
         By default that is the first column of the primary key, or else the first that is suitable, if any is.
         Where the database has folded the table's name to upper case, the columns come back in lower case.
         """
-        name = self._stored_name(table)
-        if name is None:
-            raise FileNotFoundError(f"The database has no table {table}.")
-        types = self._column_types(name)
-        in_turn = (*self._key_start(name), *types)
+        name = self._required_name(table)
+        types = {column: kind.code for column, kind in self._column_types(name).items()}
+        in_turn = (*self._primary_key(name)[:1], *types)
         suitable = (column for column in in_turn if types[column] in _INTEGER_TYPES | _TEXT_TYPES)
         column = split_by or next(suitable, None)
         ranges = self._ranges(name, column, types[column] in _TEXT_TYPES) if column else ["1 = 1"]
         options = {**self.properties, "fetchsize": "10000", "preferTimestampNTZ": "true"}
         rows = self.spark.read.jdbc(self.url, _quoted(name), predicates=ranges, properties=options).drop(KEY_HASH)
-        return rows if name == table else rows.toDF(*map(str.lower, rows.columns))
+        return rows.toDF(*_as_read(rows.columns, is_folded=name != table))
+
+    @property
+    def _make(self) -> str:
+        return self.url.split(":")[1]
 
     @property
     def _is_derby(self) -> bool:
-        return self.url.startswith("jdbc:derby:")
+        return self._make == "derby"
+
+    def _create(self, name: str, columns: str, key: Sequence[str] = ()) -> None:
+        constraint = f", PRIMARY KEY ({_listed(key)})" if key else ""
+        self.execute(f"CREATE TABLE {_quoted(name)} ({columns}{constraint})")
+
+    def _required_name(self, table: str) -> str:
+        if name := self._stored_name(table):
+            return name
+        raise FileNotFoundError(f"The database has no table {table}.")
 
     def _stored_name(self, table: str) -> str | None:
         return next((name for name in (table, table.upper()) if self._column_types(name)), None)
 
-    def _column_types(self, name: str) -> dict[str, int]:
+    def _column_types(self, name: str) -> dict[str, _StoredType]:
         with self._connect() as connection:
             # The name is taken as a pattern, in which '_' stands for any character.
             with closing(connection.getMetaData().getColumns(None, connection.getSchema(), name, None)) as found:
                 own = (found for _ in iter(found.next, False) if found.getString("TABLE_NAME") == name)
-                return {column.getString("COLUMN_NAME"): column.getInt("DATA_TYPE") for column in own}
-
-    def _key_start(self, name: str) -> list[str]:
+                return {
+                    column.getString("COLUMN_NAME"): _StoredType(
+                        column.getInt("DATA_TYPE"),
+                        column.getString("TYPE_NAME"),
+                        column.getInt("COLUMN_SIZE"),
+                        column.getInt("DECIMAL_DIGITS"),
+                    )
+                    for column in own
+                }
+
+    def _primary_key(self, name: str) -> list[str]:
         with self._connect() as connection:
             with closing(connection.getMetaData().getPrimaryKeys(None, connection.getSchema(), name)) as found:
-                return [found.getString("COLUMN_NAME") for _ in iter(found.next, False) if found.getInt("KEY_SEQ") == 1]
+                parts = [(found.getInt("KEY_SEQ"), found.getString("COLUMN_NAME")) for _ in iter(found.next, False)]
+        return [column for _, column in sorted(parts)]
 
     def _ranges(self, table: str, column: str, is_text: bool) -> list[str]:
         """Conditions that together take each row once. The database finds each cut from the one before."""
@@ -162,7 +242,7 @@ class Database:
     @contextmanager
     def _passing_table(self, columns: str) -> Iterator[str]:
         name = f"staging_{uuid.uuid4().hex}"
-        self.execute(f"CREATE TABLE {_quoted(name)} ({columns})")
+        self._create(name, columns)
         try:
             yield name
         finally:
@@ -223,6 +303,8 @@ class Database:
         return {**self.properties, "url": self.url, "dbtable": _quoted(table), "numPartitions": self.connections}
 
     def _type(self, column: StructField, short_texts: Sequence[str]) -> str:
+        if isinstance(column.dataType, DecimalType):
+            return column.dataType.simpleString()
         if column.dataType != StringType():
             return _COLUMN_TYPES[column.dataType.simpleString()]
         if not self._is_derby:
@@ -257,6 +339,23 @@ def embedded_database(spark: SparkSession) -> Iterator[Database]:
             database._connect(";drop=true")
 
 
+def configured_or_embedded(spark: SparkSession, prefix: str = SETTINGS_PREFIX) -> AbstractContextManager[Database]:
+    """The database that the session's settings name, or else an embedded one for the length of the block."""
+    configured = Database.from_settings(spark, prefix)
+    return nullcontext(configured) if configured else embedded_database(spark)
+
+
+def _as_read(columns: Iterable[str], is_folded: bool) -> list[str]:
+    return [column.lower() if is_folded else column for column in columns if column != KEY_HASH]
+
+
+def _require_room(rows: DataFrame, sizes: Mapping[str, int]) -> None:
+    """Refuse texts that are too long for their columns. The database itself would cut off blanks without a word."""
+    overflows = [F.when(F.max(F.char_length(name)) > sizes[name], name) for name in rows.columns if name in sizes]
+    if overflows and (too_long := rows.agg(F.concat_ws(", ", *overflows)).first()[0]):
+        raise ValueError(f"The batch has texts that are too long for {too_long}.")
+
+
 def _quoted(name: str) -> str:
     return '"' + name.replace('"', '""') + '"'
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 
 from jobatlas import schemas
@@ -20,6 +22,17 @@ SCHEMAS = {
     "saved_searches": schemas.SAVED_SEARCH,
 }
 
+# The tables in which no two rows share a key.
+KEYS = {
+    "stored_jobs": schemas.JOB_KEY,
+    "replica_jobs": schemas.JOB_KEY,
+    "run_log": schemas.RUN_EVENT_KEY,
+    "city_csv_lines": ("line_id",),
+    "city_population": schemas.CITY_KEY,
+    "gazetteer": ("query",),
+    "saved_searches": ("search_id",),
+}
+
 STREAM_OPTIONS = {
     # A backlog is worked off in micro-batches of about this much input, so a failure repeats little.
     "maxBytesPerTrigger": 256 * 1024**3,
@@ -28,6 +41,22 @@ STREAM_OPTIONS = {
 }
 
 
+@dataclass(frozen=True)
+class Dataset:
+    """An input table that can stand in for a stored `Table` as the source of a replica."""
+
+    spark: SparkSession
+    data_dir: str
+    name: str
+
+    @property
+    def key(self) -> tuple[str, ...]:
+        return KEYS.get(self.name, ())
+
+    def read(self) -> DataFrame:
+        return read_dataset(self.spark, self.data_dir, self.name)
+
+
 def dataset_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 

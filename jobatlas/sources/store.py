@@ -14,6 +14,7 @@ from jobatlas.sources.tables import Table
 STANDARD_KEYS = {
     "jobs_raw": ("id",),
     "jobs_clean": JOB_KEY,
+    "jobs_archive": JOB_KEY,
     "population": CITY_KEY,
     "replica_jobs": JOB_KEY,
     "replica_population": CITY_KEY,

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from jobatlas.operators.keyed import conform, last_per_key
-from jobatlas.operators.lookup import lookup_join, narrowed_to
+from jobatlas.operators.lookup import Lookup, lookup_join, narrowed_to
 from jobatlas.sources.buckets import (
     bucket_bytes,
     bucket_count,
@@ -221,6 +221,18 @@ class Table:
         require_load_method(method)
         {"insert": self.insert, "upsert": self.upsert, "overwrite": self.overwrite}[method](rows)
 
+    def hand_over(self, keys: DataFrame, to: Table) -> None:
+        """Move the rows that have one of the keys, with their arrivals, to a table with the same key.
+
+        They are upserted there before this table is rewritten without them, so a move that stopped half way
+        has lost nothing and is finished by repeating it. If no row moves, nothing is written.
+        """
+        self._move(keys, to, leaving="left_semi", staying="left_anti")
+
+    def keep_only(self, keys: DataFrame, others_to: Table) -> None:
+        """`hand_over` for the rows that have none of the keys."""
+        self._move(keys, others_to, leaving="left_anti", staying="left_semi")
+
     def compact(self) -> None:
         """Rewrite the table as one layer, which any Parquet reader can use as it is."""
         manifest = self._manifest()
@@ -237,6 +249,16 @@ class Table:
         unused_data = {self._data_path(name) for name in data.names()} - set(self.folders())
         return sorted(unused_data) + [f"{manifests.path}/{name}" for name in manifests.names()[:-1]]
 
+    def _move(self, keys: DataFrame, target: Table, leaving: str, staying: str) -> None:
+        manifest = self._keyed(self._stored_manifest())
+        rows, listed = self._rows(manifest, manifest.layers), Lookup(keys.select(*manifest.key), manifest.key)
+        if not manifest.layers or listed.attach(rows.select(*manifest.key), leaving).isEmpty():
+            return
+        moved = listed.attach(rows, leaving).select(*rows.columns)
+        # An unknown arrival must stay unknown. Left out, it would become that of a newer row in the target.
+        target.upsert(conform(moved, StructType.fromJson(target._manifest_for(moved).schema)), check_key=False)
+        self._publish(manifest, [self._write(replace(manifest, layers=()), listed.attach(rows, staying))])
+
     def _write_files(self, rows: DataFrame, path: str) -> None:
         rows.write.parquet(path)
 
