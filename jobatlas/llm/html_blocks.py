@@ -35,17 +35,23 @@ _QUALIFIER = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S*")
 _BLOCKS = _HEADINGS | _PROSE | _LISTS | _BOXES | _ARTICLES | _FURNITURE_BLOCKS
 _KINDS = {"heading": _HEADINGS, "prose": _PROSE, "list": _LISTS, "box": _BOXES, "article": _ARTICLES}
 _KIND = {name: kind for kind, names in _KINDS.items() for name in names}
-_ENDED_BY_SIBLING = frozenset("dd dt li p td th tr".split())
+# The open elements that a start tag ends, since their end tags are optional, and the elements that shield them.
+_TERMS, _CELLS = {"dd", "dt"}, {"td", "th"}
+_ENDS = {"li": {"li"}, "dd": _TERMS, "dt": _TERMS, "td": _CELLS, "th": _CELLS, "tr": {"tr", *_CELLS}}
+_SCOPES = (_BLOCKS | _FURNITURE) - {"address", "div", "p"}
 
-_ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
+_ATTRIBUTES = r"""(?:[^>=/]++|/(?!>)|=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+))*+"""
 _MARKUP = re.compile(
-    rf"""<(?:!--.*?(?:-->|\Z)
-        |(?P<raw>script|style|title|textarea|iframe)(?=[\s>]).*?(?:</(?P=raw)\s*>|\Z)
+    rf"""<(?:!--(?:-?>|.*?(?:--!?>|\Z))
+        |(?P<raw>script|style|title|textarea|iframe|noembed|noframes)(?=[\s/>]){_ATTRIBUTES}
+            (?:/>|.*?(?:</(?P=raw)(?=[\s/>])[^>]*+>?|\Z))
         |[!?][^>]*+>?
-        |(?P<slash>/?)(?P<name>[a-z][^\s/>]*+)(?P<attributes>{_ATTRIBUTES})>?)""",
+        |(?P<slash>/?)(?P<name>[a-z][^\s/>]*+)(?P<attributes>{_ATTRIBUTES})(?P<closed>/?)>?)""",
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+# Python refuses to read thousands of digits as a number. Eight are enough to tell that it is no character.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 class Block(NamedTuple):
@@ -67,6 +73,7 @@ class _Element(NamedTuple):
     is_link: bool = False
     is_furniture: bool = False
     start: int = -1
+    scope: str = ""
     first_block: int = 0
 
 
@@ -134,21 +141,23 @@ class _Reader:
             if markup["slash"]:
                 self._end_tag(markup["name"].lower())
             elif markup["name"]:
-                self._start_tag(markup["name"].lower(), markup["attributes"], markup.start())
+                self._start_tag(markup["name"].lower(), markup["attributes"], markup.start(), bool(markup["closed"]))
         self._text(html[done:])
         self._end_block()
 
     def _text(self, text: str) -> None:
         parent = self._open[-1]
         if text and not parent.is_furniture:
-            self._parts.append(unescape(text))
+            self._parts.append(unescape(_LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text)
             if count := len(self._parts[-1].split()):
                 is_link = parent.is_link and parent.kind != "heading"
                 self._features["word", "link" if is_link else parent.kind, parent.zone] += count
 
-    def _start_tag(self, name: str, attributes: str, start: int) -> None:
-        if name == "a" or (name in _ENDED_BY_SIBLING and self._open[-1].name == name):
+    def _start_tag(self, name: str, attributes: str, start: int, closes_itself: bool) -> None:
+        if name == "a":
             self._end_tag(name)
+        while self._open[-1].scope in _ENDS.get(name, ()):
+            self._end_tag(self._open[-1].scope)
         if name in _BLOCKS and name != "br" and self._open_names["p"] and not self._is_in_inline_furniture():
             self._end_tag("p")
         element = self._element(name, attributes, start)
@@ -158,7 +167,7 @@ class _Reader:
         self._count_tag(element)
         if name == "h1" and not element.is_furniture:
             self._last_heading = len(self.blocks)
-        if name not in _VOID and not (attributes.endswith("/") and name not in _BLOCKS and name != "a"):
+        if name not in _VOID and not (closes_itself and name not in _BLOCKS and name != "a"):
             self._open.append(element._replace(first_block=len(self.blocks)))
             self._open_names[name] += 1
 
@@ -219,6 +228,7 @@ class _Reader:
             parent.is_link or name == "a",
             parent.is_furniture or is_furniture,
             start,
+            name if name in _SCOPES else parent.scope,
         )
 
 

@@ -67,6 +67,29 @@ def test_what_is_not_text_goes_from_inside_the_article(weights):
     assert main_text(page, weights).split("\n") == expected
 
 
+@pytest.mark.parametrize(
+    ("markup", "lines"),
+    [
+        ("<script src='a'/>", []),
+        ("<script/src=a>no no no</script>", []),
+        ("<script>no </scripts> no</script type=x>", []),
+        ("<iframe src=//a.example/>no no no</iframe>", []),
+        ("<noframes>no no no</noframes>", []),
+        ("<!-->", []),
+        ("<!-- no --!>", []),
+        ("<span class=ad data-link=/a/>no no no</span>", []),
+        ("<ul><li class=ad><div>no<li>one two three</ul>", ["one two three"]),
+        ("<ul><li class=ad><ul><li>no<li>no no no</ul><li>one two three</ul>", ["one two three"]),
+        ("<table><tr class=ad><td>no<tr><th hidden><b>no<td>one two three</table>", ["one two three"]),
+        (f"<p>is &#{'0' * 5000}65; or &#{'9' * 5000};</p>", ["is A or \ufffd"]),
+    ],
+    ids=lambda value: value[:40] if isinstance(value, str) else "",
+)
+def test_unusual_markup_ends_where_it_should(weights, markup, lines):
+    page = f"<article><h1>A title</h1><p>{FIRST}</p>{markup}<p>{SECOND}</p></article>"
+    assert main_text(page, weights).split("\n") == ["A title", FIRST, *lines, SECOND]
+
+
 def test_words_weigh_above_zero_and_tags_below_and_unseen_pages_are_read_well(weights):
     assert all((weight > 0) == (sort == "word") and weight for (sort, *_), weight in weights.items())
     unseen = list(layout_examples(900))[500:]
