@@ -252,15 +252,15 @@ class Database:
     def _staged(self, rows: DataFrame, key: Sequence[str], short_texts: Sequence[str]) -> Iterator[str]:
         """The quoted name of a new table that holds each numbered `_row` once, for the length of the block."""
         written, wanted = self._columns(rows.schema, key), self._columns(rows.schema, [*key, *short_texts])
-        with self._passing_table(f'{written}, "_arrival" BIGINT GENERATED ALWAYS AS IDENTITY') as name:
+        with self._passing_table(f'{written}, "_attempt" BIGINT') as name:
             staging = _quoted(name)
             self._append(rows, name)
             # A task whose executor is lost just after it committed is run again and stages its rows twice.
             if self._number(f"SELECT count(*) FROM {staging}") > rows.count():
                 self.execute(
-                    f'CREATE INDEX "{name}_rows" ON {staging} ("_row", "_arrival")',
-                    f'DELETE FROM {staging} WHERE "_arrival" > '
-                    f'(SELECT min("_arrival") FROM {staging} copies WHERE copies."_row" = {staging}."_row")',
+                    f'CREATE INDEX "{name}_rows" ON {staging} ("_row", "_attempt")',
+                    f'DELETE FROM {staging} WHERE "_attempt" > '
+                    f'(SELECT min("_attempt") FROM {staging} copies WHERE copies."_row" = {staging}."_row")',
                 )
             if written == wanted:
                 yield staging
@@ -294,7 +294,10 @@ class Database:
             return answer.getString(1) if answer.next() else None
 
     def _append(self, rows: DataFrame, table: str) -> None:
-        rows.write.format("jdbc").options(**self._options(table), batchsize=10_000).mode("append").save()
+        # Each write of a row gets a number of its own. Spark's random functions would repeat theirs in a task
+        # that is run again, and an identity column makes the writers contend for one counter.
+        tagged = rows.withColumn("_attempt", F.expr("xxhash64(reflect('java.util.UUID', 'randomUUID'))"))
+        tagged.write.format("jdbc").options(**self._options(table), batchsize=10_000).mode("append").save()
 
     def _columns(self, schema: StructType, short_texts: Sequence[str]) -> str:
         return ", ".join(f"{_quoted(column.name)} {self._type(column, short_texts)}" for column in schema)
