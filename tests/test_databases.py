@@ -31,7 +31,8 @@ def database(spark):
 
 
 def test_deliveries_are_reduced_by_the_key_of_the_table_that_settings_name(spark, database, store, tmp_path):
-    feed = [delivery(2, role="Chef"), delivery(1), delivery(1), delivery(3, id="B", location=None), delivery(4, id=None)]
+    retitled = [delivery(2, role="Chef"), delivery(1), delivery(1)]
+    feed = [*retitled, delivery(3, id="B", location=None), delivery(4, id=None)]
     session, data_dir = spark.newSession(), land(tmp_path, job_feed=feed, gazetteer=GAZETTEER)
     with pytest.raises(SettingsError, match="jdbc.url"):
         load_existing_database_table(session, data_dir)
@@ -57,7 +58,8 @@ def test_a_load_that_would_change_a_value_fails_whole(spark, database, gazetteer
 
 def test_a_replica_takes_columns_types_and_key_from_the_source_database(spark, database):
     database.execute(
-        "CREATE TABLE pay (title VARCHAR(9), place VARCHAR(9), rate DECIMAL(6, 2), note CLOB, PRIMARY KEY (place, title))",
+        "CREATE TABLE pay (title VARCHAR(9), place VARCHAR(9), rate DECIMAL(6, 2), note CLOB, "
+        "PRIMARY KEY (place, title))",
         "INSERT INTO pay VALUES ('cook', 'alby 🍳', 12.50, 'left out')",
         "INSERT INTO pay VALUES ('', 'alby', NULL, 'left out')",
         "CREATE TABLE loose (title VARCHAR(9))",
