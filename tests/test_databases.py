@@ -13,7 +13,7 @@ from jobatlas.plans.replication import Extract
 from jobatlas.queries.warehouse import POSTINGS_TABLE_SETTING, load_existing_database_table
 from jobatlas.schemas import CITY, CITY_KEY, DELIVERY, JOB, JOB_KEY
 from jobatlas.settings import SettingsError
-from jobatlas.sources.database import SETTINGS_PREFIX, SOURCE_SETTINGS_PREFIX, embedded_database
+from jobatlas.sources.database import SETTINGS_PREFIX, SOURCE_SETTINGS_PREFIX, configured_or_embedded, embedded_database
 from tests.builders import GAZETTEER, city, delivery, frame, job, land, rows_of
 
 OFFERS = [("a1", "cook", None, "mine"), ("z", "clerk", "brix city", None)]
@@ -93,3 +93,20 @@ def test_command_line_replicates_between_the_configured_databases(spark, databas
         replica = rows_of(destination.read("stored_jobs"), "job_id", "job_location", "url")
     assert replica == [("a", "brix city", None), ("a ", "alby", None)]
     assert "growthrate" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize(
+    ("missing", "given"),
+    [(SOURCE_SETTINGS_PREFIX, SETTINGS_PREFIX), (SETTINGS_PREFIX, SOURCE_SETTINGS_PREFIX)],
+    ids=["source", "destination"],
+)
+def test_a_cluster_asks_for_the_url_that_is_missing(spark, monkeypatch, missing, given):
+    monkeypatch.setattr("jobatlas.sources.database.runs_on_one_machine", lambda _: False)
+    # The address is made up for the test, and nothing connects to it.
+    session, url = spark.newSession(), "jdbc:postgresql://db.example/jobs"
+    session.conf.set(given + "url", url)
+    with pytest.raises(RuntimeError, match=f"set {missing}url"), configured_or_embedded(session, missing):
+        pass
+    session.conf.set(missing + "url", url + "_other")
+    with configured_or_embedded(session, missing) as configured:
+        assert configured.url == url + "_other"
